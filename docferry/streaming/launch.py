@@ -1,0 +1,11 @@
+"""Starting a streaming query the same way for every job."""
+
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+
+def launch(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Start a query that runs a batch ``every`` so often, or until it has caught up if None."""
+    if not checkpoint:
+        raise ValueError("a checkpoint folder is required")
+    trigger = {"availableNow": True} if every is None else {"processingTime": every}
+    return writer.option("checkpointLocation", str(checkpoint)).trigger(**trigger).start()
