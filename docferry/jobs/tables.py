@@ -86,6 +86,13 @@ def resplit_table(spark: SparkSession, path: str, boundaries: Iterable[str]) ->
     return upsert(emptied, moved).publish()
 
 
+def ensure_table(spark: SparkSession, path: str, schema: StructType) -> Table:
+    """A table that has at least these fields, created or widened if need be."""
+    table = Table.find(spark, path) or create_table(spark, path, schema)
+    widened = table.with_fields(schema)
+    return table if widened.schema == table.schema else widened.publish()
+
+
 def existing_table(spark: SparkSession, path: str) -> Table:
     """A table that a job is going to change, and that must already exist."""
     table = Table.find(spark, path)

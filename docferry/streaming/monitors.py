@@ -15,10 +15,8 @@ from docferry.functions.keys import KEY
 from docferry.functions.text_forms import EXACT_JSON
 from docferry.operators.layout import ListedLayout
 from docferry.operators.lines import BAD_KEY, BLANK, MALFORMED, NO_KEY, classify_lines, keyed_lines
-from docferry.runtime import persisted, session_settings
-from docferry.sources.table import Table
-from docferry.sources.upsert import upsert
-from docferry.streaming.launch import launch
+from docferry.runtime import session_settings
+from docferry.streaming.writers import launch, upserting_writer
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -96,14 +94,6 @@ def _keep_current(
     totals: DataFrame, group: Sequence[str], sink: str, checkpoint: str, every: str | None
 ) -> StreamingQuery:
     """Upsert the groups that each batch changed. They carry full totals, so replays do no harm."""
-    spark = totals.sparkSession
     keyed = totals.select(F.to_json(F.struct(*group), EXACT_JSON).alias(KEY), "*")
-    if Table.find(spark, sink) is None:
-        Table.draft(spark, sink, keyed.schema).publish()
-
-    def merge(batch: DataFrame, _: int) -> None:
-        with persisted(batch):
-            upsert(Table.open(batch.sparkSession, sink), batch).publish()
-
-    with session_settings(spark, _STATE_SETTINGS):
-        return launch(keyed.writeStream.outputMode("update").foreachBatch(merge), checkpoint, every)
+    with session_settings(totals.sparkSession, _STATE_SETTINGS):
+        return launch(upserting_writer(keyed, sink).outputMode("update"), checkpoint, every)

@@ -13,13 +13,12 @@ from docferry.functions.field_paths import FieldList
 from docferry.functions.keys import KEY, KeyRange
 from docferry.jobs.imports import load_parsed, prepare_sink
 from docferry.jobs.quarantine import quarantine_root
+from docferry.jobs.tables import ensure_table, existing_table
 from docferry.operators.lines import LINE_ID, accepted_documents, parse_lines, tagged_line
 from docferry.operators.projection import project
 from docferry.runtime import persisted
 from docferry.sources.files import Location
-from docferry.sources.table import Table
-from docferry.sources.upsert import upsert
-from docferry.streaming.launch import launch
+from docferry.streaming.writers import launch, upserting_writer
 
 
 def stream_import(
@@ -46,13 +45,14 @@ def stream_import(
         raise ValueError(f"the documents have no field {version_field!r}")
     precedence = [LINE_ID] if version_field is None else [version_field, LINE_ID]
     stored = StructType(list(line_format.schema)).add(LINE_ID, lines.schema["line_id"].dataType)
+    ensure_table(spark, sink, stored)
     rejects = Location(spark, quarantine or quarantine_root(spark, sink))
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         folder = rejects / f"stream={stream_id}/batch={batch_no}"
         unwritten = None if folder.exists() else str(folder)
-        table = _sink_for(batch, sink, stored)
+        table = existing_table(batch.sparkSession, sink)
         with persisted(batch) as parsed:
             load_parsed(table, accepted_documents(parsed), parsed, unwritten, precedence).publish()
 
@@ -71,17 +71,7 @@ def stream_copy(
 ) -> StreamingQuery:
     """``copy_table`` from a stream of documents in which a key comes at most once per batch."""
     wanted = project(documents.where(KeyRange.between(start_key, end_key).condition()), fields)
-
-    def merge(batch: DataFrame, _: int) -> None:
-        with persisted(batch):
-            upsert(_sink_for(batch, sink, batch.schema), batch).publish()
-
-    return launch(wanted.writeStream.foreachBatch(merge), checkpoint, every)
-
-
-def _sink_for(batch: DataFrame, sink: str, schema: StructType) -> Table:
-    spark = batch.sparkSession
-    return (Table.find(spark, sink) or Table.draft(spark, sink, schema)).with_fields(schema)
+    return launch(upserting_writer(wanted, sink), checkpoint, every)
 
 
 def stream_export(
