@@ -5,8 +5,11 @@ Spark's JSON readers are forgiving: they ignore text after the first value and t
 own JSON type, and hand a value out only if it has the type asked for.
 """
 
+import functools
+import json
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -23,109 +26,178 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# Spark's names for the types of parsed values, and JSON's.
+_JSON_TYPES = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+}
+
 # JSON tokens: a string, any number, and a zero with a sign.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _NEGATIVE_ZERO = r"-0\.0++"
 
 
-def parse_object(text: Column, only: Sequence[str] | None = None) -> Column:
-    """The text as a VARIANT if it is exactly one RFC 8259 object, otherwise null.
+def parse_object(text: Column) -> Column:
+    """The text as one VARIANT if it is exactly one RFC 8259 object, otherwise null."""
+
+    def if_object(value: Column, marker: Column) -> Column:
+        is_marked = JsonValue(marker).member(_MARK).variant.isNotNull()
+        return F.when(is_marked & JsonValue(value).is_object(), value)
+
+    return _parse(text, T.VariantType(), if_object)
+
+
+def parse_members(text: Column, names: Sequence[str]) -> Column:
+    """``parse_object`` for known top-level names, to be read through ``JsonMembers``.
+
+    Each member becomes a small VARIANT of its own. Other members are checked but not built.
+    """
+
+    def variants(field_names: Iterable[str]) -> T.StructType:
+        return T.StructType([T.StructField(name, T.VariantType()) for name in field_names])
+
+    # Spark would confuse fields whose names differ only in case, so they are numbered instead.
+    numbered = variants(f"m{number}" for number in range(len(names) + 1))
+    return _parse(
+        text,
+        variants([*names, _MARK]),
+        lambda value, marker: F.when(marker[_MARK].isNotNull(), value.cast(numbered)),
+    )
+
 
-    ``only`` names the top-level members that are needed; the others are checked but not built.
-    Of a name repeated within one object the last value counts, which takes a session setting.
+def _parse(text: Column, kind: T.DataType, accept: Callable[[Column, Column], Column]) -> Column:
+    """Parse the text as the first element of an array whose second is a marker object.
 
-    The text is parsed inside an array that ends with a marker. The parser reaches that marker as
-    the second element only if the text is one complete value with nothing after it.
+    ``accept`` gets both elements. The second is the marker only if the text was one complete value
+    with nothing after it.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    element = T.VariantType()
-    if only is not None:
-        element = T.StructType([T.StructField(name, element) for name in (*only, _MARK)])
-    envelope = T.StructType().add(_MARK, T.ArrayType(element)).add("damage", T.StringType())
+    allow_repeated_names(SparkSession.active())
+    envelope = T.StructType().add(_MARK, T.ArrayType(kind)).add("damage", T.StringType())
     wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":0}}]}}'))
 
     def unwrap(parsed: Column) -> Column:
-        value, marker = F.get(parsed[_MARK], 0), F.get(parsed[_MARK], 1)
-        intact = parsed["damage"].isNull()
-        if only is None:
-            return F.when(intact & member(marker, _MARK).isNotNull() & is_object(value), value)
-        return F.when(intact & marker[_MARK].isNotNull(), F.to_variant_object(value))
+        elements = parsed[_MARK]
+        return F.when(parsed["damage"].isNull(), accept(F.get(elements, 0), F.get(elements, 1)))
 
     return let(F.from_json(wrapped, envelope, _STRICT), unwrap)
 
 
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let the last value of a name repeated in one object count. Spark refuses them by default."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def is_blank(text: Column) -> Column:
     """Whether the text holds nothing but JSON white space."""
     return ~text.rlike(r"[^ \t\r\n]")
 
 
-def member(value: Column, *names: str) -> Column:
-    """The value reached by stepping through objects, one name per level; null if there is none."""
-    if any('"' in name for name in names):
-        # Spark's path syntax has no escapes.
-        for name in names:
-            value = members(value)[name]
-        return value
-    return F.try_variant_get(value, "$" + "".join(f'["{name}"]' for name in names), "variant")
+@dataclass(frozen=True)
+class JsonValue:
+    """The place inside a parsed VARIANT that ``names`` lead to, stepping through objects only.
 
+    Every read starts again from ``root``. That is a few binary searches, whereas taking out each
+    object on the way would copy it.
+    """
 
-def members(value: Column) -> Column:
-    """An object's members as a map; null for anything else."""
-    return value.try_cast("map<string,variant>")
+    root: Column
+    names: tuple[str, ...] = ()
 
+    def member(self, *names: str) -> "JsonValue":
+        """The value below this one, one name per level."""
+        return JsonValue(self.root, self.names + names)
 
-def elements(value: Column) -> Column:
-    """An array's elements; null for anything else."""
-    return value.try_cast("array<variant>")
+    def converted(self, kind: T.DataType | str) -> Column:
+        """The value cast to ``kind`` by Spark's lenient rules; null if absent or not castable."""
+        kind = kind if isinstance(kind, str) else kind.simpleString()
+        if not any('"' in name for name in self.names):
+            path = "$" + "".join(f'["{name}"]' for name in self.names)
+            return F.try_variant_get(self.root, path, kind)
+        # Spark's path syntax has no escapes.
+        return JsonValue(self.root, self.names[:-1]).members()[self.names[-1]].try_cast(kind)
 
+    @functools.cached_property
+    def variant(self) -> Column:
+        """The value itself; null if absent."""
+        return self.converted("variant") if self.names else self.root
 
-def is_object(value: Column) -> Column:
-    """Whether the value is an object, found without building its members."""
-    return value.try_cast("struct<>").isNotNull()
+    @functools.cached_property
+    def stored_type(self) -> Column:
+        """Spark's name for the value's type, such as ``BIGINT`` or ``OBJECT<a: STRING>``."""
+        return F.schema_of_variant(self.variant)
 
+    def members(self) -> Column:
+        """An object's members as a map of VARIANTs; null for anything else."""
+        return self.converted("map<string,variant>")
 
-def is_missing(value: Column) -> Column:
-    """Whether the value is absent or JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+    def elements(self) -> Column:
+        """An array's elements as VARIANTs; null for anything else."""
+        return self.converted("array<variant>")
 
+    def is_object(self) -> Column:
+        """Whether the value is an object, found without building its members."""
+        return self.converted("struct<>").isNotNull()
 
-def json_type(value: Column) -> Column:
-    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``; null if absent."""
-    stored = F.schema_of_variant(value)
-    return (
-        F.when(stored.startswith("OBJECT"), "object")
-        .when(stored.startswith("ARRAY"), "array")
-        .when(stored.isin("STRING", "BOOLEAN"), F.lower(stored))
-        .when(stored == "VOID", "null")
-        .when(stored.isNotNull(), "number")
-    )
+    def is_missing(self) -> Column:
+        """Whether the value is absent or JSON null."""
+        return self.variant.isNull() | F.is_variant_null(self.variant)
+
+    def json_type(self) -> Column:
+        """One of object, array, string, number, boolean and null, as text; null if absent."""
+        family = F.regexp_extract(self.stored_type, "^[A-Z]+", 0)
+        return F.from_json(F.lit(json.dumps(_JSON_TYPES)), "map<string,string>")[family]
+
+    def string(self) -> Column:
+        """A JSON string's text; null for anything else."""
+        return F.when(self.stored_type == "STRING", self.converted("string"))
 
+    def boolean(self) -> Column:
+        """JSON ``true`` or ``false``; null for anything else."""
+        return F.when(self.stored_type == "BOOLEAN", self.converted("boolean"))
 
-def as_string(value: Column) -> Column:
-    """A JSON string's text; null for anything else."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    def integer(self, kind: T.DataType | str = "bigint") -> Column:
+        """A number without fraction or exponent that fits ``kind``; null for anything else."""
+        return F.when(self.stored_type == "BIGINT", self.converted(kind))
 
+    def number(self, kind: T.DataType | str = "double") -> Column:
+        """The value of type ``kind`` nearest to a JSON number; null for anything else."""
+        return F.when(self.stored_type.rlike("^(?:BIGINT|DOUBLE|DECIMAL)"), self.converted(kind))
 
-def as_boolean(value: Column) -> Column:
-    """JSON ``true`` or ``false``; null for anything else."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+    def key(self) -> Column:
+        """A string, or a 64-bit integer as decimal text; null for anything else."""
+        return F.when(self.stored_type.isin("STRING", "BIGINT"), self.converted("string"))
 
 
-def as_integer(value: Column, kind: T.DataType | str = "bigint") -> Column:
-    """A number without fraction or exponent that fits ``kind``; null for anything else."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(kind))
+@dataclass(frozen=True)
+class JsonMembers:
+    """The object that ``parse_members`` has parsed for these ``names``."""
 
+    parsed: Column
+    names: Sequence[str]
 
-def as_number(value: Column, kind: T.DataType | str = "double") -> Column:
-    """The value of type ``kind`` nearest to a JSON number; null for anything else."""
-    is_number = F.schema_of_variant(value).rlike("^(?:BIGINT|DOUBLE|DECIMAL)")
-    return F.when(is_number, value.try_cast(kind))
+    def member(self, name: str, *deeper: str) -> JsonValue:
+        """The value below the object, one name per level."""
+        return JsonValue(self.parsed[f"m{self.names.index(name)}"], deeper)
 
+    def is_object(self) -> Column:
+        """Whether the text was one JSON object."""
+        return self.parsed.isNotNull()
 
-def as_key(value: Column) -> Column:
-    """A string, or a 64-bit integer as decimal text; null for anything else."""
-    return F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), value.try_cast("string"))
+
+def read_path(text: Column, path: str, read: Callable[[JsonValue], Column]) -> Column:
+    """``read`` the value at a dotted path of JSON text, building no more of it than that takes."""
+    names = path.split(".")
+    return let(
+        parse_members(text, names[:1]),
+        lambda parsed: read(JsonMembers(parsed, names[:1]).member(*names)),
+    )
 
 
 def count_scalars(text: Column) -> Column:
@@ -166,8 +238,8 @@ def without_member(text: Column, name: str) -> Column:
     Mostly the member comes first and can be cut off. Only otherwise is the object rebuilt.
     """
     leading = rf'\A\s*+\{{\s*+"{name}"\s*+:\s*+(?:{_STRING}|{_NUMBER})\s*+,'
-    others = F.map_filter(members(parse_object(quote_numbers(text))), lambda key, _: key != name)
-    rebuilt = unquote_numbers(F.to_json(others))
+    members = JsonValue(parse_object(quote_numbers(text))).members()
+    rebuilt = unquote_numbers(F.to_json(F.map_filter(members, lambda key, _: key != name)))
     escapes = "|".join(f"{ord(letter):04x}" for letter in name)
 
     def choose(cut: Column) -> Column:

@@ -4,12 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docferry.functions import json_values as J
-from docferry.functions.expressions import let
+from docferry.functions.json_values import JsonMembers, JsonValue
 from docferry.functions.text_forms import read_text
 
 
-def decode(value: Column, kind: T.DataType) -> Column:
+def decode_fields(parent: JsonValue | JsonMembers, kind: T.StructType) -> list[Column]:
+    """``decode`` each field of an object."""
+    return [decode(parent.member(f.name), f.dataType).alias(f.name) for f in kind]
+
+
+def decode(value: JsonValue, kind: T.DataType) -> Column:
     """A parsed JSON value as type ``kind``.
 
     Whatever is absent or of another type becomes null on its own, at any depth, and leaves its
@@ -17,26 +21,19 @@ def decode(value: Column, kind: T.DataType) -> Column:
     """
     match kind:
         case T.StructType():
-
-            def build(members: Column) -> Column:
-                fields = [decode(members[f.name], f.dataType).alias(f.name) for f in kind]
-                return F.when(members.isNotNull(), F.struct(*fields))
-
-            return let(J.members(value), build)
-        case T.ArrayType():
-            return F.transform(J.elements(value), lambda item: decode(item, kind.elementType))
-        case T.MapType(keyType=T.StringType()):
-            return F.transform_values(
-                J.members(value), lambda _, item: decode(item, kind.valueType)
-            )
+            return F.when(value.is_object(), F.struct(*decode_fields(value, kind)))
+        case T.ArrayType(elementType=inner):
+            return F.transform(value.elements(), lambda item: decode(JsonValue(item), inner))
+        case T.MapType(keyType=T.StringType(), valueType=inner):
+            return F.transform_values(value.members(), lambda _, v: decode(JsonValue(v), inner))
         case T.StringType():
-            return J.as_string(value)
+            return value.string()
         case T.BooleanType():
-            return J.as_boolean(value)
+            return value.boolean()
         case T.IntegralType():
-            return J.as_integer(value, kind)
+            return value.integer(kind)
         case T.NumericType():
-            return J.as_number(value, kind)
+            return value.number(kind)
         case T.VariantType():
-            return value
-    return read_text(J.as_string(value), kind)
+            return value.variant
+    return read_text(value.string(), kind)

@@ -5,16 +5,14 @@ an object with one member, its tag, holding the value as text: ``{"$long":"90071
 An ordinary object whose only name begins with ``$`` gets one more ``$``, so it is never a tag.
 """
 
-import functools
-import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docferry.functions import json_values as J
 from docferry.functions.expressions import column_named, let
+from docferry.functions.json_values import JsonMembers, JsonValue
 from docferry.functions.schemas import is_duration
 from docferry.functions.text_forms import EXACT_JSON, interval_micros, is_finite, read_text
 
@@ -96,66 +94,50 @@ def _tag_of(kind: T.DataType, duration: bool = False) -> str:
     return TAGS[T.DayTimeIntervalType if duration else type(kind)]
 
 
-def decode(value: Column, kind: T.DataType, duration: bool = False) -> Column:
-    """A parsed tagged JSON value as type ``kind``.
+def decode(value: JsonValue, kind: T.DataType, duration: bool = False) -> Column:
+    """A parsed tagged JSON value as type ``kind``. Members that the type lacks are ignored.
 
-    The result is null if the value is missing, and also if anything in it, at any depth, has the
-    wrong tag, is unreadable or is out of range. Members that the type does not declare are ignored.
+    Whatever has the wrong tag, is unreadable or is out of range becomes null; ``nothing_lost``
+    tells whether that happened.
     """
     match kind:
         case T.StringType():
-            return J.as_string(value)
+            return value.string()
         case T.BooleanType():
-            return J.as_boolean(value)
+            return value.boolean()
         case T.StructType():
-            return let(J.members(value), lambda members: _decode_struct(members, kind))
-        case T.ArrayType():
-            return let(J.elements(value), lambda items: _decode_each(items, kind.elementType))
+            return F.when(value.is_object(), F.struct(*decode_fields(value, kind)))
+        case T.ArrayType(elementType=inner):
+            return F.transform(value.elements(), lambda item: decode(JsonValue(item), inner))
         case T.MapType():
-            return let(J.members(value), lambda members: _decode_map(members, kind))
+            return let(value.members(), lambda members: _decode_map(members, kind))
 
     tag = _tag_of(kind, duration)
-    text = let(J.members(value), lambda found: F.when(F.size(found) == 1, J.as_string(found[tag])))
+    # One comparison covers it all: an object, this name and no other, and a string under it.
+    has_tag = value.stored_type == F.expr(f"""schema_of_variant(parse_json('{{"{tag}":""}}'))""")
+    text = value.member(tag).converted("string")
     match kind:
-        case T.DoubleType():
-            finite = let(J.as_number(value), lambda number: F.when(is_finite(number), number))
-            return F.coalesce(finite, read_text(text, kind))
         case T.VariantType():
-            return F.try_parse_json(text)
-    return read_text(text, kind)
-
-
-def _is_sound(written: Column, decoded: Column) -> Column:
-    return decoded.isNotNull() | J.is_missing(written)
-
-
-def _is_ordinary_object(members: Column) -> Column:
-    is_tag = (F.size(members) == 1) & F.get(F.map_keys(members), 0).rlike(r"\A\$(?!\$)")
-    return members.isNotNull() & ~is_tag
-
-
-def _decode_struct(members: Column, kind: T.StructType) -> Column:
-    written = {f.name: members[_written_name(f, kind)] for f in kind}
-    fields = [decode(written[f.name], f.dataType, is_duration(f)).alias(f.name) for f in kind]
-
-    def if_sound(decoded: Column) -> Column:
-        checks = (_is_sound(value, decoded[name]) for name, value in written.items())
-        sound = functools.reduce(operator.and_, checks, _is_ordinary_object(members))
-        return F.when(sound, decoded)
-
-    return let(F.struct(*fields), if_sound)
-
+            return F.when(has_tag, F.try_parse_json(text))
+        case T.DoubleType():
+            finite = F.when(is_finite(value.converted("double")), value.number())
+            return F.coalesce(finite, F.when(has_tag, read_text(text, kind)))
+    return F.when(has_tag, read_text(text, kind))
 
-def _decode_each(items: Column, kind: T.DataType) -> Column:
-    def if_sound(decoded: Column) -> Column:
-        return F.when(~F.array_contains(F.zip_with(items, decoded, _is_sound), False), decoded)
 
-    return let(F.transform(items, lambda item: decode(item, kind)), if_sound)
+def decode_fields(parent: JsonValue | JsonMembers, kind: T.StructType) -> list[Column]:
+    """``decode`` each field of an object."""
+    return [
+        decode(parent.member(_written_name(f, kind)), f.dataType, is_duration(f)).alias(f.name)
+        for f in kind
+    ]
 
 
 def _decode_map(members: Column, kind: T.MapType) -> Column:
     def read_key(name: Column) -> Column:
-        unescaped = F.when(_looks_like_tag(name, members), F.substr(name, F.lit(2))).otherwise(name)
+        unescaped = F.when(~_looks_like_tag(name, members), name).when(
+            name.startswith("$$"), F.substr(name, F.lit(2))
+        )
         if isinstance(kind.keyType, T.StringType):
             return unescaped
         # Allowing one spelling per key keeps "7" and "07" from meeting in one map.
@@ -163,6 +145,41 @@ def _decode_map(members: Column, kind: T.MapType) -> Column:
         return F.when(key.try_cast("string") == unescaped, key)
 
     keys = F.transform(F.map_keys(members), read_key)
-    sound = _is_ordinary_object(members) & F.forall(keys, lambda key: key.isNotNull())
-    values = _decode_each(F.map_values(members), kind.valueType)
-    return F.when(sound, F.map_from_arrays(keys, values))
+    values = F.transform(F.map_values(members), lambda v: decode(JsonValue(v), kind.valueType))
+    return F.when(F.forall(keys, F.isnotnull), F.map_from_arrays(keys, values))
+
+
+def nothing_lost(decoded: Column, parent: JsonValue | JsonMembers, kind: T.StructType) -> Column:
+    """Whether all nulls in a decoded object, at any depth, stand for absent or null values.
+
+    Pass ``decoded`` as a column of an earlier select, so that it is not computed again.
+    """
+    checks = [
+        _is_faithful(decoded[f.name], parent.member(_written_name(f, kind)), f.dataType)
+        for f in kind
+    ]
+    return F.least(F.lit(True), *checks)
+
+
+def _is_faithful(decoded: Column, value: JsonValue, kind: T.DataType) -> Column:
+    match kind:
+        case T.StructType():
+            has_content = F.greatest(F.lit(False), *[decoded[f.name].isNotNull() for f in kind])
+            # A tag in place of the object would pass for one with just an unknown member.
+            names = F.map_keys(value.members())
+            is_tag = (F.size(names) == 1) & F.get(names, 0).rlike(r"\A\$(?!\$)")
+            inside = (has_content | ~is_tag) & nothing_lost(decoded, value, kind)
+        case T.ArrayType():
+            inside = _all_faithful(decoded, value.elements(), kind.elementType)
+        case T.MapType():
+            written = F.map_values(value.members())
+            inside = _all_faithful(F.map_values(decoded), written, kind.valueType)
+        case _:
+            return decoded.isNotNull() | value.is_missing()
+    return F.when(decoded.isNotNull(), inside).otherwise(value.is_missing())
+
+
+def _all_faithful(decoded: Column, written: Column, kind: T.DataType) -> Column:
+    checks = F.zip_with(decoded, written, lambda item, v: _is_faithful(item, JsonValue(v), kind))
+    all_pass = ~F.array_contains(checks, False)
+    return F.forall(decoded, F.isnotnull) | all_pass if isinstance(kind, T.AtomicType) else all_pass

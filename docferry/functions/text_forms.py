@@ -4,8 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docferry.functions.expressions import let
-
 # Options of ``to_json`` that keep nulls and microseconds and ignore the session's time zone.
 EXACT_JSON = {
     "ignoreNullFields": "false",
@@ -39,15 +37,12 @@ def interval_micros(interval: Column) -> Column:
 
 def read_text(text: Column, kind: T.DataType) -> Column:
     """The value of type ``kind`` that the text spells; null if unreadable or out of range."""
-    return let(text, lambda spelled: _read(spelled, kind))
-
 
-def _read(text: Column, kind: T.DataType) -> Column:
     def spelled(pattern: str) -> Column:
         return text.rlike(rf"\A(?:{pattern})\z")
 
     def cast_if(pattern: str) -> Column:
-        return F.when(spelled(pattern), text.try_cast(kind))
+        return F.regexp_extract(text, rf"\A(?:{pattern})\z", 0).try_cast(kind.simpleString())
 
     match kind:
         case T.IntegralType():
@@ -55,8 +50,8 @@ def _read(text: Column, kind: T.DataType) -> Column:
         case T.DecimalType():
             return cast_if(_INTEGER + (rf"\.\d{{{kind.scale}}}" if kind.scale else ""))
         case T.FloatType():
-            number = text.try_cast(kind)
-            return F.when((spelled(_FINITE) & is_finite(number)) | spelled(_NOT_FINITE), number)
+            finite = F.when(is_finite(cast_if(_FINITE)), text.try_cast("float"))
+            return F.coalesce(finite, cast_if(_NOT_FINITE))
         case T.DoubleType():
             return cast_if(_NOT_FINITE)
         case T.DateType():
@@ -68,6 +63,6 @@ def _read(text: Column, kind: T.DataType) -> Column:
         case T.BinaryType():
             return F.when(spelled(_BASE64), F.unbase64(text))
         case T.DayTimeIntervalType():
-            seconds = _read(text, T.LongType()).cast("decimal(19,0)") / _MICROS_PER_SECOND
+            seconds = read_text(text, T.LongType()).cast("decimal(19,0)") / _MICROS_PER_SECOND
             return seconds.cast("decimal(19,6)").cast("interval second").cast(kind)
     raise ValueError(f"{kind.simpleString()} has no JSON form")

@@ -8,9 +8,8 @@ from pyspark.sql import types as T
 
 from docferry.errors import SinkExists
 from docferry.functions.field_paths import FieldList, field_at
+from docferry.functions.json_values import JsonValue, read_path
 from docferry.functions.keys import KEY, KeyRange
-from docferry.functions import json_values as J
-from docferry.functions.expressions import let
 from docferry.functions.schemas import BODY, is_schemaless
 from docferry.jobs.quarantine import quarantine_path, write_report
 from docferry.jobs.tables import new_table, open_source
@@ -161,8 +160,7 @@ def rekey_table(
 def _key_text(schema: T.StructType, path: str) -> Column:
     """A field as a key: a string, or an integer as decimal text."""
     if is_schemaless(schema):
-        names = path.split(".")
-        return let(J.member(J.parse_object(F.col(BODY), only=names[:1]), *names), J.as_key)
+        return read_path(F.col(BODY), path, JsonValue.key)
     value, kind = field_at(schema, path) or (None, None)
     if not isinstance(kind, T.StringType | T.IntegralType):
         raise ValueError(f"{path!r} is not a string or integer field of the source")

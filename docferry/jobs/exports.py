@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docferry.functions import json_values as J
-from docferry.functions.expressions import let
 from docferry.functions.field_paths import field_at
+from docferry.functions.json_values import read_path
 from docferry.functions.keys import KEY
 from docferry.functions.schemas import BODY, is_schemaless
 from docferry.jobs.tables import open_source
@@ -58,9 +57,7 @@ def _documents(spark: SparkSession, source: str | DataFrame, sink: str) -> DataF
 
 def _sort_value(schema: StructType, path: str) -> Column:
     if is_schemaless(schema) and path != KEY:
-        names = path.split(".")
-        member = J.member(J.parse_object(F.col(BODY), only=names[:1]), *names)
-        return let(member, lambda value: F.struct(J.as_number(value), J.as_string(value)))
+        return read_path(F.col(BODY), path, lambda value: F.struct(value.number(), value.string()))
     found = field_at(schema, path)
     if found is None:
         raise ValueError(f"the source has no field {path!r} to sort by")

@@ -4,16 +4,28 @@ Lines are rows with ``raw_text`` and ``line_id``. The id may be of any orderable
 was written later, and rows with the same id are copies of one line. Other columns pass through.
 """
 
+import functools
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docferry.functions import json_trees, plain_json, tagged_json
-from docferry.functions import json_values as J
 from docferry.functions.expressions import evaluated_once
 from docferry.functions.field_paths import field_at
+from docferry.functions.json_values import (
+    JsonMembers,
+    JsonValue,
+    allow_repeated_names,
+    is_blank,
+    keep_negative_zeros,
+    parse_members,
+    read_path,
+    without_member,
+)
 from docferry.functions.keys import KEY
 from docferry.functions.schemas import BODY, is_schemaless
 
@@ -27,6 +39,8 @@ NO_KEY = "no_key"
 BAD_KEY = "bad_key"
 BAD_VALUE = "bad_value"
 
+_PARSED = "_parsed"
+
 
 @dataclass(frozen=True)
 class LineFormat:
@@ -37,19 +51,26 @@ class LineFormat:
     tagged: bool = False
 
 
+def with_members(
+    rows: DataFrame, text: Column, names: Sequence[str]
+) -> tuple[DataFrame, JsonMembers]:
+    """Parse these top-level members of ``text`` once per row; return the rows and the members."""
+    parsed = rows.withColumn(_PARSED, evaluated_once(parse_members(text, names)))
+    return parsed, JsonMembers(F.col(_PARSED), names)
+
+
 def classify_lines(lines: DataFrame, key_field: str = KEY) -> DataFrame:
     """Add each plain line's ``_id``, or the ``reason`` why it has none. Only the key is built."""
     path = key_field.split(".")
-    parsed = lines.withColumn(
-        "_root", evaluated_once(J.parse_object(F.col("raw_text"), only=path[:1]))
-    )
-    key_value = J.member(F.col("_root"), *path)
-    return _with_verdict(parsed, key_value, J.as_key(key_value)).drop("_root")
+    parsed, root = with_members(lines, F.col("raw_text"), path[:1])
+    keyed = parsed.withColumn(KEY, root.member(*path).key())
+    return keyed.withColumn("reason", _why_keyless(root, path)).drop(_PARSED)
 
 
 def keyed_lines(lines: DataFrame, key_field: str = KEY) -> DataFrame:
     """The plain lines that an import would accept, with their ``_id``."""
-    return classify_lines(lines, key_field).where(F.col(KEY).isNotNull()).drop("reason")
+    key = evaluated_once(read_path(F.col("raw_text"), key_field, JsonValue.key))
+    return lines.withColumn(KEY, key).where(F.col(KEY).isNotNull())
 
 
 def parse_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
@@ -57,53 +78,69 @@ def parse_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
 
     A ``reason`` that a line already has stands. ``raw_text`` is kept for rejected lines only.
     """
-    text = F.col("raw_text")
+    allow_repeated_names(lines.sparkSession)
+    reader = _reader(line_format)
+    earlier = ["reason"] if "reason" in lines.columns else []
+    return (
+        lines.withColumn(_PARSED, reader.parsed)
+        .withColumns({KEY: reader.key, "document": reader.document})
+        .withColumn("reason", F.coalesce(*earlier, reader.reason))
+        .withColumn("raw_text", F.when(F.col("reason") != BLANK, F.col("raw_text")))
+        .drop(_PARSED)
+    )
+
+
+class _Reader(NamedTuple):
+    """The steps of ``parse_lines``; each reads the columns that the earlier ones have added."""
+
+    parsed: Column
+    key: Column
+    document: Column
+    reason: Column
+
+
+@functools.lru_cache(maxsize=32)
+def _reader(line_format: LineFormat) -> _Reader:
+    """Kept for reuse, as a wide schema takes thousands of calls into the JVM to spell out."""
+    schema, text = line_format.schema, F.col("raw_text")
     path = line_format.key_field.split(".")
-    if is_schemaless(line_format.schema):
-        root = J.parse_object(text, only=path[:1])
-    else:
-        root = J.parse_object(J.keep_negative_zeros(text))
-    key_value = J.member(F.col("_root"), *path)
-    key = _tagged_key(key_value, line_format) if line_format.tagged else J.as_key(key_value)
+    names = path[:1] if is_schemaless(schema) else list(dict.fromkeys([*schema.names, path[0]]))
+    root = JsonMembers(F.col(_PARSED), names)
 
-    unreadable = F.when(F.col("document").isNull(), BAD_VALUE)
-    return (
-        _with_verdict(lines.withColumn("_root", evaluated_once(root)), key_value, key)
-        .withColumn("document", F.when(F.col("reason").isNull(), _document(line_format)))
-        .drop("_root")
-        .withColumn("reason", F.coalesce("reason", unreadable))
-        .withColumn("raw_text", F.when(F.col("reason") != BLANK, text))
+    if is_schemaless(schema):
+        body = json_trees.untag_document(text) if line_format.tagged else without_member(text, KEY)
+        fields, is_readable = [body.alias(BODY)], F.col("document")[BODY].isNotNull()
+    elif line_format.tagged:
+        fields = tagged_json.decode_fields(root, schema)
+        is_readable = tagged_json.nothing_lost(F.col("document"), root, schema)
+    else:
+        fields, is_readable = plain_json.decode_fields(root, schema), F.lit(True)
+
+    key_value = root.member(*path)
+    return _Reader(
+        parsed=evaluated_once(parse_members(keep_negative_zeros(text), names)),
+        key=_tagged_key(key_value, line_format) if line_format.tagged else key_value.key(),
+        document=F.struct(*fields),
+        reason=F.coalesce(_why_keyless(root, path), F.when(~is_readable, BAD_VALUE)),
     )
 
 
-def _with_verdict(parsed: DataFrame, key_value: Column, key: Column) -> DataFrame:
-    reason = (
+def _why_keyless(root: JsonMembers, key_path: Sequence[str]) -> Column:
+    return (
         F.when(F.col(KEY).isNotNull(), None)
-        .when(J.is_blank(F.col("raw_text")), BLANK)
-        .when(F.col("_root").isNull(), MALFORMED)
-        .when(J.is_missing(key_value), NO_KEY)
+        .when(is_blank(F.col("raw_text")), BLANK)
+        .when(~root.is_object(), MALFORMED)
+        .when(root.member(*key_path).is_missing(), NO_KEY)
         .otherwise(BAD_KEY)
     )
-    if "reason" in parsed.columns:
-        reason = F.coalesce("reason", reason)
-    return parsed.withColumn(KEY, key).withColumn("reason", reason)
 
 
-def _tagged_key(key_value: Column, line_format: LineFormat) -> Column:
+def _tagged_key(key_value: JsonValue, line_format: LineFormat) -> Column:
+    """A string; for a key field other than ``_id``, a tagged integer will do as well."""
     _, kind = field_at(line_format.schema, line_format.key_field) or (None, T.LongType())
     if not isinstance(kind, T.IntegralType):
-        return J.as_string(key_value)
-    return F.coalesce(J.as_string(key_value), tagged_json.decode(key_value, kind).cast("string"))
-
-
-def _document(line_format: LineFormat) -> Column:
-    if not is_schemaless(line_format.schema):
-        codec = tagged_json if line_format.tagged else plain_json
-        return codec.decode(F.col("_root"), line_format.schema)
-    if not line_format.tagged:
-        return F.struct(J.without_member(F.col("raw_text"), KEY).alias(BODY))
-    body = json_trees.untag_document(F.col("raw_text"))
-    return F.when(body.isNotNull(), F.struct(body.alias(BODY)))
+        return key_value.string()
+    return F.coalesce(key_value.string(), tagged_json.decode(key_value, kind).cast("string"))
 
 
 def accepted_documents(parsed: DataFrame) -> DataFrame:
@@ -129,7 +166,5 @@ def tagged_line(schema: T.StructType) -> Column:
 
 def with_decoded_fields(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Replace the ``raw_text`` of exported lines by the fields that ``schema`` names."""
-    root = J.parse_object(J.keep_negative_zeros(F.col("raw_text")), only=schema.names)
-    others = [name for name in lines.columns if name != "raw_text"]
-    decoded = lines.select(*others, evaluated_once(tagged_json.decode(root, schema)).alias("found"))
-    return decoded.select(*others, "found.*")
+    parsed, root = with_members(lines, keep_negative_zeros(F.col("raw_text")), schema.names)
+    return parsed.select(*lines.drop("raw_text").columns, *tagged_json.decode_fields(root, schema))

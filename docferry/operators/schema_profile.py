@@ -5,8 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docferry.functions import json_values as J
 from docferry.functions.json_trees import path_types
+from docferry.functions.json_values import JsonValue, parse_object
 from docferry.functions.schemas import BODY
 
 
@@ -31,9 +31,10 @@ def member_drift(lines: DataFrame, declared: Collection[str]) -> DataFrame:
     ``is_declared`` tells whether a load with the field names ``declared`` would keep the member.
     """
     typed_members = F.transform(
-        F.map_entries(J.members(J.parse_object(F.col("raw_text")))),
+        F.map_entries(JsonValue(parse_object(F.col("raw_text"))).members()),
         lambda entry: F.struct(
-            entry["key"].alias("member_name"), J.json_type(entry["value"]).alias("json_type")
+            entry["key"].alias("member_name"),
+            JsonValue(entry["value"]).json_type().alias("json_type"),
         ),
     )
     # Copies are dropped after parsing, so that names and types are shuffled instead of texts.

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docferry.functions import json_values as J
 from docferry.functions.expressions import column_named, evaluated_once, let
 from docferry.functions.json_trees import path_types
+from docferry.functions.json_values import JsonValue, keep_negative_zeros, parse_object
 from docferry.functions.keys import KEY
 from docferry.functions.schemas import BODY, SCHEMALESS
 
@@ -104,7 +104,7 @@ def _scalar_type(classes: set[str]) -> T.DataType:
 
 def to_typed(documents: DataFrame, schema: T.StructType) -> DataFrame:
     """Schemaless documents as rows of the schema that ``infer_typed_schema`` found for them."""
-    root = J.parse_object(J.keep_negative_zeros(F.col(BODY)))
+    root = parse_object(keep_negative_zeros(F.col(BODY)))
     converted = documents.select(KEY, BODY, evaluated_once(_typed(root, schema)).alias("typed"))
     at_risk = F.col("typed").isNull() | F.col(BODY).rlike(_OVERLONG_NUMBER)
     return converted.select(KEY, "typed.*", F.when(at_risk, F.col(BODY)).alias(VERBATIM))
@@ -121,11 +121,11 @@ def _typed(value: Column, kind: T.DataType) -> Column:
                 rest = F.map_filter(members, lambda k, v: ~k.isin(names) | F.is_variant_null(v))
                 return F.when(members.isNotNull(), F.struct(*columns, rest.alias(REST)))
 
-            return let(J.members(value), build)
-        case T.ArrayType():
-            return F.transform(J.elements(value), lambda item: _typed(item, kind.elementType))
-        case T.MapType():
-            return F.transform_values(J.members(value), lambda _, v: _typed(v, kind.valueType))
+            return let(JsonValue(value).members(), build)
+        case T.ArrayType(elementType=inner):
+            return F.transform(JsonValue(value).elements(), lambda item: _typed(item, inner))
+        case T.MapType(valueType=inner):
+            return F.transform_values(JsonValue(value).members(), lambda _, v: _typed(v, inner))
         case T.VariantType():
             return F.when(~F.is_variant_null(value), value)
     return value.cast(kind)

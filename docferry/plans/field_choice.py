@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docferry.functions import json_values as J
-from docferry.functions.expressions import evaluated_once
 from docferry.functions.field_paths import field_at
 from docferry.functions.keys import KEY
 from docferry.operators.layout import Layout
+from docferry.operators.lines import with_members
 from docferry.operators.ordering import slice_of, with_total_before
 from docferry.runtime import local_frame
 
@@ -21,12 +20,10 @@ def key_field_report(lines: DataFrame, candidates: Sequence[str]) -> DataFrame:
     once for all candidates.
     """
     paths = [candidate.split(".") for candidate in candidates]
-    root = J.parse_object(F.col("raw_text"), only=sorted({path[0] for path in paths}))
-    values = F.array(*[J.member(F.col("root"), *path) for path in paths])
+    parsed, root = with_members(lines, F.col("raw_text"), sorted({path[0] for path in paths}))
     per_key = (
-        lines.select("line_id", evaluated_once(root).alias("root"))
-        .where(F.col("root").isNotNull())
-        .select("line_id", F.transform(values, J.as_key).alias("keys"))
+        parsed.where(root.is_object())
+        .select("line_id", F.array(*[root.member(*path).key() for path in paths]).alias("keys"))
         .distinct()
         .select(F.posexplode_outer("keys").alias("candidate", "key"))
         .groupBy("candidate", "key")

@@ -5,14 +5,15 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.functions import json_values as J
-from docferry.functions.expressions import count_at_most, evaluated_once, literal_array
+from docferry.functions.expressions import count_at_most, literal_array
+from docferry.functions.json_values import count_scalars
 from docferry.functions.keys import KEY
 from docferry.functions.schemas import BODY
 from docferry.jobs import copies
 from docferry.jobs.copy_requests import REQUEST_ID, run_copy_requests
 from docferry.jobs.tables import create_table
 from docferry.operators.layout import key_statistics, split_contents
+from docferry.operators.lines import with_members
 from docferry.operators.projection import project
 from docferry.queries.display import displayed
 from docferry.queries.workspace import Workspace
@@ -94,14 +95,14 @@ def copy_schemaless_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = ["field1", "meta.origin.site", "spec.size", "tags"]
     source = work.table("loose_docs")
     copy = copies.copy_table(spark, source, work.output("copy"), "4", "user6", paths).read()
-    values = {path: J.member(F.col("root"), *path.split(".")) for path in paths}
-    present = [F.when(value.isNotNull(), path) for path, value in values.items()]
-    return copy.withColumn("root", evaluated_once(J.parse_object(F.col(BODY)))).select(
+    parsed, root = with_members(copy, F.col(BODY), [path.split(".")[0] for path in paths])
+    present = [F.when(root.member(*path.split(".")).variant.isNotNull(), path) for path in paths]
+    return parsed.select(
         KEY,
         BODY,
         F.concat_ws(",", *present).alias("kept_paths"),
-        J.count_scalars(F.col(BODY)).alias("n_scalars"),
-        J.as_string(values["meta.origin.site"]).alias("site"),
+        count_scalars(F.col(BODY)).alias("n_scalars"),
+        root.member("meta", "origin", "site").string().alias("site"),
     )
 
 

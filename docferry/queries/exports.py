@@ -4,16 +4,16 @@ import functools
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
-from docferry.functions import json_values as J
-from docferry.functions.expressions import evaluated_once
+from docferry.functions import tagged_json
+from docferry.functions.json_values import JsonMembers, JsonValue
 from docferry.functions.keys import KEY
 from docferry.jobs.copies import copy_table
 from docferry.jobs.exports import DEFAULT_SORT_FIELD, export_json, export_sorted
 from docferry.jobs.imports import import_json
 from docferry.jobs.tables import read_table
-from docferry.operators.lines import with_decoded_fields
+from docferry.operators.lines import with_decoded_fields, with_members
 from docferry.queries.workspace import Workspace
 from docferry.runtime import run_together
 from docferry.sources.json_text import read_export
@@ -24,34 +24,43 @@ def export_tagged_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the user documents, and show each line with some of the texts in it."""
     work = Workspace(spark, data_dir)
     export_json(spark, work.input("user_docs"), work.output("export"))
-    return _lines_with_texts(
-        work,
-        tenant_text='$.tenant_id["$long"]',
-        balance_text='$.balance["$decimal"]',
-        updated_text='$.updated_at["$timestamp_ntz"]',
-        logins_text='$.devices[0].logins["$int"]',
-        notes="$.notes",
-    ).drop("root")
+    lines, root = _exported_lines(work, [KEY, "tenant_id", "balance", "updated_at", "devices", "notes"])
+    first_device = JsonValue(F.try_variant_get(root.member("devices").variant, "$[0]", "variant"))
+    return lines.select(
+        KEY,
+        "json_line",
+        root.member("tenant_id", "$long").string().alias("tenant_text"),
+        root.member("balance", "$decimal").string().alias("balance_text"),
+        root.member("updated_at", "$timestamp_ntz").string().alias("updated_text"),
+        first_device.member("logins", "$int").string().alias("logins_text"),
+        root.member("notes").string().alias("notes"),
+    )
 
 
 def export_tagged_all_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the table of all types, and show the text under each tag."""
     work = Workspace(spark, data_dir)
     export_json(spark, work.table("typed_docs"), work.output("export"))
-    lines = _lines_with_texts(
-        work,
-        byte_text='$.v_byte["$byte"]',
-        long_text='$.v_long["$long"]',
-        interval_text='$.v_interval["$interval"]',
-        decimal_text='$.v_decimal["$decimal"]',
-        date_text='$.v_date["$date"]',
-        timestamp_text='$.v_timestamp["$timestamp"]',
-        local_text='$.v_local["$timestamp_ntz"]',
-        binary_text='$.v_binary["$binary"]',
-        double_text='$.v_double["$double"]',
+    lines, root = _exported_lines(work, work.schema("typed_docs").names)
+
+    def text_of(name: str, tag: str) -> Column:
+        return root.member(f"v_{name}", tag).string().alias(f"{name}_text")
+
+    map_names = F.map_keys(root.member("v_map").members())
+    return lines.select(
+        KEY,
+        "json_line",
+        text_of("byte", "$byte"),
+        text_of("long", "$long"),
+        text_of("interval", "$interval"),
+        text_of("decimal", "$decimal"),
+        text_of("date", "$date"),
+        text_of("timestamp", "$timestamp"),
+        text_of("local", "$timestamp_ntz"),
+        text_of("binary", "$binary"),
+        text_of("double", "$double"),
+        F.when(F.size(map_names) == 1, map_names[0]).alias("map_name"),
     )
-    names = F.map_keys(J.members(J.member(F.col("root"), "v_map")))
-    return lines.withColumn("map_name", F.when(F.size(names) == 1, names[0])).drop("root")
 
 
 def import_trim_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,24 +70,20 @@ def import_trim_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
     import_json(spark, work.texts("import_lines"), imported, schema=work.schema("user_docs"))
     copy_table(spark, imported, trimmed, "org-", "org.", "tenant_id,profile.address.city")
     export_json(spark, trimmed, work.output("export"))
-    return _lines_with_texts(
-        work, tenant_text='$.tenant_id["$long"]', city="$.profile.address.city"
-    ).drop("root")
-
+    lines, root = _exported_lines(work, [KEY, "tenant_id", "profile"])
+    return lines.select(
+        KEY,
+        "json_line",
+        root.member("tenant_id", "$long").string().alias("tenant_text"),
+        root.member("profile", "address", "city").string().alias("city"),
+    )
 
-def _lines_with_texts(work: Workspace, **json_paths: str) -> DataFrame:
-    """The exported lines with their key, the strings at ``json_paths``, and the parsed ``root``."""
 
-    def text_at(path: str) -> Column:
-        return F.try_variant_get("root", path, "string")
-
-    lines = read_export(work.spark, work.output("export"))
-    return lines.withColumn("root", evaluated_once(J.parse_object(F.col("raw_text")))).select(
-        text_at(f"$.{KEY}").alias(KEY),
-        F.col("raw_text").alias("json_line"),
-        *[text_at(path).alias(name) for name, path in json_paths.items()],
-        "root",
-    )
+def _exported_lines(work: Workspace, names: list[str]) -> tuple[DataFrame, JsonMembers]:
+    """The written lines as ``json_line`` with their key, and the members ``names`` of each."""
+    lines = read_export(work.spark, work.output("export")).withColumnRenamed("raw_text", "json_line")
+    parsed, root = with_members(lines, F.col("json_line"), names)
+    return parsed.withColumn(KEY, root.member(KEY).string()), root
 
 
 def export_randomized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,20 +120,11 @@ def export_sorted_schemaless(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the schemaless documents by a member that is a number in only some of them."""
     work = Workspace(spark, data_dir)
     export_sorted(spark, work.table("loose_docs"), work.output("export"), num_split=8)
-    root = J.parse_object(F.col("raw_text"), only=[KEY, DEFAULT_SORT_FIELD])
-    value = J.member(F.col("root"), DEFAULT_SORT_FIELD)
-    number = F.coalesce(J.as_number(value), J.as_string(J.member(value, "$long")).cast("double"))
-    is_plain_or_tag = F.coalesce(F.array_size(F.map_keys(J.members(value))), F.lit(1)) == 1
-    lines = (
-        read_export(spark, work.output("export"))
-        .withColumn("root", evaluated_once(root))
-        .select(
-            "line_id",
-            J.as_string(J.member(F.col("root"), KEY)).alias(KEY),
-            F.when(is_plain_or_tag, number).alias("sort_value"),
-        )
-    )
-    return _placed(lines).select(KEY, "sort_value", "file_no", "line_no", "first_pos")
+    lines, root = _exported_lines(work, [KEY, DEFAULT_SORT_FIELD])
+    value = root.member(DEFAULT_SORT_FIELD)
+    number = F.coalesce(value.number(), tagged_json.decode(value, LongType()).cast("double"))
+    placed = _placed(lines.select("line_id", KEY, number.alias("sort_value")))
+    return placed.select(KEY, "sort_value", "file_no", "line_no", "first_pos")
 
 
 def _sorted_export(work: Workspace, source: str, num_split: int, field: str) -> DataFrame:

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.errors import RepeatedKeys, VerificationFailed
-from docferry.functions import json_values as J
-from docferry.functions.expressions import evaluated_once
+from docferry.functions.json_values import count_scalars
 from docferry.functions.keys import KEY
 from docferry.functions.schemas import BODY
 from docferry.jobs import daily_loads
 from docferry.jobs.imports import import_json, import_json_files
 from docferry.jobs.tables import create_table, read_table
-from docferry.operators.lines import LINE_ID
+from docferry.operators.lines import LINE_ID, with_members
 from docferry.operators.nesting import nest_children
 from docferry.queries.display import displayed
 from docferry.queries.workspace import Workspace
@@ -101,15 +100,15 @@ def import_json_schemaless(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the lines with no declared fields, and describe each stored body."""
     work = Workspace(spark, data_dir)
     stored = import_json(spark, work.texts("import_lines"), work.output("loose")).table.read()
-    members = evaluated_once(J.members(J.parse_object(F.col(BODY))))
-    tenant = F.col("members")["tenant_id"]
-    return stored.withColumn("members", members).select(
+    parsed, root = with_members(stored, F.col(BODY), ["tenant_id"])
+    tenant = root.member("tenant_id")
+    return parsed.select(
         KEY,
         BODY,
-        F.size("members").alias("n_members"),
-        J.count_scalars(F.col(BODY)).alias("n_scalars"),
-        F.coalesce(J.json_type(tenant), F.lit("absent")).alias("tenant_type"),
-        J.as_integer(tenant).alias("tenant_id"),
+        F.size(F.array_distinct(F.json_object_keys(BODY))).alias("n_members"),
+        count_scalars(F.col(BODY)).alias("n_scalars"),
+        F.coalesce(tenant.json_type(), F.lit("absent")).alias("tenant_type"),
+        tenant.integer().alias("tenant_id"),
     )
 
 

@@ -27,6 +27,7 @@ class Workspace:
         self.spark = spark
         self._data_dir = data_dir
         self._folder = scratch_path(spark, "query")
+        self._opened: dict[str, DataFrame] = {}
 
     def input(self, name: str) -> str:
         """The path of an input table."""
@@ -45,7 +46,9 @@ class Workspace:
 
     def rows(self, name: str) -> DataFrame:
         """An input table's rows."""
-        return self.spark.read.parquet(self.input(name))
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.parquet(self.input(name))
+        return self._opened[name]
 
     def texts(self, name: str) -> DataFrame:
         """``rows`` for JSON that is about to be parsed: a small table is spread over all cores."""
