@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docferry.functions.expressions import column_named, let
-from docferry.functions.json_values import JsonValue, parse_object, quote_numbers, unquote_numbers
 
 # Member name -> what to keep of that member. An empty tree keeps the whole value.
 PathTree = dict[str, "PathTree"]
@@ -149,22 +148,3 @@ def _path_pattern(kind: T.DataType) -> str:
         case T.MapType():
             return rf"(?:\.[^.]*{_path_pattern(kind.valueType)})?"
     return ""
-
-
-def keep_json_paths(body: Column, tree: PathTree) -> Column:
-    """The text of a JSON object cut down to a non-empty ``tree``.
-
-    Paths step through objects only. A parent with nothing kept is left out, and text that is not
-    one JSON object counts as an empty one.
-    """
-    kept = let(parse_object(quote_numbers(body)), lambda root: _keep_members(JsonValue(root), tree))
-    return F.coalesce(unquote_numbers(F.to_json(kept)), F.lit("{}"))
-
-
-def _keep_members(value: JsonValue, tree: PathTree) -> Column:
-    if not tree:
-        return value.variant
-    values = [_keep_members(value.member(name), branch) for name, branch in tree.items()]
-    listed = F.map_from_arrays(F.lit(list(tree)), F.array(*values))
-    present = F.map_filter(listed, lambda _, member: member.isNotNull())
-    return let(present, lambda kept: F.when(F.size(kept) > 0, F.to_variant_object(kept)))

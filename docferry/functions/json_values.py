@@ -1,249 +1,266 @@
 """Strict JSON parsing and type-exact reads of the parsed values, all inside the JVM.
 
-Spark's JSON readers are forgiving: they ignore text after the first value and turn ``"17"`` or
-``17.5`` into the integer 17. These functions parse into VARIANT values, which keep each value's
-own JSON type, and hand a value out only if it has the type asked for.
+Spark's JSON reader is forgiving: it ignores text after the first value, and a string column takes
+``17`` just as it takes ``"17"``. So a space, the *mark*, is put after every quote before parsing.
+Behind a closing quote that is only white space. But each name and each string now begins with the
+mark, which the text of no other value does, so a scalar read as text still tells its type.
+
+A *shape* says how far one pass takes a text apart: structs, arrays and maps, with ``TEXT`` at the
+leaves. What lies below a leaf can still be reached, at the cost of parsing that leaf again.
 """
 
 import functools
-import json
 import secrets
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docferry.functions.expressions import let
 
-# Text that no input can be expected to hold, used to mark what the library adds to a line.
-_MARK = "m" + secrets.token_hex(8)
+TEXT = T.StringType()
+ALL_MEMBERS = T.MapType(TEXT, TEXT)
+
+# Regular expressions for a JSON string and a JSON number.
+STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
+_MARK = " "
+
+# The names in the envelope around a text. No input can be expected to guess the last one.
+_VALUES, _DAMAGE, _END = "values", "damage", "end" + secrets.token_hex(8)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
+    "columnNameOfCorruptRecord": _DAMAGE,
 }
 
-# Spark's names for the types of parsed values, and JSON's.
-_JSON_TYPES = {
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "STRING": "string",
-    "BIGINT": "number",
-    "DECIMAL": "number",
-    "DOUBLE": "number",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-}
-
-# JSON tokens: a string, any number, and a zero with a sign.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_NEGATIVE_ZERO = r"-0\.0++"
-
-
-def parse_object(text: Column) -> Column:
-    """The text as one VARIANT if it is exactly one RFC 8259 object, otherwise null."""
-
-    def if_object(value: Column, marker: Column) -> Column:
-        is_marked = JsonValue(marker).member(_MARK).variant.isNotNull()
-        return F.when(is_marked & JsonValue(value).is_object(), value)
-
-    return _parse(text, T.VariantType(), if_object)
-
-
-def parse_members(text: Column, names: Sequence[str]) -> Column:
-    """``parse_object`` for known top-level names, to be read through ``JsonMembers``.
-
-    Each member becomes a small VARIANT of its own. Other members are checked but not built.
-    """
+# How the parser spells objects, arrays, booleans and the numbers that may be no 64-bit integers.
+_MAY_BE_NO_KEY = r'\A(?:["\[{]|(?:true|false|-?\d{19,}|-?\d+\.[\dE-]+)\z)'
 
-    def variants(field_names: Iterable[str]) -> T.StructType:
-        return T.StructType([T.StructField(name, T.VariantType()) for name in field_names])
 
-    # Spark would confuse fields whose names differ only in case, so they are numbered instead.
-    numbered = variants(f"m{number}" for number in range(len(names) + 1))
-    return _parse(
-        text,
-        variants([*names, _MARK]),
-        lambda value, marker: F.when(marker[_MARK].isNotNull(), value.cast(numbered)),
-    )
-
-
-def _parse(text: Column, kind: T.DataType, accept: Callable[[Column, Column], Column]) -> Column:
-    """Parse the text as the first element of an array whose second is a marker object.
-
-    ``accept`` gets both elements. The second is the marker only if the text was one complete value
-    with nothing after it.
-    """
-    allow_repeated_names(SparkSession.active())
-    envelope = T.StructType().add(_MARK, T.ArrayType(kind)).add("damage", T.StringType())
-    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":0}}]}}'))
-
-    def unwrap(parsed: Column) -> Column:
-        elements = parsed[_MARK]
-        return F.when(parsed["damage"].isNull(), accept(F.get(elements, 0), F.get(elements, 1)))
-
-    return let(F.from_json(wrapped, envelope, _STRICT), unwrap)
-
-
-def allow_repeated_names(spark: SparkSession) -> None:
-    """Let the last value of a name repeated in one object count. Spark refuses them by default."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
-def is_blank(text: Column) -> Column:
-    """Whether the text holds nothing but JSON white space."""
-    return ~text.rlike(r"[^ \t\r\n]")
+def object_shape(members: Mapping[str, T.DataType] | Iterable[str]) -> T.StructType:
+    """The shape of an object with these members, which are ``TEXT`` if only names are given."""
+    shapes = members if isinstance(members, Mapping) else dict.fromkeys(members, TEXT)
+    return T.StructType([T.StructField(_marked(name), kind) for name, kind in shapes.items()])
 
 
 @dataclass(frozen=True)
 class JsonValue:
-    """The place inside a parsed VARIANT that ``names`` lead to, stepping through objects only.
-
-    Every read starts again from ``root``. That is a few binary searches, whereas taking out each
-    object on the way would copy it.
-    """
+    """A parsed value and its shape. ``parsed`` is null if the value is absent or JSON null."""
 
-    root: Column
-    names: tuple[str, ...] = ()
+    parsed: Column
+    shape: T.DataType = TEXT
 
     def member(self, *names: str) -> "JsonValue":
-        """The value below this one, one name per level."""
-        return JsonValue(self.root, self.names + names)
-
-    def converted(self, kind: T.DataType | str) -> Column:
-        """The value cast to ``kind`` by Spark's lenient rules; null if absent or not castable."""
-        kind = kind if isinstance(kind, str) else kind.simpleString()
-        if not any('"' in name for name in self.names):
-            path = "$" + "".join(f'["{name}"]' for name in self.names)
-            return F.try_variant_get(self.root, path, kind)
-        # Spark's path syntax has no escapes.
-        return JsonValue(self.root, self.names[:-1]).members()[self.names[-1]].try_cast(kind)
-
-    @functools.cached_property
-    def variant(self) -> Column:
-        """The value itself; null if absent."""
-        return self.converted("variant") if self.names else self.root
-
-    @functools.cached_property
-    def stored_type(self) -> Column:
-        """Spark's name for the value's type, such as ``BIGINT`` or ``OBJECT<a: STRING>``."""
-        return F.schema_of_variant(self.variant)
-
-    def members(self) -> Column:
-        """An object's members as a map of VARIANTs; null for anything else."""
-        return self.converted("map<string,variant>")
-
-    def elements(self) -> Column:
-        """An array's elements as VARIANTs; null for anything else."""
-        return self.converted("array<variant>")
-
-    def is_object(self) -> Column:
-        """Whether the value is an object, found without building its members."""
-        return self.converted("struct<>").isNotNull()
-
-    def is_missing(self) -> Column:
-        """Whether the value is absent or JSON null."""
-        return self.variant.isNull() | F.is_variant_null(self.variant)
+        """The value below this one, one name per level, stepping through objects only."""
+        if not names:
+            return self
+        parent, name = self.opened(object_shape(names[:1])), _marked(names[0])
+        is_map = isinstance(parent.shape, T.MapType)
+        shape = parent.shape.valueType if is_map else parent.shape[name].dataType
+        return JsonValue(parent.parsed[name], shape).member(*names[1:])
+
+    def has(self, *names: str) -> Column:
+        """Whether that ``member`` is there, even as JSON null. Its parent must be text or a map."""
+        members = self.member(*names[:-1]).opened(ALL_MEMBERS).parsed
+        return F.coalesce(F.map_contains_key(members, _marked(names[-1])), F.lit(False))
+
+    def members(self, read: Callable[["JsonValue"], Column]) -> Column:
+        """An object that is text or a map as an array of (key, value); null for anything else.
+
+        Of a name that is repeated, the first value counts.
+        """
+        parent = self.opened(ALL_MEMBERS)
+
+        def read_entry(entry: Column) -> Column:
+            value = read(JsonValue(entry["value"], parent.shape.valueType))
+            return F.struct(_unmarked(entry["key"]).alias("key"), value.alias("value"))
+
+        return F.transform(let(parent.parsed, _distinct_entries), read_entry)
+
+    def elements(self, read: Callable[["JsonValue"], Column]) -> Column:
+        """``read`` of each element of an array; null for anything else."""
+        array = self.opened(T.ArrayType(TEXT))
+        inner = array.shape.elementType
+        return F.transform(array.parsed, lambda item: read(JsonValue(item, inner)))
+
+    def opened(self, shape: T.DataType) -> "JsonValue":
+        """This value if it has been taken apart already, otherwise its text parsed to ``shape``."""
+        if self.shape != TEXT:
+            return self
+        bracket = "[" if isinstance(shape, T.ArrayType) else "{"
+        container = F.when(self.parsed.startswith(bracket), self.parsed)
+        return JsonValue(F.from_json(container, shape), shape)
 
     def json_type(self) -> Column:
-        """One of object, array, string, number, boolean and null, as text; null if absent."""
-        family = F.regexp_extract(self.stored_type, "^[A-Z]+", 0)
-        return F.from_json(F.lit(json.dumps(_JSON_TYPES)), "map<string,string>")[family]
+        """One of object, array, string, number, boolean and null, which covers absent too."""
+        first = F.substring(self.parsed, 1, 1)
+        return (
+            F.when(first == _MARK, "string")
+            .when(first == "{", "object")
+            .when(first == "[", "array")
+            .when(first.isin("t", "f"), "boolean")
+            .when(first.isNotNull(), "number")
+            .otherwise("null")
+        )
 
     def string(self) -> Column:
         """A JSON string's text; null for anything else."""
-        return F.when(self.stored_type == "STRING", self.converted("string"))
+        return F.when(self.parsed.startswith(_MARK), _unmarked(self.parsed))
 
     def boolean(self) -> Column:
         """JSON ``true`` or ``false``; null for anything else."""
-        return F.when(self.stored_type == "BOOLEAN", self.converted("boolean"))
+        return F.when(self.parsed.isin("true", "false"), self.parsed == "true")
 
     def integer(self, kind: T.DataType | str = "bigint") -> Column:
         """A number without fraction or exponent that fits ``kind``; null for anything else."""
-        return F.when(self.stored_type == "BIGINT", self.converted(kind))
+        return F.when(~self.parsed.startswith(_MARK), self.parsed.try_cast(kind))
 
     def number(self, kind: T.DataType | str = "double") -> Column:
         """The value of type ``kind`` nearest to a JSON number; null for anything else."""
-        return F.when(self.stored_type.rlike("^(?:BIGINT|DOUBLE|DECIMAL)"), self.converted(kind))
+        # The parser hands over a number beyond the range of doubles as "Infinity", in quotes.
+        digits = F.replace(self.parsed, F.lit('"'))
+        return F.when(~self.parsed.startswith(_MARK), digits.try_cast(kind))
 
     def key(self) -> Column:
         """A string, or a 64-bit integer as decimal text; null for anything else."""
-        return F.when(self.stored_type.isin("STRING", "BIGINT"), self.converted("string"))
+        return F.coalesce(self.string(), self.integer().cast("string"))
 
+    def json_text(self) -> Column:
+        """A leaf of a text that was parsed with ``exact_numbers``, as JSON again."""
+        bare_numbers = F.regexp_replace(self.parsed, f'"({NUMBER_TOKEN})"', "$1")
+        return F.when(self.parsed.startswith(_MARK), quoted(self.string())).otherwise(
+            F.coalesce(_without_inner_marks(bare_numbers), F.lit("null"))
+        )
 
-@dataclass(frozen=True)
-class JsonMembers:
-    """The object that ``parse_members`` has parsed for these ``names``."""
 
-    parsed: Column
-    names: Sequence[str]
+def parse_object(
+    text: Column, shape: T.DataType, *, exact_numbers: bool = False, drop_misfits: bool = False
+) -> Column:
+    """The text in this shape, for ``JsonValue``, if it is exactly one RFC 8259 object; else null.
+
+    Members outside the shape are checked but not built. A number with a fraction or an exponent
+    passes through a double, unless ``exact_numbers`` is set, which costs a second pass. A value
+    that is not the object or array that the shape expects makes the whole result null; with
+    ``drop_misfits``, only itself.
+    """
+
+    def parse(marked: Column) -> Column:
+        at_once = _parse_strictly(marked, shape)
+        if not drop_misfits:
+            return at_once
+        top_level = _parse_strictly(marked, _one_level(shape))
+        return F.coalesce(at_once, _level_by_level(top_level, shape))
 
-    def member(self, name: str, *deeper: str) -> JsonValue:
-        """The value below the object, one name per level."""
-        return JsonValue(self.parsed[f"m{self.names.index(name)}"], deeper)
+    with_marks = _with_marks(text)
+    return let(_with_quoted_numbers(with_marks) if exact_numbers else with_marks, parse)
 
-    def is_object(self) -> Column:
-        """Whether the text was one JSON object."""
-        return self.parsed.isNotNull()
+
+def is_object(text: Column) -> Column:
+    """Whether the text is exactly one RFC 8259 object."""
+    return _parse_strictly(text, object_shape([""])).isNotNull()
 
 
 def read_path(text: Column, path: str, read: Callable[[JsonValue], Column]) -> Column:
     """``read`` the value at a dotted path of JSON text, building no more of it than that takes."""
     names = path.split(".")
-    return let(
-        parse_members(text, names[:1]),
-        lambda parsed: read(JsonMembers(parsed, names[:1]).member(*names)),
-    )
+    shape = object_shape(names[:1])
+    return let(parse_object(text, shape), lambda top: read(JsonValue(top, shape).member(*names)))
+
 
+def read_key(text: Column, path: str) -> Column:
+    """``read_path`` for ``JsonValue.key``, at about half the cost.
 
-def count_scalars(text: Column) -> Column:
-    """The strings, numbers, booleans and nulls at any depth of valid JSON text."""
-    skeleton = F.regexp_replace(text, _STRING, "s")
-    return F.regexp_count(skeleton, F.lit(r"[^\s,:{}\[\]]++(?!\s*+:)")).cast("long")
+    Strings and integers are equal as keys, so marks are needed only if the text could be neither.
+    """
+    names = path.split(".")
+    shape = functools.reduce(lambda inner, name: T.StructType().add(name, inner), names[::-1], TEXT)
+    found = functools.reduce(lambda parent, name: parent[name], names, _parse_strictly(text, shape))
+    exact = read_path(text, path, JsonValue.key)
+    return let(found, lambda key: F.when(key.rlike(_MAY_BE_NO_KEY), exact).otherwise(key))
 
 
-def keep_negative_zeros(text: Column) -> Column:
-    """Give ``-0.0`` an exponent. Without one it is parsed as a decimal, which has no sign at 0."""
-    rewritten = _rewrite_numbers(text, _NEGATIVE_ZERO, "$2e0")
-    return F.when(text.contains("-0.0"), rewritten).otherwise(text)
+def quoted(string: Column) -> Column:
+    """A string as JSON text."""
+    return F.regexp_extract(F.to_json(F.array(string)), r'(?s)".*"', 0)
 
 
-def quote_numbers(text: Column) -> Column:
-    """Turn numbers into marked strings, so that they pass through a VARIANT digit for digit.
+def _parse_strictly(text: Column, shape: T.DataType) -> Column:
+    """Parse the text as the first element of an array that has a known second element.
 
-    A VARIANT would write ``3.0`` back as ``3`` and shorten a number of more than 38 digits.
+    That one comes second only if the text was one complete value with nothing after it.
     """
-    return _rewrite_numbers(text, _NUMBER, f'"{_MARK}$2"')
+    is_struct = isinstance(shape, T.StructType)
+    element = T.StructType([*shape, T.StructField(_END, TEXT)]) if is_struct else shape
+    envelope = T.StructType().add(_VALUES, T.ArrayType(element)).add(_DAMAGE, TEXT)
+    wrapped = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f',{{"{_END}":""}}]}}'))
 
+    def unwrap(parsed: Column) -> Column:
+        value, follower = F.get(parsed[_VALUES], 0), F.get(parsed[_VALUES], 1)
+        is_sound = parsed[_DAMAGE].isNull() & follower[_END].isNotNull()
+        return F.when(is_sound, value.dropFields(_END) if is_struct else value)
 
-def unquote_numbers(text: Column) -> Column:
-    """Undo ``quote_numbers``."""
-    return F.regexp_replace(text, f'"{_MARK}([^"]++)"', "$1")
+    # The parser reports failures by exceptions, which are slow. Most of them can be foreseen.
+    may_be_object = text.endswith("}") | text.rlike(r"\}\s+\z")
+    return F.when(may_be_object, let(F.from_json(wrapped, envelope, _STRICT), unwrap))
 
 
-def _rewrite_numbers(text: Column, number: str, replacement: str) -> Column:
-    """Replace number values matching ``number``, which is group 2, while skipping over strings."""
-    value = rf"(?<=[\s:,\[]){number}(?=\s*+[,\]}}])"
-    skipped = rf'(?:{_STRING}|[^"\d-]++|(?!{value})[\d-])*+'
-    return F.regexp_replace(text, rf"\G({skipped})({value})", "$1" + replacement)
+def _one_level(shape: T.DataType) -> T.DataType:
+    if isinstance(shape, T.StructType):
+        return T.StructType([T.StructField(name, TEXT) for name in shape.names])
+    return T.ArrayType(TEXT) if isinstance(shape, T.ArrayType) else ALL_MEMBERS
 
 
-def without_member(text: Column, name: str) -> Column:
-    """The text of a valid JSON object less one top-level member; ``name`` is a plain word.
+def _level_by_level(flat: Column, shape: T.DataType) -> Column:
+    """A container that was parsed one level deep, in full shape. What does not fit is null."""
 
-    Mostly the member comes first and can be cut off. Only otherwise is the object rebuilt.
-    """
-    leading = rf'\A\s*+\{{\s*+"{name}"\s*+:\s*+(?:{_STRING}|{_NUMBER})\s*+,'
-    members = JsonValue(parse_object(quote_numbers(text))).members()
-    rebuilt = unquote_numbers(F.to_json(F.map_filter(members, lambda key, _: key != name)))
-    escapes = "|".join(f"{ord(letter):04x}" for letter in name)
+    def deepen(text: Column, inner: T.DataType) -> Column:
+        if inner == TEXT:
+            return text
+        return _level_by_level(JsonValue(text).opened(_one_level(inner)).parsed, inner)
+
+    def deepen_fields(members: Column) -> Column:
+        fields = [deepen(members[f.name], f.dataType).alias(f.name) for f in shape]
+        return F.when(members.isNotNull(), F.struct(*fields))
+
+    match shape:
+        case T.ArrayType():
+            return F.transform(flat, lambda item: deepen(item, shape.elementType))
+        case T.MapType():
+            return F.transform_values(flat, lambda _, item: deepen(item, shape.valueType))
+    return let(flat, deepen_fields)
+
+
+def _distinct_entries(members: Column) -> Column:
+    names, entries = F.map_keys(members), F.map_entries(members)
+    firsts = F.filter(entries, lambda entry, at: F.array_position(names, entry["key"]) == at + 1)
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(firsts)
+
+
+def _marked(name: str) -> str:
+    return _MARK + name.replace('"', '"' + _MARK)
+
+
+def _with_marks(text: Column) -> Column:
+    # A quote that is spelled by its code has to get a mark like any other.
+    respelled = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*+)\\u0022", r'$1\\"')
+    uniform = F.when(text.rlike(r"\\u0022"), respelled).otherwise(text)
+    return F.replace(uniform, F.lit('"'), F.lit('"' + _MARK))
+
+
+def _unmarked(string: Column) -> Column:
+    return _without_inner_marks(F.substr(string, F.lit(2)))
+
+
+def _without_inner_marks(text: Column) -> Column:
+    return F.replace(text, F.lit('"' + _MARK), F.lit('"'))
 
-    def choose(cut: Column) -> Column:
-        escaped = cut.contains("\\u") & cut.rlike(rf"\\u(?i:{escapes})")
-        return F.when(cut.contains(f'"{name}"') | escaped, rebuilt).otherwise(cut)
 
-    return let(F.regexp_replace(text, leading, "{"), choose)
+def _with_quoted_numbers(marked: Column) -> Column:
+    """Turn the numbers into strings without a mark, which the parser passes on digit for digit."""
+    value = rf"(?<=[\s:,\[]){NUMBER_TOKEN}(?=\s*+[,\]}}])"
+    skipped = rf'(?:{STRING_TOKEN}|[^"\d-]++|(?!{value})[\d-])*+'
+    return F.regexp_replace(marked, rf"\G({skipped})({value})", '$1"$2"')

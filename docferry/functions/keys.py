@@ -50,10 +50,4 @@ def successor(key: Column) -> Column:
 
 def polynomial_hash(key: Column) -> Column:
     """The JVM's string hash: ``31 * hash + unit`` over UTF-16 code units, wrapping at 32 bits."""
-    units = F.regexp_extract_all(F.hex(F.encode(key, "UTF-16BE")), F.lit("...."), 0)
-    unsigned = F.aggregate(
-        units,
-        F.lit(0).cast("long"),
-        lambda total, unit: (total * 31 + F.conv(unit, 16, 10).cast("long")) % 2**32,
-    )
-    return ((unsigned + 2**31) % 2**32 - 2**31).cast("int")
+    return F.java_method(F.lit("java.util.Objects"), F.lit("hashCode"), key).cast("int")

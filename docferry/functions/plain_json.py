@@ -4,11 +4,43 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docferry.functions.json_values import JsonMembers, JsonValue
+from docferry.functions.json_values import TEXT, JsonValue, object_shape, parse_object
 from docferry.functions.text_forms import read_text
 
+# A double keeps every decimal number of up to this many digits.
+_DOUBLE_DIGITS = 15
 
-def decode_fields(parent: JsonValue | JsonMembers, kind: T.StructType) -> list[Column]:
+
+def parse(text: Column, schema: T.StructType) -> Column:
+    """A line in the schema's shape; null unless it is one strict JSON object."""
+    exact_numbers = _needs_exact_numbers(schema)
+    return parse_object(text, shape_of(schema), exact_numbers=exact_numbers, drop_misfits=True)
+
+
+def shape_of(kind: T.DataType) -> T.DataType:
+    """The shape of the parsed values that ``decode`` takes."""
+    match kind:
+        case T.StructType():
+            return object_shape({field.name: shape_of(field.dataType) for field in kind})
+        case T.ArrayType():
+            return T.ArrayType(shape_of(kind.elementType))
+        case T.MapType():
+            return T.MapType(TEXT, shape_of(kind.valueType))
+    return TEXT
+
+
+def _needs_exact_numbers(kind: T.DataType) -> bool:
+    match kind:
+        case T.StructType():
+            return any(_needs_exact_numbers(field.dataType) for field in kind)
+        case T.ArrayType(elementType=inner) | T.MapType(valueType=inner):
+            return _needs_exact_numbers(inner)
+        case T.DecimalType():
+            return kind.precision > _DOUBLE_DIGITS
+    return isinstance(kind, T.VariantType)
+
+
+def decode_fields(parent: JsonValue, kind: T.StructType) -> list[Column]:
     """``decode`` each field of an object."""
     return [decode(parent.member(f.name), f.dataType).alias(f.name) for f in kind]
 
@@ -21,11 +53,11 @@ def decode(value: JsonValue, kind: T.DataType) -> Column:
     """
     match kind:
         case T.StructType():
-            return F.when(value.is_object(), F.struct(*decode_fields(value, kind)))
-        case T.ArrayType(elementType=inner):
-            return F.transform(value.elements(), lambda item: decode(JsonValue(item), inner))
-        case T.MapType(keyType=T.StringType(), valueType=inner):
-            return F.transform_values(value.members(), lambda _, v: decode(JsonValue(v), inner))
+            return F.when(value.parsed.isNotNull(), F.struct(*decode_fields(value, kind)))
+        case T.ArrayType():
+            return value.elements(lambda item: decode(item, kind.elementType))
+        case T.MapType(keyType=T.StringType()):
+            return F.map_from_entries(value.members(lambda item: decode(item, kind.valueType)))
         case T.StringType():
             return value.string()
         case T.BooleanType():
@@ -35,5 +67,5 @@ def decode(value: JsonValue, kind: T.DataType) -> Column:
         case T.NumericType():
             return value.number(kind)
         case T.VariantType():
-            return value.variant
+            return F.when(value.parsed.isNotNull(), F.try_parse_json(value.json_text()))
     return read_text(value.string(), kind)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docferry.functions.expressions import column_named, let
-from docferry.functions.json_values import JsonMembers, JsonValue
+from docferry.functions.json_values import ALL_MEMBERS, TEXT, JsonValue, object_shape, parse_object
 from docferry.functions.schemas import is_duration
 from docferry.functions.text_forms import EXACT_JSON, interval_micros, is_finite, read_text
 
@@ -94,6 +94,28 @@ def _tag_of(kind: T.DataType, duration: bool = False) -> str:
     return TAGS[T.DayTimeIntervalType if duration else type(kind)]
 
 
+def parse(text: Column, schema: T.StructType) -> Column:
+    """A line in the schema's shape; null unless it is one strict JSON object of that shape."""
+    return parse_object(text, shape_of(schema))
+
+
+def shape_of(kind: T.DataType, nested: bool = False) -> T.DataType:
+    """The shape of the parsed values that ``decode`` takes."""
+    match kind:
+        case T.StringType() | T.BooleanType() | T.DoubleType():
+            return TEXT
+        case T.StructType():
+            # A tag in place of a nested object must not pass for an unknown member of it.
+            tags = dict.fromkeys(TAGS.values() if nested else (), TEXT)
+            fields = {_written_name(f, kind): shape_of(f.dataType, nested=True) for f in kind}
+            return object_shape(tags | fields)
+        case T.ArrayType():
+            return T.ArrayType(shape_of(kind.elementType, nested=True))
+        case T.MapType():
+            return T.MapType(TEXT, shape_of(kind.valueType, nested=True))
+    return ALL_MEMBERS
+
+
 def decode(value: JsonValue, kind: T.DataType, duration: bool = False) -> Column:
     """A parsed tagged JSON value as type ``kind``. Members that the type lacks are ignored.
 
@@ -106,26 +128,25 @@ def decode(value: JsonValue, kind: T.DataType, duration: bool = False) -> Column
         case T.BooleanType():
             return value.boolean()
         case T.StructType():
-            return F.when(value.is_object(), F.struct(*decode_fields(value, kind)))
-        case T.ArrayType(elementType=inner):
-            return F.transform(value.elements(), lambda item: decode(JsonValue(item), inner))
+            return F.when(value.parsed.isNotNull(), F.struct(*decode_fields(value, kind)))
+        case T.ArrayType():
+            return value.elements(lambda item: decode(item, kind.elementType))
         case T.MapType():
-            return let(value.members(), lambda members: _decode_map(members, kind))
+            entries = value.members(lambda item: decode(item, kind.valueType))
+            return let(entries, lambda decoded: _with_typed_keys(decoded, kind.keyType))
 
-    tag = _tag_of(kind, duration)
-    # One comparison covers it all: an object, this name and no other, and a string under it.
-    has_tag = value.stored_type == F.expr(f"""schema_of_variant(parse_json('{{"{tag}":""}}'))""")
-    text = value.member(tag).converted("string")
+    tagged = value.opened(ALL_MEMBERS)
+    text = F.when(F.size(tagged.parsed) == 1, tagged.member(_tag_of(kind, duration)).string())
     match kind:
         case T.VariantType():
-            return F.when(has_tag, F.try_parse_json(text))
+            return F.try_parse_json(text)
         case T.DoubleType():
-            finite = F.when(is_finite(value.converted("double")), value.number())
-            return F.coalesce(finite, F.when(has_tag, read_text(text, kind)))
-    return F.when(has_tag, read_text(text, kind))
+            finite = let(value.number(), lambda number: F.when(is_finite(number), number))
+            return F.coalesce(read_text(text, kind), finite)
+    return read_text(text, kind)
 
 
-def decode_fields(parent: JsonValue | JsonMembers, kind: T.StructType) -> list[Column]:
+def decode_fields(parent: JsonValue, kind: T.StructType) -> list[Column]:
     """``decode`` each field of an object."""
     return [
         decode(parent.member(_written_name(f, kind)), f.dataType, is_duration(f)).alias(f.name)
@@ -133,24 +154,25 @@ def decode_fields(parent: JsonValue | JsonMembers, kind: T.StructType) -> list[C
     ]
 
 
-def _decode_map(members: Column, kind: T.MapType) -> Column:
+def _with_typed_keys(entries: Column, key_type: T.DataType) -> Column:
     def read_key(name: Column) -> Column:
-        unescaped = F.when(~_looks_like_tag(name, members), name).when(
+        unescaped = F.when(~_looks_like_tag(name, entries), name).when(
             name.startswith("$$"), F.substr(name, F.lit(2))
         )
-        if isinstance(kind.keyType, T.StringType):
+        if isinstance(key_type, T.StringType):
             return unescaped
         # Allowing one spelling per key keeps "7" and "07" from meeting in one map.
-        key = unescaped.try_cast(kind.keyType)
+        key = unescaped.try_cast(key_type)
         return F.when(key.try_cast("string") == unescaped, key)
 
-    keys = F.transform(F.map_keys(members), read_key)
-    values = F.transform(F.map_values(members), lambda v: decode(JsonValue(v), kind.valueType))
-    return F.when(F.forall(keys, F.isnotnull), F.map_from_arrays(keys, values))
+    def as_map(keys: Column) -> Column:
+        return F.when(F.forall(keys, F.isnotnull), F.map_from_arrays(keys, entries["value"]))
 
+    return let(F.transform(entries["key"], read_key), as_map)
 
-def nothing_lost(decoded: Column, parent: JsonValue | JsonMembers, kind: T.StructType) -> Column:
-    """Whether all nulls in a decoded object, at any depth, stand for absent or null values.
+
+def nothing_lost(decoded: Column, parent: JsonValue, kind: T.StructType) -> Column:
+    """Whether the object was parsed, and all nulls decoded from it stand for absent or null values.
 
     Pass ``decoded`` as a column of an earlier select, so that it is not computed again.
     """
@@ -158,28 +180,26 @@ def nothing_lost(decoded: Column, parent: JsonValue | JsonMembers, kind: T.Struc
         _is_faithful(decoded[f.name], parent.member(_written_name(f, kind)), f.dataType)
         for f in kind
     ]
-    return F.least(F.lit(True), *checks)
+    return F.least(parent.parsed.isNotNull(), *checks)
 
 
 def _is_faithful(decoded: Column, value: JsonValue, kind: T.DataType) -> Column:
     match kind:
         case T.StructType():
             has_content = F.greatest(F.lit(False), *[decoded[f.name].isNotNull() for f in kind])
-            # A tag in place of the object would pass for one with just an unknown member.
-            names = F.map_keys(value.members())
-            is_tag = (F.size(names) == 1) & F.get(names, 0).rlike(r"\A\$(?!\$)")
-            inside = (has_content | ~is_tag) & nothing_lost(decoded, value, kind)
+            tags = [value.member(tag).parsed for tag in TAGS.values() if tag not in kind.names]
+            inside = (has_content | F.coalesce(*tags).isNull()) & nothing_lost(decoded, value, kind)
         case T.ArrayType():
-            inside = _all_faithful(decoded, value.elements(), kind.elementType)
+            inside = _all_faithful(decoded, value.parsed, kind.elementType)
         case T.MapType():
-            written = F.map_values(value.members())
-            inside = _all_faithful(F.map_values(decoded), written, kind.valueType)
+            inside = _all_faithful(F.map_values(decoded), F.map_values(value.parsed), kind.valueType)
         case _:
-            return decoded.isNotNull() | value.is_missing()
-    return F.when(decoded.isNotNull(), inside).otherwise(value.is_missing())
+            return decoded.isNotNull() | value.parsed.isNull()
+    return F.when(decoded.isNotNull(), inside).otherwise(value.parsed.isNull())
 
 
 def _all_faithful(decoded: Column, written: Column, kind: T.DataType) -> Column:
-    checks = F.zip_with(decoded, written, lambda item, v: _is_faithful(item, JsonValue(v), kind))
-    all_pass = ~F.array_contains(checks, False)
-    return F.forall(decoded, F.isnotnull) | all_pass if isinstance(kind, T.AtomicType) else all_pass
+    def check(item: Column, parsed: Column) -> Column:
+        return _is_faithful(item, JsonValue(parsed, shape_of(kind, nested=True)), kind)
+
+    return ~F.array_contains(F.zip_with(decoded, written, check), False)

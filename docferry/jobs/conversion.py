@@ -5,18 +5,19 @@ from pyspark.sql import SparkSession
 from docferry.functions.schemas import is_schemaless
 from docferry.jobs.tables import new_table, open_source
 from docferry.operators.typed_conversion import infer_typed_schema, to_typed
+from docferry.sources.files import spread_if_small
 from docferry.sources.table import Table
 
 
 def convert_to_typed(spark: SparkSession, source: str, sink: str) -> Table:
     """Infer one schema from all documents and write them under it, so that scans can prune fields.
 
-    The source is read twice and no document is shuffled. No value is lost: see
+    The source is read twice and needs no shuffle. No value is lost: see
     ``operators.typed_conversion`` for where rare and mixed members go, and for the way back.
     """
     origin = open_source(spark, source, sink)
     if not is_schemaless(origin.schema):
         raise ValueError(f"{source} is already typed")
-    documents = origin.read()
+    documents = spread_if_small(origin.read())
     typed = to_typed(documents, infer_typed_schema(documents))
     return new_table(spark, sink, typed.schema, origin.boundaries).with_base(typed).publish()

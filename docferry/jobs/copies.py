@@ -8,15 +8,16 @@ from pyspark.sql import types as T
 
 from docferry.errors import SinkExists
 from docferry.functions.field_paths import FieldList, field_at
-from docferry.functions.json_values import JsonValue, read_path
+from docferry.functions.json_values import read_key
 from docferry.functions.keys import KEY, KeyRange
 from docferry.functions.schemas import BODY, is_schemaless
 from docferry.jobs.quarantine import quarantine_path, write_report
 from docferry.jobs.tables import new_table, open_source
+from docferry.operators.key_spread import in_key_ranges
 from docferry.operators.links import reachable_keys
 from docferry.operators.projection import project
-from docferry.operators.winners import latest_per_key
-from docferry.runtime import run_together
+from docferry.operators.winners import winners_with_totals
+from docferry.runtime import persisted, run_together
 from docferry.sources.table import SPLIT, Table
 from docferry.sources.upsert import upsert
 
@@ -44,7 +45,7 @@ def copy_table(
         return upsert(existing.with_fields(documents.schema), documents).publish()
 
     fresh = Table.draft(spark, sink, documents.schema, origin.boundaries)
-    if origin.base is not None:
+    if not origin.in_key_order:
         # Routing unsorted rows without a shuffle would write a file per task and split.
         return fresh.with_base(documents).publish()
     return fresh.with_splits(fresh.layout.assign(documents, into=SPLIT), ()).publish()
@@ -81,8 +82,8 @@ def copy_resumably(
     table = table.publish(complete=False, **progress)
     for splits in steps:
         documents = origin.read(splits=splits)
-        if origin.base is not None:
-            documents = documents.repartitionByRange(KEY)
+        if not origin.in_key_order:
+            documents = in_key_ranges(documents)
         table = table.with_splits(table.layout.assign(documents, into=SPLIT), splits)
         table = table.publish(complete=splits.stop == table.layout.count, next_split=splits.stop)
     return table
@@ -140,27 +141,28 @@ def rekey_table(
     origin = open_source(spark, source, sink)
     documents, new_key = origin.read(), _key_text(origin.schema, key_field)
     keyed = documents.where(new_key.isNotNull()).withColumn("_old_id", F.col(KEY))
-    winners = latest_per_key(
+    winners = winners_with_totals(
         keyed.withColumn(KEY, new_key).drop("_candidates"),
         ["_old_id"],
         F.count("*").alias("_candidates"),
     )
     fresh = new_table(spark, sink, origin.schema).with_fields(winners.schema)
     quarantine = quarantine_path(spark, sink, quarantine)
-    staged, _ = run_together(
-        spark,
-        [
-            lambda: upsert(fresh, winners),
-            lambda: write_report(documents.where(new_key.isNull()), quarantine),
-        ],
-    )
+    with persisted(winners):
+        staged, _ = run_together(
+            spark,
+            [
+                lambda: upsert(fresh, winners),
+                lambda: write_report(documents.where(new_key.isNull()), quarantine),
+            ],
+        )
     return Rekeyed(staged.publish(), quarantine)
 
 
 def _key_text(schema: T.StructType, path: str) -> Column:
     """A field as a key: a string, or an integer as decimal text."""
     if is_schemaless(schema):
-        return read_path(F.col(BODY), path, JsonValue.key)
+        return read_key(F.col(BODY), path)
     value, kind = field_at(schema, path) or (None, None)
     if not isinstance(kind, T.StringType | T.IntegralType):
         raise ValueError(f"{path!r} is not a string or integer field of the source")

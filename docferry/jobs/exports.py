@@ -10,6 +10,7 @@ from docferry.functions.keys import KEY
 from docferry.functions.schemas import BODY, is_schemaless
 from docferry.jobs.tables import open_source
 from docferry.operators.lines import tagged_line
+from docferry.operators.ordering import BUCKET, with_bucket
 from docferry.sources.json_text import write_lines
 
 DEFAULT_SORT_FIELD = "field1"
@@ -43,10 +44,11 @@ def export_sorted(
         raise ValueError(f"num_split must be a positive integer, not {num_split!r}")
     documents = _documents(spark, source, sink)
     order = {"_sort_value": _sort_value(documents.schema, field), "_tie": F.xxhash64(KEY)}
+    n_files = FILES_PER_SPLIT * num_split
+    # Unlike repartitionByRange, this reads only the sort field and the key to place the cuts.
+    bucketed = with_bucket(documents, F.struct(*order.values()), n_files)
     in_order = (
-        documents.withColumns(order)
-        .repartitionByRange(FILES_PER_SPLIT * num_split, *order)
-        .sortWithinPartitions(*order)
+        bucketed.withColumns(order).repartitionById(n_files, BUCKET).sortWithinPartitions(*order)
     )
     write_lines(in_order.select(tagged_line(documents.schema)), sink)
 

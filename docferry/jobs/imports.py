@@ -1,6 +1,6 @@
 """Importing JSON text into a table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +23,8 @@ from docferry.operators.lines import (
 )
 from docferry.runtime import persisted, run_together
 from docferry.sources.json_text import read_files, read_lines
-from docferry.sources.table import Table
-from docferry.sources.upsert import INCOMING, upsert
+from docferry.sources.table import ARRIVAL, Table
+from docferry.sources.upsert import upsert
 
 
 @dataclass(frozen=True)
@@ -127,18 +127,16 @@ def prepare_sink(
     return table.with_fields(from_lines), LineFormat(from_lines, key_field, tagged)
 
 
-def load_parsed(
-    table: Table,
-    documents: DataFrame,
-    parsed: DataFrame,
-    quarantine: str | None,
-    precedence: Sequence[str] = (INCOMING, LINE_ID),
-) -> Table:
+def load_parsed(table: Table, documents: DataFrame, parsed: DataFrame, quarantine: str) -> Table:
     """Write documents to the table and, side by side, the rejects of ``parsed`` to the quarantine."""
-    writes = [lambda: upsert(table, documents, precedence, keys_repeat=True)]
-    if quarantine:
-        writes.append(lambda: write_report(rejected_lines(parsed), quarantine))
-    return run_together(table.spark, writes)[0]
+    staged, _ = run_together(
+        table.spark,
+        [
+            lambda: upsert(table, documents, precedence=[ARRIVAL, LINE_ID]),
+            lambda: write_report(rejected_lines(parsed), quarantine),
+        ],
+    )
+    return staged
 
 
 def _count_lines(parsed: DataFrame) -> LineCounts:

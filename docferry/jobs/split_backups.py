@@ -14,6 +14,7 @@ from docferry.functions.keys import KEY, KeyRange
 from docferry.jobs.copies import SPLITS_PER_STEP, split_steps
 from docferry.jobs.imports import Imported, import_json
 from docferry.jobs.tables import open_source
+from docferry.operators.key_spread import in_key_ranges
 from docferry.operators.layout import ListedLayout, key_statistics
 from docferry.operators.lines import classify_lines, tagged_line
 from docferry.runtime import local_frame, run_together, unique_name
@@ -66,8 +67,8 @@ def backup_by_split(
 
 def _write_splits(origin: Table, splits: range, root: Location) -> list[str]:
     documents = origin.read(splits=splits)
-    if origin.base is not None:
-        documents = documents.repartitionByRange(KEY)
+    if not origin.in_key_order:
+        documents = in_key_ranges(documents)
     lines = origin.layout.assign(documents, into=SPLIT).select(
         tagged_line(origin.schema).alias("line"), F.col(SPLIT).alias("split_no")
     )

@@ -10,7 +10,7 @@ from docferry.errors import SinkExists, SourceNotFound
 from docferry.operators.layout import ListedLayout
 from docferry.sources.files import Location
 from docferry.sources.table import Boundaries, Table, parquet_schema
-from docferry.sources.upsert import upsert
+from docferry.sources.upsert import merge_backlog, upsert
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -73,7 +73,7 @@ def create_presplit_table(spark: SparkSession, source: str, sink: str) -> Table:
 
 def resplit_table(spark: SparkSession, path: str, boundaries: Iterable[str]) -> Table:
     """Give a table new boundaries. Splits whose key range stays the same keep their files."""
-    table = existing_table(spark, path)
+    table = merge_backlog(existing_table(spark, path))
     old_splits = {bounds: split for split, bounds in enumerate(table.layout.bounds())}
     layout = ListedLayout(boundaries)
     kept = {new: old_splits[b] for new, b in enumerate(layout.bounds()) if b in old_splits}
@@ -86,6 +86,12 @@ def resplit_table(spark: SparkSession, path: str, boundaries: Iterable[str]) ->
     return upsert(emptied, moved).publish()
 
 
+def compact_table(spark: SparkSession, path: str) -> Table:
+    """Merge what streams have left in the backlog, so that reading the table needs no shuffle."""
+    table = existing_table(spark, path)
+    return merge_backlog(table).publish() if table.backlog else table
+
+
 def ensure_table(spark: SparkSession, path: str, schema: StructType) -> Table:
     """A table that has at least these fields, created or widened if need be."""
     table = Table.find(spark, path) or create_table(spark, path, schema)

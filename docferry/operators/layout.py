@@ -52,7 +52,7 @@ class ListedLayout(Layout):
     def __init__(self, boundaries: Iterable[str] = ()):
         self.boundaries = sorted(set(boundaries))
         self.count = len(self.boundaries) + 1
-        if not _can_be_listed(self.boundaries):
+        if not can_be_listed(self.boundaries):
             raise ValueError(
                 f"a table records at most {MAX_LISTED_BOUNDARIES} boundaries"
                 f" of {MAX_LISTED_BYTES} bytes in all"
@@ -121,7 +121,8 @@ class JoinedLayout(Layout):
         return self._starts.join(ends, "split_no", "full")
 
 
-def _can_be_listed(boundaries: list[str]) -> bool:
+def can_be_listed(boundaries: list[str]) -> bool:
+    """Whether the boundaries are few and short enough for a ``ListedLayout``."""
     n_bytes = sum(len(boundary.encode()) for boundary in boundaries)
     return len(boundaries) <= MAX_LISTED_BOUNDARIES and n_bytes <= MAX_LISTED_BYTES
 
@@ -131,7 +132,7 @@ def layout_from(start_keys: DataFrame) -> Layout:
     present = start_keys.toDF("start_key").dropna()
     head = present.limit(MAX_LISTED_BOUNDARIES + 1).collect()
     boundaries = [row.start_key for row in head]
-    return ListedLayout(boundaries) if _can_be_listed(boundaries) else JoinedLayout(present)
+    return ListedLayout(boundaries) if can_be_listed(boundaries) else JoinedLayout(present)
 
 
 def route_keys(documents: DataFrame, layout: Layout) -> DataFrame:

@@ -5,7 +5,6 @@ was written later, and rows with the same id are copies of one line. Other colum
 """
 
 import functools
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,18 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docferry.functions import json_trees, plain_json, tagged_json
-from docferry.functions.expressions import evaluated_once
+from docferry.functions.expressions import evaluated_once, let
 from docferry.functions.field_paths import field_at
-from docferry.functions.json_values import (
-    JsonMembers,
-    JsonValue,
-    allow_repeated_names,
-    is_blank,
-    keep_negative_zeros,
-    parse_members,
-    read_path,
-    without_member,
-)
+from docferry.functions.json_bodies import without_member
+from docferry.functions.json_values import JsonValue, object_shape, parse_object, read_key
 from docferry.functions.keys import KEY
 from docferry.functions.schemas import BODY, is_schemaless
 
@@ -51,26 +42,24 @@ class LineFormat:
     tagged: bool = False
 
 
-def with_members(
-    rows: DataFrame, text: Column, names: Sequence[str]
-) -> tuple[DataFrame, JsonMembers]:
-    """Parse these top-level members of ``text`` once per row; return the rows and the members."""
-    parsed = rows.withColumn(_PARSED, evaluated_once(parse_members(text, names)))
-    return parsed, JsonMembers(F.col(_PARSED), names)
+def with_parsed(rows: DataFrame, text: Column, shape: T.DataType) -> tuple[DataFrame, JsonValue]:
+    """Parse ``text`` once per row; return the rows and the object, null unless it is strict JSON."""
+    parsed = rows.withColumn(_PARSED, evaluated_once(parse_object(text, shape)))
+    return parsed, JsonValue(F.col(_PARSED), shape)
 
 
 def classify_lines(lines: DataFrame, key_field: str = KEY) -> DataFrame:
     """Add each plain line's ``_id``, or the ``reason`` why it has none. Only the key is built."""
-    path = key_field.split(".")
-    parsed, root = with_members(lines, F.col("raw_text"), path[:1])
-    keyed = parsed.withColumn(KEY, root.member(*path).key())
-    return keyed.withColumn("reason", _why_keyless(root, path)).drop(_PARSED)
+    return _with_key(lines, key_field).withColumn("reason", _why_keyless(key_field))
 
 
 def keyed_lines(lines: DataFrame, key_field: str = KEY) -> DataFrame:
     """The plain lines that an import would accept, with their ``_id``."""
-    key = evaluated_once(read_path(F.col("raw_text"), key_field, JsonValue.key))
-    return lines.withColumn(KEY, key).where(F.col(KEY).isNotNull())
+    return _with_key(lines, key_field).where(F.col(KEY).isNotNull())
+
+
+def _with_key(lines: DataFrame, key_field: str) -> DataFrame:
+    return lines.withColumn(KEY, evaluated_once(read_key(F.col("raw_text"), key_field)))
 
 
 def parse_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
@@ -78,11 +67,11 @@ def parse_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
 
     A ``reason`` that a line already has stands. ``raw_text`` is kept for rejected lines only.
     """
-    allow_repeated_names(lines.sparkSession)
-    reader = _reader(line_format)
+    reader_for = _schemaless_reader if is_schemaless(line_format.schema) else _typed_reader
+    reader = reader_for(line_format)
     earlier = ["reason"] if "reason" in lines.columns else []
     return (
-        lines.withColumn(_PARSED, reader.parsed)
+        lines.withColumn(_PARSED, evaluated_once(reader.parsed))
         .withColumns({KEY: reader.key, "document": reader.document})
         .withColumn("reason", F.coalesce(*earlier, reader.reason))
         .withColumn("raw_text", F.when(F.col("reason") != BLANK, F.col("raw_text")))
@@ -100,49 +89,67 @@ class _Reader(NamedTuple):
 
 
 @functools.lru_cache(maxsize=32)
-def _reader(line_format: LineFormat) -> _Reader:
+def _typed_reader(line_format: LineFormat) -> _Reader:
     """Kept for reuse, as a wide schema takes thousands of calls into the JVM to spell out."""
-    schema, text = line_format.schema, F.col("raw_text")
-    path = line_format.key_field.split(".")
-    names = path[:1] if is_schemaless(schema) else list(dict.fromkeys([*schema.names, path[0]]))
-    root = JsonMembers(F.col(_PARSED), names)
+    schema, key_field, text = line_format.schema, line_format.key_field, F.col("raw_text")
+    codec = tagged_json if line_format.tagged else plain_json
+    root = JsonValue(F.col(_PARSED), codec.shape_of(schema))
 
-    if is_schemaless(schema):
-        body = json_trees.untag_document(text) if line_format.tagged else without_member(text, KEY)
-        fields, is_readable = [body.alias(BODY)], F.col("document")[BODY].isNotNull()
+    _, key_type = field_at(schema, key_field) or (None, None)
+    if not isinstance(key_type, T.StringType | T.IntegralType):
+        key = _undeclared_key(line_format)
     elif line_format.tagged:
-        fields = tagged_json.decode_fields(root, schema)
-        is_readable = tagged_json.nothing_lost(F.col("document"), root, schema)
+        declared = tagged_json.decode(root.member(*key_field.split(".")), key_type).cast("string")
+        key = F.when(root.parsed.isNotNull(), declared).otherwise(_undeclared_key(line_format))
     else:
-        fields, is_readable = plain_json.decode_fields(root, schema), F.lit(True)
+        key = root.member(*key_field.split(".")).key()
+
+    reason = _why_keyless(key_field)
+    if line_format.tagged:
+        is_readable = tagged_json.nothing_lost(F.col("document"), root, schema)
+        reason = F.coalesce(reason, F.when(~is_readable, BAD_VALUE))
+    document = F.struct(*codec.decode_fields(root, schema))
+    return _Reader(codec.parse(text, schema), key, document, reason)
+
 
-    key_value = root.member(*path)
+def _schemaless_reader(line_format: LineFormat) -> _Reader:
+    text, key = F.col("raw_text"), F.col(_PARSED)
+    body = json_trees.untag_document(text) if line_format.tagged else without_member(text, KEY)
+    unreadable = F.when(F.col("document")[BODY].isNull(), BAD_VALUE)
     return _Reader(
-        parsed=evaluated_once(parse_members(keep_negative_zeros(text), names)),
-        key=_tagged_key(key_value, line_format) if line_format.tagged else key_value.key(),
-        document=F.struct(*fields),
-        reason=F.coalesce(_why_keyless(root, path), F.when(~is_readable, BAD_VALUE)),
+        parsed=_undeclared_key(line_format),
+        key=key,
+        document=F.struct(F.when(key.isNotNull(), body).alias(BODY)),
+        reason=F.coalesce(_why_keyless(line_format.key_field), unreadable),
     )
 
 
-def _why_keyless(root: JsonMembers, key_path: Sequence[str]) -> Column:
+def _undeclared_key(line_format: LineFormat) -> Column:
+    """A key that the schema says nothing of: a string, an integer or, if tagged, a ``$long``."""
+    text, path = F.col("raw_text"), line_format.key_field
+    if not line_format.tagged:
+        return read_key(text, path)
+    number = read_key(text, f"{path}.{tagged_json.TAGS[T.LongType]}").try_cast("long")
+    return F.coalesce(read_key(text, path), number.cast("string"))
+
+
+@functools.lru_cache(maxsize=32)
+def _why_keyless(key_field: str) -> Column:
+    """Null for a line with a key. The few others are parsed again to find out what they lack."""
+    text, path = F.col("raw_text"), key_field.split(".")
+    shape = object_shape(path[:1])
+
+    def what_it_lacks(parsed: Column) -> Column:
+        is_absent = JsonValue(parsed, shape).member(*path).parsed.isNull()
+        return F.when(parsed.isNull(), MALFORMED).when(is_absent, NO_KEY).otherwise(BAD_KEY)
+
     return (
         F.when(F.col(KEY).isNotNull(), None)
-        .when(is_blank(F.col("raw_text")), BLANK)
-        .when(~root.is_object(), MALFORMED)
-        .when(root.member(*key_path).is_missing(), NO_KEY)
-        .otherwise(BAD_KEY)
+        .when(~text.rlike(r"[^ \t\r\n]"), BLANK)
+        .otherwise(let(parse_object(text, shape), what_it_lacks))
     )
 
 
-def _tagged_key(key_value: JsonValue, line_format: LineFormat) -> Column:
-    """A string; for a key field other than ``_id``, a tagged integer will do as well."""
-    _, kind = field_at(line_format.schema, line_format.key_field) or (None, T.LongType())
-    if not isinstance(kind, T.IntegralType):
-        return key_value.string()
-    return F.coalesce(key_value.string(), tagged_json.decode(key_value, kind).cast("string"))
-
-
 def accepted_documents(parsed: DataFrame) -> DataFrame:
     """The documents of ``parse_lines``, one per accepted row, each with its ``_line_id``."""
     names = [name for name in parsed.schema["document"].dataType.names if name != KEY]
@@ -166,5 +173,5 @@ def tagged_line(schema: T.StructType) -> Column:
 
 def with_decoded_fields(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Replace the ``raw_text`` of exported lines by the fields that ``schema`` names."""
-    parsed, root = with_members(lines, keep_negative_zeros(F.col("raw_text")), schema.names)
+    parsed, root = with_parsed(lines, F.col("raw_text"), tagged_json.shape_of(schema))
     return parsed.select(*lines.drop("raw_text").columns, *tagged_json.decode_fields(root, schema))

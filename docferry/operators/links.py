@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.keys import KEY
+from docferry.operators.key_spread import measure_spread
 from docferry.runtime import materialize
 
 
@@ -12,11 +13,11 @@ def reachable_keys(documents: DataFrame, start: Column, link: Column) -> DataFra
 
     Keys that are linked to but belong to no document are included. Each document has one link, so
     links can be doubled: every pass makes them jump twice as far, and a chain of length n takes
-    log2(n) passes. A document that very many link to is left to Spark's skew join.
+    log2(n) passes.
     """
     reached = documents.where(start).select(KEY, F.lit(0).alias("hops"))
     jumps = documents.select(KEY, link.alias("target")).where(F.col("target") != F.col(KEY))
-    stride = 1
+    n_docs, stride = documents.count(), 1
     while True:
         # Here ``reached`` is complete below ``stride`` hops, and a jump covers ``stride`` hops.
         landed = reached.join(jumps, KEY).select("target", F.col("hops") + stride)
@@ -25,6 +26,14 @@ def reachable_keys(documents: DataFrame, start: Column, link: Column) -> DataFra
         stride *= 2
         if reached.where(F.col("hops") == stride - 1).isEmpty():
             return reached
-        onward = jumps.toDF("target", "beyond")
-        doubled = jumps.join(onward, "target").select(KEY, F.col("beyond").alias("target"))
-        jumps = materialize(doubled, "jumps")
+        jumps = materialize(_doubled(jumps, n_docs), "jumps")
+
+
+def _doubled(jumps: DataFrame, n_docs: int) -> DataFrame:
+    """Each jump followed by the next. Those to a very popular target are not shuffled."""
+    onward = jumps.toDF("target", "beyond")
+    is_hot = F.col("target").isin(measure_spread(jumps.select("target"), n_docs).hot_keys)
+    # Keys are unique, so what is broadcast has at most one row per hot key.
+    through_hot = jumps.join(F.broadcast(onward.where(is_hot)), "target")
+    through_others = jumps.where(~is_hot).join(onward, "target")
+    return through_hot.union(through_others).select(KEY, F.col("beyond").alias("target"))

@@ -20,7 +20,8 @@ BUCKET = "_bucket"
 
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 32_768
-SAMPLES_PER_BUCKET = 32
+SAMPLES_PER_BUCKET = 128
+MAX_SAMPLES = 1_000_000
 
 
 def with_bucket(rows: DataFrame, order: Column, buckets: int | None = None) -> DataFrame:
@@ -28,15 +29,14 @@ def with_bucket(rows: DataFrame, order: Column, buckets: int | None = None) -> D
 
     Equal values share a bucket, so ``order`` should end in something unique, such as the key.
     """
-    values = rows.select(order.alias("value"))
-    n_rows = values.count()
+    n_rows = rows.count()
     if buckets is None:
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        buckets = max(4 * cores, math.ceil(n_rows / ROWS_PER_BUCKET))
-    buckets = min(buckets, MAX_BUCKETS)
+        buckets = min(max(4 * cores, math.ceil(n_rows / ROWS_PER_BUCKET)), MAX_BUCKETS)
 
-    share = min(1.0, buckets * SAMPLES_PER_BUCKET / max(n_rows, 1))
-    sample = values.sample(share, seed=0).agg(F.sort_array(F.collect_list("value")).alias("sample"))
+    share = min(1.0, min(buckets * SAMPLES_PER_BUCKET, MAX_SAMPLES) / max(n_rows, 1))
+    values = rows.sample(share, seed=0).select(order.alias("value"))
+    sample = values.agg(F.sort_array(F.collect_list("value")).alias("sample"))
     evenly_spaced = F.transform(
         literal_array(range(1, buckets), "bigint"),
         lambda cut: F.get("sample", floor_div(cut * F.size("sample"), buckets).cast("int")),

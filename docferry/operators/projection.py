@@ -5,13 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docferry.functions.expressions import column_named
-from docferry.functions.field_paths import (
-    FieldList,
-    keep_json_paths,
-    keep_paths,
-    mask_member,
-    path_tree,
-)
+from docferry.functions.field_paths import FieldList, keep_paths, mask_member, path_tree
+from docferry.functions.json_bodies import keep_json_paths
 from docferry.functions.keys import KEY
 from docferry.functions.schemas import BODY, SCHEMALESS, is_schemaless
 

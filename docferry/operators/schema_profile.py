@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docferry.functions.json_trees import path_types
-from docferry.functions.json_values import JsonValue, parse_object
+from docferry.functions.json_values import ALL_MEMBERS, JsonValue, parse_object
 from docferry.functions.schemas import BODY
 
 
@@ -30,17 +30,13 @@ def member_drift(lines: DataFrame, declared: Collection[str]) -> DataFrame:
 
     ``is_declared`` tells whether a load with the field names ``declared`` would keep the member.
     """
-    typed_members = F.transform(
-        F.map_entries(JsonValue(parse_object(F.col("raw_text"))).members()),
-        lambda entry: F.struct(
-            entry["key"].alias("member_name"),
-            JsonValue(entry["value"]).json_type().alias("json_type"),
-        ),
-    )
+    root = JsonValue(parse_object(F.col("raw_text"), ALL_MEMBERS), ALL_MEMBERS)
+    members = root.members(JsonValue.json_type).alias("members")
     # Copies are dropped after parsing, so that names and types are shuffled instead of texts.
-    shapes = lines.select("line_id", "feed_id", "sent_at", typed_members.alias("shape")).distinct()
     return (
-        shapes.select("feed_id", "sent_at", F.inline_outer("shape"))
+        lines.select("line_id", "feed_id", "sent_at", members)
+        .distinct()
+        .select("feed_id", "sent_at", F.inline_outer("members").alias("member_name", "json_type"))
         .where(F.col("member_name").isNotNull())
         .groupBy("feed_id", "member_name", "json_type")
         .agg(

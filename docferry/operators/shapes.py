@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.expressions import count_at_most, let, literal_array
-from docferry.functions.json_values import parse_members
+from docferry.functions.json_values import is_object
 from docferry.functions.keys import KEY
 from docferry.functions.schemas import BODY
 from docferry.runtime import local_frame, materialize
@@ -41,8 +41,8 @@ def shape_families(documents: DataFrame, families: int, min_percent: int = 1) ->
     """
     if families < 1 or min_percent < 1:
         raise ValueError("families and min_percent must be at least 1")
-    is_object = parse_members(F.col(BODY), []).isNotNull()
-    names = F.when(is_object, F.array_distinct(F.json_object_keys(BODY))).otherwise(F.array())
+    distinct_names = F.array_distinct(F.json_object_keys(BODY))
+    names = F.when(is_object(F.col(BODY)), distinct_names).otherwise(F.array())
     named = materialize(documents.select(KEY, names.alias("names")), "member-names")
     counts = named.select(F.explode("names").alias("name")).groupBy("name").count()
     common = counts.where(F.col("count") * 100 >= named.count() * min_percent)

@@ -15,12 +15,12 @@ from pyspark.sql import types as T
 
 from docferry.functions.expressions import column_named, evaluated_once, let
 from docferry.functions.json_trees import path_types
-from docferry.functions.json_values import JsonValue, keep_negative_zeros, parse_object
+from docferry.functions.json_values import is_object
 from docferry.functions.keys import KEY
 from docferry.functions.schemas import BODY, SCHEMALESS
 
 REST = "_rest"
-# The body as it was, filled only if it is no JSON object or has a number that no type holds.
+# The body as it was, filled only if it is no JSON object, repeats a name or has a fragile number.
 VERBATIM = "_verbatim"
 
 MAX_DEPTH = 6
@@ -37,8 +37,8 @@ _SCALAR_TYPES = [
     ({"integer", "double"}, T.DoubleType()),
 ]
 
-# A number that a VARIANT might shorten: over 38 digits, a long mantissa, or a 3-digit exponent.
-_OVERLONG_NUMBER = r"[\s:,\[]-?(?:[\d.]{39}|[\d.]{17,}+[eE]|[\d.]++[eE][+-]?\d{3})"
+# Numbers that a VARIANT might alter: over 38 digits, a long mantissa, a 3-digit exponent, or -0.0.
+_FRAGILE_NUMBER = r"[\s:,\[](?:-?(?:[\d.]{39}|[\d.]{17,}+[eE]|[\d.]++[eE][+-]?\d{3})|-0\.0++(?!\d))"
 
 
 def infer_typed_schema(
@@ -104,9 +104,9 @@ def _scalar_type(classes: set[str]) -> T.DataType:
 
 def to_typed(documents: DataFrame, schema: T.StructType) -> DataFrame:
     """Schemaless documents as rows of the schema that ``infer_typed_schema`` found for them."""
-    root = parse_object(keep_negative_zeros(F.col(BODY)))
+    root = F.when(is_object(F.col(BODY)), F.try_parse_json(BODY))
     converted = documents.select(KEY, BODY, evaluated_once(_typed(root, schema)).alias("typed"))
-    at_risk = F.col("typed").isNull() | F.col(BODY).rlike(_OVERLONG_NUMBER)
+    at_risk = F.col("typed").isNull() | F.col(BODY).rlike(_FRAGILE_NUMBER)
     return converted.select(KEY, "typed.*", F.when(at_risk, F.col(BODY)).alias(VERBATIM))
 
 
@@ -121,11 +121,11 @@ def _typed(value: Column, kind: T.DataType) -> Column:
                 rest = F.map_filter(members, lambda k, v: ~k.isin(names) | F.is_variant_null(v))
                 return F.when(members.isNotNull(), F.struct(*columns, rest.alias(REST)))
 
-            return let(JsonValue(value).members(), build)
+            return let(value.try_cast(_OVERFLOW), build)
         case T.ArrayType(elementType=inner):
-            return F.transform(JsonValue(value).elements(), lambda item: _typed(item, inner))
+            return F.transform(value.try_cast("array<variant>"), lambda item: _typed(item, inner))
         case T.MapType(valueType=inner):
-            return F.transform_values(JsonValue(value).members(), lambda _, v: _typed(v, inner))
+            return F.transform_values(value.try_cast(_OVERFLOW), lambda _, v: _typed(v, inner))
         case T.VariantType():
             return F.when(~F.is_variant_null(value), value)
     return value.cast(kind)

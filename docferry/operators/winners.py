@@ -8,41 +8,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docferry.functions.expressions import column_named, is_among
+from docferry.functions.expressions import column_named
 from docferry.functions.keys import KEY
 
-# A key counts as hot from about HOT_KEY_PROBES / PROBE_SHARE rows on.
-PROBE_SHARE = 0.01
-HOT_KEY_PROBES = 50
-MAX_HOT_KEYS = 10_000
 
+def keep_winners(
+    rows: DataFrame, precedence: Sequence[str], group: Sequence[str] = (KEY,)
+) -> DataFrame:
+    """The winning rows, sorted within each task by ``group``: the key and what follows from it.
 
-def latest_per_key(rows: DataFrame, precedence: Sequence[str], *totals: Column) -> DataFrame:
-    """The winning row of each key, plus any ``totals`` over its rows. Combined before the shuffle."""
-    winner = F.max_by(F.struct("*"), F.struct(*map(column_named, precedence)))
-    grouped = rows.groupBy(KEY).agg(winner.alias("_winner"), *totals)
-    return grouped.select("_winner.*", *grouped.columns[2:])
+    Rows that are partitioned by some of ``group`` are not shuffled. Any others are, but only the
+    winners within each task, so a hot key is no burden.
+    """
+    rivals = Window.partitionBy(*group).orderBy(*[column_named(n).desc() for n in precedence])
+    ranked = rows.withColumn("_place", F.row_number().over(rivals))
+    return ranked.where(F.col("_place") == 1).drop("_place")
 
 
-def combine_hot_keys(rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
-    """Reduce very frequent keys to their winners, so that no later task receives a flood of one.
+def settle_hot_keys(rows: DataFrame, hot_keys: list[str], precedence: Sequence[str]) -> DataFrame:
+    """Reduce these keys to their winners, so that no later task receives a flood of one.
 
-    A probe of the keys only decides which rows are settled here; all others are passed on as they
-    are. That spares the bulk of a load the extra shuffle that settling every key would cost.
+    All other rows are passed on as they are, which spares the bulk of a load an extra shuffle.
     """
-    hashed = rows.withColumn("_key_hash", F.xxhash64(KEY))
-    probes = hashed.select("_key_hash").sample(PROBE_SHARE, seed=0).groupBy("_key_hash").count()
-    hottest = probes.where(F.col("count") >= HOT_KEY_PROBES).orderBy(F.desc("count"))
-    hot_hashes = [row[0] for row in hottest.limit(MAX_HOT_KEYS).collect()]
-    if not hot_hashes:
+    if not hot_keys:
         return rows
-    is_hot = is_among("_key_hash", hot_hashes)
-    settled = latest_per_key(hashed.where(is_hot), precedence)
-    return hashed.where(~is_hot).unionByName(settled).drop("_key_hash")
+    is_hot = F.col(KEY).isin(hot_keys)
+    return rows.where(~is_hot).union(keep_winners(rows.where(is_hot), precedence))
 
 
-def keep_winners(rows: DataFrame, within: str, precedence: Sequence[str]) -> DataFrame:
-    """The winning rows, sorted by ``within`` and key. No shuffle if rows are partitioned by key."""
-    rivals = Window.partitionBy(within, KEY).orderBy(*[column_named(n).desc() for n in precedence])
-    ranked = rows.withColumn("_place", F.row_number().over(rivals))
-    return ranked.where(F.col("_place") == 1).drop("_place")
+def winners_with_totals(rows: DataFrame, precedence: Sequence[str], *totals: Column) -> DataFrame:
+    """The winning row of each key, plus ``totals`` over its rows. Combined before the shuffle."""
+    winner = F.max_by(F.struct("*"), F.struct(*map(column_named, precedence)))
+    grouped = rows.groupBy(KEY).agg(winner.alias("_winner"), *totals)
+    return grouped.select("_winner.*", *grouped.columns[2:])

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.field_paths import field_at
+from docferry.functions.json_values import object_shape
 from docferry.functions.keys import KEY
 from docferry.operators.layout import Layout
-from docferry.operators.lines import with_members
+from docferry.operators.lines import with_parsed
 from docferry.operators.ordering import slice_of, with_total_before
 from docferry.runtime import local_frame
 
@@ -20,9 +21,9 @@ def key_field_report(lines: DataFrame, candidates: Sequence[str]) -> DataFrame:
     once for all candidates.
     """
     paths = [candidate.split(".") for candidate in candidates]
-    parsed, root = with_members(lines, F.col("raw_text"), sorted({path[0] for path in paths}))
+    parsed, root = with_parsed(lines, F.col("raw_text"), object_shape(path[0] for path in paths))
     per_key = (
-        parsed.where(root.is_object())
+        parsed.where(root.parsed.isNotNull())
         .select("line_id", F.array(*[root.member(*path).key() for path in paths]).alias("keys"))
         .distinct()
         .select(F.posexplode_outer("keys").alias("candidate", "key"))

@@ -84,7 +84,7 @@ def backup_differential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export what changed in the user documents since the replica was taken."""
     work = Workspace(spark, data_dir)
     folder = work.output("changes")
-    recovery.backup_differential(spark, work.input("user_docs"), work.input("replica_docs"), folder)
+    recovery.backup_differential(spark, work.table("user_docs"), work.table("replica_docs"), folder)
     shown = work.rows("user_docs").select(KEY, "field1", "balance", "updated_at").schema
     lines = with_decoded_fields(recovery.read_differential(spark, folder), shown)
     return lines.select(KEY, "action", "field1", "balance", "updated_at")
@@ -94,7 +94,7 @@ def restore_from_differential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the replica up to date from the files of a differential backup alone."""
     work = Workspace(spark, data_dir)
     snapshot, folder = work.table("replica_docs", split=True), work.output("changes")
-    recovery.backup_differential(spark, work.input("user_docs"), snapshot, folder)
+    recovery.backup_differential(spark, work.table("user_docs"), snapshot, folder)
     return displayed(recovery.apply_differential(spark, folder, snapshot).read())
 
 
@@ -118,7 +118,7 @@ def restore_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     restored = recovery.restore_point_in_time(
         spark,
-        work.input("user_docs"),
+        work.table("user_docs"),
         work.texts("import_lines"),
         work.output("restored"),
         moment=datetime.datetime(2025, 3, 15),

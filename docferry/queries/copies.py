@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.functions.expressions import count_at_most, literal_array
-from docferry.functions.json_values import count_scalars
+from docferry.functions.json_bodies import count_scalars
+from docferry.functions.json_values import ALL_MEMBERS
 from docferry.functions.keys import KEY
 from docferry.functions.schemas import BODY
 from docferry.jobs import copies
 from docferry.jobs.copy_requests import REQUEST_ID, run_copy_requests
 from docferry.jobs.tables import create_table
 from docferry.operators.layout import key_statistics, split_contents
-from docferry.operators.lines import with_members
+from docferry.operators.lines import with_parsed
 from docferry.operators.projection import project
 from docferry.queries.display import displayed
+from docferry.queries.inputs import declared_schema
 from docferry.queries.workspace import Workspace
 from docferry.runtime import local_frame, run_together
 from docferry.sources.placement import with_stored_place
@@ -34,7 +36,7 @@ def copy_key_range_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     return copies.copy_table(
         spark,
-        work.input("user_docs"),
+        work.table("user_docs"),
         work.output("copy"),
         start_key="user5",
         end_key="user2",
@@ -45,9 +47,10 @@ def copy_key_range_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def copy_open_ended_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the user documents into a head and a tail; the key at the cut is in both."""
     work = Workspace(spark, data_dir)
+    source = work.table("user_docs")
 
     def part(name: str, **bound: str) -> DataFrame:
-        table = copies.copy_table(spark, work.input("user_docs"), work.output(name), **bound)
+        table = copies.copy_table(spark, source, work.output(name), **bound)
         return table.read().select(
             F.lit(name).alias("sink_name"), KEY, "tenant_id", "field1", "updated_at"
         )
@@ -62,7 +65,7 @@ def copy_into_existing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh one key range of the replica, which gains the source's extra field."""
     work = Workspace(spark, data_dir)
     sink = work.table("replica_docs", split=True)
-    merged = copies.copy_table(spark, work.input("user_docs"), sink, "org-", "user3").read()
+    merged = copies.copy_table(spark, work.table("user_docs"), sink, "org-", "user3").read()
     return merged.select(
         KEY, "field1", "profile.address.city", "balance", "updated_at", "sponsor_key", "legacy_code"
     )
@@ -73,7 +76,7 @@ def copy_fields_into_existing_table(spark: SparkSession, data_dir: str) -> DataF
     work = Workspace(spark, data_dir)
     merged = copies.copy_table(
         spark,
-        work.input("user_docs"),
+        work.table("user_docs"),
         work.table("replica_docs"),
         fields="balance,profile.address.city",
     ).read()
@@ -95,8 +98,8 @@ def copy_schemaless_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = ["field1", "meta.origin.site", "spec.size", "tags"]
     source = work.table("loose_docs")
     copy = copies.copy_table(spark, source, work.output("copy"), "4", "user6", paths).read()
-    parsed, root = with_members(copy, F.col(BODY), [path.split(".")[0] for path in paths])
-    present = [F.when(root.member(*path.split(".")).variant.isNotNull(), path) for path in paths]
+    parsed, root = with_parsed(copy, F.col(BODY), ALL_MEMBERS)
+    present = [F.when(root.has(*path.split(".")), path) for path in paths]
     return parsed.select(
         KEY,
         BODY,
@@ -124,8 +127,8 @@ def copy_into_other_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the replica into a table split like the user documents, and count the moves."""
     work = Workspace(spark, data_dir)
     sink = work.output("resplit")
-    create_table(spark, sink, work.schema("replica_docs"), work.boundaries("user_docs"))
-    stored = with_stored_place(copies.copy_table(spark, work.input("replica_docs"), sink))
+    create_table(spark, sink, declared_schema("replica_docs"), work.boundaries("user_docs"))
+    stored = with_stored_place(copies.copy_table(spark, work.table("replica_docs"), sink))
     return (
         work.layout("replica_docs")
         .assign(stored, into="old_split_no")
@@ -138,7 +141,7 @@ def copy_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the queued copy requests from the user documents, and list what each sink holds."""
     work = Workspace(spark, data_dir)
     served = run_copy_requests(
-        spark, work.input("user_docs"), work.rows("copy_requests"), work.output("sinks")
+        spark, work.table("user_docs"), work.rows("copy_requests"), work.output("sinks")
     )
     sinks = [
         table.read().select(
@@ -154,7 +157,7 @@ def copy_range_with_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy a key range with its sponsors, their sponsors and so on, so that no link is broken."""
     work = Workspace(spark, data_dir)
     copy = copies.copy_with_links(
-        spark, work.input("user_docs"), work.output("copy"), "sponsor_key", "user2", "user3"
+        spark, work.table("user_docs"), work.output("copy"), "sponsor_key", "user2", "user3"
     )
     return copy.table.read().join(copy.hops, KEY).select(KEY, "sponsor_key", "field1", "hops")
 
@@ -170,7 +173,7 @@ def rekey_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the user documents under their email address."""
     work = Workspace(spark, data_dir)
     rekeyed = copies.rekey_table(
-        spark, work.input("user_docs"), work.output("by_email"), "profile.email"
+        spark, work.table("user_docs"), work.output("by_email"), "profile.email"
     )
     return rekeyed.table.read().select(
         KEY,

@@ -2,38 +2,55 @@
 
 import functools
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from docferry.functions import tagged_json
-from docferry.functions.json_values import JsonMembers, JsonValue
+from docferry.functions.expressions import evaluated_once
+from docferry.functions.json_values import object_shape
 from docferry.functions.keys import KEY
 from docferry.jobs.copies import copy_table
 from docferry.jobs.exports import DEFAULT_SORT_FIELD, export_json, export_sorted
 from docferry.jobs.imports import import_json
 from docferry.jobs.tables import read_table
-from docferry.operators.lines import with_decoded_fields, with_members
+from docferry.operators.lines import with_decoded_fields, with_parsed
+from docferry.queries.inputs import declared_schema
 from docferry.queries.workspace import Workspace
 from docferry.runtime import run_together
 from docferry.sources.json_text import read_export
 from docferry.sources.placement import with_line_place, with_value_span
 
+# The tag of each field ``v_<name>`` of the table of all types whose text is shown.
+SHOWN_TAGS = {
+    "byte": "$byte",
+    "long": "$long",
+    "interval": "$interval",
+    "decimal": "$decimal",
+    "date": "$date",
+    "timestamp": "$timestamp",
+    "local": "$timestamp_ntz",
+    "binary": "$binary",
+}
+
 
 def export_tagged_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the user documents, and show each line with some of the texts in it."""
     work = Workspace(spark, data_dir)
-    export_json(spark, work.input("user_docs"), work.output("export"))
-    lines, root = _exported_lines(work, [KEY, "tenant_id", "balance", "updated_at", "devices", "notes"])
-    first_device = JsonValue(F.try_variant_get(root.member("devices").variant, "$[0]", "variant"))
-    return lines.select(
+    export_json(spark, work.table("user_docs"), work.output("export"))
+    members = """
+        _id string, tenant_id struct<`$long` string>, balance struct<`$decimal` string>,
+        updated_at struct<`$timestamp_ntz` string>, notes string,
+        devices array<struct<logins struct<`$int` string>>>
+    """
+    return _as_any_tool_reads_it(work, members).select(
         KEY,
         "json_line",
-        root.member("tenant_id", "$long").string().alias("tenant_text"),
-        root.member("balance", "$decimal").string().alias("balance_text"),
-        root.member("updated_at", "$timestamp_ntz").string().alias("updated_text"),
-        first_device.member("logins", "$int").string().alias("logins_text"),
-        root.member("notes").string().alias("notes"),
+        F.col("tenant_id.$long").alias("tenant_text"),
+        F.col("balance.$decimal").alias("balance_text"),
+        F.col("updated_at.$timestamp_ntz").alias("updated_text"),
+        F.get("devices", 0)["logins"]["$int"].alias("logins_text"),
+        "notes",
     )
 
 
@@ -41,25 +58,14 @@ def export_tagged_all_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the table of all types, and show the text under each tag."""
     work = Workspace(spark, data_dir)
     export_json(spark, work.table("typed_docs"), work.output("export"))
-    lines, root = _exported_lines(work, work.schema("typed_docs").names)
-
-    def text_of(name: str, tag: str) -> Column:
-        return root.member(f"v_{name}", tag).string().alias(f"{name}_text")
-
-    map_names = F.map_keys(root.member("v_map").members())
-    return lines.select(
+    tagged = ", ".join(f"v_{name} struct<`{tag}` string>" for name, tag in SHOWN_TAGS.items())
+    members = f"_id string, {tagged}, v_double string, v_map map<string, string>"
+    return _as_any_tool_reads_it(work, members).select(
         KEY,
         "json_line",
-        text_of("byte", "$byte"),
-        text_of("long", "$long"),
-        text_of("interval", "$interval"),
-        text_of("decimal", "$decimal"),
-        text_of("date", "$date"),
-        text_of("timestamp", "$timestamp"),
-        text_of("local", "$timestamp_ntz"),
-        text_of("binary", "$binary"),
-        text_of("double", "$double"),
-        F.when(F.size(map_names) == 1, map_names[0]).alias("map_name"),
+        *[F.col(f"v_{name}.{tag}").alias(f"{name}_text") for name, tag in SHOWN_TAGS.items()],
+        F.get_json_object("v_double", "$['$double']").alias("double_text"),
+        F.when(F.size("v_map") == 1, F.map_keys("v_map")[0]).alias("map_name"),
     )
 
 
@@ -67,29 +73,28 @@ def import_trim_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make an extract from raw lines: import, copy two fields of the ``org-`` keys, export."""
     work = Workspace(spark, data_dir)
     imported, trimmed = work.output("imported"), work.output("trimmed")
-    import_json(spark, work.texts("import_lines"), imported, schema=work.schema("user_docs"))
+    import_json(spark, work.texts("import_lines"), imported, schema=declared_schema("user_docs"))
     copy_table(spark, imported, trimmed, "org-", "org.", "tenant_id,profile.address.city")
     export_json(spark, trimmed, work.output("export"))
-    lines, root = _exported_lines(work, [KEY, "tenant_id", "profile"])
-    return lines.select(
-        KEY,
-        "json_line",
-        root.member("tenant_id", "$long").string().alias("tenant_text"),
-        root.member("profile", "address", "city").string().alias("city"),
+    members = """
+        _id string, tenant_id struct<`$long` string>, profile struct<address struct<city string>>
+    """
+    return _as_any_tool_reads_it(work, members).select(
+        KEY, "json_line", F.col("tenant_id.$long").alias("tenant_text"), "profile.address.city"
     )
 
 
-def _exported_lines(work: Workspace, names: list[str]) -> tuple[DataFrame, JsonMembers]:
-    """The written lines as ``json_line`` with their key, and the members ``names`` of each."""
-    lines = read_export(work.spark, work.output("export")).withColumnRenamed("raw_text", "json_line")
-    parsed, root = with_members(lines, F.col("json_line"), names)
-    return parsed.withColumn(KEY, root.member(KEY).string()), root
+def _as_any_tool_reads_it(work: Workspace, members: str) -> DataFrame:
+    """Each written line as ``json_line``, and some of its members, read as ordinary JSON."""
+    lines = read_export(work.spark, work.output("export"))
+    parsed = lines.withColumn("parsed", evaluated_once(F.from_json("raw_text", members)))
+    return parsed.select(F.col("raw_text").alias("json_line"), "parsed.*")
 
 
 def export_randomized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the user documents by the default sort field, and show where each line lies."""
     work = Workspace(spark, data_dir)
-    return _sorted_export(work, work.input("user_docs"), 8, DEFAULT_SORT_FIELD).select(
+    return _sorted_export(work, work.table("user_docs"), 8, DEFAULT_SORT_FIELD).select(
         KEY, F.col("sort_value").alias(DEFAULT_SORT_FIELD), "file_no", "line_no", "first_pos"
     )
 
@@ -97,7 +102,7 @@ def export_randomized(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_sorted_skewed_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the user documents by tenant; the largest tenant spans several even files."""
     work = Workspace(spark, data_dir)
-    return _sorted_export(work, work.input("user_docs"), 32, "tenant_id").select(
+    return _sorted_export(work, work.table("user_docs"), 32, "tenant_id").select(
         KEY, F.col("sort_value").alias("tenant_id"), "file_no", "line_no", "first_pos", "last_pos"
     )
 
@@ -120,10 +125,11 @@ def export_sorted_schemaless(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the schemaless documents by a member that is a number in only some of them."""
     work = Workspace(spark, data_dir)
     export_sorted(spark, work.table("loose_docs"), work.output("export"), num_split=8)
-    lines, root = _exported_lines(work, [KEY, DEFAULT_SORT_FIELD])
-    value = root.member(DEFAULT_SORT_FIELD)
+    written = read_export(spark, work.output("export"))
+    lines, root = with_parsed(written, F.col("raw_text"), object_shape([KEY, DEFAULT_SORT_FIELD]))
+    key, value = root.member(KEY).string(), root.member(DEFAULT_SORT_FIELD)
     number = F.coalesce(value.number(), tagged_json.decode(value, LongType()).cast("double"))
-    placed = _placed(lines.select("line_id", KEY, number.alias("sort_value")))
+    placed = _placed(lines.select("line_id", key.alias(KEY), number.alias("sort_value")))
     return placed.select(KEY, "sort_value", "file_no", "line_no", "first_pos")
 
 

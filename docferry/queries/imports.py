@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.errors import RepeatedKeys, VerificationFailed
-from docferry.functions.json_values import count_scalars
+from docferry.functions.json_bodies import count_scalars
+from docferry.functions.json_values import ALL_MEMBERS
 from docferry.functions.keys import KEY
 from docferry.functions.schemas import BODY
 from docferry.jobs import daily_loads
 from docferry.jobs.imports import import_json, import_json_files
 from docferry.jobs.tables import create_table, read_table
-from docferry.operators.lines import LINE_ID, with_members
+from docferry.operators.lines import LINE_ID, with_parsed
 from docferry.operators.nesting import nest_children
 from docferry.queries.display import displayed
+from docferry.queries.inputs import declared_schema
 from docferry.queries.workspace import Workspace
 from docferry.runtime import local_frame
 from docferry.sources.json_text import write_lines
@@ -28,7 +30,7 @@ def import_json_new_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the lines into a new table, and show where each document is stored."""
     work = Workspace(spark, data_dir)
     imported = import_json(
-        spark, work.texts("import_lines"), work.output("users"), schema=work.schema("user_docs")
+        spark, work.texts("import_lines"), work.output("users"), schema=declared_schema("user_docs")
     )
     return with_stored_place(imported.table).select(KEY, *SAMPLE_FIELDS, "updated_at", "stored_pos")
 
@@ -41,7 +43,7 @@ def import_json_chosen_key(spark: SparkSession, data_dir: str) -> DataFrame:
         work.texts("import_lines"),
         work.output("by_email"),
         key_field="profile.email",
-        schema=work.schema("user_docs"),
+        schema=declared_schema("user_docs"),
     )
     return imported.table.read().select(KEY, *SAMPLE_FIELDS)
 
@@ -50,7 +52,7 @@ def import_json_presplit_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the lines into an empty pre-split table, and show each document's place in its split."""
     work = Workspace(spark, data_dir)
     sink = work.output("users")
-    create_table(spark, sink, work.schema("user_docs"), work.boundaries("user_docs"))
+    create_table(spark, sink, declared_schema("user_docs"), work.boundaries("user_docs"))
     imported = import_json(spark, work.texts("import_lines"), sink)
     return with_stored_place(imported.table).select(KEY, "split_no", "pos_in_split", "field1")
 
@@ -70,7 +72,7 @@ def import_json_multiline_files(spark: SparkSession, data_dir: str) -> DataFrame
         spark,
         work.texts("json_files"),
         work.output("users"),
-        schema=work.schema("user_docs"),
+        schema=declared_schema("user_docs"),
         keep_line_id=True,
     )
     return imported.table.read().select(KEY, f"{LINE_ID}.*", *SAMPLE_FIELDS)
@@ -100,14 +102,14 @@ def import_json_schemaless(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the lines with no declared fields, and describe each stored body."""
     work = Workspace(spark, data_dir)
     stored = import_json(spark, work.texts("import_lines"), work.output("loose")).table.read()
-    parsed, root = with_members(stored, F.col(BODY), ["tenant_id"])
+    parsed, root = with_parsed(stored, F.col(BODY), ALL_MEMBERS)
     tenant = root.member("tenant_id")
     return parsed.select(
         KEY,
         BODY,
-        F.size(F.array_distinct(F.json_object_keys(BODY))).alias("n_members"),
+        F.size(F.array_distinct(F.map_keys(root.parsed))).alias("n_members"),
         count_scalars(F.col(BODY)).alias("n_scalars"),
-        F.coalesce(tenant.json_type(), F.lit("absent")).alias("tenant_type"),
+        F.when(root.has("tenant_id"), tenant.json_type()).otherwise("absent").alias("tenant_type"),
         tenant.integer().alias("tenant_id"),
     )
 
@@ -119,7 +121,7 @@ def import_tagged_json(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         work.texts("tagged_lines"),
         work.output("restored"),
-        schema=work.schema("typed_docs"),
+        schema=declared_schema("typed_docs"),
         tagged=True,
     )
     return displayed(imported.table.read())

@@ -31,7 +31,7 @@ def repair_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the replica mirror the user documents, and show per split what changed and what is left."""
     work = Workspace(spark, data_dir)
     replica = work.table("replica_docs", split=True)
-    repaired = repair.repair_replica(spark, work.input("user_docs"), replica)
+    repaired = repair.repair_replica(spark, work.table("user_docs"), replica)
     afterwards = (
         repaired.table.layout.assign(repaired.table.read())
         .groupBy("split_no")

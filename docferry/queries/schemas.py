@@ -7,23 +7,9 @@ from docferry.jobs.quarantine import write_report
 from docferry.operators.schema_profile import member_drift, path_profile
 from docferry.operators.shapes import shape_families
 from docferry.queries.display import displayed
+from docferry.queries.inputs import declared_schema
 from docferry.queries.workspace import Workspace
 
-# The top-level fields of a user document.
-USER_FIELDS = (
-    "_id",
-    "tenant_id",
-    "field0",
-    "field1",
-    "profile",
-    "devices",
-    "attrs",
-    "balance",
-    "updated_at",
-    "notes",
-    "sponsor_key",
-)
-
 
 def infer_document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path of the schemaless documents with its types, frequencies and conflicts."""
@@ -32,7 +18,8 @@ def infer_document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which members each sender has sent, in which types and when."""
-    return member_drift(Workspace(spark, data_dir).texts("import_lines"), USER_FIELDS)
+    lines = Workspace(spark, data_dir).texts("import_lines")
+    return member_drift(lines, declared_schema("user_docs").names)
 
 
 def convert_schemaless_to_typed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """The profiles of schemaless documents and raw lines, in DuckDB SQL."""
 
-from docferry.queries.schemas import USER_FIELDS
 from docferry.queries.shared_sql import PARSED_BODIES, PARSED_LINES, type_name
 
 PATHS_AND_TYPES = f"""
@@ -23,7 +22,8 @@ FROM counted
 MEMBERS_PER_FEED = f"""
 SELECT feed_id, member.key AS member_name, {type_name("member.value")} AS json_type,
        count(*) AS n_lines, min(sent_at) AS first_sent, max(sent_at) AS last_sent,
-       member.key IN {USER_FIELDS} AS is_declared
+       member.key IN ('_id', 'tenant_id', 'field0', 'field1', 'profile', 'devices', 'attrs',
+                       'balance', 'updated_at', 'notes', 'sponsor_key') AS is_declared
 FROM {PARSED_LINES}, json_each(doc) member
 GROUP BY ALL
 """

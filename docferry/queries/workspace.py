@@ -5,16 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from docferry.functions.schemas import SCHEMALESS, with_durations
 from docferry.jobs.tables import attach_table
 from docferry.operators.layout import Layout, ListedLayout, layout_from
+from docferry.queries.inputs import declared_schema
 from docferry.runtime import scratch_path
-from docferry.sources.files import Location
-
-# Parquet is read a row group at a time, so data smaller than one keeps a single core busy.
-ROW_GROUP_BYTES = 128 * 2**20
+from docferry.sources.files import Location, spread_if_small
 
 # A streamed table arrives in this many deliveries; the stream is restarted before the last.
 DELIVERIES = 3
@@ -27,35 +23,18 @@ class Workspace:
         self.spark = spark
         self._data_dir = data_dir
         self._folder = scratch_path(spark, "query")
-        self._opened: dict[str, DataFrame] = {}
-
-    def input(self, name: str) -> str:
-        """The path of an input table."""
-        return f"{self._data_dir}/{name}.parquet"
 
     def output(self, name: str) -> str:
         """A path to write to."""
         return f"{self._folder}/{name}"
 
-    def schema(self, name: str) -> StructType:
-        """An input table's schema, with what Parquet cannot say about its fields."""
-        if name == "loose_docs":
-            return SCHEMALESS
-        stored = self.rows(name).schema
-        return with_durations(stored, ["v_interval"]) if name == "typed_docs" else stored
-
     def rows(self, name: str) -> DataFrame:
         """An input table's rows."""
-        if name not in self._opened:
-            self._opened[name] = self.spark.read.parquet(self.input(name))
-        return self._opened[name]
+        return self.spark.read.load(self._input(name), "parquet", declared_schema(name))
 
     def texts(self, name: str) -> DataFrame:
-        """``rows`` for JSON that is about to be parsed: a small table is spread over all cores."""
-        rows = self.rows(name)
-        if Location(self.spark, self.input(name)).size() >= ROW_GROUP_BYTES:
-            return rows
-        return rows.repartition(self.spark.sparkContext.defaultParallelism)
+        """``rows`` for JSON that is about to be parsed, which is worth every core."""
+        return spread_if_small(self.rows(name))
 
     def layout(self, name: str) -> Layout:
         """The splits that ``table_splits`` lists for a table."""
@@ -73,7 +52,7 @@ class Workspace:
         """A table that starts with an input's documents and, with ``split``, its listed splits."""
         boundaries = self.boundaries(name) if split else None
         path = self.output(name)
-        attach_table(self.spark, self.input(name), path, boundaries, self.schema(name))
+        attach_table(self.spark, self._input(name), path, boundaries, declared_schema(name))
         return path
 
     def stream(self, name: str, start: Callable[[DataFrame, str], StreamingQuery]) -> None:
@@ -83,16 +62,18 @@ class Workspace:
         """
         staging = Location(self.spark, self.output("deliveries"))
         inbox = Location(self.spark, self.output("inbox"))
-        delivery = F.floor(F.rand(seed=0) * DELIVERIES)
-        rows = self.rows(name).withColumn("delivery", delivery)
+        rows = self.texts(name).withColumn("delivery", F.floor(F.rand(seed=0) * DELIVERIES))
         rows.write.partitionBy("delivery").parquet(str(staging))
         deliveries = [folder for folder in staging.names() if folder.startswith("delivery=")]
         files = max((len((staging / folder).names()) for folder in deliveries), default=1)
 
         inbox.make_folder()
-        reader = self.spark.readStream.schema(self.schema(name))
-        stream = reader.options(maxFilesPerTrigger=files, recursiveFileLookup=True).parquet(str(inbox))
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files, recursiveFileLookup=True)
+        stream = reader.schema(declared_schema(name)).parquet(str(inbox))
         for arrivals in (deliveries[:-1], deliveries[-1:]):
             for folder in arrivals:
                 (staging / folder).move_to(inbox / folder)
             start(stream, self.output("checkpoint")).awaitTermination()
+
+    def _input(self, name: str) -> str:
+        return f"{self._data_dir}/{name}.parquet"

@@ -19,7 +19,7 @@ def with_stored_place(table: Table) -> DataFrame:
     They tell in which split's folder a document lies and where, when splits are read in order and
     their files by name.
     """
-    if table.base is not None:
+    if not table.in_key_order:
         raise ValueError(f"{table.path} is not laid out by split")
     documents = table.read().select(
         "*",

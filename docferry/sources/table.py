@@ -9,21 +9,23 @@ keep their files.
 """
 
 import functools
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docferry.errors import SinkExists, SourceNotFound, Unfinished
 from docferry.functions.keys import ALL_KEYS, KEY, KeyRange
 from docferry.functions.schemas import keyed_schema, united_schema
 from docferry.operators.layout import ListedLayout
+from docferry.operators.winners import keep_winners
 from docferry.runtime import unique_name
 from docferry.sources.files import Journal, Location
 
 SPLIT = "_split"
+# A precedence column: the table version that a document arrives with; null for one in a split.
+ARRIVAL = "_arrival"
 
 _DATA = "_data"
 _VERSIONS = "_versions"
@@ -31,6 +33,19 @@ _VERSIONS = "_versions"
 Boundaries = Iterable[str] | None
 
 
+@dataclass(frozen=True)
+class Backlog:
+    """Loads that are part of a table but not yet of its splits. Readers settle their keys.
+
+    ``table_bytes`` is the size that the table had before the first of them.
+    """
+
+    folders: list[str]
+    precedence: list[str]
+    n_bytes: int
+    table_bytes: int
+
+
 @dataclass(frozen=True)
 class Table:
     """One state of a table. The ``with_`` methods return a new state; ``publish`` makes it current.
@@ -48,6 +63,7 @@ class Table:
     unsplit: bool
     base: str | None = None
     split_folders: Mapping[int, str | None] = field(default_factory=dict)
+    backlog: Backlog | None = None
     complete: bool = True
     progress: Mapping[str, object] = field(default_factory=dict)
     version: int = 0
@@ -99,6 +115,7 @@ class Table:
             record["boundaries"] is None,
             record["base"],
             {int(split): folder for split, folder in record["split_folders"].items()},
+            record["backlog"] and Backlog(**record["backlog"]),
             record["complete"],
             record["progress"],
             version,
@@ -122,6 +139,7 @@ class Table:
             "boundaries": state.boundaries,
             "base": state.base,
             "split_folders": state.split_folders,
+            "backlog": state.backlog and asdict(state.backlog),
             "complete": state.complete,
             "progress": state.progress,
         }
@@ -134,9 +152,16 @@ class Table:
         return None if self.unsplit else self.layout.boundaries
 
     @property
-    def has_files(self) -> bool:
-        """False for a table that is known to be empty without reading it."""
-        return self.base is not None or any(self.split_folders.values())
+    def folders(self) -> list[str]:
+        """The full paths of all Parquet data that this state refers to."""
+        in_backlog = self.backlog.folders if self.backlog else []
+        names = [self.base, *self.split_folders.values(), *in_backlog]
+        return [self._full_path(name) for name in names if name]
+
+    @property
+    def in_key_order(self) -> bool:
+        """Whether every document lies in the folder of its split."""
+        return self.base is None and self.backlog is None
 
     @property
     def splits_in_base(self) -> set[int]:
@@ -150,15 +175,26 @@ class Table:
             wanted &= set(splits)
         folders = [self.split_folders[s] for s in sorted(wanted) if self.split_folders.get(s)]
         in_base = wanted & self.splits_in_base
-        parts = [self._scan(folders)] if folders or not in_base else []
+        parts = [self._scan(folders)] if folders else []
         if in_base:
             parts.append(self.layout.restrict(self._scan([self.base]), in_base))
-        documents = functools.reduce(DataFrame.union, parts)
+        documents = functools.reduce(DataFrame.union, parts or [self._scan([]).limit(0)])
+        if self.backlog:
+            recent = self.layout.restrict(self.read_backlog(), wanted)
+            rivals = documents.unionByName(recent, allowMissingColumns=True)
+            documents = keep_winners(rivals, self.backlog.precedence).drop(ARRIVAL)
         return documents if keys == ALL_KEYS else documents.where(keys.condition())
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{name}" if name.startswith(_DATA) else name for name in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def read_backlog(self) -> DataFrame:
+        """All rows of the loads in the backlog, each with its ``_arrival``."""
+        return self._scan(self.backlog.folders, T.StructField(ARRIVAL, T.IntegerType()))
+
+    def _scan(self, folders: Iterable[str], *more_fields: T.StructField) -> DataFrame:
+        reader = self.spark.read.schema(T.StructType([*self.schema, *more_fields]))
+        return reader.parquet(*map(self._full_path, folders))
+
+    def _full_path(self, folder: str) -> str:
+        return f"{self.path}/{folder}" if folder.startswith(_DATA) else folder
 
     def with_fields(self, schema: T.StructType) -> "Table":
         """Add the fields of ``schema`` that are new. Stored documents read as null in them."""
@@ -166,36 +202,33 @@ class Table:
 
     def with_base(self, documents: DataFrame) -> "Table":
         """Write documents just as they lie, with no shuffle, as the table's whole content."""
-        folder = f"{_DATA}/{unique_name('write')}"
-        documents.write.parquet(f"{self.path}/{folder}")
-        return replace(self, base=folder, split_folders={})
+        folder, target = self._new_folder()
+        documents.write.parquet(str(target))
+        return replace(self, base=folder, split_folders={}, backlog=None)
 
     def with_splits(self, routed: DataFrame, splits: Collection[int]) -> "Table":
         """Write documents, labelled with ``_split``, as the whole content of these splits."""
-        folders = {**self.split_folders, **dict.fromkeys(splits), **self._write(routed)}
+        folder, target = self._new_folder()
+        routed.sortWithinPartitions(SPLIT, KEY).write.partitionBy(SPLIT).parquet(str(target))
+        names = [name for name in target.names() if name.startswith(f"{SPLIT}=")]
+        written = {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}
+        folders = {**self.split_folders, **dict.fromkeys(splits), **written}
         base = self.base if len(folders) < self.layout.count else None
         return replace(self, base=base, split_folders=folders)
 
-    def with_own_splits(self, routed: DataFrame) -> "Table":
-        """Write documents as the whole content, with one split per ascending ``_split`` label."""
-        written = self._write(routed)
-        label = F.regexp_extract("_metadata.file_path", r"=(\d+)/[^/]+\z", 1).cast("int")
-        least_keys = self._scan(written.values()).groupBy(label).agg(F.min(KEY)).collect()
-        starts = sorted(least_keys)
-        return replace(
-            self,
-            layout=ListedLayout(key for _, key in starts[1:]),
-            unsplit=len(starts) <= 1,
-            base=None,
-            split_folders={split: written[label] for split, (label, _) in enumerate(starts)},
+    def with_backlog(self, load: DataFrame, precedence: Sequence[str]) -> "Table":
+        """Write a load just as it lies, with no shuffle, and add it to the backlog."""
+        earlier = self.backlog or Backlog(
+            [], list(precedence), 0, sum(Location(self.spark, path).size() for path in self.folders)
         )
+        folder, target = self._new_folder()
+        load.write.parquet(str(target))
+        folders, n_bytes = [*earlier.folders, folder], earlier.n_bytes + target.size()
+        return replace(self, backlog=replace(earlier, folders=folders, n_bytes=n_bytes))
 
-    def _write(self, routed: DataFrame) -> dict[int, str]:
+    def _new_folder(self) -> tuple[str, Location]:
         folder = f"{_DATA}/{unique_name('write')}"
-        target = Location(self.spark, f"{self.path}/{folder}")
-        routed.sortWithinPartitions(SPLIT, KEY).write.partitionBy(SPLIT).parquet(str(target))
-        names = [name for name in target.names() if name.startswith(f"{SPLIT}=")]
-        return {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}
+        return folder, Location(self.spark, self._full_path(folder))
 
 
 def parquet_schema(spark: SparkSession, path: str) -> T.StructType:

@@ -1,29 +1,26 @@
 """The bulk write behind every load: documents merged by key into a table's splits."""
 
-import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docferry.functions.expressions import floor_div
 from docferry.functions.keys import KEY
-from docferry.operators.winners import combine_hot_keys, keep_winners
-from docferry.runtime import run_together
-from docferry.sources.table import SPLIT, Table
+from docferry.operators.key_spread import RANGE, measure_spread
+from docferry.operators.winners import keep_winners, settle_hot_keys
+from docferry.sources.table import ARRIVAL, SPLIT, Table
 
-# A precedence column: true for the documents being loaded, null for those already stored.
-INCOMING = "_incoming"
-
-MAX_CHOSEN_SPLITS = 50_000
+# A backlog is merged once it has this many loads, and for its size only above this many bytes.
+MAX_BACKLOG_LOADS = 1_000
+MIN_BACKLOG_BYTES = 128 * 2**20
 
 
 def upsert(
     table: Table,
     documents: DataFrame,
-    precedence: Sequence[str] = (INCOMING,),
-    keys_repeat: bool = False,
+    precedence: Sequence[str] = (ARRIVAL,),
     delete_if: Column | None = None,
 ) -> Table:
     """Insert or replace whole documents, and return the table's new, unpublished state.
@@ -37,46 +34,68 @@ def upsert(
     data and not the boundaries, so a hot split is written by many tasks. A table whose
     boundaries are yet to be chosen takes those partitions as its splits.
     """
+    table = merge_backlog(table)
+    return _merge(table, _as_next_load(table, documents), precedence, delete_if)
+
+
+def upsert_lazily(
+    table: Table, documents: DataFrame, precedence: Sequence[str], max_backlog: float
+) -> Table:
+    """``upsert`` for frequent small loads, at a cost that follows the load and not the table.
+
+    Readers get the same documents as after ``upsert``. But the load only joins the table's backlog,
+    and splits are rewritten when that has grown to ``max_backlog`` times their size.
+    """
+    if table.backlog and table.backlog.precedence != list(precedence):
+        table = merge_backlog(table)
+    table = table.with_backlog(_as_next_load(table, documents), precedence)
+    backlog = table.backlog
+    max_bytes = max_backlog * max(backlog.table_bytes, MIN_BACKLOG_BYTES)
+    is_due = backlog.n_bytes >= max_bytes or len(backlog.folders) >= MAX_BACKLOG_LOADS
+    return merge_backlog(table) if is_due else table
+
+
+def merge_backlog(table: Table) -> Table:
+    """The same documents with no backlog left, unpublished."""
+    if table.backlog is None:
+        return table
+    return _merge(replace(table, backlog=None), table.read_backlog(), table.backlog.precedence)
+
+
+def _as_next_load(table: Table, documents: DataFrame) -> DataFrame:
     helpers = [field for field in documents.schema if field.name not in table.schema.names]
-    incoming = documents.to(StructType([*table.schema, *helpers])).withColumn(INCOMING, F.lit(True))
-    splits, rivals = run_together(
-        table.spark,
-        [
-            lambda: _splits_to_write(table, documents),
-            lambda: combine_hot_keys(incoming, precedence) if keys_repeat else incoming,
-        ],
-    )
-    if not splits:
+    aligned = documents.to(StructType([*table.schema, *helpers]))
+    return aligned.withColumn(ARRIVAL, F.lit(table.version + 1))
+
+
+def _merge(
+    table: Table, incoming: DataFrame, precedence: Sequence[str], delete_if: Column | None = None
+) -> Table:
+    keys = incoming.select(KEY)
+    arrivals = dict(table.layout.assign(keys).groupBy("split_no").count().collect())
+    if not arrivals:
         return table
-    if table.has_files:
-        rivals = rivals.unionByName(table.read(splits=splits), allowMissingColumns=True)
+    splits = _splits_to_write(table, set(arrivals))
+    stored = table.read(splits=splits)
+    n_rows = sum(arrivals.values()) + (stored.count() if table.folders else 0)
+    spread = measure_spread(keys.union(stored.select(KEY)), n_rows)
 
-    in_ranges = rivals.repartitionByRange(KEY)
-    routed = _label_ranges(in_ranges) if table.unsplit else table.layout.assign(in_ranges, into=SPLIT)
-    if keys_repeat or table.has_files:
-        routed = keep_winners(routed, SPLIT, precedence)
+    rivals = settle_hot_keys(incoming, spread.hot_keys, precedence)
+    rivals = spread.shuffle(rivals.unionByName(stored, allowMissingColumns=True))
+    if table.unsplit:
+        table = replace(table, layout=spread.ranges, unsplit=spread.ranges.count == 1)
+        splits = range(table.layout.count)
+    winners = keep_winners(table.layout.assign(rivals, into=SPLIT), precedence, (SPLIT, KEY, RANGE))
     if delete_if is not None:
-        routed = routed.where(~delete_if.eqNullSafe(True))
-    routed = routed.drop(INCOMING, *[field.name for field in helpers])
-    return table.with_own_splits(routed) if table.unsplit else table.with_splits(routed, splits)
+        winners = winners.where(~delete_if.eqNullSafe(True))
+    helpers = set(rivals.columns) - set(table.schema.names)
+    return table.with_splits(winners.drop(*helpers), splits)
 
 
-def _splits_to_write(table: Table, documents: DataFrame) -> set[int]:
+def _splits_to_write(table: Table, touched: set[int]) -> set[int]:
     """The splits that receive documents, and all of the base if they are most of what it holds.
 
     Reading a few splits from the base means scanning all of it, so a mostly dead one is given up.
     """
-    if not table.has_files:
-        return set(range(table.layout.count))
-    owners = table.layout.assign(documents.select(KEY)).select("split_no").distinct()
-    touched = {row.split_no for row in owners.collect()}
     in_base = table.splits_in_base
     return touched | in_base if 2 * len(in_base - touched) < table.layout.count else touched
-
-
-def _label_ranges(in_ranges: DataFrame) -> DataFrame:
-    settings = in_ranges.sparkSession.conf
-    partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(partitions or settings.get("spark.sql.shuffle.partitions"))
-    per_split = math.ceil(partitions / MAX_CHOSEN_SPLITS)
-    return in_ranges.withColumn(SPLIT, floor_div(F.spark_partition_id(), per_split))

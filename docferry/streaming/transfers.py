@@ -1,8 +1,9 @@
 """Continuous import, copy and export.
 
 A batch is merged by a rule that gives the same table whatever the order of the batches and however
-often one is replayed, so these jobs need no state beyond the table itself. Each batch rewrites the
-splits it touches: prefer few large batches to many small ones.
+often one is replayed, so these jobs need no state beyond the table itself. Readers see a batch as
+soon as it ends, but splits are rewritten only now and then: see ``upsert_lazily`` for that and for
+``max_backlog``, which at 0 rewrites them after every batch.
 """
 
 from pyspark.sql import DataFrame
@@ -11,14 +12,21 @@ from pyspark.sql.types import StructType
 
 from docferry.functions.field_paths import FieldList
 from docferry.functions.keys import KEY, KeyRange
-from docferry.jobs.imports import load_parsed, prepare_sink
-from docferry.jobs.quarantine import quarantine_root
+from docferry.jobs.imports import prepare_sink
+from docferry.jobs.quarantine import quarantine_root, write_report
 from docferry.jobs.tables import ensure_table, existing_table
-from docferry.operators.lines import LINE_ID, accepted_documents, parse_lines, tagged_line
+from docferry.operators.lines import (
+    LINE_ID,
+    accepted_documents,
+    parse_lines,
+    rejected_lines,
+    tagged_line,
+)
 from docferry.operators.projection import project
-from docferry.runtime import persisted
+from docferry.runtime import persisted, run_together
 from docferry.sources.files import Location
-from docferry.streaming.writers import launch, upserting_writer
+from docferry.sources.upsert import upsert_lazily
+from docferry.streaming.writers import DEFAULT_MAX_BACKLOG, launch, upserting_writer
 
 
 def stream_import(
@@ -31,6 +39,7 @@ def stream_import(
     tagged: bool = False,
     version_field: str | None = None,
     quarantine: str | None = None,
+    max_backlog: float = DEFAULT_MAX_BACKLOG,
     every: str | None = None,
 ) -> StreamingQuery:
     """Upsert a stream of JSON lines into a table, with the end result of one batch import.
@@ -51,12 +60,15 @@ def stream_import(
     def merge(batch: DataFrame, batch_no: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         folder = rejects / f"stream={stream_id}/batch={batch_no}"
-        unwritten = None if folder.exists() else str(folder)
-        table = existing_table(batch.sparkSession, sink)
-        with persisted(batch) as parsed:
-            load_parsed(table, accepted_documents(parsed), parsed, unwritten, precedence).publish()
+        table, documents = existing_table(spark, sink), accepted_documents(batch)
+        writes = [lambda: upsert_lazily(table, documents, precedence, max_backlog)]
+        if not folder.exists():
+            writes.append(lambda: write_report(rejected_lines(batch), str(folder)))
+        with persisted(batch):
+            run_together(spark, writes)[0].publish()
 
-    return launch(parse_lines(lines, line_format).writeStream.foreachBatch(merge), checkpoint, every)
+    writer = parse_lines(lines, line_format).writeStream.foreachBatch(merge)
+    return launch(writer, checkpoint, every)
 
 
 def stream_copy(
@@ -67,11 +79,12 @@ def stream_copy(
     end_key: str | None = None,
     fields: FieldList = None,
     *,
+    max_backlog: float = DEFAULT_MAX_BACKLOG,
     every: str | None = None,
 ) -> StreamingQuery:
     """``copy_table`` from a stream of documents in which a key comes at most once per batch."""
     wanted = project(documents.where(KeyRange.between(start_key, end_key).condition()), fields)
-    return launch(upserting_writer(wanted, sink), checkpoint, every)
+    return launch(upserting_writer(wanted, sink, max_backlog), checkpoint, every)
 
 
 def stream_export(
