@@ -47,7 +47,12 @@ def count_at_most(ascending: Column, length: int, value: Column) -> Column:
         probe = count + stride
         return F.when(F.try_element_at(ascending, probe) <= value, probe).otherwise(count)
 
-    return F.aggregate(literal_array(strides, "int"), F.lit(0), advance)
+    return never_null(F.aggregate(literal_array(strides, "int"), F.lit(0), advance))
+
+
+def never_null(number: Column) -> Column:
+    """Tell Catalyst that a number is always there. A join would compute it again to check."""
+    return F.coalesce(number, F.lit(0))
 
 
 def floor_div(dividend: Column, divisor: Column | int) -> Column:

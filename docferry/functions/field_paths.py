@@ -36,12 +36,12 @@ def listed_paths(field_list: Column) -> Column:
     return F.array_distinct(F.array_remove(items, ""))
 
 
-def field_at(schema: T.StructType, path: str) -> tuple[Column, T.DataType] | None:
-    """The column and type of a dotted path through structs, or None if the schema lacks it."""
+def field_at(schema: T.StructType, path: str) -> tuple[Column, T.DataType] | tuple[None, None]:
+    """The column and type of a dotted path through structs; both None if the schema lacks it."""
     value, kind = None, schema
     for name in path.split("."):
         if not isinstance(kind, T.StructType) or name not in kind.names:
-            return None
+            return None, None
         value = column_named(name) if value is None else value[name]
         kind = kind[name].dataType
     return value, kind

@@ -74,5 +74,6 @@ def _in_braces(members: Column) -> Column:
 
 def count_scalars(text: Column) -> Column:
     """The strings, numbers, booleans and nulls at any depth of valid JSON text."""
-    skeleton = F.regexp_replace(text, STRING_TOKEN, "s")
-    return F.regexp_count(skeleton, F.lit(r"[^\s,:{}\[\]]++(?!\s*+:)")).cast("long")
+    punctuation = r"[\s,{}\[\]]*+"
+    names = rf"{punctuation}(?:{STRING_TOKEN}\s*+:{punctuation})*+"
+    return F.regexp_count(text, F.lit(rf"\G{names}(?:{STRING_TOKEN}|[^,}}\]]++)")).cast("long")

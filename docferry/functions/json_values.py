@@ -24,7 +24,7 @@ TEXT = T.StringType()
 ALL_MEMBERS = T.MapType(TEXT, TEXT)
 
 # Regular expressions for a JSON string and a JSON number.
-STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+STRING_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 _MARK = " "

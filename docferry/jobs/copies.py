@@ -163,7 +163,7 @@ def _key_text(schema: T.StructType, path: str) -> Column:
     """A field as a key: a string, or an integer as decimal text."""
     if is_schemaless(schema):
         return read_key(F.col(BODY), path)
-    value, kind = field_at(schema, path) or (None, None)
+    value, kind = field_at(schema, path)
     if not isinstance(kind, T.StringType | T.IntegralType):
         raise ValueError(f"{path!r} is not a string or integer field of the source")
     return value.cast("string")

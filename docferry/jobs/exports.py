@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from docferry.functions.field_paths import field_at
 from docferry.functions.json_values import read_path
@@ -47,9 +47,8 @@ def export_sorted(
     n_files = FILES_PER_SPLIT * num_split
     # Unlike repartitionByRange, this reads only the sort field and the key to place the cuts.
     bucketed = with_bucket(documents, F.struct(*order.values()), n_files)
-    in_order = (
-        bucketed.withColumns(order).repartitionById(n_files, BUCKET).sortWithinPartitions(*order)
-    )
+    in_files = bucketed.repartitionById(n_files, BUCKET)
+    in_order = in_files.withColumns(order).sortWithinPartitions(*order)
     write_lines(in_order.select(tagged_line(documents.schema)), sink)
 
 
@@ -57,10 +56,10 @@ def _documents(spark: SparkSession, source: str | DataFrame, sink: str) -> DataF
     return source if isinstance(source, DataFrame) else open_source(spark, source, sink).read()
 
 
-def _sort_value(schema: StructType, path: str) -> Column:
+def _sort_value(schema: T.StructType, path: str) -> Column:
     if is_schemaless(schema) and path != KEY:
         return read_path(F.col(BODY), path, lambda value: F.struct(value.number(), value.string()))
-    found = field_at(schema, path)
-    if found is None:
-        raise ValueError(f"the source has no field {path!r} to sort by")
-    return found[0]
+    value, kind = field_at(schema, path)
+    if not isinstance(kind, T.AtomicType) or isinstance(kind, T.VariantType):
+        raise ValueError(f"the source has no scalar field {path!r} to sort by")
+    return value

@@ -42,7 +42,7 @@ def backup_by_split(
     root = Location(spark, folder)
     journal = Journal(root / _PROGRESS)
     if not journal.last_number():
-        if set(root.names()) - {_PROGRESS}:
+        if root.has_more_than({_PROGRESS}):
             raise SinkExists(f"{folder} holds files that are not a backup")
         begun = {"source": origin.path, "version": origin.version, "next_split": 0, "folders": []}
         journal.add(1, begun)

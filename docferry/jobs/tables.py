@@ -92,6 +92,15 @@ def compact_table(spark: SparkSession, path: str) -> Table:
     return merge_backlog(table).publish() if table.backlog else table
 
 
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that only older versions of a table, or unpublished jobs, have written.
+
+    The library never deletes them. That is safe once no job that began earlier is still running.
+    """
+    table = Table.open(spark, path)
+    return sorted(set(table.written_folders()) - set(table.folders))
+
+
 def ensure_table(spark: SparkSession, path: str, schema: StructType) -> Table:
     """A table that has at least these fields, created or widened if need be."""
     table = Table.find(spark, path) or create_table(spark, path, schema)

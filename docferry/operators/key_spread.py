@@ -42,7 +42,7 @@ def measure_spread(keys: DataFrame, n_rows: int) -> KeySpread:
     """Sample a one-column DataFrame of about ``n_rows`` keys, none of them null."""
     n_ranges = _task_count(keys.sparkSession, n_rows)
     share = min(1.0, min(n_ranges * SAMPLES_PER_RANGE, MAX_SAMPLES) / max(n_rows, 1))
-    seen = Counter(keys.sample(share, seed=0).toArrow().column(0).to_pylist())
+    seen = Counter(keys.sample(fraction=share, seed=0).toArrow().column(0).to_pylist())
 
     hot_from = share * max(n_rows / n_ranges, MIN_DOCS_PER_TASK) / 2
     hot_keys = sorted(key for key, count in seen.items() if count >= hot_from)

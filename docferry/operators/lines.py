@@ -95,7 +95,7 @@ def _typed_reader(line_format: LineFormat) -> _Reader:
     codec = tagged_json if line_format.tagged else plain_json
     root = JsonValue(F.col(_PARSED), codec.shape_of(schema))
 
-    _, key_type = field_at(schema, key_field) or (None, None)
+    _, key_type = field_at(schema, key_field)
     if not isinstance(key_type, T.StringType | T.IntegralType):
         key = _undeclared_key(line_format)
     elif line_format.tagged:

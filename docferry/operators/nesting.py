@@ -9,22 +9,14 @@ def nest_children(
 ) -> DataFrame:
     """Give each parent the array ``into`` of its children, sorted by their columns, nulls first.
 
-    Repeated children travel as one row with a count, and children without a parent are dropped
-    before they are gathered. The largest group is therefore the distinct children of one output
-    document, which has to fit in one row in any case.
+    Repeated children are kept, and children without a parent are dropped before they are gathered.
+    The largest group is therefore one output document, which has to fit in one row in any case.
     """
-    child = F.struct(*[name for name in children.columns if name != child_key]).alias("child")
-    counted = (
-        children.groupBy(*children.columns)
-        .agg(F.count("*").cast("int").alias("_copies"))
-        .select(F.col(child_key).alias(parent_key), F.struct(child, "_copies").alias("run"))
+    child = F.struct(*[name for name in children.columns if name != child_key])
+    keyed = children.select(F.col(child_key).alias(parent_key), child.alias("_child"))
+    # The join leaves the rows partitioned by parent, so gathering them takes no second shuffle.
+    families = parents.join(keyed.hint("merge"), parent_key, "left")
+    return families.groupBy(parent_key).agg(
+        *[F.first(name).alias(name) for name in parents.columns if name != parent_key],
+        F.sort_array(F.collect_list("_child")).alias(into),
     )
-    runs = F.sort_array(F.collect_list("run"))
-    spelled_out = F.transform(runs, lambda run: F.array_repeat(run["child"], run["_copies"]))
-    gathered = (
-        counted.join(parents.select(parent_key), parent_key, "left_semi")
-        .groupBy(parent_key)
-        .agg(F.flatten(spelled_out).alias(into))
-    )
-    nested = parents.join(gathered, parent_key, "left")
-    return nested.withColumn(into, F.coalesce(into, F.array()))

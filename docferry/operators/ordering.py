@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docferry.functions.expressions import count_at_most, floor_div, literal_array
+from docferry.functions.expressions import count_at_most, floor_div, let, literal_array, never_null
 from docferry.functions.text_forms import EXACT_JSON
 
 BUCKET = "_bucket"
@@ -35,7 +35,7 @@ def with_bucket(rows: DataFrame, order: Column, buckets: int | None = None) -> D
         buckets = min(max(4 * cores, math.ceil(n_rows / ROWS_PER_BUCKET)), MAX_BUCKETS)
 
     share = min(1.0, min(buckets * SAMPLES_PER_BUCKET, MAX_SAMPLES) / max(n_rows, 1))
-    values = rows.sample(share, seed=0).select(order.alias("value"))
+    values = rows.sample(fraction=share, seed=0).select(order.alias("value"))
     sample = values.agg(F.sort_array(F.collect_list("value")).alias("sample"))
     evenly_spaced = F.transform(
         literal_array(range(1, buckets), "bigint"),
@@ -43,7 +43,8 @@ def with_bucket(rows: DataFrame, order: Column, buckets: int | None = None) -> D
     )
     cuts_json = sample.select(F.to_json(F.array_compact(evenly_spaced), EXACT_JSON)).first()[0]
     cuts = F.from_json(F.lit(cuts_json), T.ArrayType(values.schema["value"].dataType), EXACT_JSON)
-    return rows.withColumn(BUCKET, count_at_most(F.sort_array(cuts), buckets - 1, order))
+    bucket = let(order, lambda value: count_at_most(F.sort_array(cuts), buckets - 1, value))
+    return rows.withColumn(BUCKET, never_null(bucket))
 
 
 def with_total_before(

@@ -51,7 +51,7 @@ def sort_field_report(
     in one sort, in which each has a stretch of its own.
     """
     fields = [field_at(documents.schema, candidate) for candidate in candidates]
-    if slices < 1 or not fields or any(field is None for field in fields):
+    if slices < 1 or not fields or any(kind is None for _, kind in fields):
         raise ValueError("slices must be positive and every candidate a field of the documents")
     routed = layout.assign(
         documents.select(KEY, *[value.alias(f"v{no}") for no, (value, _) in enumerate(fields)])

@@ -1,7 +1,7 @@
 """Metadata operations on any file system that Spark can reach. Documents never pass through here."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -13,6 +13,8 @@ from docferry.runtime import unique_name
 # By default Spark gives no scan task fewer bytes than this.
 MIN_SCAN_BYTES = 4 * 2**20
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 class Location:
     """A path on a Hadoop file system. ``str()`` gives its full form, with the scheme."""
@@ -21,7 +23,7 @@ class Location:
         if not path:
             raise ValueError("a path is required")
         self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        given = getattr(spark._jvm, _HADOOP_PATH)(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
         self._text = self._path.toString()
@@ -42,8 +44,17 @@ class Location:
 
     def names(self) -> list[str]:
         """The names in this folder, in order; none if it does not exist."""
-        listing = self._system.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in listing)
+        return sorted(self._listing())
+
+    def has_more_than(self, names: Collection[str]) -> bool:
+        """Whether anything but these names is here. A large folder is not listed to its end."""
+        return any(name not in names for name in self._listing())
+
+    def _listing(self) -> Iterator[str]:
+        if self.exists():
+            entries = self._system.listStatusIterator(self._path)
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
@@ -93,15 +104,20 @@ class Location:
 
 
 class Journal:
-    """JSON records in a folder, numbered from 1. They are only ever added, never changed."""
+    """JSON records in a folder, numbered from 1 without gaps. They are only ever added."""
 
     def __init__(self, folder: Location):
         self._folder = folder
 
     def last_number(self) -> int:
-        """The number of the newest record; 0 if there is none."""
-        stems = (name.removesuffix(".json") for name in self._folder.names())
-        return max((int(stem) for stem in stems if stem.isdigit()), default=0)
+        """The number of the newest record; 0 if there is none. Takes O(log n) look-ups."""
+        found, step = 0, 1
+        while step:
+            if self._file(found + step).exists():
+                found, step = found + step, step * 2
+            else:
+                step //= 2
+        return found
 
     def read(self, number: int) -> dict:
         """The record with this number."""

@@ -40,7 +40,7 @@ def _read_text(spark: SparkSession, paths: str | Sequence[str], wholetext: bool)
         if not Location(spark, paths).exists():
             raise SourceNotFound(f"{paths} does not exist")
         paths = [str(paths)]
-    return spark.read.text(list(paths), wholetext=wholetext, recursiveFileLookup=True)
+    return spark.read.text(list(paths), wholetext, lineSep="\n", recursiveFileLookup=True)
 
 
 def write_lines(lines: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:

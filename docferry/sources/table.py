@@ -82,7 +82,7 @@ class Table:
         location = Location(spark, path)
         table = cls._recorded(spark, location, version)
         if table is None:
-            if not set(location.names()) - {_DATA, _VERSIONS}:
+            if not location.has_more_than({_DATA, _VERSIONS}):
                 raise SourceNotFound(f"there is no table at {path}")
             return replace(cls.draft(spark, path, parquet_schema(spark, path)), base=str(location))
         return table._if_complete()
@@ -93,7 +93,7 @@ class Table:
         location = Location(spark, path)
         table = cls._recorded(spark, location)
         if table is None:
-            if set(location.names()) - {_DATA, _VERSIONS}:
+            if location.has_more_than({_DATA, _VERSIONS}):
                 raise SinkExists(f"{path} holds files that are not a table; see attach_table")
             return None
         return table if unfinished else table._if_complete()
@@ -185,6 +185,14 @@ class Table:
             documents = keep_winners(rivals, self.backlog.precedence).drop(ARRIVAL)
         return documents if keys == ALL_KEYS else documents.where(keys.condition())
 
+    def written_folders(self) -> list[str]:
+        """The full paths of all Parquet data in the table's own folder, whether in use or not."""
+        data, folders = Location(self.spark, f"{self.path}/{_DATA}"), []
+        for write in data.names():
+            splits = [name for name in (data / write).names() if name.startswith(f"{SPLIT}=")]
+            folders += [f"{data}/{write}/{name}" for name in splits] or [f"{data}/{write}"]
+        return folders
+
     def read_backlog(self) -> DataFrame:
         """All rows of the loads in the backlog, each with its ``_arrival``."""
         return self._scan(self.backlog.folders, T.StructField(ARRIVAL, T.IntegerType()))

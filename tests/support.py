@@ -3,12 +3,14 @@
 import datetime
 import json
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docferry import Table, attach_table, copy_table, create_table
 from docferry.runtime import local_frame, scratch_path
@@ -110,7 +112,32 @@ def contents(documents: DataFrame | Table) -> list[tuple]:
     return sorted((tuple(row.values()) for row in records(rows)), key=lambda row: row[0])
 
 
+def evaluate(spark: SparkSession, read: Callable[[Column], Column], texts: list[str]) -> list:
+    """``read`` of each text, in the order of the texts."""
+    rows = frame(spark, "no int, text string", *enumerate(texts))
+    results = records(rows.select("no", read(F.col("text")).alias("result")))
+    return [row["result"] for row in sorted(results, key=lambda row: row["no"])]
+
+
+def local_path(path: str) -> Path:
+    """A path that the library gave out, for use without Spark."""
+    return Path(str(path).removeprefix("file:"))
+
+
+def stored_keys(table: Table) -> dict[int, list[str]]:
+    """The keys in each filled split's folder, as they lie in its files, read without Spark."""
+    return {
+        split: [
+            key
+            for file in sorted(local_path(f"{table.path}/{folder}").glob("part-*"))
+            for key in pq.ParquetFile(file).read(["_id"])["_id"].to_pylist()
+        ]
+        for split, folder in sorted(table.split_folders.items())
+        if folder
+    }
+
+
 def text_files(folder: str | Path) -> list[list[str]]:
     """The lines of each data file of an export, in name order, read without Spark."""
-    files = sorted(Path(str(folder).removeprefix("file:")).glob("part-*"))
+    files = sorted(local_path(folder).glob("part-*"))
     return [file.read_bytes().decode().split("\n")[:-1] for file in files]
