@@ -2,7 +2,7 @@
 
 from docferry.functions.keys import KeyRange
 from docferry.functions.schemas import SCHEMALESS, with_durations
-from docferry.jobs.conversion import convert_to_typed
+from docferry.jobs.conversion import convert_to_schemaless, convert_to_typed
 from docferry.jobs.copies import copy_resumably, copy_table, copy_with_links, rekey_table
 from docferry.jobs.copy_requests import run_copy_requests
 from docferry.jobs.daily_loads import import_daily_loads, load_log
@@ -39,6 +39,7 @@ __all__ = [
     "backup_by_split",
     "backup_differential",
     "compact_table",
+    "convert_to_schemaless",
     "convert_to_typed",
     "copy_resumably",
     "copy_table",

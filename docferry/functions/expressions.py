@@ -1,7 +1,7 @@
 """General building blocks for column expressions."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,15 +28,17 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def literal_array(values: Sequence, element_type: str) -> Column:
+def literal_array(values: Iterable, element_type: str) -> Column:
     """An array constant, handed to the JVM in one call instead of one call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def is_among(name: str, numbers: Iterable[int]) -> Column:
-    """``col(name).isin(numbers)`` for thousands of integers, built in one call."""
-    listed = ",".join(str(int(number)) for number in numbers)
-    return F.expr(f"`{name}` IN ({listed})") if listed else F.lit(False)
+def is_among(index: Column, chosen: Collection[int]) -> Column:
+    """``index.isin(chosen)`` as a look-up, for up to some hundred thousand split numbers."""
+    flags = [False] * (max(chosen, default=0) + 1)
+    for number in chosen:
+        flags[number] = True
+    return F.get(literal_array(flags, "boolean"), index).eqNullSafe(True)
 
 
 def count_at_most(ascending: Column, length: int, value: Column) -> Column:

@@ -23,7 +23,7 @@ def row_fingerprint(schema: T.StructType) -> Column:
 
 
 def _unambiguous(value: Column, kind: T.DataType) -> list[Column]:
-    """What to hash for a value. Spark's hashes skip nulls and refuse maps, so both are spelled out."""
+    """What to hash for a value, given that Spark's hashes skip nulls and refuse maps."""
     match kind:
         case T.StructType():
             content = [part for f in kind for part in _unambiguous(value[f.name], f.dataType)]

@@ -11,7 +11,7 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import Column
 
-from docferry.functions.json_trees import per_row
+from docferry.functions.json_udfs import per_row
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

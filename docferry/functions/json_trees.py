@@ -1,7 +1,7 @@
-"""The per-document steps that need recursion of unknown depth, as Arrow-batched UDFs.
+"""Listing the paths and leaves of a schemaless document.
 
-Built-in expressions can only recurse as deep as a schema says. Documents without a schema are
-walked and tagged here instead; grouping, joining and sorting the results stays with Spark.
+Built-in expressions can only recurse as deep as a schema says, so each document is walked in an
+Arrow-batched UDF. Grouping, joining and sorting the results stays with Spark.
 """
 
 import json
@@ -9,66 +9,15 @@ import re
 import sys
 from collections.abc import Callable, Iterator
 from decimal import Decimal
-from json.encoder import encode_basestring
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
-from docferry.functions.keys import KEY
+from docferry.functions.json_udfs import Number, object_or_empty, per_row
 
-# Ship this module inside each UDF, so that executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Tags whose text is a JSON number, and tags whose text stays a string in a schemaless document.
-_NUMBER_TAGS = {"$byte", "$short", "$int", "$long", "$float", "$double", "$decimal", "$interval"}
-_STRING_TAGS = {"$date", "$timestamp", "$timestamp_ntz", "$binary"}
-_NOT_FINITE = {"NaN", "Infinity", "-Infinity"}
-
-_NUMBER = re.compile(r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?")
-
-
-class Number(str):
-    """A JSON number, kept as the text it was written with."""
-
-    def is_long(self) -> bool:
-        """Whether it has neither fraction nor exponent and fits 64 bits."""
-        return len(self) <= 20 and self.lstrip("-").isdigit() and -(2**63) <= int(self) < 2**63
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def strict_decoder() -> json.JSONDecoder:
-    """A decoder of RFC 8259 text that yields ``Number`` for every number."""
-    return json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_refuse)
-
-
-def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
-    """An Arrow-batched UDF that calls ``function(decoder, *values)`` for each row."""
-    kind = T.DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(kind)
-
-    def over_batch(*columns: pa.Array) -> pa.Array:
-        decoder = strict_decoder()
-        rows = zip(*(column.to_pylist() for column in columns), strict=True)
-        return pa.array([function(decoder, *row) for row in rows], arrow_type)
-
-    over_batch.__name__ = function.__name__
-    return F.arrow_udf(over_batch, kind)
-
-
-def _object_or_empty(decoder: json.JSONDecoder, text: str | None) -> dict:
-    try:
-        value = decoder.decode(text or "")
-    except (ValueError, RecursionError):
-        return {}
-    return value if type(value) is dict else {}
-
+_ESCAPE = re.compile(r"\\(?:u(?i:d[89ab]..\\ud[c-f]..|(?P<half>d[89a-f][0-9a-f]{2}))|.)")
 
 _JSON_TYPES = {
     dict: "object",
@@ -80,9 +29,13 @@ _JSON_TYPES = {
 }
 
 
-def _walk(root: dict, position: Callable[[int], str] | None) -> Iterator[tuple[str, object]]:
-    """Each value below ``root`` with its JSON Pointer. Without ``position``, arrays stay closed."""
-    open_values = [("", root)]
+def _walk(
+    decoder: json.JSONDecoder, body: str | None, position: Callable[[int], str] | None
+) -> Iterator[tuple[str, object]]:
+    """Each value in a body with its JSON Pointer. Without ``position``, arrays stay closed."""
+    # Half a surrogate pair fits in no string column. As in Spark's own parser, it reads as "?".
+    body = _ESCAPE.sub(lambda escape: "?" if escape["half"] else escape[0], body or "")
+    open_values = [("", object_or_empty(decoder, body))]
     while open_values:
         path, parent = open_values.pop()
         if type(parent) is dict:
@@ -124,7 +77,7 @@ def path_types(body: Column, position: str = "*", storage_classes: bool = False)
 
     def count_path_types(decoder, text):
         counts = {}
-        for path, value in _walk(_object_or_empty(decoder, text), lambda _: position):
+        for path, value in _walk(decoder, text, lambda _: position):
             seen = (path, _storage_class(value) if storage_classes else _JSON_TYPES[type(value)])
             counts[seen] = counts.get(seen, 0) + 1
         return [(*seen, count) for seen, count in counts.items()]
@@ -137,7 +90,7 @@ def member_paths(body: Column) -> Column:
     """The JSON Pointers of everything that can be reached in a body through objects alone."""
 
     def list_member_paths(decoder, text):
-        return [path for path, _ in _walk(_object_or_empty(decoder, text), None)]
+        return [path for path, _ in _walk(decoder, text, None)]
 
     return per_row(list_member_paths, "array<string>")(body)
 
@@ -157,103 +110,9 @@ def leaves(body: Column) -> Column:
     def list_leaves(decoder, text):
         return [
             (path, _JSON_TYPES[type(value)], *describe(value))
-            for path, value in _walk(_object_or_empty(decoder, text), str)
+            for path, value in _walk(decoder, text, str)
             if type(value) not in (dict, list) or not value
         ]
 
     values = "text_value:string,double_value:double,long_value:bigint"
     return per_row(list_leaves, f"array<struct<path:string,json_type:string,{values}>>")(body)
-
-
-def _dump(root: dict, convert: Callable[[object], object]) -> bytes:
-    """The JSON text of ``root`` after ``convert`` has been applied to every value, top down."""
-    pieces, pending = [], [("", root)]
-    while pending:
-        before, *content = pending.pop()
-        pieces.append(before)
-        if not content:
-            continue
-        value = convert(content[0])
-        if type(value) is dict:
-            entries = [(f",{encode_basestring(name)}:", item) for name, item in value.items()]
-            opening, closing = "{}"
-        elif type(value) is list:
-            entries = [(",", item) for item in value]
-            opening, closing = "[]"
-        else:
-            pieces.append(_scalar_text(value))
-            continue
-        if entries:
-            entries[0] = (entries[0][0][1:], entries[0][1])
-        pieces.append(opening)
-        pending += [(closing,), *reversed(entries)]
-    # Half a surrogate pair has no UTF-8 form; this writes it as the JSON escape it came from.
-    return "".join(pieces).encode("utf-8", "backslashreplace")
-
-
-def _scalar_text(value: object) -> str:
-    if type(value) is str:
-        return encode_basestring(value)
-    return value if type(value) is Number else json.dumps(value)
-
-
-def _tag_name(value: object) -> str | None:
-    if type(value) is dict and len(value) == 1:
-        (name,) = value
-        if name.startswith("$"):
-            return name
-    return None
-
-
-def _tagged(value: object) -> object:
-    if type(value) is Number and value.is_long():
-        return Number(f'{{"$long":"{value}"}}')
-    name = _tag_name(value)
-    return {"$" + name: value[name]} if name else value
-
-
-def _untagged(value: object) -> object:
-    name = _tag_name(value)
-    if name is None:
-        return value
-    content = value[name]
-    if name.startswith("$$"):
-        return {name[1:]: content}
-    if type(content) is str:
-        if name in _NUMBER_TAGS and _NUMBER.fullmatch(content):
-            return Number(content)
-        if name in _STRING_TAGS or (name in ("$float", "$double") and content in _NOT_FINITE):
-            return content
-    raise ValueError(f"unreadable {name}")
-
-
-def tag_document(key: Column, body: Column) -> Column:
-    """A schemaless document as one line of tagged JSON, its 64-bit integers under ``$long``.
-
-    A body should have no member ``_id``. If it has, that name gains a ``$`` rather than being lost.
-    """
-
-    def tag_members(decoder, key, text):
-        document = {KEY: key}
-        for name, value in _object_or_empty(decoder, text).items():
-            document["$" + name if name.lstrip("$") == KEY else name] = value
-        return _dump(document, _tagged)
-
-    return per_row(tag_members, "string")(key, body)
-
-
-def untag_document(line: Column) -> Column:
-    """The plain JSON body that a line of tagged JSON stands for; null if a tag is unreadable."""
-
-    def untag_members(decoder, text):
-        body = {
-            name[1:] if name.lstrip("$") == KEY else name: value
-            for name, value in _object_or_empty(decoder, text).items()
-            if name != KEY
-        }
-        try:
-            return _dump(body, lambda value: value if value is body else _untagged(value))
-        except ValueError:
-            return None
-
-    return per_row(untag_members, "string")(line)

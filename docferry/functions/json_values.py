@@ -147,16 +147,12 @@ def parse_object(
     that is not the object or array that the shape expects makes the whole result null; with
     ``drop_misfits``, only itself.
     """
-
-    def parse(marked: Column) -> Column:
-        at_once = _parse_strictly(marked, shape)
-        if not drop_misfits:
-            return at_once
-        top_level = _parse_strictly(marked, _one_level(shape))
-        return F.coalesce(at_once, _level_by_level(top_level, shape))
-
-    with_marks = _with_marks(text)
-    return let(_with_quoted_numbers(with_marks) if exact_numbers else with_marks, parse)
+    marked = _with_quoted_numbers(_with_marks(text)) if exact_numbers else _with_marks(text)
+    at_once = _parse_strictly(marked, shape)
+    if not drop_misfits:
+        return at_once
+    top_level = _parse_strictly(marked, _one_level(shape))
+    return F.coalesce(at_once, _level_by_level(top_level, _with_end(shape)))
 
 
 def is_object(text: Column) -> Column:
@@ -193,21 +189,24 @@ def _parse_strictly(text: Column, shape: T.DataType) -> Column:
 
     That one comes second only if the text was one complete value with nothing after it.
     """
-    is_struct = isinstance(shape, T.StructType)
-    element = T.StructType([*shape, T.StructField(_END, TEXT)]) if is_struct else shape
-    envelope = T.StructType().add(_VALUES, T.ArrayType(element)).add(_DAMAGE, TEXT)
+    envelope = T.StructType().add(_VALUES, T.ArrayType(_with_end(shape))).add(_DAMAGE, TEXT)
     wrapped = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f',{{"{_END}":""}}]}}'))
 
     def unwrap(parsed: Column) -> Column:
         value, follower = F.get(parsed[_VALUES], 0), F.get(parsed[_VALUES], 1)
-        is_sound = parsed[_DAMAGE].isNull() & follower[_END].isNotNull()
-        return F.when(is_sound, value.dropFields(_END) if is_struct else value)
+        return F.when(parsed[_DAMAGE].isNull() & follower[_END].isNotNull(), value)
 
     # The parser reports failures by exceptions, which are slow. Most of them can be foreseen.
     may_be_object = text.endswith("}") | text.rlike(r"\}\s+\z")
     return F.when(may_be_object, let(F.from_json(wrapped, envelope, _STRICT), unwrap))
 
 
+def _with_end(shape: T.DataType) -> T.DataType:
+    if isinstance(shape, T.StructType):
+        return T.StructType([*shape, T.StructField(_END, TEXT)])
+    return shape
+
+
 def _one_level(shape: T.DataType) -> T.DataType:
     if isinstance(shape, T.StructType):
         return T.StructType([T.StructField(name, TEXT) for name in shape.names])

@@ -5,6 +5,7 @@ an object with one member, its tag, holding the value as text: ``{"$long":"90071
 An ordinary object whose only name begins with ``$`` gets one more ``$``, so it is never a tag.
 """
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -34,6 +35,7 @@ TAGS = {
 }
 
 
+@functools.lru_cache(maxsize=32)
 def encode_row(schema: T.StructType) -> Column:
     """The columns named by ``schema`` as one line of tagged JSON."""
     return F.to_json(_tag_fields(column_named, schema), EXACT_JSON)
@@ -192,7 +194,8 @@ def _is_faithful(decoded: Column, value: JsonValue, kind: T.DataType) -> Column:
         case T.ArrayType():
             inside = _all_faithful(decoded, value.parsed, kind.elementType)
         case T.MapType():
-            inside = _all_faithful(F.map_values(decoded), F.map_values(value.parsed), kind.valueType)
+            written = F.map_values(value.parsed)
+            inside = _all_faithful(F.map_values(decoded), written, kind.valueType)
         case _:
             return decoded.isNotNull() | value.parsed.isNull()
     return F.when(decoded.isNotNull(), inside).otherwise(value.parsed.isNull())

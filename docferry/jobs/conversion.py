@@ -1,11 +1,16 @@
-"""Rewriting a schemaless table as a typed one."""
+"""Rewriting a schemaless table as a typed one, and back."""
 
 from pyspark.sql import SparkSession
 
-from docferry.functions.schemas import is_schemaless
+from docferry.functions.schemas import SCHEMALESS, is_schemaless
 from docferry.jobs.tables import new_table, open_source
-from docferry.operators.typed_conversion import infer_typed_schema, to_typed
-from docferry.sources.files import spread_if_small
+from docferry.operators.typed_conversion import (
+    VERBATIM,
+    infer_typed_schema,
+    to_schemaless,
+    to_typed,
+)
+from docferry.runtime import on_all_cores
 from docferry.sources.table import Table
 
 
@@ -13,11 +18,20 @@ def convert_to_typed(spark: SparkSession, source: str, sink: str) -> Table:
     """Infer one schema from all documents and write them under it, so that scans can prune fields.
 
     The source is read twice and needs no shuffle. No value is lost: see
-    ``operators.typed_conversion`` for where rare and mixed members go, and for the way back.
+    ``operators.typed_conversion`` for where rare and mixed members go.
     """
     origin = open_source(spark, source, sink)
     if not is_schemaless(origin.schema):
         raise ValueError(f"{source} is already typed")
-    documents = spread_if_small(origin.read())
+    documents = on_all_cores(origin.read())
     typed = to_typed(documents, infer_typed_schema(documents))
     return new_table(spark, sink, typed.schema, origin.boundaries).with_base(typed).publish()
+
+
+def convert_to_schemaless(spark: SparkSession, source: str, sink: str) -> Table:
+    """Undo ``convert_to_typed``. Values come back equal, though not always spelled as they were."""
+    origin = open_source(spark, source, sink)
+    if VERBATIM not in origin.schema.names:
+        raise ValueError(f"{source} was not written by convert_to_typed")
+    fresh = new_table(spark, sink, SCHEMALESS, origin.boundaries)
+    return fresh.with_base(to_schemaless(origin.read())).publish()

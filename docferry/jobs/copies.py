@@ -99,7 +99,7 @@ def split_steps(first: int, n_splits: int, max_splits: int | None, per_step: int
 
 @dataclass(frozen=True)
 class LinkedCopy:
-    """The new table, and ``hops``: for each key, the fewest links that lead to it from the range."""
+    """The new table, and per key the fewest ``hops`` that lead to it from the range."""
 
     table: Table
     hops: DataFrame

@@ -12,28 +12,37 @@ from docferry.operators.lines import LINE_ID, accepted_documents, parse_lines
 from docferry.runtime import local_frame, persisted, run_together
 from docferry.sources.table import Table
 
+LATE_DAY = "late_day"
+
 
 def import_daily_loads(
     spark: SparkSession, lines: DataFrame, sink: str, key_field: str = KEY
 ) -> Table:
     """Apply one load per calendar day of ``sent_at``, in day order; see ``load_log``.
 
-    Lines without ``sent_at``, and days up to the last one logged, are left out, so a rerun applies
-    no day twice. Because documents are replaced whole, all pending days fold into one merge in
-    which the latest day wins. The log is published in the same step as the documents.
+    Lines without ``sent_at`` and logged days are left out, so a rerun applies no day twice.
+    A day that turns up only after a later one was applied goes to the quarantine as ``late_day``.
+    Because documents are replaced whole, all pending days fold into one merge in which the latest
+    day wins. The log is published in the same step as the documents.
     """
     table, line_format = prepare_sink(spark, sink, None, key_field, tagged=False)
     log = list(table.progress.get("load_log", []))
+    logged = [datetime.date.fromisoformat(day) for day, *_ in log]
     day = F.to_date("sent_at")
-    is_pending = day > datetime.date.fromisoformat(log[-1][0]) if log else day.isNotNull()
-    pending = lines.where(is_pending).withColumn("line_id", F.struct(day.alias("day"), "line_id"))
+    pending = lines.where(day.isNotNull() & ~day.isin(logged)).withColumns(
+        {
+            "line_id": F.struct(day.alias("day"), "line_id"),
+            "reason": F.when(day < max(logged, default=None), LATE_DAY),
+        }
+    )
 
+    quarantine = quarantine_path(spark, sink, None)
     with persisted(parse_lines(pending, line_format)) as parsed:
         documents = accepted_documents(parsed)
         staged, days = run_together(
             spark,
             [
-                lambda: load_parsed(table, documents, parsed, quarantine_path(spark, sink, None)),
+                lambda: load_parsed(table, documents, parsed, quarantine, keep_line_id=False),
                 _day_totals(documents, table.read()).collect,
             ],
         )

@@ -87,9 +87,7 @@ def import_json(
 
     with persisted(parse_lines(lines, line_format)) as parsed:
         documents = accepted_documents(parsed).where(keys.condition())
-        if keep_line_id:
-            table = table.with_fields(StructType([documents.schema[LINE_ID]]))
-        staged = load_parsed(table, documents, parsed, quarantine)
+        staged = load_parsed(table, documents, parsed, quarantine, keep_line_id)
         counts = _count_lines(parsed) if count_lines else None
     if audit:
         audit(staged.read())
@@ -127,12 +125,19 @@ def prepare_sink(
     return table.with_fields(from_lines), LineFormat(from_lines, key_field, tagged)
 
 
-def load_parsed(table: Table, documents: DataFrame, parsed: DataFrame, quarantine: str) -> Table:
-    """Write documents to the table and, side by side, the rejects of ``parsed`` to the quarantine."""
+def load_parsed(
+    table: Table, documents: DataFrame, parsed: DataFrame, quarantine: str, keep_line_id: bool
+) -> Table:
+    """Write documents to the table and, meanwhile, the rejected lines to the quarantine."""
+    if keep_line_id:
+        order, table = LINE_ID, table.with_fields(StructType([documents.schema[LINE_ID]]))
+    else:
+        # The table may have the field from an earlier load, whose ids were of another kind.
+        order, documents = "_load_order", documents.withColumnRenamed(LINE_ID, "_load_order")
     staged, _ = run_together(
         table.spark,
         [
-            lambda: upsert(table, documents, precedence=[ARRIVAL, LINE_ID]),
+            lambda: upsert(table, documents, precedence=[ARRIVAL, order]),
             lambda: write_report(rejected_lines(parsed), quarantine),
         ],
     )

@@ -1,7 +1,6 @@
 """Differential backups, point-in-time restores and moving a table through files."""
 
 import datetime
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from docferry.jobs.tables import create_presplit_table, existing_table, new_tabl
 from docferry.operators.comparison import EXTRA, STATUS, changes
 from docferry.operators.lines import (
     LINE_ID,
+    LineFormat,
     accepted_documents,
     parse_lines,
     rejected_lines,
@@ -39,10 +39,9 @@ def backup_differential(spark: SparkSession, source: str, snapshot: str, folder:
     origin = open_source(spark, source, folder)
     changed = changes(origin.read(), open_source(spark, snapshot, folder).read())
     is_gone = F.col(STATUS) == EXTRA
-    lines = changed.select(
-        F.when(is_gone, F.to_json(F.struct(KEY))).otherwise(tagged_line(origin.schema)).alias("line"),
-        F.when(is_gone, REMOVE).otherwise(PUT).alias("action"),
-    )
+    line = F.when(is_gone, F.to_json(F.struct(KEY))).otherwise(tagged_line(origin.schema))
+    action = F.when(is_gone, REMOVE).otherwise(PUT)
+    lines = changed.select(line.alias("line"), action.alias("action"))
     write_lines(lines, folder, subfolders=["action"])
 
 
@@ -58,36 +57,31 @@ def apply_differential(spark: SparkSession, folder: str, sink: str) -> Table:
     Only splits with changes are rewritten. If any line is unreadable, nothing is changed.
     """
     table, line_format = prepare_sink(spark, existing_table(spark, sink).path, None, KEY, True)
-    # A key is on one line only, so the id is free to carry the action through the merge.
-    lines = read_differential(spark, folder).withColumn("line_id", F.struct("action", "line_id"))
-    with persisted(parse_lines(lines, line_format)) as parsed:
+    with persisted(parse_lines(read_differential(spark, folder), line_format)) as parsed:
         if not rejected_lines(parsed).isEmpty():
             raise VerificationFailed(f"{folder} has lines that do not fit the schema of {sink}")
-        documents = accepted_documents(parsed).withColumn("_action", F.col(LINE_ID)["action"])
-        staged = upsert(table, documents.drop(LINE_ID), delete_if=F.col("_action") == REMOVE)
+        documents = accepted_documents(parsed, (F.col("action") == REMOVE).alias("_is_gone"))
+        staged = upsert(table, documents.drop(LINE_ID), delete_if=F.col("_is_gone"))
     return staged.publish()
 
 
 def restore_point_in_time(
     spark: SparkSession, snapshot: str, lines: DataFrame, sink: str, moment: datetime.datetime
 ) -> Imported:
-    """Build a new table from a snapshot and the plain JSON lines with ``sent_at`` before ``moment``.
+    """Build a new table from a snapshot and the plain JSON lines sent before ``moment``.
 
     ``moment`` is read on the clock of ``sent_at``. Documents that come from a line record it in
     ``_line_id``. The snapshot is only read, and the new table shares no files with it.
     """
     origin = open_source(spark, snapshot, sink)
-    fresh = new_table(spark, sink, origin.schema, origin.boundaries)
-    _, line_format = prepare_sink(spark, sink, origin.schema, KEY, tagged=False)
+    stored = origin.read().drop(LINE_ID)
+    fresh = new_table(spark, sink, stored.schema, origin.boundaries)
     limit = F.lit(moment.isoformat()).cast(lines.schema["sent_at"].dataType)
+    in_time = lines.where(F.col("sent_at") < limit)
     quarantine = quarantine_path(spark, sink, None)
-    with persisted(parse_lines(lines.where(F.col("sent_at") < limit), line_format)) as parsed:
-        documents = accepted_documents(parsed).unionByName(
-            origin.read().drop(LINE_ID), allowMissingColumns=True
-        )
-        table = replace(fresh, schema=line_format.schema)
-        table = table.with_fields(StructType([documents.schema[LINE_ID]]))
-        staged = load_parsed(table, documents, parsed, quarantine)
+    with persisted(parse_lines(in_time, LineFormat(fresh.schema))) as parsed:
+        documents = accepted_documents(parsed).unionByName(stored, allowMissingColumns=True)
+        staged = load_parsed(fresh, documents, parsed, quarantine, keep_line_id=True)
     return Imported(staged.publish(), quarantine, None)
 
 

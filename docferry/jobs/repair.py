@@ -36,7 +36,8 @@ def repair_replica(spark: SparkSession, source: str, replica: str) -> Repaired:
 
     digests = compare_digests(current, table.read(), layout)
     stale = [row.split_no for row in digests.where(~F.col("in_sync")).select("split_no").collect()]
-    needed = materialize(changes(layout.restrict(current, stale), table.read(splits=stale)), "repair")
+    differing = changes(layout.restrict(current, stale), table.read(splits=stale))
+    needed = materialize(differing, "repair")
     if stale:
         table = upsert(table, needed, delete_if=F.col(STATUS) == EXTRA).publish()
 

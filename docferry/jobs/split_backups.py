@@ -105,7 +105,8 @@ def _measure(spark: SparkSession, root: Location, folders: list[str]) -> list[di
         F.sum(F.octet_length("raw_text") + 1).alias("n_bytes"),
         F.bit_xor(F.xxhash64("raw_text")).alias("checksum"),
     )
-    return [{**row.asDict(), "folder": folder_of[row.split_no]} for row in sorted(measured.collect())]
+    entries = [row.asDict() for row in sorted(measured.collect())]
+    return [entry | {"folder": folder_of[entry["split_no"]]} for entry in entries]
 
 
 def _manifest(root: Location) -> dict:
@@ -115,7 +116,7 @@ def _manifest(root: Location) -> dict:
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """A finished backup's non-empty splits: split_no, folder, n_lines, min_key, max_key, n_bytes."""
+    """One row for each non-empty split of a finished backup."""
     types = {
         "split_no": "int",
         "folder": "string",
@@ -124,7 +125,8 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
         "max_key": "string",
         "n_bytes": "bigint",
     }
-    rows = [[entry[name] for name in types] for entry in _manifest(Location(spark, folder))["splits"]]
+    entries = _manifest(Location(spark, folder))["splits"]
+    rows = [[entry[name] for name in types] for entry in entries]
     return local_frame(spark, rows, ", ".join(f"{name} {kind}" for name, kind in types.items()))
 
 

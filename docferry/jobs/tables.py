@@ -62,7 +62,7 @@ def attach_table(
 
 
 def create_presplit_table(spark: SparkSession, source: str, sink: str) -> Table:
-    """Create an empty table with the source's schema and boundaries. An existing sink is left alone.
+    """Create an empty table with the source's schema and boundaries, unless the sink exists.
 
     Loading a pre-split table spreads the documents over the same key ranges as in the source.
     """
@@ -80,7 +80,8 @@ def resplit_table(spark: SparkSession, path: str, boundaries: Iterable[str]) ->
 
     # New splits start empty. A kept one has its old folder, or no entry if it lies in the base.
     folders = {new: None for new in range(layout.count) if new not in kept}
-    folders |= {n: table.split_folders[old] for n, old in kept.items() if old in table.split_folders}
+    stored = table.split_folders
+    folders |= {new: stored[old] for new, old in kept.items() if old in stored}
     moved = table.read(splits=set(range(table.layout.count)) - set(kept.values()))
     emptied = replace(table, layout=layout, unsplit=False, split_folders=folders)
     return upsert(emptied, moved).publish()

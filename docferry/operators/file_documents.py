@@ -16,14 +16,13 @@ DAMAGED = "damaged"
 def lines_of_sound_files(files: DataFrame) -> DataFrame:
     """One line per document. A file that is not sound becomes a single rejected line."""
     found = files.withColumn("documents", documents_in_file(F.col("content")))
-    return found.select(
-        "file_id",
-        "file_name",
-        F.when(F.col("documents").isNull(), REFUSED_FILE).alias("reason"),
-        F.coalesce("documents", F.array("content")).alias("texts"),
-    ).select(
-        "file_id", "file_name", "reason", F.posexplode("texts").alias("index", "raw_text")
-    ).select(_line_id(), "file_name", "reason", "raw_text")
+    texts = F.posexplode(F.coalesce("documents", F.array("content"))).alias("index", "raw_text")
+    reason = F.when(F.col("documents").isNull(), REFUSED_FILE)
+    return (
+        found.withColumn("reason", reason)
+        .select("file_id", "file_name", "reason", texts)
+        .select(_line_id(), "file_name", "reason", "raw_text")
+    )
 
 
 def lines_of_salvaged_files(files: DataFrame, key_field: str = KEY) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docferry.functions.expressions import literal_array
 from docferry.functions.keys import KEY, polynomial_hash
 
 
@@ -14,6 +15,14 @@ def with_hash_partition(documents: DataFrame, partitions: int) -> DataFrame:
     return hashed.withColumn("partition_no", F.pmod("key_hash", F.lit(partitions)))
 
 
+def with_partition_size(placed: DataFrame) -> DataFrame:
+    """Add ``partition_docs`` to rows with a ``partition_no``. Only the counts are shuffled."""
+    sizes = dict(placed.groupBy("partition_no").count().collect())
+    in_order = [sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)]
+    size = F.get(literal_array(in_order, "bigint"), F.col("partition_no"))
+    return placed.withColumn("partition_docs", size)
+
+
 def hash_partitioned(documents: DataFrame, partitions: int) -> DataFrame:
     """``with_hash_partition``, with each document moved to the Spark partition of that number."""
     return with_hash_partition(documents, partitions).repartitionById(partitions, "partition_no")

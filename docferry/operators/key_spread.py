@@ -4,7 +4,6 @@
 and leave their number to a session setting. A sample only affects balance, never a result.
 """
 
-import math
 from collections import Counter
 from dataclasses import dataclass
 
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docferry.functions.keys import KEY
 from docferry.operators.layout import ListedLayout, can_be_listed
+from docferry.runtime import partition_count
 
 RANGE = "_range"
 
@@ -34,7 +34,7 @@ class KeySpread:
     hot_keys: list[str]
 
     def shuffle(self, rows: DataFrame) -> DataFrame:
-        """Move each row to the partition of its key's range, whose number is added as ``_range``."""
+        """Move each row to the partition of its key's range, which is added as ``_range``."""
         return self.ranges.assign(rows, into=RANGE).repartitionById(self.ranges.count, RANGE)
 
 
@@ -61,5 +61,4 @@ def in_key_ranges(documents: DataFrame) -> DataFrame:
 
 def _task_count(spark: SparkSession, n_rows: int) -> int:
     per_task = int(spark.conf.get(DOCS_PER_TASK_SETTING, str(DEFAULT_DOCS_PER_TASK)))
-    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // MIN_DOCS_PER_TASK)
-    return min(max(math.ceil(n_rows / per_task), busy_cores, 1), MAX_RANGES)
+    return min(partition_count(spark, n_rows, MIN_DOCS_PER_TASK, per_task), MAX_RANGES)

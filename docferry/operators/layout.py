@@ -5,7 +5,6 @@ to the next one, so a key's split number is the number of boundaries at or below
 """
 
 import bisect
-import functools
 import itertools
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable
@@ -47,7 +46,7 @@ class Layout(ABC):
 
 
 class ListedLayout(Layout):
-    """Boundaries of checked size, searched inside each task with no shuffle. Tables record these."""
+    """Boundaries of checked size, as tables record them, searched in each task with no shuffle."""
 
     def __init__(self, boundaries: Iterable[str] = ()):
         self.boundaries = sorted(set(boundaries))
@@ -58,12 +57,11 @@ class ListedLayout(Layout):
                 f" of {MAX_LISTED_BYTES} bytes in all"
             )
 
-    @functools.cached_property
-    def _ascending(self) -> Column:
-        return literal_array(self.boundaries, "string")
+    def _split_of(self, key: Column) -> Column:
+        return count_at_most(literal_array(self.boundaries, "string"), self.count - 1, key)
 
     def assign(self, rows: DataFrame, key: str = KEY, into: str = "split_no") -> DataFrame:
-        return rows.withColumn(into, count_at_most(self._ascending, self.count - 1, F.col(key)))
+        return rows.withColumn(into, self._split_of(F.col(key)))
 
     def ranges(self, spark: SparkSession) -> DataFrame:
         rows = [(split, *bounds) for split, bounds in enumerate(self.bounds())]
@@ -90,7 +88,7 @@ class ListedLayout(Layout):
             documents = documents.where(F.col(KEY) < self.boundaries[last])
         if len(splits) == last - first + 1:
             return documents
-        return self.assign(documents, into="_owner").where(is_among("_owner", splits)).drop("_owner")
+        return documents.where(is_among(self._split_of(F.col(KEY)), splits))
 
 
 class JoinedLayout(Layout):

@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docferry.functions import json_trees, plain_json, tagged_json
+from docferry.functions import plain_json, tagged_json
 from docferry.functions.expressions import evaluated_once, let
 from docferry.functions.field_paths import field_at
 from docferry.functions.json_bodies import without_member
 from docferry.functions.json_values import JsonValue, object_shape, parse_object, read_key
 from docferry.functions.keys import KEY
+from docferry.functions.schemaless_tags import tag_document, untag_document
 from docferry.functions.schemas import BODY, is_schemaless
 
 # The name under which a document carries the id of the line it came from.
@@ -43,7 +44,7 @@ class LineFormat:
 
 
 def with_parsed(rows: DataFrame, text: Column, shape: T.DataType) -> tuple[DataFrame, JsonValue]:
-    """Parse ``text`` once per row; return the rows and the object, null unless it is strict JSON."""
+    """Apply ``parse_object`` once per row; return the rows and the object in them."""
     parsed = rows.withColumn(_PARSED, evaluated_once(parse_object(text, shape)))
     return parsed, JsonValue(F.col(_PARSED), shape)
 
@@ -114,7 +115,7 @@ def _typed_reader(line_format: LineFormat) -> _Reader:
 
 def _schemaless_reader(line_format: LineFormat) -> _Reader:
     text, key = F.col("raw_text"), F.col(_PARSED)
-    body = json_trees.untag_document(text) if line_format.tagged else without_member(text, KEY)
+    body = untag_document(text) if line_format.tagged else without_member(text, KEY)
     unreadable = F.when(F.col("document")[BODY].isNull(), BAD_VALUE)
     return _Reader(
         parsed=_undeclared_key(line_format),
@@ -150,12 +151,12 @@ def _why_keyless(key_field: str) -> Column:
     )
 
 
-def accepted_documents(parsed: DataFrame) -> DataFrame:
-    """The documents of ``parse_lines``, one per accepted row, each with its ``_line_id``."""
+def accepted_documents(parsed: DataFrame, *more: Column) -> DataFrame:
+    """The document of each accepted row of ``parse_lines``, with its ``_line_id`` and ``more``."""
     names = [name for name in parsed.schema["document"].dataType.names if name != KEY]
     fields = [F.col("document")[name].alias(name) for name in names if name != LINE_ID]
     return parsed.where(F.col("reason").isNull()).select(
-        KEY, *fields, F.col("line_id").alias(LINE_ID)
+        KEY, *fields, F.col("line_id").alias(LINE_ID), *more
     )
 
 
@@ -167,7 +168,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def tagged_line(schema: T.StructType) -> Column:
     """A typed or schemaless document as one line of tagged JSON."""
     if is_schemaless(schema):
-        return json_trees.tag_document(F.col(KEY), F.col(BODY))
+        return tag_document(F.col(KEY), F.col(BODY))
     return tagged_json.encode_row(schema)
 
 

@@ -58,7 +58,7 @@ def enclosing_blocks(slot: Column, slots: Layout) -> Column:
 
 
 def last_request_per_slot(requests: DataFrame, slots: Layout) -> DataFrame:
-    """For each ``sink_name`` and ``slot`` that slotted requests cover, the highest ``request_id``."""
+    """The highest ``request_id`` per ``sink_name`` and ``slot`` that slotted requests cover."""
     last = F.max("request_id").alias("request_id")
     per_block = (
         requests.select("sink_name", "request_id", F.inline(covering_blocks(slots)))
@@ -67,4 +67,5 @@ def last_request_per_slot(requests: DataFrame, slots: Layout) -> DataFrame:
     )
     first_slot = F.col("block") * F.col("width")
     slots_of_block = F.sequence(first_slot, first_slot + F.col("width") - 1).cast("array<int>")
-    return per_block.withColumn("slot", F.explode(slots_of_block)).groupBy("sink_name", "slot").agg(last)
+    per_slot = per_block.withColumn("slot", F.explode(slots_of_block))
+    return per_slot.groupBy("sink_name", "slot").agg(last)

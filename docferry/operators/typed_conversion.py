@@ -2,8 +2,8 @@
 
 A path that holds one type in all documents becomes a column of that type, and one that holds
 several becomes a VARIANT. An object whose names are mostly rare becomes a map. Whatever else has no
-column (rare members, explicit nulls, names that differ only in case) goes into the map ``_rest`` of
-its object.
+column (rare members, explicit nulls, names that are not plain words or differ only in case) goes
+into the map ``_rest`` of its object.
 """
 
 from collections import defaultdict
@@ -67,10 +67,11 @@ def infer_typed_schema(
         return _scalar_type(classes)
 
     def struct_at(path: str, n_objects: int, depth: int) -> T.StructType:
-        struct, taken = T.StructType(), {"", KEY, REST, VERBATIM}
+        struct, taken = T.StructType(), {KEY, REST, VERBATIM}
         for child in children[path]:
-            name = child.path.rpartition("/")[2].replace("~1", "/").replace("~0", "~")
-            if child.n_values >= min_share * n_objects and name.lower() not in taken:
+            name = child.path.rpartition("/")[2]
+            is_common = child.n_values >= min_share * n_objects
+            if is_common and name.isidentifier() and name.lower() not in taken:
                 taken.add(name.lower())
                 struct.add(name, type_at(child, depth + 1))
         return struct.add(REST, _OVERFLOW)
@@ -132,7 +133,7 @@ def _typed(value: Column, kind: T.DataType) -> Column:
 
 
 def to_schemaless(typed: DataFrame) -> DataFrame:
-    """Undo ``to_typed``. Values come back equal, though not always spelled as they were."""
+    """The schemaless documents that the rows of ``to_typed`` stand for."""
     members = T.StructType([field for field in typed.schema if field.name not in (KEY, VERBATIM)])
     body = F.coalesce(VERBATIM, F.to_json(_object(column_named, members)))
     return typed.select(KEY, body.alias(BODY)).to(SCHEMALESS)

@@ -15,7 +15,7 @@ from docferry.runtime import local_frame
 
 
 def key_field_report(lines: DataFrame, candidates: Sequence[str]) -> DataFrame:
-    """For each candidate ``key_field``, what an import of the JSON objects would reject or overwrite.
+    """For each candidate ``key_field``, what an import would reject or overwrite.
 
     Returns n_usable, n_rejected, n_keys, n_repeated_keys and max_lines_per_key. Each line is parsed
     once for all candidates.
@@ -38,14 +38,15 @@ def key_field_report(lines: DataFrame, candidates: Sequence[str]) -> DataFrame:
         F.count_if(usable > 1).alias("n_repeated_keys"),
         F.max(usable).alias("max_lines_per_key"),
     )
-    names = local_frame(lines.sparkSession, enumerate(candidates), "candidate int, key_field string")
+    columns = "candidate int, key_field string"
+    names = local_frame(lines.sparkSession, enumerate(candidates), columns)
     return names.join(totals, "candidate", "left").drop("candidate").fillna(0)
 
 
 def sort_field_report(
     documents: DataFrame, layout: Layout, candidates: Sequence[str], slices: int
 ) -> DataFrame:
-    """For each candidate ``sort_field``, how each of ``slices`` export files would spread over splits.
+    """For each candidate ``sort_field``, how ``slices`` export files would spread over the splits.
 
     Returns slice_no, n_docs, n_splits, top_split_no and top_split_docs. All candidates are ranked
     in one sort, in which each has a stretch of its own.

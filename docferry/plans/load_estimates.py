@@ -22,11 +22,12 @@ def distinct_key_estimates(lines: DataFrame, stored: DataFrame) -> DataFrame:
     ``sink_after`` for those together with the stored documents.
     """
     keys = keyed_lines(lines).select(KEY, "feed_id")
+    # The sketch would skip the empty key, but not its hash.
+    sketch = F.hll_sketch_agg(F.xxhash64(KEY), SKETCH_BITS)
     per_origin = (
         keys.unionByName(stored.select(KEY), allowMissingColumns=True)
         .groupBy("feed_id")
-        # The sketch would skip the empty key, but not its hash.
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg(F.xxhash64(KEY), SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
     )
     feed = F.concat(F.lit("feed:"), F.col("feed_id").cast("string"))
     scopes = F.array_compact(F.array(feed, F.when(feed.isNotNull(), "load"), F.lit("sink_after")))
@@ -54,7 +55,8 @@ def hot_keys(lines: DataFrame, min_share: float) -> DataFrame:
         raise ValueError(f"min_share must be from 0.0001 to below 1, not {min_share}")
     keys = materialize(keyed_lines(lines).select(KEY), "line-keys")
     (candidates,) = keys.stat.freqItems([KEY], min_share).first()
-    counted = keys.where(F.col(KEY).isin(candidates)).groupBy(KEY).agg(F.count("*").alias("est_rows"))
+    frequent = keys.where(F.col(KEY).isin(candidates))
+    counted = frequent.groupBy(KEY).agg(F.count("*").alias("est_rows"))
     return counted.where(F.col("est_rows") > keys.select(F.count("*")).scalar() * min_share)
 
 

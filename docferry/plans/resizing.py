@@ -36,13 +36,14 @@ def halve_oversized_splits(documents: DataFrame, layout: Layout, parts: int) ->
         [(split, no, *piece) for split in pieces for no, piece in enumerate(pieces[split])],
         "split_no int, piece_no int, pos bigint, n_docs bigint, n_cuts int",
     )
-    is_oversized = is_among("split_no", oversized)
+    is_oversized = is_among(F.col("split_no"), oversized)
     ranked = with_rank_in_group(keys.where(is_oversized), "split_no", F.col(KEY), "pos")
     untouched = counts.where(~is_oversized).withColumns({"piece_no": F.lit(0), "n_cuts": F.lit(0)})
     final = ranked.join(planned, ["split_no", "pos"]).unionByName(untouched, True)
 
     added = list(itertools.accumulate((len(halves) - 1 for halves in pieces.values()), initial=0))
-    n_earlier = count_at_most(literal_array(oversized, "int"), len(oversized), F.col("split_no") - 1)
+    previous_split = F.col("split_no") - 1
+    n_earlier = count_at_most(literal_array(oversized, "int"), len(oversized), previous_split)
     shift = F.get(literal_array(added, "int"), n_earlier)
     return final.join(layout.ranges(spark), "split_no").select(
         (F.col("split_no") + shift + F.col("piece_no")).alias("new_split_no"),

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from docferry.functions.json_trees import leaves
 from docferry.functions.keys import KEY, KeyRange
-from docferry.functions.schemas import BODY, SCHEMALESS
+from docferry.functions.schemas import BODY
 from docferry.jobs import recovery
 from docferry.jobs.exports import export_json
 from docferry.jobs.imports import import_json
 from docferry.jobs.split_backups import backup_by_split, read_manifest, restore_split_backup
-from docferry.jobs.tables import read_table
 from docferry.operators.lines import LINE_ID, with_decoded_fields
 from docferry.queries.display import displayed
 from docferry.queries.imports import SAMPLE_FIELDS
@@ -25,13 +24,13 @@ from docferry.sources.table import Table
 def backup_restore_all_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up the table of all types and restore it, bit for bit."""
     work = Workspace(spark, data_dir)
-    return displayed(_through_files(work, "typed", read_table(spark, work.table("typed_docs"))))
+    return displayed(_through_files(work, "typed", work.texts("typed_docs")))
 
 
 def backup_restore_schemaless(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up the schemaless documents, restore them, and list every leaf of every body."""
     work = Workspace(spark, data_dir)
-    restored = _through_files(work, "loose", work.texts("loose_docs").to(SCHEMALESS))
+    restored = _through_files(work, "loose", work.texts("loose_docs"))
     return restored.select(KEY, F.inline(leaves(F.col(BODY))))
 
 
@@ -59,7 +58,8 @@ def _through_files(work: Workspace, name: str, documents: DataFrame) -> DataFram
     folder = work.output(f"{name}_backup")
     export_json(work.spark, documents, folder)
     sink = work.output(f"{name}_restored")
-    return recovery.restore_export(work.spark, folder, sink, documents.schema, documents.count()).read()
+    table = recovery.restore_export(work.spark, folder, sink, documents.schema, documents.count())
+    return table.read()
 
 
 def backup_by_split_with_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,8 @@ def restore_key_range_from_backup(spark: SparkSession, data_dir: str) -> DataFra
         keep_line_id=True,
     )
     from_backup = F.col(LINE_ID).isNotNull().alias("restored")
-    return restored.table.read().select(KEY, from_backup, "v_long", "v_decimal", "v_date", "v_string")
+    fields = ["v_long", "v_decimal", "v_date", "v_string"]
+    return restored.table.read().select(KEY, from_backup, *fields)
 
 
 def restore_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,7 +149,8 @@ def copy_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name, table in served.sinks.items()
     ]
-    columns = "sink_name string, _id string, request_id bigint, field1 string, email string, city string"
+    shown = "field1 string, email string, city string"
+    columns = f"sink_name string, _id string, request_id bigint, {shown}"
     return functools.reduce(DataFrame.union, sinks, local_frame(spark, [], columns))
 
 

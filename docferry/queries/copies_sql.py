@@ -76,7 +76,7 @@ SELECT _id,
        CASE WHEN profile IS NOT NULL THEN {'address': profile.address} END AS profile,
        [CASE WHEN device IS NOT NULL THEN {'kind': device.kind} END
         FOR device IN devices] AS devices,
-       list_sort([entry FOR entry IN map_entries(attrs) IF entry.key IN ('plan', 'locale')]) AS attrs
+       list_sort([e FOR e IN map_entries(attrs) IF e.key IN ('plan', 'locale')]) AS attrs
 FROM user_docs
 """
 

@@ -49,7 +49,7 @@ def import_json_chosen_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_json_presplit_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the lines into an empty pre-split table, and show each document's place in its split."""
+    """Import the lines into an empty pre-split table, and show where each document is stored."""
     work = Workspace(spark, data_dir)
     sink = work.output("users")
     create_table(spark, sink, declared_schema("user_docs"), work.boundaries("user_docs"))
@@ -130,7 +130,8 @@ def import_tagged_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the lines, and return those that were rejected with the reason for each."""
     work = Workspace(spark, data_dir)
-    imported = import_json(spark, work.texts("import_lines"), work.output("loose"), count_lines=True)
+    lines = work.texts("import_lines")
+    imported = import_json(spark, lines, work.output("loose"), count_lines=True)
     rejected = spark.read.parquet(imported.quarantine)
     if rejected.count() != imported.counts.rejected:
         raise VerificationFailed(f"{imported.quarantine} does not agree with {imported.counts}")
@@ -157,7 +158,8 @@ def import_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFram
         raise VerificationFailed("stopped on purpose, between writing and publishing")
 
     def state(stage: str) -> DataFrame:
-        return read_table(spark, sink).select(F.lit(stage).alias("stage"), KEY, "tenant_id", "field1")
+        documents = read_table(spark, sink)
+        return documents.select(F.lit(stage).alias("stage"), KEY, "tenant_id", "field1")
 
     try:
         import_json(spark, lines, sink, audit=fail)
@@ -171,12 +173,12 @@ def import_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFram
 def import_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the lines to the user documents day by day, and return the load log."""
     work = Workspace(spark, data_dir)
-    table = daily_loads.import_daily_loads(spark, work.texts("import_lines"), work.table("user_docs"))
-    return daily_loads.load_log(table)
+    lines, sink = work.texts("import_lines"), work.table("user_docs")
+    return daily_loads.load_log(daily_loads.import_daily_loads(spark, lines, sink))
 
 
 def import_nested_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each order with its lines as one JSON document, and import those under the order key."""
+    """Write each order with its lines as one JSON document, and import those by order key."""
     work = Workspace(spark, data_dir)
     orders = nest_children(
         work.rows("orders").select("o_orderkey", "o_custkey", "o_orderstatus"),

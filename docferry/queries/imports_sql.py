@@ -48,7 +48,8 @@ SELECT 'after_restart', _id, tenant_id, field1 FROM {users_after_import()}
 """
 
 DAILY_LOAD_LOG = f"""
-WITH sent AS (SELECT _id, sent_at::DATE AS load_date FROM {usable_lines()} WHERE sent_at IS NOT NULL),
+WITH sent AS (
+    SELECT _id, sent_at::DATE AS load_date FROM {usable_lines()} WHERE sent_at IS NOT NULL),
 marked AS (
     SELECT *, load_date = min(load_date) OVER (PARTITION BY _id)
               AND _id NOT IN (SELECT _id FROM user_docs) AS is_new

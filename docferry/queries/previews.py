@@ -24,7 +24,8 @@ def copy_request_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_field_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each of five fields would reject or overwrite as the key."""
     candidates = ["_id", "field0", "field1", "profile.email", "tenant_id"]
-    return field_choice.key_field_report(Workspace(spark, data_dir).texts("import_lines"), candidates)
+    lines = Workspace(spark, data_dir).texts("import_lines")
+    return field_choice.key_field_report(lines, candidates)
 
 
 def sort_field_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ def diff_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_split_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One digest per split and side, to tell which key ranges need copying again."""
     work = Workspace(spark, data_dir)
-    return compare_digests(work.rows("user_docs"), work.rows("replica_docs"), work.layout("user_docs"))
+    source, replica = work.rows("user_docs"), work.rows("replica_docs")
+    return compare_digests(source, replica, work.layout("user_docs"))
 
 
 def locate_differing_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def locate_differing_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make the replica mirror the user documents, and show per split what changed and what is left."""
+    """Make the replica mirror the user documents, and show per split what changed and is left."""
     work = Workspace(spark, data_dir)
     replica = work.table("replica_docs", split=True)
     repaired = repair.repair_replica(spark, work.table("user_docs"), replica)

@@ -2,7 +2,7 @@
 
 
 def strict_object(text: str) -> str:
-    """The text as JSON if it is one RFC 8259 object. DuckDB alone allows NaN and trailing commas."""
+    """The text as JSON if it is one RFC 8259 object; DuckDB allows NaN and trailing commas too."""
     outside_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '""', 'g')"""
     return rf"""CASE WHEN json_valid({text})
         AND regexp_matches({text}, '^[ \t\r\n]*\{{')
@@ -55,7 +55,8 @@ SAMPLE_FIELDS = f"""{integer_at("$.tenant_id")} AS tenant_id, {string_at("$.fiel
 
 TIME_PATTERN = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{6}"
 
-PARSED_LINES = f"(SELECT *, {strict_object('raw_text')} AS doc FROM (SELECT DISTINCT * FROM import_lines))"
+PARSED_LINES = f"""(
+    SELECT *, {strict_object("raw_text")} AS doc FROM (SELECT DISTINCT * FROM import_lines))"""
 
 PARSED_BODIES = f"(SELECT _id, coalesce({strict_object('body')}, '{{}}') AS doc FROM loose_docs)"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docferry.functions.keys import KEY
 from docferry.functions.schemas import BODY, SCHEMALESS
 from docferry.jobs import tables
-from docferry.operators.hashing import with_hash_partition
+from docferry.operators.hashing import with_hash_partition, with_partition_size
 from docferry.operators.layout import route_keys, split_contents
 from docferry.plans import balance, resizing, split_points
 from docferry.plans.key_summary import estimate_split_points, summarize_load_keys
@@ -33,10 +33,8 @@ def create_presplit_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hash_partition_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the user documents to 12 hash partitions, with the size of each one's partition."""
-    keys = with_hash_partition(Workspace(spark, data_dir).rows("user_docs").select(KEY), 12)
-    sizes = keys.groupBy("partition_no").count().collect()
-    size_of = F.create_map(*[F.lit(number) for pair in sizes for number in pair])
-    return keys.withColumn("partition_docs", size_of.cast("map<int,bigint>")[F.col("partition_no")])
+    keys = Workspace(spark, data_dir).rows("user_docs").select(KEY)
+    return with_partition_size(with_hash_partition(keys, 12))
 
 
 def route_keys_to_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +85,7 @@ def split_oversized_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebalance_oversized_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Halve the splits above 1/32 of the user documents in place, and list the splits afterwards."""
+    """Halve the splits above 1/32 of the user documents in place, and list the new splits."""
     path = Workspace(spark, data_dir).table("user_docs", split=True)
     table = tables.existing_table(spark, path)
     plan = resizing.halve_oversized_splits(table.read(), table.layout, 32)

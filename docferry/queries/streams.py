@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.functions.keys import KEY
-from docferry.jobs.tables import read_table
+from docferry.jobs.tables import compact_table, create_table, read_table
 from docferry.operators.layout import ListedLayout
 from docferry.operators.lines import LINE_ID, with_decoded_fields
 from docferry.queries.imports import SAMPLE_FIELDS
+from docferry.queries.inputs import declared_schema
 from docferry.queries.workspace import Workspace
 from docferry.sources.json_text import read_lines
+from docferry.sources.placement import with_stored_place
 from docferry.streaming.monitors import stream_file_audit, stream_split_load
 from docferry.streaming.transfers import stream_copy, stream_export, stream_import
 
@@ -28,9 +30,22 @@ def stream_import_newest_version(spark: SparkSession, data_dir: str) -> DataFram
     sink = work.table("user_docs")
     work.stream(
         "import_lines",
-        lambda lines, checkpoint: stream_import(lines, sink, checkpoint, version_field="updated_at"),
+        lambda lines, checkpoint: stream_import(
+            lines, sink, checkpoint, version_field="updated_at"
+        ),
     )
-    return read_table(spark, sink).select(KEY, F.col(LINE_ID).alias("line_id"), "updated_at", "field1")
+    line_id = F.col(LINE_ID).alias("line_id")
+    return read_table(spark, sink).select(KEY, line_id, "updated_at", "field1")
+
+
+def stream_import_then_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the lines into a pre-split table, compact it, and show where each document lies."""
+    work = Workspace(spark, data_dir)
+    sink = work.output("users")
+    create_table(spark, sink, declared_schema("user_docs"), work.boundaries("user_docs"))
+    work.stream("import_lines", lambda lines, checkpoint: stream_import(lines, sink, checkpoint))
+    stored = with_stored_place(compact_table(spark, sink))
+    return stored.select(KEY, "split_no", "pos_in_split", "field1")
 
 
 def stream_copy_key_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +67,7 @@ def stream_export_tagged_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the table of all types as it arrives, and decode the finished files."""
     work = Workspace(spark, data_dir)
     folder = work.output("export")
-    work.stream("typed_docs", lambda documents, checkpoint: stream_export(documents, folder, checkpoint))
+    work.stream("typed_docs", lambda rows, checkpoint: stream_export(rows, folder, checkpoint))
     fields = ["v_long", "v_decimal", "v_local", "v_string"]
     shown = work.rows("typed_docs").select(KEY, *fields).schema
     return with_decoded_fields(read_lines(spark, folder), shown).select(
@@ -64,8 +79,12 @@ def stream_split_load_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the arriving lines by hour and by split of the user documents."""
     work = Workspace(spark, data_dir)
     layout, sink = ListedLayout(work.boundaries("user_docs")), work.output("load")
+    n_lines = work.rows("import_lines").count()
     work.stream(
-        "import_lines", lambda lines, checkpoint: stream_split_load(lines, layout, sink, checkpoint)
+        "import_lines",
+        lambda lines, checkpoint: stream_split_load(
+            lines, layout, sink, checkpoint, expected_lines=n_lines
+        ),
     )
     return read_table(spark, sink).drop(KEY)
 
@@ -73,6 +92,11 @@ def stream_split_load_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_import_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep account of how many lines of each arriving file were usable, and why others were not."""
     work = Workspace(spark, data_dir)
-    sink = work.output("account")
-    work.stream("import_lines", lambda lines, checkpoint: stream_file_audit(lines, sink, checkpoint))
+    sink, n_lines = work.output("account"), work.rows("import_lines").count()
+    work.stream(
+        "import_lines",
+        lambda lines, checkpoint: stream_file_audit(
+            lines, sink, checkpoint, expected_lines=n_lines
+        ),
+    )
     return read_table(spark, sink).drop(KEY)

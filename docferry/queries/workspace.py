@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from docferry.jobs.tables import attach_table
 from docferry.operators.layout import Layout, ListedLayout, layout_from
 from docferry.queries.inputs import declared_schema
-from docferry.runtime import scratch_path
-from docferry.sources.files import Location, spread_if_small
+from docferry.runtime import on_all_cores, scratch_path
+from docferry.sources.files import Location
 
 # A streamed table arrives in this many deliveries; the stream is restarted before the last.
 DELIVERIES = 3
@@ -34,7 +34,7 @@ class Workspace:
 
     def texts(self, name: str) -> DataFrame:
         """``rows`` for JSON that is about to be parsed, which is worth every core."""
-        return spread_if_small(self.rows(name))
+        return on_all_cores(self.rows(name))
 
     def layout(self, name: str) -> Layout:
         """The splits that ``table_splits`` lists for a table."""

@@ -1,6 +1,7 @@
 """Session-level helpers: the shared scratch folder, caching and concurrent actions."""
 
 import functools
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -53,11 +54,25 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def partition_count(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:
+    """One partition per core, unless each would hold under ``min_rows`` or over ``max_rows``."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // min_rows)
+    return max(math.ceil(n_rows / max_rows), busy_cores, 1)
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan if it has fewer tasks than there are cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for several actions. Blocks lost with an executor are computed again."""
     rows.persist()
     try:
+        # Actions that start before the cache is filled are not sent to where its blocks lie.
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -1,18 +1,14 @@
-"""Metadata operations on any file system that Spark can reach. Documents never pass through here."""
+"""Metadata operations on any file system that Spark can reach. No document passes through here."""
 
 import json
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from docferry.errors import ConcurrentWrite, SinkExists
 from docferry.runtime import unique_name
 
-# By default Spark gives no scan task fewer bytes than this.
-MIN_SCAN_BYTES = 4 * 2**20
-
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 
@@ -132,13 +128,3 @@ class Journal:
 
     def _file(self, number: int) -> Location:
         return self._folder / f"{number:010d}.json"
-
-
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if their files are too small for that. Large input is untouched."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if not 0 < len(files) < cores:
-        return rows
-    n_bytes = sum(Location(spark, unquote(file)).size() for file in files)
-    return rows.repartition(cores) if n_bytes < cores * MIN_SCAN_BYTES else rows

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.errors import SourceNotFound, Unfinished
@@ -23,7 +23,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return _read_text(spark, paths, wholetext=False).select(
         line_id.alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("value").alias("raw_text"),
+        _checked_text().alias("raw_text"),
     )
 
 
@@ -31,10 +31,16 @@ def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per file: file_id, which is its path, file_name and content."""
     path = F.col("_metadata.file_path")
     return _read_text(spark, paths, wholetext=True).select(
-        path.alias("file_id"), path.alias("file_name"), F.col("value").alias("content")
+        path.alias("file_id"), path.alias("file_name"), _checked_text().alias("content")
     )
 
 
+def _checked_text() -> Column:
+    """Bytes that are not UTF-8 become a control character, which no JSON document can hold."""
+    marked = F.translate(F.make_valid_utf8("value"), "\N{REPLACEMENT CHARACTER}", "\x01")
+    return F.coalesce(F.try_validate_utf8("value"), marked)
+
+
 def _read_text(spark: SparkSession, paths: str | Sequence[str], wholetext: bool) -> DataFrame:
     if not isinstance(paths, list | tuple):
         if not Location(spark, paths).exists():

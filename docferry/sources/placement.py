@@ -43,10 +43,11 @@ def with_stored_place(table: Table) -> DataFrame:
 
 
 def with_line_place(lines: DataFrame) -> DataFrame:
-    """Replace the ``line_id`` of ``read_lines`` by ``file_no``, ``line_no`` and ``pos``.
+    """Replace the ``line_id`` of ``read_lines`` by file_no, block_no, line_no and pos.
 
-    Files are numbered from 0 in name order; ``line_no`` counts from 1 within a file and ``pos``
-    from 1 across all files. Pass only the columns needed, as the rows are written once.
+    Files and the blocks that they are read in are numbered from 0, in order. ``line_no`` counts
+    from 1 within a file and ``pos`` across all files. The rows are written once, so pass only the
+    columns needed.
     """
     # Serial numbers hold for one scan only, so both steps below must see the same rows.
     rows = materialize(lines.select("line_id.*", *lines.drop("line_id").columns), "lines")
@@ -57,8 +58,8 @@ def with_line_place(lines: DataFrame) -> DataFrame:
         shifts = (in_file[file] + 1 - first_serial, in_all + 1 - first_serial)
         in_file[file] += n_lines
         in_all += n_lines
-        blocks.append((file, block, len(in_file) - 1, *shifts))
-    columns = "file string, block bigint, file_no int, line_no bigint, pos bigint"
+        blocks.append((file, block, len(in_file) - 1, len(blocks), *shifts))
+    columns = "file string, block bigint, file_no int, block_no int, line_no bigint, pos bigint"
     return (
         rows.join(local_frame(rows.sparkSession, blocks, columns), ["file", "block"])
         .withColumns({name: F.col(name) + F.col("serial") for name in ("line_no", "pos")})
@@ -69,18 +70,18 @@ def with_line_place(lines: DataFrame) -> DataFrame:
 def with_value_span(placed: DataFrame, value: str) -> DataFrame:
     """Add ``first_pos`` and ``last_pos``: where the lines with an equal ``value`` begin and end.
 
-    Rows are matched by file as well as by value, so a frequent value stays spread over its files.
+    Rows are matched by block as well as by value, so a frequent value stays spread over many tasks.
     """
     same_value = Window.partitionBy(value)
     spans = (
-        placed.groupBy("file_no", value)
+        placed.groupBy("block_no", value)
         .agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
         .select(
-            F.col("file_no").alias("_file_no"),
+            F.col("block_no").alias("_block_no"),
             F.col(value).alias("_value"),
             F.min("first").over(same_value).alias("first_pos"),
             F.max("last").over(same_value).alias("last_pos"),
         )
     )
-    matches = (F.col("file_no") == F.col("_file_no")) & F.col(value).eqNullSafe(F.col("_value"))
-    return placed.join(spans, matches).drop("_file_no", "_value")
+    matches = (F.col("block_no") == F.col("_block_no")) & F.col(value).eqNullSafe(F.col("_value"))
+    return placed.join(spans, matches).drop("_block_no", "_value")

@@ -5,7 +5,7 @@
 
 Jobs write new folders and then publish the next record. Readers therefore see a table as it was
 before a job or after it, a failed job leaves no trace in it, and splits that a job does not touch
-keep their files.
+keep their files. Streams add to a backlog instead, which is merged on read until it is compacted.
 """
 
 import functools
@@ -78,7 +78,7 @@ class Table:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, version: int | None = None) -> "Table":
-        """A table to read, by default as last published. Plain Parquet with a string ``_id`` will do."""
+        """A table to read, by default as last published, or plain Parquet with a string ``_id``."""
         location = Location(spark, path)
         table = cls._recorded(spark, location, version)
         if table is None:
@@ -169,7 +169,7 @@ class Table:
         return set(range(self.layout.count)) - set(self.split_folders) if self.base else set()
 
     def read(self, keys: KeyRange = ALL_KEYS, splits: Collection[int] | None = None) -> DataFrame:
-        """The documents in a key range, or in chosen splits. Other splits' folders are not opened."""
+        """The documents in a key range, or in chosen splits. No other split is opened."""
         wanted = set(self.layout.splits_of(keys))
         if splits is not None:
             wanted &= set(splits)

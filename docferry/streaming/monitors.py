@@ -1,23 +1,28 @@
 """Running totals over a stream of JSON lines, kept current in a table.
 
 A copy of a line is recognised however late it comes, so there is no watermark and the state holds
-every line id. It is kept in RocksDB, off the heap and spread over the executors.
+every line id. It is kept in RocksDB, off the heap. Its partitions are fixed at the first start: by
+``expected_lines``, about how many lines the stream will ever see, or else by the session's setting.
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from docferry.functions.keys import KEY
 from docferry.functions.text_forms import EXACT_JSON
 from docferry.operators.layout import ListedLayout
 from docferry.operators.lines import BAD_KEY, BLANK, MALFORMED, NO_KEY, classify_lines, keyed_lines
-from docferry.runtime import session_settings
+from docferry.runtime import partition_count, session_settings
 from docferry.streaming.writers import launch, upserting_writer
 
+MIN_LINES_PER_STORE = 50_000
+MAX_LINES_PER_STORE = 50_000_000
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,7 +32,13 @@ _STATE_SETTINGS = {
 
 
 def stream_split_load(
-    lines: DataFrame, layout: ListedLayout, sink: str, checkpoint: str, *, every: str | None = None
+    lines: DataFrame,
+    layout: ListedLayout,
+    sink: str,
+    checkpoint: str,
+    *,
+    expected_lines: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Per ``hour_start`` of ``sent_at`` and ``split_no``: n_lines, n_bytes, min_key and max_key.
 
@@ -49,11 +60,17 @@ def stream_split_load(
             F.max(KEY).alias("max_key"),
         )
     )
-    return _keep_current(totals, ["hour_start", "split_no"], sink, checkpoint, every)
+    with _state_for(lines.sparkSession, expected_lines):
+        return launch(_kept_current(totals, ["hour_start", "split_no"], sink), checkpoint, every)
 
 
 def stream_file_audit(
-    lines: DataFrame, sink: str, checkpoint: str, *, every: str | None = None
+    lines: DataFrame,
+    sink: str,
+    checkpoint: str,
+    *,
+    expected_lines: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Per ``file_name``: n_blank, n_malformed, n_keyless, n_usable and n_repeats.
 
@@ -74,7 +91,8 @@ def stream_file_audit(
             (F.count_if(~first) - F.count_if(first)).alias("n_repeats"),
         )
     )
-    return _keep_current(account, ["file_name"], sink, checkpoint, every)
+    with _state_for(lines.sparkSession, expected_lines):
+        return launch(_kept_current(account, ["file_name"], sink), checkpoint, every)
 
 
 def _first_deliveries(facts: DataFrame) -> DataFrame:
@@ -85,15 +103,21 @@ def _first_deliveries(facts: DataFrame) -> DataFrame:
     def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
 
     return facts.mapInArrow(drop_local_copies, facts.schema).dropDuplicates(["line_id"])
 
 
-def _keep_current(
-    totals: DataFrame, group: Sequence[str], sink: str, checkpoint: str, every: str | None
-) -> StreamingQuery:
+def _kept_current(totals: DataFrame, group: Sequence[str], sink: str) -> DataStreamWriter:
     """Upsert the groups that each batch changed. They carry full totals, so replays do no harm."""
     keyed = totals.select(F.to_json(F.struct(*group), EXACT_JSON).alias(KEY), "*")
-    with session_settings(totals.sparkSession, _STATE_SETTINGS):
-        return launch(upserting_writer(keyed, sink).outputMode("update"), checkpoint, every)
+    return upserting_writer(keyed, sink).outputMode("update")
+
+
+def _state_for(spark: SparkSession, expected_lines: int | None) -> AbstractContextManager:
+    settings = dict(_STATE_SETTINGS)
+    if expected_lines is not None:
+        stores = partition_count(spark, expected_lines, MIN_LINES_PER_STORE, MAX_LINES_PER_STORE)
+        settings["spark.sql.shuffle.partitions"] = str(stores)
+    return session_settings(spark, settings)

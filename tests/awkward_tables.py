@@ -117,7 +117,8 @@ ODD_BODIES = [
 
 ODD_TAGGED_MEMBERS = [
     *['"v_byte":{"$byte":"128"}', '"v_byte":{"$byte":1}', '"v_byte":1', '"v_byte":{}'],
-    *['"v_int":{"$long":"1"}', '"v_int":{"$int":" 1"}', '"v_int":{"$int":"1.0"}', '"v_bool":"true"'],
+    '"v_bool":"true"',
+    *['"v_int":{"$long":"1"}', '"v_int":{"$int":" 1"}', '"v_int":{"$int":"1.0"}'],
     *['"v_int":{"$int":"1","x":1}', '"v_int":{"$int":null}', '"v_int":{"$int":"-7"}'],
     *['"v_float":{"$float":"1e39"}', '"v_float":{"$float":"1f"}', '"v_float":{"$float":"-0.0"}'],
     *['"v_double":1e999', '"v_double":"NaN"', '"v_double":7', '"v_double": -0.00 ', '"v_string":1'],
@@ -154,7 +155,9 @@ def _user(chance: random.Random, key: str) -> dict:
         "field1": pick(TEXTS),
         "profile": pick([None, {}, *[{"email": pick(TEXTS), "address": address}] * 3]),
         "devices": pick([None, [], [None], [{}], [None, {"kind": "a"}], [{"kind": "a"}, None]]),
-        "attrs": pick([None, [], [("$long", "1")], [("plan", None), ("Plan", "x"), ("locale", "")]]),
+        "attrs": pick(
+            [None, [], [("$long", "1")], [("plan", None), ("Plan", "x"), ("locale", "")]]
+        ),
         "balance": pick([None, Decimal("-0.50"), Decimal("9999999999.99")]),
         "updated_at": pick(TIMES),
         "notes": pick(TEXTS),
@@ -228,7 +231,10 @@ def _tables() -> dict[str, tuple[list, list]]:
     return {
         "user_docs": ([*USER_FIELDS, ("sponsor_key", text)], users),
         "replica_docs": ([*USER_FIELDS, ("legacy_code", text)], replica),
-        "typed_docs": ([("_id", text), *[(n, kind) for n, (kind, _) in TYPED_VALUES.items()]], typed),
+        "typed_docs": (
+            [("_id", text), *[(name, kind) for name, (kind, _) in TYPED_VALUES.items()]],
+            typed,
+        ),
         "loose_docs": (
             [("_id", text), ("body", text)],
             list(zip(KEYS, itertools.cycle(ODD_BODIES))),

@@ -15,13 +15,20 @@ from pyspark.sql import functions as F
 from docferry import Table, attach_table, copy_table, create_table
 from docferry.runtime import local_frame, scratch_path
 
+# Jobs this short end before the optimising compiler pays off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def start_spark() -> SparkSession:
-    """A local session in a zone with daylight saving time, which no result may depend on."""
+    """A local session that retries a failed task once.
+
+    Its time zone has daylight saving time, which no result may depend on.
+    """
     spark = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -20,7 +20,7 @@ from tests.support import attached_table, contents, frame, local_path, parquet_o
 COLUMNS = "_id string, n int"
 KEYS = ["", "1", "10", "2", "9", "\N{HALFWIDTH WHITE CIRCLE}", "\N{GRINNING FACE}"]
 ROWS = [(key, n) for n, key in enumerate(KEYS)]
-REQUESTS = "request_id bigint, sink_name string, start_key string, end_key string, field_list string"
+REQUESTS = "request_id long, sink_name string, start_key string, end_key string, field_list string"
 
 
 @pytest.fixture(scope="module", params=[attached_table, split_table])

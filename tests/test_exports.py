@@ -66,7 +66,8 @@ def test_a_folder_without_the_success_mark_is_not_an_export(spark, tmp_path):
 
 
 def test_line_places_hold_when_files_are_read_in_blocks(spark, sink):
-    export_json(spark, spark.range(0, 900, 1, 3).select(F.col("id").cast("string").alias("_id")), sink)
+    documents = spark.range(900, numPartitions=3).select(F.col("id").cast("string").alias("_id"))
+    export_json(spark, documents, sink)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         placed = with_line_place(read_export(spark, sink))
     written = [

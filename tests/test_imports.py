@@ -1,6 +1,7 @@
 """Imports from files and lines. The broken JSON here is made up for the tests."""
 
 import datetime
+import functools
 import gzip
 import json
 
@@ -37,6 +38,27 @@ def test_files_load_in_name_order_and_lines_in_file_order(spark, tmp_path, sink)
     assert quarantined(spark, imported) == [("broken", "malformed")]
 
 
+@pytest.mark.parametrize("load", [import_json, functools.partial(import_json_files, salvage=True)])
+def test_bytes_that_are_not_utf8_are_never_stored(spark, tmp_path, sink, load):
+    (tmp_path / "load.json").write_bytes(b'{"_id":"caf\xe9"}\n{"_id":"caf\xc3\xa9"}\n')
+    imported = load(spark, str(tmp_path / "load.json"), sink)
+    assert contents(imported.table) == [("caf\xe9", "{}")]
+    assert len(quarantined(spark, imported)) == 1
+
+
+def test_deep_schemas_and_long_lines_load(spark, sink):
+    kind, value = "string", 'long "text" ' * 50_000
+    for level in range(16):
+        kind = f"array<{kind}>" if level % 2 else f"struct<a {kind}>"
+        value = [value] if level % 2 else {"a": value}
+    lines = lines_of(spark, {"deep": value, "_id": "a", "n": 1.5}, {"_id": "b", "deep": [1]})
+    schema = StructType.fromDDL(f"_id string, deep {kind}")
+    typed = import_json(spark, lines, sink, schema=schema).table
+    assert contents(typed) == [("a", value), ("b", [None])]
+    (_, body), _ = contents(import_json(spark, lines, f"{sink}-loose").table)
+    assert json.loads(body) == {"deep": value, "n": 1.5}
+
+
 def test_a_new_table_gets_even_splits_although_one_key_has_a_third_of_the_lines(spark, sink):
     key = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
     text = F.to_json(F.struct(key.alias("_id"), F.col("id").alias("n")))
@@ -58,6 +80,14 @@ def test_an_undeclared_key_field_replaces_the_own_key(spark, sink):
     assert [reason for _, reason in quarantined(spark, imported)] == ["no_key"]
 
 
+def test_files_load_into_a_table_that_holds_line_ids_of_another_kind(spark, tmp_path, sink):
+    lines = lines_of(spark, {"_id": "a"}, {"_id": "b"})
+    import_json(spark, lines, sink, schema=SCHEMA, keep_line_id=True)
+    (tmp_path / "load.json").write_text('{"_id":"a","n":1}')
+    table = import_json(spark, str(tmp_path / "load.json"), sink).table
+    assert contents(table) == [("a", 1, None), ("b", None, 1)]
+
+
 def test_a_refused_import_writes_nothing(spark, tmp_path, sink):
     with pytest.raises(SourceNotFound):
         import_json(spark, str(tmp_path / "missing"), sink)
@@ -126,3 +156,7 @@ def test_daily_loads_apply_each_day_once(spark):
     assert contents(table) == [("a", 2), ("b", 4)]
     log = [(day.day, *counts) for day, *counts in contents(load_log(table))]
     assert log == [(1, 1, 0, 1, 1), (2, 2, 1, 1, 2), (4, 1, 0, 1, 2)]
+
+    after_late_day = import_daily_loads(spark, frame(spark, columns, sent(4, 3, "b", 3)), sink)
+    assert after_late_day.version == table.version
+    assert contents(spark.read.parquet(f"{sink}.quarantine/*").select("reason")) == [("late_day",)]

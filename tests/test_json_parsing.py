@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from docferry.functions.field_paths import path_tree
 from docferry.functions.json_bodies import count_scalars, keep_json_paths, without_member
+from docferry.functions.json_trees import leaves
 from docferry.functions.json_values import JsonValue, is_object, read_key, read_path
 from docferry.operators.lines import LineFormat, accepted_documents, classify_lines, parse_lines
 from tests import brute_force as slow
@@ -22,8 +23,9 @@ from tests.support import contents, evaluate, lines_of, records
 QUOTE_BY_CODE = "\\u%04x" % ord('"')
 NAMES = ['"_id"', '"a"', '"b"', '"A"', '""', '" a"', '"\\" "', '"\\u%04xid"' % ord("_")]
 SCALARS = [
-    *["null", "true", "false", "7", "-7", "7.0", "0.10", "-0.0", "1e3", "1E-400", "9" * 19, "9" * 50],
-    *['"7"', '"7.0"', '"true"', '"{}"', '"[1]"', '""', '" "', '"\\""', '"\\" \\""', '"\\\\"', '"é"'],
+    *["null", "true", "false", "7", "-7", "7.0", "0.10", "-0.0", "1e3"],
+    *["1E-400", "9" * 19, "9" * 50, '"é"'],
+    *['"7"', '"7.0"', '"true"', '"{}"', '"[1]"', '""', '" "', '"\\""', '"\\" \\""', '"\\\\"'],
     *[f'"{QUOTE_BY_CODE} "', f'"\\{QUOTE_BY_CODE}"', '"a,1,b"', '"\\"1\\""', '"x\\":1}"'],
 ]
 
@@ -125,9 +127,10 @@ def test_a_value_of_the_wrong_type_leaves_its_neighbours_alone(spark, texts):
         a, b = document.get("a"), document.get("b")
         inner = slow.value_at(document, "a.b")
         strings = [string(item) for item in inner] if isinstance(inner, list) else None
+        entries = [(name, string(v)) for name, v in b.items()] if isinstance(b, dict) else None
         return {
             "a": {"a": slow.long_at(a, "a"), "b": strings} if isinstance(a, dict) else None,
-            "b": [(name, string(item)) for name, item in b.items()] if isinstance(b, dict) else None,
+            "b": entries,
         }
 
     schema = StructType.fromDDL("a struct<a bigint, b array<string>>, b map<string, string>")
@@ -139,11 +142,10 @@ def test_a_value_of_the_wrong_type_leaves_its_neighbours_alone(spark, texts):
 
 def test_wide_decimals_and_variants_keep_their_digits(spark):
     schema = StructType.fromDDL("_id string, wide decimal(30,2), any variant, small tinyint")
-    line = '{"_id":1,"wide":1234567890123456789012.34,"any":["\\" ",0.12345678901234567891],"small":200}'
+    wide, anything = Decimal("1234567890123456789012.34"), '["\\" ",0.12345678901234567891]'
+    line = f'{{"_id":1,"wide":{wide},"any":{anything},"small":200}}'
     documents = accepted_documents(parse_lines(lines_of(spark, line), LineFormat(schema)))
-    assert contents(documents.select("wide", F.to_json("any"), "small")) == [
-        (Decimal("1234567890123456789012.34"), '["\\" ",0.12345678901234567891]', None)
-    ]
+    assert contents(documents.select("wide", F.to_json("any"), "small")) == [(wide, anything, None)]
 
 
 def test_a_repeated_name_does_not_fail_the_load(spark):
@@ -153,8 +155,16 @@ def test_a_repeated_name_does_not_fail_the_load(spark):
     assert contents(documents.select("_id", "tags")) == [("a", [("x", 1), ("y", 2)])]
 
 
+def test_half_a_surrogate_pair_fails_no_walk(spark):
+    body = json.dumps({chr(0xD800): chr(0xDC00), "whole": "\N{GRINNING FACE}"})
+    (found,) = evaluate(spark, leaves, [body])
+    texts = {leaf["path"]: leaf["text_value"] for leaf in found}
+    assert texts == {"/?": "?", "/whole": "\N{GRINNING FACE}"}
+
+
 def test_lines_get_the_first_reason_that_applies(spark):
-    lines = lines_of(spark, " ", "{", {"a": 1}, {"a": {"b": None}}, {"a": {"b": 1.5}}, {"a": {"b": 1}})
+    nested = [{"a": {"b": value}} for value in (None, 1.5, 1)]
+    lines = lines_of(spark, " ", "{", {"a": 1}, *nested)
     classified = classify_lines(lines, "a.b").orderBy("line_id")
     reasons = [row.reason for row in classified.collect()]
     assert reasons == ["blank", "malformed", "no_key", "no_key", "bad_key", None]

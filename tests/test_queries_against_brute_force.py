@@ -125,14 +125,12 @@ def test_salvage_adds_to_the_sound_files_and_invents_nothing(spark, data_dir):
     assert all(row["text"] in files[row["file_id"]] for row in rows if row["outcome"] != "stored")
     for row in stored:
         if found[row["file_id"]] is None:
-            text = files[row["file_id"]]
+            text, body = files[row["file_id"]], slow.load(row["text"])
             starts = [at for at, char in enumerate(text) if char == "{"]
             ends = [at + 1 for at, char in enumerate(text) if char == "}"]
             objects = (slow.strict_object(text[start:end]) for start in starts for end in ends)
-            assert any(
-                slow.key_of(found) == row["_id"] and found == slow.load(row["text"]) | {"_id": found["_id"]}
-                for found in objects
-            )
+            same_key = (other for other in objects if slow.key_of(other) == row["_id"])
+            assert any(other == body | {"_id": other["_id"]} for other in same_key)
 
 
 def test_schemaless_import_keeps_every_member(spark, data_dir):
@@ -184,9 +182,10 @@ def test_plain_export(spark, data_dir):
 def test_export_of_all_types(spark, data_dir):
     rows = records(exports.export_tagged_all_types(spark, data_dir))
     assert_lines_hold_table([row["json_line"] for row in rows], data_dir, "typed_docs")
+    tags = ["byte", "long", "interval", "decimal", "date", "timestamp", "binary", "double"]
     for row in rows:
         line = slow.load(row["json_line"])
-        for name in ("byte", "long", "interval", "decimal", "date", "timestamp", "binary", "double"):
+        for name in tags:
             assert row[f"{name}_text"] == slow.string_at(line, f"v_{name}.${name}")
         assert row["local_text"] == slow.string_at(line, "v_local.$timestamp_ntz")
         names = list(line["v_map"] or [])
@@ -196,7 +195,8 @@ def test_export_of_all_types(spark, data_dir):
 def test_extract_holds_only_the_chosen_range_and_fields(spark, data_dir):
     documents = slow.last_documents(input_rows(data_dir, "import_lines"))
     rows = records(exports.import_trim_and_export(spark, data_dir))
-    assert sorted(row["_id"] for row in rows) == sorted(k for k in documents if "org-" <= k <= "org.")
+    in_range = [key for key in documents if "org-" <= key <= "org."]
+    assert sorted(row["_id"] for row in rows) == sorted(in_range)
     allowed = ("/_id", "/tenant_id/$long", "/profile/address/city")
     for row in rows:
         tenant = slow.long_at(documents[row["_id"]], "tenant_id")

@@ -72,6 +72,7 @@ STATEMENTS = {
     schemas.import_schema_drift: schemas_sql.MEMBERS_PER_FEED,
     streams.stream_import_upsert: streams_sql.USERS_WITH_LAST_LINES,
     streams.stream_import_newest_version: streams_sql.NEWEST_VERSIONS,
+    streams.stream_import_then_compact: imports_sql.DOCUMENTS_IN_SPLITS,
     streams.stream_copy_key_range: streams_sql.REPLICA_WITH_REPLICATED_TAIL,
     streams.stream_split_load_by_hour: streams_sql.LOAD_PER_HOUR_AND_SPLIT,
     streams.stream_import_file_audit: streams_sql.LINES_PER_FILE,

@@ -13,17 +13,16 @@ from tests.support import assert_same_rows, contents, frame, lines_of, parquet_o
 
 
 def round_trip(documents, tmp_path):
-    spark, folder = documents.sparkSession, str(tmp_path / "files")
+    spark, folder, sink = documents.sparkSession, str(tmp_path / "files"), str(tmp_path / "back")
     export_json(spark, documents, folder)
-    imported = import_json(spark, folder, str(tmp_path / "back"), schema=documents.schema, tagged=True)
-    return imported.table.read()
+    return import_json(spark, folder, sink, schema=documents.schema, tagged=True).table.read()
 
 
 def test_nested_and_rare_types_come_back_equal(spark, tmp_path):
     documents = spark.sql(
         """
         SELECT 'full' AS _id,
-               map(7, array(named_struct('day', DATE '0001-01-01', 'share', -0.0D), NULL)) AS by_number,
+               map(7, array(named_struct('day', DATE '0001-01-01', 'x', -0.0D), NULL)) AS by_int,
                array(map('$only', map('$$deep', 1Y)), map()) AS tag_like_keys,
                named_struct('$long', '5') AS tag_like_field,
                named_struct('a.b', 1S, 'say "hi"', X'00FF') AS odd_names,

@@ -4,8 +4,8 @@ import json
 
 from pyspark.sql.types import StructType
 
-from docferry import SCHEMALESS, attach_table, convert_to_typed
-from docferry.operators.typed_conversion import infer_typed_schema, to_schemaless
+from docferry import SCHEMALESS, attach_table, convert_to_schemaless, convert_to_typed
+from docferry.operators.typed_conversion import infer_typed_schema
 from tests import brute_force as slow
 from tests.support import contents, frame, input_rows
 
@@ -39,6 +39,7 @@ def test_every_value_comes_back_from_the_typed_table(spark, data_dir, tmp_path,
 
     source = str(tmp_path / "loose")
     attach_table(spark, f"{data_dir}/loose_docs.parquet", source, schema=SCHEMALESS)
-    restored = contents(to_schemaless(convert_to_typed(spark, source, sink).read()))
+    typed = convert_to_typed(spark, source, str(tmp_path / "typed"))
+    restored = contents(convert_to_schemaless(spark, typed.path, sink))
     expected = {row["_id"]: values(row["body"]) for row in input_rows(data_dir, "loose_docs")}
     assert {key: values(body) for key, body in restored} == expected
