@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -24,6 +25,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 0 on success, 1 if it was refused and 2 for bad usage."""
     options = vars(_parser().parse_args(arguments))
     job, name = options.pop("job"), options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("docferry").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"docferry {name}").getOrCreate()
     try:
         job(spark, **options)
@@ -56,12 +59,16 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--refuse-repeats", action="store_true", help="fail if a key comes twice")
     load.add_argument("--quarantine", help="a new folder for the rejected lines")
 
-    command("export", export_json, "source sink", "write a table as tagged JSON lines")
+    plain = command("export", export_json, "source sink", "write a table as tagged JSON lines")
     in_order = command("export-sorted", export_sorted, "source sink", "export sorted by a field")
     in_order.add_argument("--num-split", type=int, required=True, help="half the number of files")
     in_order.add_argument("--field", default=DEFAULT_SORT_FIELD, help="the path to sort by")
+    for export in (plain, in_order):
+        export.add_argument("--compression", help="a text codec, such as gzip")
+
+    clone = command("presplit", create_presplit_table, "source sink", "create an empty clone")
+    clone.add_argument("--splits", type=int, help="cut into so many equal splits instead")
 
-    command("presplit", create_presplit_table, "source sink", "create an empty table like another")
     command("repair", repair_replica, "source replica", "make a replica mirror its source")
     command("backup", backup_by_split, "source folder", "back up by split, or resume doing so")
     restore = command("restore", restore_split_backup, "folder sink", "load a backup into a table")

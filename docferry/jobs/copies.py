@@ -12,6 +12,7 @@ from docferry.functions.json_values import read_key
 from docferry.functions.keys import KEY, KeyRange
 from docferry.functions.schemas import BODY, is_schemaless
 from docferry.jobs.quarantine import quarantine_path, write_report
+from docferry.jobs.resuming import split_steps
 from docferry.jobs.tables import new_table, open_source
 from docferry.operators.key_spread import in_key_ranges
 from docferry.operators.links import reachable_keys
@@ -21,8 +22,6 @@ from docferry.runtime import persisted, run_together
 from docferry.sources.table import SPLIT, Table
 from docferry.sources.upsert import upsert
 
-SPLITS_PER_STEP = 256
-
 
 def copy_table(
     spark: SparkSession,
@@ -56,7 +55,7 @@ def copy_resumably(
     source: str,
     sink: str,
     max_splits: int | None = None,
-    splits_per_step: int = SPLITS_PER_STEP,
+    splits_per_step: int | None = None,
 ) -> Table:
     """Copy a table into a new one in key order, recording progress after every step.
 
@@ -89,14 +88,6 @@ def copy_resumably(
     return table
 
 
-def split_steps(first: int, n_splits: int, max_splits: int | None, per_step: int) -> list[range]:
-    """The runs of splits that one call of a resumable job works through."""
-    if per_step < 1 or (max_splits or 0) < 0:
-        raise ValueError("splits_per_step must be positive and max_splits not negative")
-    end = n_splits if max_splits is None else min(n_splits, first + max_splits)
-    return [range(start, min(start + per_step, end)) for start in range(first, end, per_step)]
-
-
 @dataclass(frozen=True)
 class LinkedCopy:
     """The new table, and per key the fewest ``hops`` that lead to it from the range."""

@@ -17,13 +17,16 @@ DEFAULT_SORT_FIELD = "field1"
 FILES_PER_SPLIT = 2
 
 
-def export_json(spark: SparkSession, source: str | DataFrame, sink: str) -> None:
+def export_json(
+    spark: SparkSession, source: str | DataFrame, sink: str, *, compression: str | None = None
+) -> None:
     """Write every document as one line of tagged JSON, in no particular order and with no shuffle.
 
-    ``sink`` must not exist. It appears only when the export is complete.
+    ``sink`` must not exist. It appears only when the export is complete. ``compression`` is one of
+    Spark's text codecs, such as ``gzip``.
     """
     documents = _documents(spark, source, sink)
-    write_lines(documents.select(tagged_line(documents.schema)), sink)
+    write_lines(documents.select(tagged_line(documents.schema)), sink, compression=compression)
 
 
 def export_sorted(
@@ -32,6 +35,8 @@ def export_sorted(
     sink: str,
     num_split: int,
     field: str = DEFAULT_SORT_FIELD,
+    *,
+    compression: str | None = None,
 ) -> None:
     """``export_json`` into at most ``2 * num_split`` files that, in name order, ascend by a field.
 
@@ -49,7 +54,7 @@ def export_sorted(
     bucketed = with_bucket(documents, F.struct(*order.values()), n_files)
     in_files = bucketed.repartitionById(n_files, BUCKET)
     in_order = in_files.withColumns(order).sortWithinPartitions(*order)
-    write_lines(in_order.select(tagged_line(documents.schema)), sink)
+    write_lines(in_order.select(tagged_line(documents.schema)), sink, compression=compression)
 
 
 def _documents(spark: SparkSession, source: str | DataFrame, sink: str) -> DataFrame:

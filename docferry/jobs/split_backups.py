@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from docferry.errors import SinkExists, Unfinished, VerificationFailed
 from docferry.functions.keys import KEY, KeyRange
-from docferry.jobs.copies import SPLITS_PER_STEP, split_steps
 from docferry.jobs.imports import Imported, import_json
+from docferry.jobs.resuming import split_steps
 from docferry.jobs.tables import open_source
 from docferry.operators.key_spread import in_key_ranges
 from docferry.operators.layout import ListedLayout, key_statistics
@@ -31,7 +31,7 @@ def backup_by_split(
     source: str,
     folder: str,
     max_splits: int | None = None,
-    splits_per_step: int = SPLITS_PER_STEP,
+    splits_per_step: int | None = None,
 ) -> bool:
     """Back up a table in key order, and return whether the backup is now complete.
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from docferry.errors import SinkExists, SourceNotFound
-from docferry.operators.layout import ListedLayout
+from docferry.operators.layout import ListedLayout, boundaries_of
+from docferry.plans.split_points import equal_count_splits
 from docferry.sources.files import Location
 from docferry.sources.table import Boundaries, Table, parquet_schema
 from docferry.sources.upsert import merge_backlog, upsert
@@ -61,14 +62,22 @@ def attach_table(
     return replace(table, base=str(data)).publish()
 
 
-def create_presplit_table(spark: SparkSession, source: str, sink: str) -> Table:
+def create_presplit_table(
+    spark: SparkSession, source: str, sink: str, splits: int | None = None
+) -> Table:
     """Create an empty table with the source's schema and boundaries, unless the sink exists.
 
-    Loading a pre-split table spreads the documents over the same key ranges as in the source.
+    Loading a pre-split table spreads the documents over the same key ranges as in the source. With
+    ``splits``, the boundaries are instead those that cut the source into so many equal parts.
     """
     origin = open_source(spark, source, sink)
     existing = Table.find(spark, sink, unfinished=True)
-    return existing or create_table(spark, sink, origin.schema, origin.boundaries)
+    if existing:
+        return existing
+    if splits is None:
+        return create_table(spark, sink, origin.schema, origin.boundaries)
+    plan = equal_count_splits(origin.read(), splits)
+    return create_table(spark, sink, origin.schema, boundaries_of(plan))
 
 
 def resplit_table(spark: SparkSession, path: str, boundaries: Iterable[str]) -> Table:

@@ -51,11 +51,7 @@ class ListedLayout(Layout):
     def __init__(self, boundaries: Iterable[str] = ()):
         self.boundaries = sorted(set(boundaries))
         self.count = len(self.boundaries) + 1
-        if not can_be_listed(self.boundaries):
-            raise ValueError(
-                f"a table records at most {MAX_LISTED_BOUNDARIES} boundaries"
-                f" of {MAX_LISTED_BYTES} bytes in all"
-            )
+        _check_listable(self.boundaries)
 
     def _split_of(self, key: Column) -> Column:
         return count_at_most(literal_array(self.boundaries, "string"), self.count - 1, key)
@@ -125,12 +121,33 @@ def can_be_listed(boundaries: list[str]) -> bool:
     return len(boundaries) <= MAX_LISTED_BOUNDARIES and n_bytes <= MAX_LISTED_BYTES
 
 
-def layout_from(start_keys: DataFrame) -> Layout:
-    """The layout whose boundaries are the distinct non-null values of a one-column DataFrame."""
-    present = start_keys.toDF("start_key").dropna()
-    head = present.limit(MAX_LISTED_BOUNDARIES + 1).collect()
-    boundaries = [row.start_key for row in head]
-    return ListedLayout(boundaries) if can_be_listed(boundaries) else JoinedLayout(present)
+def _check_listable(boundaries: list[str]) -> None:
+    if not can_be_listed(boundaries):
+        raise ValueError(
+            f"a table records at most {MAX_LISTED_BOUNDARIES} boundaries"
+            f" of {MAX_LISTED_BYTES} bytes in all"
+        )
+
+
+def layout_from(plan: DataFrame) -> Layout:
+    """The layout whose boundaries are the distinct non-null values in the column ``start_key``."""
+    boundaries = _first_start_keys(plan)
+    if can_be_listed(boundaries):
+        return ListedLayout(boundaries)
+    return JoinedLayout(plan.select("start_key").dropna())
+
+
+def boundaries_of(plan: DataFrame) -> list[str]:
+    """``layout_from`` as boundaries for a table; fails if there are more than one can record."""
+    boundaries = _first_start_keys(plan)
+    _check_listable(boundaries)
+    return sorted(set(boundaries))
+
+
+def _first_start_keys(plan: DataFrame) -> list[str]:
+    """All start keys if they can be listed, and otherwise just enough to show that they cannot."""
+    head = plan.select("start_key").dropna().limit(MAX_LISTED_BOUNDARIES + 1)
+    return [row.start_key for row in head.collect()]
 
 
 def route_keys(documents: DataFrame, layout: Layout) -> DataFrame:

@@ -23,7 +23,8 @@ def with_bounds(requests: DataFrame) -> DataFrame:
 def slotted(requests: DataFrame) -> tuple[DataFrame, Layout]:
     """Copy requests with bounds, ``paths``, ``first_slot`` and ``last_slot``; and the slots."""
     bounded = with_bounds(requests).withColumn("paths", listed_paths(F.col("field_list")))
-    slots = layout_from(bounded.select(F.explode(F.array("low_key", successor(F.col("high_key"))))))
+    ends = F.explode(F.array("low_key", successor(F.col("high_key"))))
+    slots = layout_from(bounded.select(ends.alias("start_key")))
     placed = slots.assign(slots.assign(bounded, "low_key", "first_slot"), "high_key", "last_slot")
     last_slot = F.when(F.col("high_key").isNull(), slots.count - 1).otherwise(F.col("last_slot"))
     return placed.withColumn("last_slot", last_slot), slots

@@ -1,11 +1,12 @@
 """What an import or a queue of copies would do, found without running them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.functions.json_trees import member_paths
+from docferry.functions.expressions import column_named
+from docferry.functions.json_trees import member_paths, path_types
 from docferry.functions.keys import KEY
-from docferry.functions.schemas import BODY
+from docferry.functions.schemas import BODY, is_schemaless
 from docferry.operators.layout import Layout
 from docferry.operators.lines import keyed_lines
 from docferry.operators.requests import covering_blocks, enclosing_blocks, slotted
@@ -35,10 +36,11 @@ def import_preview(lines: DataFrame, stored: DataFrame, layout: Layout) -> DataF
 
 
 def request_preview(documents: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each copy request and listed path: the schemaless documents in range, and with the path.
+    """For each copy request and listed path: the documents in range, and those with the path.
 
     Returns request_id, path, low_key, high_key, n_in_range and n_with_path. A request for all
     fields has the one path ``''``. Each document is read once, however many requests cover it.
+    A typed document has a path if a value other than null lies there.
     """
     placed, slots = slotted(requests)
     paths = F.when(F.size("paths") > 0, F.col("paths")).otherwise(F.array(F.lit("")))
@@ -50,7 +52,7 @@ def request_preview(documents: DataFrame, requests: DataFrame) -> DataFrame:
         "*", F.posexplode(both).alias("is_path", "pointer")
     )
 
-    present = F.explode(F.array_append(member_paths(F.col(BODY)), "")).alias("pointer")
+    present = F.explode(F.array_append(_pointers(documents), "")).alias("pointer")
     per_block = (
         slots.assign(documents, into="slot")
         .select("slot", present)
@@ -71,3 +73,13 @@ def request_preview(documents: DataFrame, requests: DataFrame) -> DataFrame:
             F.sum(F.col("n") * F.col("is_path")).alias("n_with_path"),
         )
     )
+
+
+def _pointers(documents: DataFrame) -> Column:
+    """The JSON Pointers of what a field list can name in a document."""
+    if is_schemaless(documents.schema):
+        return member_paths(F.col(BODY))
+    # In typed documents, a path passes through arrays.
+    body = F.to_json(F.struct(*map(column_named, documents.columns)), {"ignoreNullFields": "true"})
+    paths = path_types(body, position="~*")["path"]
+    return F.array_distinct(F.transform(paths, lambda path: F.replace(path, F.lit("/~*"))))

@@ -1,6 +1,6 @@
 """New boundaries for a table whose splits have grown too large or are too many.
 
-Both plans aim at splits of at most ``1 / parts`` of the documents. Pass their ``start_key`` values
+Both plans aim at splits of at most ``1 / parts`` of the documents. Pass ``boundaries_of`` a plan
 to ``resplit_table`` or ``create_table``.
 """
 

@@ -9,7 +9,7 @@ from docferry.functions.keys import KEY
 from docferry.functions.schemas import BODY, SCHEMALESS
 from docferry.jobs import tables
 from docferry.operators.hashing import with_hash_partition, with_partition_size
-from docferry.operators.layout import route_keys, split_contents
+from docferry.operators.layout import boundaries_of, route_keys, split_contents
 from docferry.plans import balance, resizing, split_points
 from docferry.plans.key_summary import estimate_split_points, summarize_load_keys
 from docferry.queries.workspace import Workspace
@@ -89,8 +89,7 @@ def rebalance_oversized_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     path = Workspace(spark, data_dir).table("user_docs", split=True)
     table = tables.existing_table(spark, path)
     plan = resizing.halve_oversized_splits(table.read(), table.layout, 32)
-    boundaries = [row.start_key for row in plan.select("start_key").dropna().collect()]
-    table = tables.resplit_table(spark, path, boundaries)
+    table = tables.resplit_table(spark, path, boundaries_of(plan))
     return split_contents(table.read(), table.layout).select("split_no", "start_key", "n_docs")
 
 
@@ -104,8 +103,7 @@ def presplit_from_estimated_keys(spark: SparkSession, data_dir: str) -> DataFram
     """Create an empty table with 32 splits that the keys of the lines will fill evenly."""
     work = Workspace(spark, data_dir)
     points = estimate_split_points(summarize_load_keys(work.texts("import_lines")), 32)
-    boundaries = [row.start_key for row in points.collect()]
-    tables.create_table(spark, work.output("presplit"), SCHEMALESS, boundaries)
+    tables.create_table(spark, work.output("presplit"), SCHEMALESS, boundaries_of(points))
     return points
 
 

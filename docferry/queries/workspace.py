@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docferry.jobs.tables import attach_table
-from docferry.operators.layout import Layout, ListedLayout, layout_from
+from docferry.operators.layout import Layout, boundaries_of, layout_from
 from docferry.queries.inputs import declared_schema
 from docferry.runtime import on_all_cores, scratch_path
 from docferry.sources.files import Location
@@ -38,15 +38,11 @@ class Workspace:
 
     def layout(self, name: str) -> Layout:
         """The splits that ``table_splits`` lists for a table."""
-        listed = self.rows("table_splits").where(F.col("table_name") == name)
-        return layout_from(listed.select("start_key"))
+        return layout_from(self._listed_splits(name))
 
     def boundaries(self, name: str) -> list[str]:
         """``layout`` as the boundaries of a table to be created."""
-        layout = self.layout(name)
-        if not isinstance(layout, ListedLayout):
-            raise ValueError(f"{name} has more splits than a table can record")
-        return layout.boundaries
+        return boundaries_of(self._listed_splits(name))
 
     def table(self, name: str, split: bool = False) -> str:
         """A table that starts with an input's documents and, with ``split``, its listed splits."""
@@ -75,5 +71,8 @@ class Workspace:
                 (staging / folder).move_to(inbox / folder)
             start(stream, self.output("checkpoint")).awaitTermination()
 
+    def _listed_splits(self, name: str) -> DataFrame:
+        return self.rows("table_splits").where(F.col("table_name") == name)
+
     def _input(self, name: str) -> str:
         return f"{self._data_dir}/{name}.parquet"

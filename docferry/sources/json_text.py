@@ -1,5 +1,6 @@
 """JSON text files: reading them as lines or whole files, and writing export folders."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from docferry.errors import SourceNotFound, Unfinished
 from docferry.sources.files import Location
 
+_log = logging.getLogger(__name__)
+
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The lines of files, or of all files below folders: line_id, file_name and raw_text.
@@ -49,13 +52,16 @@ def _read_text(spark: SparkSession, paths: str | Sequence[str], wholetext: bool)
     return spark.read.text(list(paths), wholetext, lineSep="\n", recursiveFileLookup=True)
 
 
-def write_lines(lines: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
+def write_lines(
+    lines: DataFrame, folder: str, subfolders: Sequence[str] = (), compression: str | None = None
+) -> None:
     """Write a text column to a new folder, which appears only once all its files are complete.
 
     Each partition becomes one file, and file names sort in the order of the partitions.
     """
     with Location(lines.sparkSession, folder).created_at_once() as draft:
-        lines.write.partitionBy(*subfolders).text(str(draft))
+        lines.write.partitionBy(*subfolders).text(str(draft), compression)
+    _log.info("wrote %s", folder)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ keep their files. Streams add to a backlog instead, which is merged on read unti
 """
 
 import functools
+import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -23,6 +24,8 @@ from docferry.operators.winners import keep_winners
 from docferry.runtime import unique_name
 from docferry.sources.files import Journal, Location
 
+_log = logging.getLogger(__name__)
+
 SPLIT = "_split"
 # A precedence column: the table version that a document arrives with; null for one in a split.
 ARRIVAL = "_arrival"
@@ -144,6 +147,7 @@ class Table:
             "progress": state.progress,
         }
         Journal(Location(self.spark, f"{self.path}/{_VERSIONS}")).add(state.version, record)
+        _log.info("published version %d of %s", state.version, state.path)
         return state
 
     @property

@@ -1,5 +1,6 @@
 """The bulk write behind every load: documents merged by key into a table's splits."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -12,6 +13,8 @@ from docferry.operators.key_spread import RANGE, measure_spread
 from docferry.operators.winners import keep_winners, settle_hot_keys
 from docferry.sources.table import ARRIVAL, SPLIT, Table
 
+_log = logging.getLogger(__name__)
+
 # A backlog is merged once it has this many loads, and for its size only above this many bytes.
 MAX_BACKLOG_LOADS = 1_000
 MIN_BACKLOG_BYTES = 128 * 2**20
@@ -79,6 +82,7 @@ def _merge(
     stored = table.read(splits=splits)
     n_rows = sum(arrivals.values()) + (stored.count() if table.folders else 0)
     spread = measure_spread(keys.union(stored.select(KEY)), n_rows)
+    _log.info("merging %d rows into %s in %d tasks", n_rows, table.path, spread.ranges.count)
 
     rivals = settle_hot_keys(incoming, spread.hot_keys, precedence)
     rivals = spread.shuffle(rivals.unionByName(stored, allowMissingColumns=True))

@@ -18,7 +18,7 @@ def test_a_table_moves_through_files_and_is_trimmed(spark, tmp_path, capsys):
 
     data = parquet_of(frame(spark, "_id string, field1 string, a struct<x int, y int>", *ROWS))
     run(f"attach {data} {{at}}/source --boundaries 5")
-    run("export-sorted {at}/source {at}/files --num-split 2")
+    run("export-sorted {at}/source {at}/files --num-split 2 --compression gzip")
     run("presplit {at}/source {at}/clone")
     assert json.loads(run("import {at}/files {at}/clone --tagged"))["n_rejected"] == 0
     assert contents(read_table(spark, f"{tmp_path}/clone")) == ROWS

@@ -40,9 +40,9 @@ def written_plans(monkeypatch):
     written = {}
 
     def recording(write):
-        def record_and_write(writer, path):
+        def record_and_write(writer, path, *options):
             written[path] = writer._df
-            write(writer, path)
+            write(writer, path, *options)
 
         return record_and_write
 

@@ -132,6 +132,10 @@ def test_a_presplit_table_is_empty_and_an_existing_one_is_left_alone(spark, tabl
     assert create_presplit_table(spark, sink, table.path).version == table.version
 
 
+def test_split_points_can_come_from_the_data(spark, table, sink):
+    assert create_presplit_table(spark, table.path, sink, splits=3).boundaries == ["2", "9"]
+
+
 def test_fields_unite_at_every_depth_but_never_change_type(spark, sink):
     table = create_table(spark, sink, StructType.fromDDL("_id string, a struct<x int>"))
     wider = table.with_fields(StructType.fromDDL("b int, a struct<y int>"))
