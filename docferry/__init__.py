@@ -7,7 +7,7 @@ from docferry.jobs.copies import copy_resumably, copy_table, copy_with_links, re
 from docferry.jobs.copy_requests import run_copy_requests
 from docferry.jobs.daily_loads import import_daily_loads, load_log
 from docferry.jobs.exports import export_json, export_sorted
-from docferry.jobs.imports import import_json, import_json_files
+from docferry.jobs.imports import import_json, import_json_files, import_large_json_files
 from docferry.jobs.recovery import (
     apply_differential,
     backup_differential,
@@ -51,6 +51,7 @@ __all__ = [
     "import_daily_loads",
     "import_json",
     "import_json_files",
+    "import_large_json_files",
     "load_log",
     "migrate_table",
     "read_manifest",

@@ -1,6 +1,7 @@
 """The command line: ``docferry <job> ...``. Spark itself is configured by ``spark-submit``."""
 
 import argparse
+import functools
 import json
 import logging
 import sys
@@ -14,12 +15,19 @@ from docferry.functions.keys import KEY
 from docferry.functions.schemas import SCHEMALESS
 from docferry.jobs.copies import copy_table
 from docferry.jobs.exports import DEFAULT_SORT_FIELD, export_json, export_sorted
-from docferry.jobs.imports import import_json, import_json_files
+from docferry.jobs.imports import import_json, import_json_files, import_large_json_files
 from docferry.jobs.repair import repair_replica
 from docferry.jobs.split_backups import backup_by_split, restore_split_backup
 from docferry.jobs.tables import attach_table, compact_table, create_presplit_table, unused_folders
 from docferry.sources.table import Table
 
+_IMPORTS = {
+    "lines": import_json,
+    "multiline": import_json_files,
+    "large-multiline": import_large_json_files,
+    "damaged-multiline": functools.partial(import_json_files, salvage=True),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 0 on success, 1 if it was refused and 2 for bad usage."""
@@ -54,8 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--key-field", default=KEY, help="the path that becomes the key")
     load.add_argument("--schema", help="the fields in DDL; by default those of the sink")
     load.add_argument("--tagged", action="store_true", help="the input is an export")
-    load.add_argument("--multiline", action="store_true", help="documents are not one per line")
-    load.add_argument("--salvage", action="store_true", help="--multiline, using damaged files too")
+    load.add_argument("--form", choices=_IMPORTS, default="lines", help="how files hold documents")
     load.add_argument("--refuse-repeats", action="store_true", help="fail if a key comes twice")
     load.add_argument("--quarantine", help="a new folder for the rejected lines")
 
@@ -84,14 +91,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _import(
-    spark: SparkSession, schema: str | None, multiline: bool, salvage: bool, **options: object
-) -> None:
-    options["schema"] = schema and StructType.fromDDL(schema)
-    if multiline or salvage:
-        imported = import_json_files(spark, salvage=salvage, **options)
-    else:
-        imported = import_json(spark, **options)
+def _import(spark: SparkSession, form: str, schema: str | None, **options: object) -> None:
+    imported = _IMPORTS[form](spark, schema=schema and StructType.fromDDL(schema), **options)
     n_rejected = spark.read.parquet(imported.quarantine).count()
     print(json.dumps({"n_rejected": n_rejected, "quarantine": imported.quarantine}))
 

@@ -148,11 +148,11 @@ def parse_object(
     ``drop_misfits``, only itself.
     """
     marked = _with_quoted_numbers(_with_marks(text)) if exact_numbers else _with_marks(text)
-    at_once = _parse_strictly(marked, shape)
-    if not drop_misfits:
-        return at_once
-    top_level = _parse_strictly(marked, _one_level(shape))
-    return F.coalesce(at_once, _level_by_level(top_level, _with_end(shape)))
+    parsed = _parse_strictly(marked, shape)
+    if drop_misfits:
+        top_level = _parse_strictly(marked, _one_level(shape))
+        parsed = F.coalesce(parsed, _level_by_level(top_level, _with_end(shape)))
+    return F.when(_ends_like_object(text), parsed)
 
 
 def is_object(text: Column) -> Column:
@@ -174,7 +174,8 @@ def read_key(text: Column, path: str) -> Column:
     """
     names = path.split(".")
     shape = functools.reduce(lambda inner, name: T.StructType().add(name, inner), names[::-1], TEXT)
-    found = functools.reduce(lambda parent, name: parent[name], names, _parse_strictly(text, shape))
+    parsed = F.when(_ends_like_object(text), _parse_strictly(text, shape))
+    found = functools.reduce(lambda parent, name: parent[name], names, parsed)
     exact = read_path(text, path, JsonValue.key)
     return let(found, lambda key: F.when(key.rlike(_MAY_BE_NO_KEY), exact).otherwise(key))
 
@@ -196,9 +197,12 @@ def _parse_strictly(text: Column, shape: T.DataType) -> Column:
         value, follower = F.get(parsed[_VALUES], 0), F.get(parsed[_VALUES], 1)
         return F.when(parsed[_DAMAGE].isNull() & follower[_END].isNotNull(), value)
 
-    # The parser reports failures by exceptions, which are slow. Most of them can be foreseen.
-    may_be_object = text.endswith("}") | text.rlike(r"\}\s+\z")
-    return F.when(may_be_object, let(F.from_json(wrapped, envelope, _STRICT), unwrap))
+    return let(F.from_json(wrapped, envelope, _STRICT), unwrap)
+
+
+def _ends_like_object(text: Column) -> Column:
+    """Foresees most failures of the parser, which reports each one by a slow exception."""
+    return text.endswith("}") | text.rlike(r"\}\s+\z")
 
 
 def _with_end(shape: T.DataType) -> T.DataType:

@@ -12,6 +12,7 @@ from docferry.functions.keys import ALL_KEYS, KEY, KeyRange
 from docferry.functions.schemas import SCHEMALESS, keyed_schema
 from docferry.jobs.quarantine import quarantine_path, write_report
 from docferry.operators.file_documents import lines_of_salvaged_files, lines_of_sound_files
+from docferry.operators.large_files import PIECE_SEPARATOR, lines_of_large_files
 from docferry.operators.lines import (
     BLANK,
     LINE_ID,
@@ -105,14 +106,26 @@ def import_json_files(
 ) -> Imported:
     """``import_json`` for files whose documents span lines, share a line or form one array.
 
-    A file with anything else in it goes to the quarantine whole, as ``refused_file``. With
-    ``salvage`` its intact documents are loaded, and only the ``damaged`` text is set aside.
+    Each file is read as one row. One with anything else in it goes to the quarantine whole, as
+    ``refused_file``. With ``salvage`` only its ``damaged`` text does, and the rest is loaded.
     """
     files = source if isinstance(source, DataFrame) else read_files(spark, source)
     lines = lines_of_salvaged_files(files, key_field) if salvage else lines_of_sound_files(files)
     return import_json(spark, lines, sink, key_field, **options)
 
 
+def import_large_json_files(
+    spark: SparkSession, source: str, sink: str, key_field: str = KEY, **options: object
+) -> Imported:
+    """``import_json_files`` for files of any size, each of which is read by many tasks.
+
+    That takes several more passes over the text, and a damaged file cannot be salvaged. A document
+    has to be smaller than the blocks that Spark reads, which by default have at least 4 MB.
+    """
+    lines = lines_of_large_files(read_lines(spark, source, PIECE_SEPARATOR))
+    return import_json(spark, lines, sink, key_field, **options)
+
+
 def prepare_sink(
     spark: SparkSession, sink: str, schema: StructType | None, key_field: str, tagged: bool
 ) -> tuple[Table, LineFormat]:

@@ -12,7 +12,7 @@ from docferry.sources.files import Location
 _log = logging.getLogger(__name__)
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_lines(spark: SparkSession, paths: str | Sequence[str], separator: str = "\n") -> DataFrame:
     """The lines of files, or of all files below folders: line_id, file_name and raw_text.
 
     ``line_id`` orders the lines by file name and then by their place in the file. It is a struct,
@@ -23,7 +23,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
     )
-    return _read_text(spark, paths, wholetext=False).select(
+    return _read_text(spark, paths, lineSep=separator).select(
         line_id.alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         _checked_text().alias("raw_text"),
@@ -44,12 +44,12 @@ def _checked_text() -> Column:
     return F.coalesce(F.try_validate_utf8("value"), marked)
 
 
-def _read_text(spark: SparkSession, paths: str | Sequence[str], wholetext: bool) -> DataFrame:
+def _read_text(spark: SparkSession, paths: str | Sequence[str], **options: object) -> DataFrame:
     if not isinstance(paths, list | tuple):
         if not Location(spark, paths).exists():
             raise SourceNotFound(f"{paths} does not exist")
         paths = [str(paths)]
-    return spark.read.text(list(paths), wholetext, lineSep="\n", recursiveFileLookup=True)
+    return spark.read.text(list(paths), recursiveFileLookup=True, **options)
 
 
 def write_lines(
