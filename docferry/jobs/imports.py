@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,7 @@ from docferry.sources.table import ARRIVAL, Table
 from docferry.sources.upsert import upsert
 
 
-@dataclass(frozen=True)
-class LineCounts:
+class LineCounts(NamedTuple):
     """What became of a load's distinct lines; each is in exactly one count."""
 
     skipped: int

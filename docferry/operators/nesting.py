@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docferry.operators.key_spread import measure_spread
+
 
 def nest_children(
     parents: DataFrame, children: DataFrame, parent_key: str, child_key: str, into: str
@@ -14,9 +16,18 @@ def nest_children(
     """
     child = F.struct(*[name for name in children.columns if name != child_key])
     keyed = children.select(F.col(child_key).alias(parent_key), child.alias("_child"))
+    wanted = _without_hot_orphans(keyed, parents, parent_key)
     # The join leaves the rows partitioned by parent, so gathering them takes no second shuffle.
-    families = parents.join(keyed.hint("merge"), parent_key, "left")
+    families = parents.join(wanted.hint("merge"), parent_key, "left")
     return families.groupBy(parent_key).agg(
         *[F.first(name).alias(name) for name in parents.columns if name != parent_key],
         F.sort_array(F.collect_list("_child")).alias(into),
     )
+
+
+def _without_hot_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Drop frequent placeholder keys now, as the join would first send each to a single task."""
+    text = F.col(key).cast("string")
+    hot_keys = measure_spread(children.select(text).dropna(), children.count()).hot_keys
+    with_parent = {found for (found,) in parents.where(text.isin(hot_keys)).select(text).collect()}
+    return children.where(~text.isin(sorted(set(hot_keys) - with_parent)))

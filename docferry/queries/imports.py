@@ -18,7 +18,7 @@ from docferry.operators.nesting import nest_children
 from docferry.queries.display import displayed
 from docferry.queries.inputs import declared_schema
 from docferry.queries.workspace import Workspace
-from docferry.runtime import local_frame
+from docferry.runtime import local_frame, run_together
 from docferry.sources.json_text import write_lines
 from docferry.sources.placement import with_stored_place
 
@@ -133,8 +133,10 @@ def import_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = work.texts("import_lines")
     imported = import_json(spark, lines, work.output("loose"), count_lines=True)
     rejected = spark.read.parquet(imported.quarantine)
-    if rejected.count() != imported.counts.rejected:
-        raise VerificationFailed(f"{imported.quarantine} does not agree with {imported.counts}")
+    distinct = work.rows("import_lines").select("line_id").distinct()
+    n_lines, n_rejected = run_together(spark, [distinct.count, rejected.count])
+    if (n_lines, n_rejected) != (sum(imported.counts), imported.counts.rejected):
+        raise VerificationFailed(f"{n_lines} lines, {n_rejected} kept aside, but {imported.counts}")
     return rejected.select("line_id", "file_name", "reason", "raw_text")
 
 

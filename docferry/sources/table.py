@@ -182,7 +182,7 @@ class Table:
         parts = [self._scan(folders)] if folders else []
         if in_base:
             parts.append(self.layout.restrict(self._scan([self.base]), in_base))
-        documents = functools.reduce(DataFrame.union, parts or [self._scan([]).limit(0)])
+        documents = functools.reduce(DataFrame.unionByName, parts or [self._scan([]).limit(0)])
         if self.backlog:
             recent = self.layout.restrict(self.read_backlog(), wanted)
             rivals = documents.unionByName(recent, allowMissingColumns=True)

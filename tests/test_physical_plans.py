@@ -14,7 +14,7 @@ from docferry.operators.layout import ListedLayout, route_keys
 from docferry.operators.nesting import nest_children
 from docferry.operators.winners import keep_winners
 from docferry.plans.split_points import equal_count_splits
-from tests.support import attached_table, parquet_of
+from tests.support import attached_table, contents, parquet_of
 
 
 def plan_of(rows):
@@ -101,3 +101,12 @@ def test_nesting_shuffles_each_side_once_and_broadcasts_neither(spark, source):
     rows = spark.read.parquet(source)
     plan = plan_of(nest_children(rows.select("a.x"), rows.select("a.*"), "x", "y", "children"))
     assert (count_nodes(plan, "Exchange"), count_nodes(plan, "BroadcastExchange")) == (2, 0)
+
+
+def test_a_flood_of_orphans_is_dropped_before_the_shuffle(spark):
+    parent = F.when(F.col("id") < 10_000, -1).when(F.col("id") < 20_000, 0).otherwise(F.col("id"))
+    children = spark.range(30_000).select(parent.alias("parent"), F.col("id").alias("n"))
+    children = spark.read.parquet(parquet_of(children))
+    nested = nest_children(spark.range(2), children, "id", "parent", "children")
+    assert re.search(r"Condition : .*NOT .*= -1\)", plan_of(nested))
+    assert contents(nested.select("id", F.size("children"))) == [(0, 10_000), (1, 0)]
