@@ -29,18 +29,17 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def strict_decoder() -> json.JSONDecoder:
-    """A decoder of RFC 8259 text that yields ``Number`` for every number."""
-    return json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_refuse)
+def per_row(function: Callable, result_type: str, **hooks: Callable) -> Callable[..., Column]:
+    """An Arrow-batched UDF that calls ``function(decoder, *values)`` for each row.
 
-
-def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
-    """An Arrow-batched UDF that calls ``function(decoder, *values)`` for each row."""
+    The decoder takes only RFC 8259 text. Unless ``hooks`` say otherwise, it yields ``Number``s.
+    """
+    hooks = {"parse_int": Number, "parse_float": Number, "parse_constant": _refuse} | hooks
     kind = T.DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(kind)
 
     def over_batch(*columns: pa.Array) -> pa.Array:
-        decoder = strict_decoder()
+        decoder = json.JSONDecoder(**hooks)
         rows = zip(*(column.to_pylist() for column in columns), strict=True)
         return pa.array([function(decoder, *row) for row in rows], arrow_type)
 
@@ -50,8 +49,10 @@ def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
 
 def object_or_empty(decoder: json.JSONDecoder, text: str | None) -> dict:
     """The object that the text is. Any other text counts as an empty object."""
+    if not text or not text.lstrip().startswith("{"):
+        return {}
     try:
-        value = decoder.decode(text or "")
+        value = decoder.decode(text)
     except (ValueError, RecursionError):
         return {}
     return value if type(value) is dict else {}

@@ -263,7 +263,7 @@ def _without_inner_marks(text: Column) -> Column:
 
 
 def _with_quoted_numbers(marked: Column) -> Column:
-    """Turn the numbers into strings without a mark, which the parser passes on digit for digit."""
-    value = rf"(?<=[\s:,\[]){NUMBER_TOKEN}(?=\s*+[,\]}}])"
-    skipped = rf'(?:{STRING_TOKEN}|[^"\d-]++|(?!{value})[\d-])*+'
+    """Turn all but plain integers into strings without a mark, whose digits the parser keeps."""
+    value = rf"(?<=[\s:,\[])(?=-0|-?\d++[.eE]){NUMBER_TOKEN}(?=\s*+[,\]}}])"
+    skipped = rf'(?:{STRING_TOKEN}|[^"\d-]++|(?!{value})[\d-]++)*+'
     return F.regexp_replace(marked, rf"\G({skipped})({value})", '$1"$2"')

@@ -2,9 +2,8 @@
 
 import json
 import re
+import secrets
 import sys
-from collections.abc import Callable
-from json.encoder import encode_basestring
 
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -22,96 +21,73 @@ _NOT_FINITE = {"NaN", "Infinity", "-Infinity"}
 
 _NUMBER = re.compile(NUMBER_TOKEN, re.ASCII)
 
+# To keep its digits, a number is held as a string between two of these, which no input will guess.
+_FENCE = secrets.token_hex(12)
 
-def _dump(root: dict, convert: Callable[[object], object]) -> bytes:
-    """The JSON text of ``root`` after ``convert`` has been applied to every value, top down."""
-    pieces, pending = [], [("", root)]
-    while pending:
-        before, *content = pending.pop()
-        pieces.append(before)
-        if not content:
-            continue
-        value = convert(content[0])
-        if type(value) is dict:
-            entries = [(f",{encode_basestring(name)}:", item) for name, item in value.items()]
-            opening, closing = "{}"
-        elif type(value) is list:
-            entries = [(",", item) for item in value]
-            opening, closing = "[]"
-        else:
-            pieces.append(_scalar_text(value))
-            continue
-        if entries:
-            entries[0] = (entries[0][0][1:], entries[0][1])
-        pieces.append(opening)
-        pending += [(closing,), *reversed(entries)]
-    # Half a surrogate pair has no UTF-8 form; this writes it as the JSON escape it came from.
-    return "".join(pieces).encode("utf-8", "backslashreplace")
 
+def tag_document(key: Column, body: Column) -> Column:
+    """A schemaless document as one line of tagged JSON, its 64-bit integers under ``$long``.
 
-def _scalar_text(value: object) -> str:
-    if type(value) is str:
-        return encode_basestring(value)
-    return value if type(value) is Number else json.dumps(value)
+    A body should have no member ``_id``. If it has, that name gains a ``$`` rather than being lost.
+    """
 
+    def tag_members(decoder, key, text):
+        # Next to the key, a lone member of the body cannot pass for a tag, so its escape is undone.
+        members = _untagged(object_or_empty(decoder, text))
+        renamed = {"$" + n if n.lstrip("$") == KEY else n: value for n, value in members.items()}
+        return _json_text({KEY: key} | renamed)
 
-def _tag_name(value: object) -> str | None:
-    if type(value) is dict and len(value) == 1:
-        (name,) = value
-        if name.startswith("$"):
-            return name
-    return None
+    hooks = {"parse_int": _tagged_integer, "parse_float": _fenced, "object_hook": _escaped}
+    return per_row(tag_members, "string", **hooks)(key, body)
 
 
-def _tagged(value: object) -> object:
-    if type(value) is Number and value.is_long():
-        return Number(f'{{"$long":"{value}"}}')
-    name = _tag_name(value)
-    return {"$" + name: value[name]} if name else value
+def untag_document(line: Column) -> Column:
+    """The plain JSON body that a line of tagged JSON stands for; null if it is unreadable."""
 
+    def untag_members(decoder, text):
+        members = object_or_empty(decoder, text)
+        body = {n[1:] if n.lstrip("$") == KEY else n: v for n, v in members.items() if n != KEY}
+        return _json_text(body) if members else None
 
-def _untagged(value: object) -> object:
-    name = _tag_name(value)
-    if name is None:
-        return value
-    content = value[name]
-    if name.startswith("$$"):
-        return {name[1:]: content}
-    if type(content) is str:
-        if name in _NUMBER_TAGS and _NUMBER.fullmatch(content):
-            return Number(content)
-        if name in _STRING_TAGS or (name in ("$float", "$double") and content in _NOT_FINITE):
-            return content
-    raise ValueError(f"unreadable {name}")
+    hooks = {"parse_int": _fenced, "parse_float": _fenced, "object_hook": _untagged}
+    return per_row(untag_members, "string", **hooks)(line)
 
 
-def tag_document(key: Column, body: Column) -> Column:
-    """A schemaless document as one line of tagged JSON, its 64-bit integers under ``$long``.
+def _fenced(number: str) -> str:
+    return _FENCE + number + _FENCE
 
-    A body should have no member ``_id``. If it has, that name gains a ``$`` rather than being lost.
-    """
 
-    def tag_members(decoder, key, text):
-        document = {KEY: key}
-        for name, value in object_or_empty(decoder, text).items():
-            document["$" + name if name.lstrip("$") == KEY else name] = value
-        return _dump(document, _tagged)
+def _json_text(document: dict) -> bytes:
+    text = json.dumps(document, ensure_ascii=False, separators=(",", ":"))
+    text = text.replace(f'"{_FENCE}', "").replace(f'{_FENCE}"', "")
+    # Half a surrogate pair has no UTF-8 form; this writes it as the JSON escape it came from.
+    return text.encode("utf-8", "backslashreplace")
 
-    return per_row(tag_members, "string")(key, body)
 
+def _tagged_integer(digits: str) -> object:
+    return {"$long": digits} if Number(digits).is_long() else _fenced(digits)
 
-def untag_document(line: Column) -> Column:
-    """The plain JSON body that a line of tagged JSON stands for; null if a tag is unreadable."""
 
-    def untag_members(decoder, text):
-        body = {
-            name[1:] if name.lstrip("$") == KEY else name: value
-            for name, value in object_or_empty(decoder, text).items()
-            if name != KEY
-        }
-        try:
-            return _dump(body, lambda value: value if value is body else _untagged(value))
-        except ValueError:
-            return None
-
-    return per_row(untag_members, "string")(line)
+def _lone_dollar_name(members: dict) -> str | None:
+    name = next(iter(members), "")
+    return name if len(members) == 1 and name.startswith("$") else None
+
+
+def _escaped(members: dict) -> dict:
+    name = _lone_dollar_name(members)
+    return {"$" + name: members[name]} if name else members
+
+
+def _untagged(members: dict) -> object:
+    name = _lone_dollar_name(members)
+    if name is None:
+        return members
+    content = members[name]
+    if name.startswith("$$"):
+        return {name[1:]: content}
+    if type(content) is str and not content.startswith(_FENCE):
+        if name in _NUMBER_TAGS and _NUMBER.fullmatch(content):
+            return _fenced(content)
+        if name in _STRING_TAGS or (name in ("$float", "$double") and content in _NOT_FINITE):
+            return content
+    raise ValueError(f"unreadable {name}")

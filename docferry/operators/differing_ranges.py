@@ -47,8 +47,7 @@ def _prefix_groups(keys: DataFrame) -> DataFrame:
         F.row_number().over(in_order).alias("keys_so_far"),
         F.sum("differs").over(in_order).alias("differing_so_far"),
         _common_length(F.col(KEY), F.lag(KEY).over(in_order)).alias("with_previous"),
-        _common_length(F.col(KEY), F.lead(KEY).over(in_order)).alias("with_next"),
-    )
+    ).withColumn("with_next", F.lead("with_previous", default=-1).over(in_order))
     shallowest = F.least("with_previous", "with_next") + 1
     # A key at the edge of a bucket cannot see its neighbour, so it reports at every depth.
     deepest = F.when(shallowest == 0, F.length(KEY)).otherwise(

@@ -15,6 +15,7 @@ from docferry.functions.field_paths import path_tree
 from docferry.functions.json_bodies import count_scalars, keep_json_paths, without_member
 from docferry.functions.json_trees import leaves
 from docferry.functions.json_values import JsonValue, is_object, read_key, read_path
+from docferry.functions.schemaless_tags import tag_document, untag_document
 from docferry.operators.lines import LineFormat, accepted_documents, classify_lines, parse_lines
 from tests import brute_force as slow
 from tests.awkward_tables import NOT_OBJECTS, ODD_BODIES, ODD_LINES
@@ -22,6 +23,7 @@ from tests.support import contents, evaluate, lines_of, records
 
 QUOTE_BY_CODE = "\\u%04x" % ord('"')
 NAMES = ['"_id"', '"a"', '"b"', '"A"', '""', '" a"', '"\\" "', '"\\u%04xid"' % ord("_")]
+NAMES += ['"$long"', '"$$a"']
 SCALARS = [
     *["null", "true", "false", "7", "-7", "7.0", "0.10", "-0.0", "1e3"],
     *["1E-400", "9" * 19, "9" * 50, '"é"'],
@@ -114,6 +116,12 @@ def test_kept_paths_hold_their_exact_values(spark, texts):
         assert slow.typed_leaves(slow.load(body)) == wanted, text
 
 
+def test_tagging_a_schemaless_document_can_be_undone_exactly(spark, objects):
+    bodies = evaluate(spark, lambda text: untag_document(tag_document(F.lit("key"), text)), objects)
+    for text, body in zip(objects, bodies, strict=True):
+        assert slow.typed_leaves(slow.load(body)) == slow.typed_leaves(slow.load(text)), text
+
+
 def test_scalars_are_counted_at_any_depth(spark, objects):
     expected = [slow.count_scalars(slow.load(text)) for text in objects]
     assert evaluate(spark, count_scalars, objects) == expected
