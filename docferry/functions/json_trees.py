@@ -1,4 +1,4 @@
-"""Listing the paths and leaves of a schemaless document.
+"""Finding paths and leaves in a schemaless document.
 
 Built-in expressions can only recurse as deep as a schema says, so each document is walked in an
 Arrow-batched UDF. Grouping, joining and sorting the results stays with Spark.
@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark import cloudpickle
 from pyspark.sql import Column
 
-from docferry.functions.json_udfs import Number, object_or_empty, per_row
+from docferry.functions.json_udfs import Number, fenced, json_text, object_or_empty, per_row
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -95,6 +95,26 @@ def member_paths(body: Column) -> Column:
     return per_row(list_member_paths, "array<string>")(body)
 
 
+def mask_json_paths(body: Column, paths: Column) -> Column:
+    """``keep_json_paths`` for paths that differ from row to row, each an array of names."""
+
+    def keep_listed(decoder, text, listed):
+        return json_text(_kept(object_or_empty(decoder, text), listed))
+
+    return per_row(keep_listed, "string", parse_int=fenced, parse_float=fenced)(body, paths)
+
+
+def _kept(members: dict, paths: list[list[str]]) -> dict:
+    kept = {}
+    for name, value in members.items():
+        below = [path[1:] for path in paths if path[0] == name]
+        if [] in below:
+            kept[name] = value
+        elif below and type(value) is dict and (inner := _kept(value, below)):
+            kept[name] = inner
+    return kept
+
+
 def leaves(body: Column) -> Column:
     """The scalars, nulls and empty containers of a body, with JSON Pointer, type and value."""
 

@@ -4,6 +4,7 @@ Modules that do so are pickled along with their UDFs, so that executors need no
 """
 
 import json
+import secrets
 import sys
 from collections.abc import Callable
 
@@ -16,6 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Text that no input can be expected to guess.
+FENCE = secrets.token_hex(12)
+
 
 class Number(str):
     """A JSON number, kept as the text it was written with."""
@@ -56,3 +60,16 @@ def object_or_empty(decoder: json.JSONDecoder, text: str | None) -> dict:
     except (ValueError, RecursionError):
         return {}
     return value if type(value) is dict else {}
+
+
+def fenced(number: str) -> str:
+    """A number in a form that ``json_text`` writes back digit for digit."""
+    return FENCE + number + FENCE
+
+
+def json_text(document: dict) -> bytes:
+    """A document whose numbers are ``fenced`` as one line of JSON."""
+    text = json.dumps(document, ensure_ascii=False, separators=(",", ":"))
+    text = text.replace(f'"{FENCE}', "").replace(f'{FENCE}"', "")
+    # Half a surrogate pair has no UTF-8 form; this writes it as the JSON escape it came from.
+    return text.encode("utf-8", "backslashreplace")

@@ -1,14 +1,12 @@
 """Tagged JSON for documents without a schema, whose depth is not known in advance."""
 
-import json
 import re
-import secrets
 import sys
 
 from pyspark import cloudpickle
 from pyspark.sql import Column
 
-from docferry.functions.json_udfs import Number, object_or_empty, per_row
+from docferry.functions.json_udfs import FENCE, Number, fenced, json_text, object_or_empty, per_row
 from docferry.functions.json_values import NUMBER_TOKEN
 from docferry.functions.keys import KEY
 
@@ -21,9 +19,6 @@ _NOT_FINITE = {"NaN", "Infinity", "-Infinity"}
 
 _NUMBER = re.compile(NUMBER_TOKEN, re.ASCII)
 
-# To keep its digits, a number is held as a string between two of these, which no input will guess.
-_FENCE = secrets.token_hex(12)
-
 
 def tag_document(key: Column, body: Column) -> Column:
     """A schemaless document as one line of tagged JSON, its 64-bit integers under ``$long``.
@@ -35,9 +30,9 @@ def tag_document(key: Column, body: Column) -> Column:
         # Next to the key, a lone member of the body cannot pass for a tag, so its escape is undone.
         members = _untagged(object_or_empty(decoder, text))
         renamed = {"$" + n if n.lstrip("$") == KEY else n: value for n, value in members.items()}
-        return _json_text({KEY: key} | renamed)
+        return json_text({KEY: key} | renamed)
 
-    hooks = {"parse_int": _tagged_integer, "parse_float": _fenced, "object_hook": _escaped}
+    hooks = {"parse_int": _tagged_integer, "parse_float": fenced, "object_hook": _escaped}
     return per_row(tag_members, "string", **hooks)(key, body)
 
 
@@ -47,25 +42,14 @@ def untag_document(line: Column) -> Column:
     def untag_members(decoder, text):
         members = object_or_empty(decoder, text)
         body = {n[1:] if n.lstrip("$") == KEY else n: v for n, v in members.items() if n != KEY}
-        return _json_text(body) if members else None
+        return json_text(body) if members else None
 
-    hooks = {"parse_int": _fenced, "parse_float": _fenced, "object_hook": _untagged}
+    hooks = {"parse_int": fenced, "parse_float": fenced, "object_hook": _untagged}
     return per_row(untag_members, "string", **hooks)(line)
 
 
-def _fenced(number: str) -> str:
-    return _FENCE + number + _FENCE
-
-
-def _json_text(document: dict) -> bytes:
-    text = json.dumps(document, ensure_ascii=False, separators=(",", ":"))
-    text = text.replace(f'"{_FENCE}', "").replace(f'{_FENCE}"', "")
-    # Half a surrogate pair has no UTF-8 form; this writes it as the JSON escape it came from.
-    return text.encode("utf-8", "backslashreplace")
-
-
 def _tagged_integer(digits: str) -> object:
-    return {"$long": digits} if Number(digits).is_long() else _fenced(digits)
+    return {"$long": digits} if Number(digits).is_long() else fenced(digits)
 
 
 def _lone_dollar_name(members: dict) -> str | None:
@@ -85,9 +69,9 @@ def _untagged(members: dict) -> object:
     content = members[name]
     if name.startswith("$$"):
         return {name[1:]: content}
-    if type(content) is str and not content.startswith(_FENCE):
+    if type(content) is str and not content.startswith(FENCE):
         if name in _NUMBER_TAGS and _NUMBER.fullmatch(content):
-            return _fenced(content)
+            return fenced(content)
         if name in _STRING_TAGS or (name in ("$float", "$double") and content in _NOT_FINITE):
             return content
     raise ValueError(f"unreadable {name}")

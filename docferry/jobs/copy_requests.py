@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docferry.functions.keys import KEY
-from docferry.functions.schemas import is_schemaless
 from docferry.jobs.quarantine import write_report
 from docferry.jobs.tables import open_source
 from docferry.operators.projection import masked_fields
@@ -39,8 +38,6 @@ def run_copy_requests(
     with the source's fields and ``_request_id``. A request without a sink is refused and listed.
     """
     origin = open_source(spark, source, sinks_folder)
-    if is_schemaless(origin.schema):
-        raise ValueError("a request queue needs a typed source; use copy_table for this one")
     root = Location(spark, sinks_folder)
     batch = root / "_batches" / unique_name("batch")
 

@@ -2,11 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from docferry.functions.expressions import column_named
 from docferry.functions.field_paths import FieldList, keep_paths, mask_member, path_tree
 from docferry.functions.json_bodies import keep_json_paths
+from docferry.functions.json_trees import mask_json_paths
 from docferry.functions.keys import KEY
 from docferry.functions.schemas import BODY, SCHEMALESS, is_schemaless
 
@@ -33,14 +34,17 @@ def project(documents: DataFrame, fields: FieldList) -> DataFrame:
 
 
 def masked_fields(schema: StructType, paths: Column) -> list[Column]:
-    """All fields but the key, with null for whatever a row's own array of ``paths`` leaves out.
+    """All fields but the key, less whatever a row's own array of ``paths`` leaves out.
 
     Each path is an array of names. No paths at all means all fields.
     """
-    return [
-        F.when(F.size(paths) == 0, column_named(field.name))
-        .otherwise(mask_member(column_named(field.name), field.dataType, paths, F.lit(field.name)))
-        .alias(field.name)
-        for field in schema
-        if field.name != KEY
-    ]
+
+    def masked(field: StructField) -> Column:
+        value = column_named(field.name)
+        if is_schemaless(schema) and field.name == BODY:
+            part = mask_json_paths(value, paths)
+        else:
+            part = mask_member(value, field.dataType, paths, F.lit(field.name))
+        return F.when(F.size(paths) == 0, value).otherwise(part)
+
+    return [masked(f).alias(f.name, metadata=f.metadata) for f in schema if f.name != KEY]

@@ -54,8 +54,8 @@ def request_preview(documents: DataFrame, requests: DataFrame) -> DataFrame:
 
     present = F.explode(F.array_append(_pointers(documents), "")).alias("pointer")
     per_block = (
-        slots.assign(documents, into="slot")
-        .select("slot", present)
+        slots.assign(documents, into="_slot")
+        .select(F.col("_slot").alias("slot"), present)
         .groupBy("pointer", "slot")
         .count()
         .join(questions, "pointer", "left_semi")

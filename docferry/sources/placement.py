@@ -21,6 +21,11 @@ def with_stored_place(table: Table) -> DataFrame:
     """
     if not table.in_key_order:
         raise ValueError(f"{table.path} is not laid out by split")
+    if not table.folders:
+        position = F.lit(0).cast("long")
+        places = {"split_no": F.lit(0), "pos_in_split": position, "stored_pos": position}
+        return table.read().withColumns(places)
+
     documents = table.read().select(
         "*",
         F.substring_index("_metadata.file_path", "/", -4).alias("_file"),

@@ -182,7 +182,7 @@ class Table:
         parts = [self._scan(folders)] if folders else []
         if in_base:
             parts.append(self.layout.restrict(self._scan([self.base]), in_base))
-        documents = functools.reduce(DataFrame.unionByName, parts or [self._scan([]).limit(0)])
+        documents = functools.reduce(DataFrame.unionByName, parts or [self._no_documents()])
         if self.backlog:
             recent = self.layout.restrict(self.read_backlog(), wanted)
             rivals = documents.unionByName(recent, allowMissingColumns=True)
@@ -205,6 +205,9 @@ class Table:
         reader = self.spark.read.schema(T.StructType([*self.schema, *more_fields]))
         return reader.parquet(*map(self._full_path, folders))
 
+    def _no_documents(self) -> DataFrame:
+        return self.spark.range(0).select().to(self.schema).limit(0)
+
     def _full_path(self, folder: str) -> str:
         return f"{self.path}/{folder}" if folder.startswith(_DATA) else folder
 

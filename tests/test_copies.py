@@ -5,7 +5,9 @@ import itertools
 import pytest
 
 from docferry import (
+    SCHEMALESS,
     Table,
+    attach_table,
     copy_resumably,
     copy_table,
     copy_with_links,
@@ -14,7 +16,10 @@ from docferry import (
     run_copy_requests,
 )
 from docferry.errors import SchemaConflict, SinkExists, SourceNotFound, Unfinished
+from docferry.functions.schemas import is_schemaless
 from docferry.operators import layout
+from tests import brute_force as slow
+from tests.awkward_tables import ODD_BODIES
 from tests.support import attached_table, contents, frame, local_path, parquet_of, split_table
 
 COLUMNS = "_id string, n int"
@@ -118,3 +123,20 @@ def test_a_request_queue_can_be_served_in_two_parts(spark, sink, monkeypatch, ma
     assert list(run_copy_requests(spark, source, second, sink).sinks) == ["main"]
     expected = [("1", 1, 1), ("10", 2, 1), ("2", None, 3), ("9", None, 3)]
     assert contents(Table.open(spark, f"{sink}/main")) == expected
+
+
+def test_queued_copies_of_schemaless_documents_equal_single_copies(spark, tmp_path, sink):
+    def values(table):
+        bodies = contents(table.read().select("_id", "body"))
+        return {key: slow.typed_leaves(slow.strict_object(body) or {}) for key, body in bodies}
+
+    rows = [(str(number), body) for number, body in enumerate(ODD_BODIES)]
+    data = parquet_of(frame(spark, "_id string, body string", *rows))
+    source = attach_table(spark, data, str(tmp_path / "source"), schema=SCHEMALESS).path
+    field_lists = ["", "field1.$long,meta.origin.site,big", "spec.size,spec,tags,list.*,a/b.~"]
+    requests = [(no, f"sink{no}", "1", None, fields) for no, fields in enumerate(field_lists)]
+    served = run_copy_requests(spark, source, frame(spark, REQUESTS, *requests), sink)
+    for _, name, *arguments in requests:
+        single = copy_table(spark, source, str(tmp_path / name), *arguments)
+        assert values(served.sinks[name]) == values(single)
+        assert is_schemaless(served.sinks[name].schema)

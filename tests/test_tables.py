@@ -13,6 +13,7 @@ from docferry import (
     Table,
     attach_table,
     compact_table,
+    copy_table,
     create_presplit_table,
     create_table,
     resplit_table,
@@ -132,6 +133,19 @@ def test_a_presplit_table_is_empty_and_an_existing_one_is_left_alone(spark, tabl
     assert create_presplit_table(spark, sink, table.path).version == table.version
 
 
+def test_an_empty_schemaless_table_stays_schemaless_when_copied(spark, tmp_path, sink):
+    empty = create_table(spark, str(tmp_path / "empty"), SCHEMALESS)
+    assert copy_table(spark, empty.path, sink).schema == SCHEMALESS
+
+
+def test_partitioned_parquet_can_be_attached_and_widened(spark, tmp_path, sink):
+    data = str(tmp_path / "by n")
+    frame(spark, COLUMNS, *ROWS).write.partitionBy("n").parquet(data)
+    attach_table(spark, data, sink, BOUNDARIES)
+    merged = copy_table(spark, parquet_of(frame(spark, "_id string, more int", ("4", 1))), sink)
+    assert contents(merged) == [(k, None, 1) if k == "4" else (k, n, None) for k, n in ROWS]
+
+
 def test_split_points_can_come_from_the_data(spark, table, sink):
     assert create_presplit_table(spark, table.path, sink, splits=3).boundaries == ["2", "9"]
 
