@@ -28,6 +28,7 @@ _ENDED_BY = {
 }
 
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 # Python refuses to convert thousands of digits, and no such number is a character.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -59,7 +60,9 @@ def read_blocks(html: str, is_noise) -> tuple[list[Element], list[Block]]:
     reader = _BlockReader(is_noise)
     # Browsers read marked sections as comments; the standard parser fails on unknown ones.
     reader.feed(_ENDLESS_REFERENCE.sub("�", html).replace("<![", "<!-["))
-    reader.close()
+    # A page that ends inside a tag or a comment has no more text.
+    if not _UNFINISHED_MARKUP.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     return reader.elements, reader.blocks
 

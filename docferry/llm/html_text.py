@@ -33,7 +33,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = 10
 _SIBLING_SHARE = 0.2
-_PROSE_CHARS = 80
+_SHORT_CHARS, _PROSE_CHARS = 25, 80
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def _scores(elements: list[Element], blocks: list[Block], density: list[float])
     points = [0.0] * len(elements)
     for block in blocks:
         earned = 1 + sum(map(block.text.count, ",，、")) + min(len(block.text) / 100, 3)
-        earned *= min(len(block.text) / 25, 1)
+        earned *= (len(block.text) - block.link_chars) / max(len(block.text), _SHORT_CHARS)
         ancestor = block.element
         for share in _ANCESTOR_SHARES:
             while ancestor and ancestor.tag in _TEXT_PARTS:
