@@ -22,7 +22,9 @@ from docferry.llm.frames import one_task_each, require_positive
 
 # A window reaches this many radii to either side, which tells near from far best.
 _REACH = 1.6
-_GROWTH = 1.2
+_GROWTH = 1.1
+# The first radius is gauged from one in so many vectors, which skips rounds that would find nothing.
+_SOUNDING = 64
 # A sorted array is addressed by pages, so that a vector's position in it takes one byte.
 _PAGES = 256
 
@@ -99,10 +101,10 @@ class CollisionIndex:
     ):
         self._ids, self._vectors, self.verified = ids, vectors, 0
         self._scaled = _in_unit_ball(vectors)
-        self._centre = self._scaled.mean(axis=0)
         lift = np.sqrt(np.maximum(1 - (self._scaled**2).sum(axis=1), 0))
-        self._directions = _directions(projections, vectors.shape[1] + 1, seed)
-        projected = self._directions @ np.column_stack([self._scaled, lift]).T
+        lifted = np.vstack([self._scaled.T, lift])
+        self._directions = _directions(projections, len(lifted), seed)
+        projected = self._directions @ lifted
 
         order = np.argsort(projected, axis=1)
         page_rows = math.ceil(len(ids) / _PAGES)
@@ -112,17 +114,18 @@ class CollisionIndex:
 
         normal = NormalDist()
         chance = 2 * normal.cdf(_REACH) - 1
-        deviation = math.sqrt(chance * (1 - chance) / projections)
+        # The squares of projections on a whole orthogonal basis have a fixed sum. That takes out
+        # the part of a count's variance which goes with them.
+        explained = 2 * (_REACH * normal.pdf(_REACH)) ** 2 * min(projections / len(lifted), 1)
+        deviation = math.sqrt((chance * (1 - chance) - explained) / projections)
         needed = chance - normal.inv_cdf(recall) * deviation
         self._threshold = max(math.floor(needed * projections), 0)
-        # Up to this share of the usual distance, hardly any vector passes the threshold by chance.
-        self._first_radius = normal.inv_cdf(0.5 + max(needed - 3 * deviation, 0.1) / 2) / _REACH
 
     def search(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and inner products of the best ``k`` vectors found, best first."""
         direction = _in_unit_ball(query[None])[0]
         centres = self._directions[:, :-1] @ direction
-        radius = self._first_radius * _distance(self._centre @ direction)
+        radius = _distance(np.sort(self._scaled[::_SOUNDING] @ direction)[-3:][0]) / _GROWTH
         unseen = self._ids != own_id
         best, scores = np.empty(0, np.int64), np.empty(0)
         while True:
@@ -161,11 +164,11 @@ def _in_unit_ball(vectors: np.ndarray) -> np.ndarray:
 
 
 def _directions(count: int, length: int, seed: int) -> np.ndarray:
-    """Gaussian directions, orthogonal in batches, which makes collision counts less noisy."""
+    """Random directions, orthogonal in batches, on which a unit vector projects with variance 1."""
     random = np.random.default_rng(seed)
     size = min(count, length)
     batches = [np.linalg.qr(random.normal(size=(length, size)))[0].T for _ in range(0, count, size)]
-    return np.vstack(batches)[:count] * np.sqrt(random.chisquare(length, (count, 1)))
+    return np.vstack(batches)[:count] * math.sqrt(length)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
