@@ -1,23 +1,22 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from tests.awkward_tables import write_tables
-from tests.support import start_spark
+from tests.support import given_tables, start_spark
+
+DEFAULT_DATA = "sf0.001,awkward,empty"
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--data",
-        default="sf0.001,awkward",
+        default=DEFAULT_DATA,
         help="data sets for the query tests: folders of TEST_DATA_DIR, 'awkward' or 'empty'",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--data", "sf0.001,awkward").split(",")
+        names = metafunc.config.getoption("--data", DEFAULT_DATA).split(",")
         metafunc.parametrize("data_dir", names, indirect=True, scope="session")
 
 
@@ -32,7 +31,7 @@ def spark():
 def data_dir(request, tmp_path_factory):
     """A folder with all input tables: given ones, or ones that the tests build."""
     if request.param not in ("awkward", "empty"):
-        return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+        return given_tables(request.param)
     folder = tmp_path_factory.mktemp(request.param)
     write_tables(folder, empty=request.param == "empty")
     return str(folder)

@@ -1,7 +1,10 @@
 """Helpers that the tests share."""
 
+import contextlib
 import datetime
+import io
 import json
+import os
 from collections import Counter
 from collections.abc import Callable
 from pathlib import Path
@@ -9,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +43,13 @@ def start_spark() -> SparkSession:
     return spark
 
 
+def given_tables(name: str) -> str:
+    """The folder of one of the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def records(rows: DataFrame) -> list[dict]:
     """A DataFrame's rows as plain Python values."""
     return rows.toArrow().to_pylist()
@@ -126,6 +137,13 @@ def evaluate(spark: SparkSession, read: Callable[[Column], Column], texts: list[
     return [row["result"] for row in sorted(results, key=lambda row: row["no"])]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with the details of each node."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def local_path(path: str) -> Path:
     """A path that the library gave out, for use without Spark."""
     return Path(str(path).removeprefix("file:"))
