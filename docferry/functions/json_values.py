@@ -29,8 +29,8 @@ NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 _MARK = " "
 
-# The names in the envelope around a text. No input can be expected to guess the last one.
-_VALUES, _DAMAGE, _END = "values", "damage", "end" + secrets.token_hex(8)
+# The names in the envelope around a text. No input can be expected to guess any of them.
+_VALUES, _DAMAGE, _END = (name + secrets.token_hex(8) for name in ("values", "damage", "end"))
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",

@@ -82,6 +82,7 @@ NOT_OBJECTS = [
     *['{"_id":"a"}],"x":[{}', '{"_id":"a"},{}]}', '{"_id":"a","x":NaN}', '{"_id":"a","x":01}'],
     *['{"_id":"a","x":"\t"}', '{"_id":"a","x":"\\q"}', '{"_id":"a","x":[1,]}', '{"_id":"a"} //'],
     *['{"_id":"a","x":{"y":tru}}', '{"_id":"a","x":+1}', '﻿{"_id":"a"}', '{"_id":[1,}]}'],
+    *['{"x":1}],"values":[{"y":1,"_id":"b"}', '{"_id":"a"}],"values":[{"_id":"c"}'],
 ]
 
 ODD_LINES = [
