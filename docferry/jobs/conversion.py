@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 from docferry.functions.schemas import SCHEMALESS, is_schemaless
 from docferry.jobs.tables import new_table, open_source
 from docferry.operators.typed_conversion import (
+    MIN_SHARE,
     VERBATIM,
     infer_typed_schema,
     to_schemaless,
@@ -14,17 +15,20 @@ from docferry.runtime import on_all_cores
 from docferry.sources.table import Table
 
 
-def convert_to_typed(spark: SparkSession, source: str, sink: str) -> Table:
+def convert_to_typed(
+    spark: SparkSession, source: str, sink: str, min_share: float = MIN_SHARE
+) -> Table:
     """Infer one schema from all documents and write them under it, so that scans can prune fields.
 
-    The source is read twice and needs no shuffle. No value is lost: see
-    ``operators.typed_conversion`` for where rare and mixed members go.
+    A member gets a column if at least ``min_share`` of its parent objects have it. The source is
+    read twice and not shuffled. No value is lost: see ``operators.typed_conversion`` for where rare
+    and mixed members go.
     """
     origin = open_source(spark, source, sink)
     if not is_schemaless(origin.schema):
         raise ValueError(f"{source} is already typed")
     documents = on_all_cores(origin.read())
-    typed = to_typed(documents, infer_typed_schema(documents))
+    typed = to_typed(documents, infer_typed_schema(documents, min_share))
     return new_table(spark, sink, typed.schema, origin.boundaries).with_base(typed).publish()
 
 

@@ -17,10 +17,6 @@ from docferry.functions.keys import KEY
 from docferry.functions.schemas import BODY
 from docferry.runtime import local_frame, materialize
 
-# The starting means are fitted in memory to the most common shapes, in a matrix of this size.
-MAX_SEED_CELLS = 2_000_000
-SEED_PASSES = 50
-
 # The fit is finished once no more than this share of the documents would change family.
 SETTLED_SHARE = 0.005
 
@@ -77,27 +73,15 @@ def _feature_numbers(names: Column, features: list[str]) -> Column:
 
 
 def _seed_centres(shapes: DataFrame, n_features: int, families: int) -> np.ndarray:
-    n_seeds = max(families, min(10_000, MAX_SEED_CELLS // max(n_features, 1)))
-    common = shapes.orderBy(F.desc("n_docs"), "shape").limit(n_seeds).collect()
-    if not common:
-        return np.zeros((1, n_features))
-    points = np.array([_vector(row.shape, n_features) for row in common])
-    weights = np.array([row.n_docs for row in common], dtype=float)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=1)
-
-    centres = points[:1]
-    while len(centres) < min(families, len(points)):
-        worst_served = np.argmax(weights * distances(centres).min(axis=1))
-        centres = np.vstack([centres, points[worst_served]])
-    for _ in range(SEED_PASSES):
-        membership = np.eye(len(centres))[distances(centres).argmin(axis=1)].T * weights
-        sizes = membership.sum(axis=1, keepdims=True)
-        if not sizes.all():
+    """The commonest shape, and then each time the one of all shapes that is served worst."""
+    centres, misfit = [], F.col("n_docs")
+    while len(centres) < families:
+        worst = shapes.where(misfit > 0).orderBy(misfit.desc(), "shape").first()
+        if worst is None:
             break
-        centres = membership @ points / sizes
-    return centres
+        centres.append(_vector(worst.shape, n_features))
+        misfit = F.col("n_docs") * _nearest(np.array(centres))["distance"]
+    return np.array(centres or [np.zeros(n_features)])
 
 
 def _vector(shape: list[int], n_features: int) -> np.ndarray:

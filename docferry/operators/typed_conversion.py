@@ -18,13 +18,14 @@ from docferry.functions.json_trees import path_types
 from docferry.functions.json_values import is_object
 from docferry.functions.keys import KEY
 from docferry.functions.schemas import BODY, SCHEMALESS
+from docferry.runtime import local_frame, materialize
+
+MIN_SHARE = 0.01
 
 REST = "_rest"
 # The body as it was, filled only if it is no JSON object, repeats a name or has a fragile number.
 VERBATIM = "_verbatim"
 
-MAX_DEPTH = 6
-
 # Stands for an array position in a pointer. No escaped member name is spelled like this.
 _ELEMENT = "~*"
 _OVERFLOW = T.MapType(T.StringType(), T.VariantType())
@@ -41,60 +42,71 @@ _SCALAR_TYPES = [
 _FRAGILE_NUMBER = r"[\s:,\[](?:-?(?:[\d.]{39}|[\d.]{17,}+[eE]|[\d.]++[eE][+-]?\d{3})|-0\.0++(?!\d))"
 
 
-def infer_typed_schema(
-    documents: DataFrame, min_share: float = 0.01, max_paths: int = 300
-) -> T.StructType:
+def infer_typed_schema(documents: DataFrame, min_share: float = MIN_SHARE) -> T.StructType:
     """The schema for ``to_typed``, inferred from all documents.
 
-    A member gets a column if at least ``min_share`` of its parent objects have it and it is among
-    the ``max_paths`` most frequent paths. The others are kept in ``_rest``.
+    A member, at any depth, gets a column if at least ``min_share`` of its parent objects have it.
+    The others are kept in ``_rest``. Only such common paths are collected, level by level.
     """
-    paths = _path_statistics(documents).orderBy(F.desc("n_values"), "path")
-    children = defaultdict(list)
-    for row in paths.where(F.col("path") != "").limit(max_paths).collect():
-        children[row.path.rpartition("/")[0]].append(row)
-
-    def type_at(row: Row, depth: int) -> T.DataType:
-        classes = set(row.classes)
-        if depth < MAX_DEPTH and classes == {"array"}:
-            element = [type_at(child, depth + 1) for child in children[row.path]]
-            return T.ArrayType(element[0] if element else T.VariantType())
-        if depth < MAX_DEPTH and classes == {"object"}:
-            common = [c for c in children[row.path] if c.n_values * 4 >= row.n_values]
-            if 2 * sum(child.n_values for child in common) <= row.n_children:
-                return T.MapType(T.StringType(), _scalar_type(set(row.child_classes)))
-            return struct_at(row.path, row.n_values, depth)
-        return _scalar_type(classes)
-
-    def struct_at(path: str, n_objects: int, depth: int) -> T.StructType:
+    paths = materialize(_path_statistics(documents), "paths")
+    children, least = defaultdict(list), {"": min_share * documents.count()}
+    while least:
+        parents = local_frame(documents.sparkSession, least.items(), "parent string, least double")
+        level = paths.join(parents, "parent").where("n_values >= least AND path != ''").collect()
+        for row in sorted(level, key=lambda row: (-row.n_values, row.path)):
+            children[row.parent].append(row)
+        least = {row.path: min_share * row.n_values for row in level if _is_struct(row)}
+        least |= {row.path: 0.0 for row in level if row.classes == ["array"]}
+
+    def type_at(row: Row) -> T.DataType:
+        if _is_struct(row):
+            return struct_at(row.path)
+        if row.classes == ["array"]:
+            return T.ArrayType(next(map(type_at, children[row.path]), T.VariantType()))
+        if row.classes == ["object"]:
+            return T.MapType(T.StringType(), _scalar_type(set(row.child_classes)))
+        return _scalar_type(set(row.classes))
+
+    def struct_at(path: str) -> T.StructType:
         struct, taken = T.StructType(), {KEY, REST, VERBATIM}
         for child in children[path]:
             name = child.path.rpartition("/")[2]
-            is_common = child.n_values >= min_share * n_objects
-            if is_common and name.isidentifier() and name.lower() not in taken:
+            if name.isidentifier() and name.lower() not in taken:
                 taken.add(name.lower())
-                struct.add(name, type_at(child, depth + 1))
+                struct.add(name, type_at(child))
         return struct.add(REST, _OVERFLOW)
 
-    return struct_at("", documents.count(), 0)
+    return struct_at("")
+
+
+def _is_struct(row: Row) -> bool:
+    """Whether a path holds only objects, most of whose members have common names."""
+    return row.classes == ["object"] and 2 * row.n_common > row.n_children
 
 
 def _path_statistics(documents: DataFrame) -> DataFrame:
-    """Per path: how many values it has and of which classes, and the same for its children."""
-    seen = (
+    """Per path: how many values it has and of which classes, and the same for its children.
+
+    ``n_common`` counts the children under names that a quarter of the path's objects have.
+    """
+    seen = materialize(
         documents.select(F.inline(path_types(F.col(BODY), _ELEMENT, storage_classes=True)))
         .where(F.col("json_type") != "null")
-        .groupBy("path", "json_type")
-        .agg(F.sum("n_values").alias("n"))
+        .groupBy("path")
+        .agg(F.sum("n_values").alias("n_values"), F.collect_set("json_type").alias("classes"))
+        .withColumn("parent", F.regexp_replace("path", r"/[^/]*\z", "")),
+        "path-counts",
     )
-    parent = F.regexp_replace("path", r"/[^/]*\z", "")
-    twice = seen.select("json_type", "n", F.posexplode(F.array("path", parent)).alias("up", "path"))
-    own = F.col("up") == 0
-    return twice.groupBy("path").agg(
-        F.sum(F.when(own, F.col("n")).otherwise(0)).alias("n_values"),
-        F.collect_set(F.when(own, F.col("json_type"))).alias("classes"),
-        F.sum(F.when(~own, F.col("n")).otherwise(0)).alias("n_children"),
-        F.collect_set(F.when(~own, F.col("json_type"))).alias("child_classes"),
+    below = seen.selectExpr("parent AS path", "n_values AS n", "classes AS kinds")
+    kinds = F.array_distinct(F.flatten(F.collect_set("kinds")))
+    return (
+        seen.join(below, "path", "left")
+        .groupBy(seen.columns)
+        .agg(
+            F.zeroifnull(F.sum("n")).alias("n_children"),
+            F.sum(F.expr("if(n * 4 >= n_values, n, 0)")).alias("n_common"),
+            kinds.alias("child_classes"),
+        )
     )
 
 

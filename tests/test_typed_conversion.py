@@ -2,9 +2,10 @@
 
 import json
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from docferry import SCHEMALESS, attach_table, convert_to_schemaless, convert_to_typed
+from docferry.functions.field_paths import field_at
 from docferry.operators.typed_conversion import infer_typed_schema
 from tests import brute_force as slow
 from tests.support import contents, frame, input_rows
@@ -43,3 +44,11 @@ def test_every_value_comes_back_from_the_typed_table(spark, data_dir, tmp_path,
     restored = contents(convert_to_schemaless(spark, typed.path, sink))
     expected = {row["_id"]: values(row["body"]) for row in input_rows(data_dir, "loose_docs")}
     assert {key: values(body) for key, body in restored} == expected
+
+
+def test_every_common_member_gets_a_column_however_wide_or_deep(spark):
+    deep = json.loads('{"d":' * 10 + "1" + "}" * 10)
+    body = json.dumps({f"f{n}": n for n in range(400)} | deep)
+    schema = infer_typed_schema(frame(spark, "_id string, body string", ("a", body)))
+    assert set(schema.names) == {"d", "_rest", *(f"f{n}" for n in range(400))}
+    assert field_at(schema, ".".join("d" * 10))[1] == LongType()
