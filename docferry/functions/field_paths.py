@@ -37,13 +37,17 @@ def listed_paths(field_list: Column) -> Column:
 
 
 def field_at(schema: T.StructType, path: str) -> tuple[Column, T.DataType] | tuple[None, None]:
-    """The column and type of a dotted path through structs; both None if the schema lacks it."""
+    """The column and type of a dotted path through structs and maps; None if there is none."""
     value, kind = None, schema
     for name in path.split("."):
-        if not isinstance(kind, T.StructType) or name not in kind.names:
-            return None, None
+        match kind:
+            case T.StructType() if name in kind.names:
+                kind = kind[name].dataType
+            case T.MapType(keyType=T.StringType()):
+                kind = kind.valueType
+            case _:
+                return None, None
         value = column_named(name) if value is None else value[name]
-        kind = kind[name].dataType
     return value, kind
 
 

@@ -22,6 +22,7 @@ ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 32_768
 SAMPLES_PER_BUCKET = 128
 MAX_SAMPLES = 1_000_000
+MAX_SAMPLE_BYTES = 64 * 2**20
 
 
 def with_bucket(rows: DataFrame, order: Column, buckets: int | None = None) -> DataFrame:
@@ -29,24 +30,36 @@ def with_bucket(rows: DataFrame, order: Column, buckets: int | None = None) -> D
 
     Equal values share a bucket, so ``order`` should end in something unique, such as the key.
     """
-    n_rows = rows.count()
+    values = rows.select(order.alias("value"))
+    kind = values.schema["value"].dataType
+    n_rows, n_bytes = values.agg(F.count("*"), F.sum(_size(F.col("value"), kind))).first()
     if buckets is None:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         buckets = min(max(4 * cores, math.ceil(n_rows / ROWS_PER_BUCKET)), MAX_BUCKETS)
 
     share = min(1.0, min(buckets * SAMPLES_PER_BUCKET, MAX_SAMPLES) / max(n_rows, 1))
-    values = rows.sample(fraction=share, seed=0).select(order.alias("value"))
-    sample = values.agg(F.sort_array(F.collect_list("value")).alias("sample"))
+    drawn = values.sample(fraction=min(share, MAX_SAMPLE_BYTES / (n_bytes or 1)), seed=0)
+    sample = drawn.agg(F.sort_array(F.collect_list("value")).alias("sample"))
     evenly_spaced = F.transform(
         literal_array(range(1, buckets), "bigint"),
         lambda cut: F.get("sample", floor_div(cut * F.size("sample"), buckets).cast("int")),
     )
     cuts_json = sample.select(F.to_json(F.array_compact(evenly_spaced), EXACT_JSON)).first()[0]
-    cuts = F.from_json(F.lit(cuts_json), T.ArrayType(values.schema["value"].dataType), EXACT_JSON)
+    cuts = F.from_json(F.lit(cuts_json), T.ArrayType(kind), EXACT_JSON)
     bucket = let(order, lambda value: count_at_most(F.sort_array(cuts), buckets - 1, value))
     return rows.withColumn(BUCKET, never_null(bucket))
 
 
+def _size(value: Column, kind: T.DataType) -> Column:
+    """About how many bytes a sort value takes."""
+    match kind:
+        case T.StructType():
+            return sum((_size(value[f.name], f.dataType) for f in kind), F.lit(8))
+        case T.StringType() | T.BinaryType():
+            return never_null(F.octet_length(value)) + 8
+    return F.lit(8)
+
+
 def with_total_before(
     rows: DataFrame, order: Column, weight: Column, into: str
 ) -> tuple[DataFrame, int]:
