@@ -7,7 +7,7 @@ from docferry.jobs.copies import copy_resumably, copy_table, copy_with_links, re
 from docferry.jobs.copy_requests import run_copy_requests
 from docferry.jobs.daily_loads import import_daily_loads, load_log
 from docferry.jobs.exports import export_json, export_sorted
-from docferry.jobs.imports import import_json, import_json_files, import_large_json_files
+from docferry.jobs.imports import import_json, import_json_files
 from docferry.jobs.recovery import (
     apply_differential,
     backup_differential,
@@ -26,6 +26,7 @@ from docferry.jobs.tables import (
     resplit_table,
     unused_folders,
 )
+from docferry.jobs.undo import undo_load
 from docferry.sources.table import Table
 from docferry.streaming.monitors import stream_file_audit, stream_split_load
 from docferry.streaming.transfers import stream_copy, stream_export, stream_import
@@ -51,7 +52,6 @@ __all__ = [
     "import_daily_loads",
     "import_json",
     "import_json_files",
-    "import_large_json_files",
     "load_log",
     "migrate_table",
     "read_manifest",
@@ -68,6 +68,7 @@ __all__ = [
     "stream_file_audit",
     "stream_import",
     "stream_split_load",
+    "undo_load",
     "unused_folders",
     "with_durations",
 ]

@@ -15,17 +15,18 @@ from docferry.functions.keys import KEY
 from docferry.functions.schemas import SCHEMALESS
 from docferry.jobs.copies import copy_table
 from docferry.jobs.exports import DEFAULT_SORT_FIELD, export_json, export_sorted
-from docferry.jobs.imports import import_json, import_json_files, import_large_json_files
+from docferry.jobs.imports import import_json, import_json_files
+from docferry.jobs.recovery import restore_export
 from docferry.jobs.repair import repair_replica
 from docferry.jobs.split_backups import backup_by_split, restore_split_backup
 from docferry.jobs.tables import attach_table, compact_table, create_presplit_table, unused_folders
+from docferry.jobs.undo import undo_load
 from docferry.sources.table import Table
 
 _IMPORTS = {
     "lines": import_json,
-    "multiline": import_json_files,
-    "large-multiline": import_large_json_files,
-    "damaged-multiline": functools.partial(import_json_files, salvage=True),
+    "any": import_json_files,
+    "damaged": functools.partial(import_json_files, salvage=True),
 }
 
 
@@ -65,6 +66,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--form", choices=_IMPORTS, default="lines", help="how files hold documents")
     load.add_argument("--refuse-repeats", action="store_true", help="fail if a key comes twice")
     load.add_argument("--quarantine", help="a new folder for the rejected lines")
+    load.add_argument("--undoable", action="store_true", help="keep a record for the undo command")
+    command("undo", undo_load, "sink load_id", "take back an undoable import")
 
     plain = command("export", export_json, "source sink", "write a table as tagged JSON lines")
     in_order = command("export-sorted", export_sorted, "source sink", "export sorted by a field")
@@ -72,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     in_order.add_argument("--field", default=DEFAULT_SORT_FIELD, help="the path to sort by")
     for export in (plain, in_order):
         export.add_argument("--compression", help="a text codec, such as gzip")
+    command("restore-export", restore_export, "folder sink", "rebuild a table from its export")
 
     clone = command("presplit", create_presplit_table, "source sink", "create an empty clone")
     clone.add_argument("--splits", type=int, help="cut into so many equal splits instead")
@@ -86,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     attach = command("attach", attach_table, "parquet path", "make a table of Parquet data")
     attach.add_argument("--boundaries", nargs="*", help="where the splits after the first start")
     attach.add_argument("--schemaless", dest="schema", action="store_const", const=SCHEMALESS)
-    command("compact", compact_table, "path", "merge a table's backlog into its splits")
+    command("compact", compact_table, "path", "move unsorted documents into their splits")
     command("describe", _describe, "path", "print a table's schema, boundaries and unused folders")
     return parser
 
@@ -94,7 +98,8 @@ def _parser() -> argparse.ArgumentParser:
 def _import(spark: SparkSession, form: str, schema: str | None, **options: object) -> None:
     imported = _IMPORTS[form](spark, schema=schema and StructType.fromDDL(schema), **options)
     n_rejected = spark.read.parquet(imported.quarantine).count()
-    print(json.dumps({"n_rejected": n_rejected, "quarantine": imported.quarantine}))
+    report = {"n_rejected": n_rejected, "quarantine": imported.quarantine}
+    print(json.dumps(report | ({"load_id": imported.load_id} if imported.load_id else {})))
 
 
 def _describe(spark: SparkSession, path: str) -> None:

@@ -54,7 +54,7 @@ def _decode_at(decoder: json.JSONDecoder, text: str, start: int) -> tuple[object
         return decoder.raw_decode(text, start)
     except json.JSONDecodeError as error:
         return None, error.pos
-    except (ValueError, RecursionError):
+    except ValueError:
         return None, start
 
 

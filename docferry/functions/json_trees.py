@@ -6,6 +6,7 @@ Arrow-batched UDF. Grouping, joining and sorting the results stays with Spark.
 
 import json
 import re
+import struct
 import sys
 from collections.abc import Callable, Iterator
 from decimal import Decimal
@@ -13,7 +14,7 @@ from decimal import Decimal
 from pyspark import cloudpickle
 from pyspark.sql import Column
 
-from docferry.functions.json_udfs import Number, fenced, json_text, object_or_empty, per_row
+from docferry.functions.json_udfs import Number, json_text, object_or_empty, per_row
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -29,8 +30,22 @@ _JSON_TYPES = {
 }
 
 
+def pointer_step(name: str) -> str:
+    """A member name as part of a JSON Pointer."""
+    return name.replace("~", "~0").replace("/", "~1")
+
+
+def tag_name(value: object) -> str | None:
+    """The only name of an object, if it begins with exactly one ``$``."""
+    name = next(iter(value)) if type(value) is dict and len(value) == 1 else ""
+    return name if name.startswith("$") and not name.startswith("$$") else None
+
+
 def _walk(
-    decoder: json.JSONDecoder, body: str | None, position: Callable[[int], str] | None
+    decoder: json.JSONDecoder,
+    body: str | None,
+    position: Callable[[int], str] | None,
+    tagged: bool = False,
 ) -> Iterator[tuple[str, object]]:
     """Each value in a body with its JSON Pointer. Without ``position``, arrays stay closed."""
     # Half a surrogate pair fits in no string column. As in Spark's own parser, it reads as "?".
@@ -39,13 +54,13 @@ def _walk(
     while open_values:
         path, parent = open_values.pop()
         if type(parent) is dict:
-            steps = [(name.replace("~", "~0").replace("/", "~1"), v) for name, v in parent.items()]
+            steps = [(pointer_step(name), v) for name, v in parent.items()]
         else:
             steps = [(position(index), v) for index, v in enumerate(parent)] if position else []
         for step, value in steps:
             child = (f"{path}/{step}", value)
             yield child
-            if type(value) in (dict, list):
+            if type(value) in (dict, list) and not (tagged and tag_name(value)):
                 open_values.append(child)
 
 
@@ -101,7 +116,7 @@ def mask_json_paths(body: Column, paths: Column) -> Column:
     def keep_listed(decoder, text, listed):
         return json_text(_kept(object_or_empty(decoder, text), listed))
 
-    return per_row(keep_listed, "string", parse_int=fenced, parse_float=fenced)(body, paths)
+    return per_row(keep_listed, "string")(body, paths)
 
 
 def _kept(members: dict, paths: list[list[str]]) -> dict:
@@ -115,10 +130,17 @@ def _kept(members: dict, paths: list[list[str]]) -> dict:
     return kept
 
 
-def leaves(body: Column) -> Column:
-    """The scalars, nulls and empty containers of a body, with JSON Pointer, type and value."""
+def leaves(body: Column, tagged: bool = False) -> Column:
+    """The scalars, nulls and empty containers of a body, with JSON Pointer, type and value.
+
+    In a ``tagged`` line a tag is one leaf, with its name as the type and its text as the value.
+    """
 
     def describe(value):
+        if tag_name(value) == "$float":
+            return None, struct.unpack("f", struct.pack("f", float(value["$float"])))[0], None
+        if tag_name(value):
+            return *value.values(), None, None
         if type(value) is Number:
             exact = _exact(value)
             whole = exact == exact.to_integral_value() and -(2**63) <= exact < 2**63
@@ -129,9 +151,9 @@ def leaves(body: Column) -> Column:
 
     def list_leaves(decoder, text):
         return [
-            (path, _JSON_TYPES[type(value)], *describe(value))
-            for path, value in _walk(decoder, text, str)
-            if type(value) not in (dict, list) or not value
+            (path, tag_name(value) or _JSON_TYPES[type(value)], *describe(value))
+            for path, value in _walk(decoder, text, str, tagged)
+            if type(value) not in (dict, list) or not value or (tagged and tag_name(value))
         ]
 
     values = "text_value:string,double_value:double,long_value:bigint"

@@ -3,10 +3,12 @@
 Modules that do so are pickled along with their UDFs, so that executors need no copy of the library.
 """
 
+import copy
 import json
-import secrets
 import sys
 from collections.abc import Callable
+from json.encoder import encode_basestring
+from json.scanner import py_make_scanner
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,8 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Text that no input can be expected to guess.
-FENCE = secrets.token_hex(12)
+_LITERALS = {None: "null", True: "true", False: "false"}
 
 
 class Number(str):
@@ -33,43 +34,75 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def per_row(function: Callable, result_type: str, **hooks: Callable) -> Callable[..., Column]:
+def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
     """An Arrow-batched UDF that calls ``function(decoder, *values)`` for each row.
 
-    The decoder takes only RFC 8259 text. Unless ``hooks`` say otherwise, it yields ``Number``s.
+    The decoder takes only RFC 8259 text, of any depth, and yields numbers as ``Number``s.
     """
-    hooks = {"parse_int": Number, "parse_float": Number, "parse_constant": _refuse} | hooks
     kind = T.DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(kind)
 
     def over_batch(*columns: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(**hooks)
+        decoder = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_refuse)
         rows = zip(*(column.to_pylist() for column in columns), strict=True)
-        return pa.array([function(decoder, *row) for row in rows], arrow_type)
+        return pa.array([_at_any_depth(function, decoder, row) for row in rows], arrow_type)
 
     over_batch.__name__ = function.__name__
     return F.arrow_udf(over_batch, kind)
 
 
-def object_or_empty(decoder: json.JSONDecoder, text: str | None) -> dict:
-    """The object that the text is. Any other text counts as an empty object."""
+def _at_any_depth(function: Callable, decoder: json.JSONDecoder, row: tuple) -> object:
+    """The fast decoder recurses on the C stack. One written in Python is bounded only by memory."""
+    try:
+        return function(decoder, *row)
+    except RecursionError:
+        patient, limit = copy.copy(decoder), sys.getrecursionlimit()
+    patient.scan_once = py_make_scanner(patient)
+    sys.setrecursionlimit(2**31 - 1)
+    try:
+        return function(patient, *row)
+    finally:
+        sys.setrecursionlimit(limit)
+
+
+def object_or_none(decoder: json.JSONDecoder, text: str | None) -> dict | None:
+    """The object that the text is; None for any other text."""
     if not text or not text.lstrip().startswith("{"):
-        return {}
+        return None
     try:
-        value = decoder.decode(text)
-    except (ValueError, RecursionError):
-        return {}
-    return value if type(value) is dict else {}
+        return decoder.decode(text)
+    except ValueError:
+        return None
 
 
-def fenced(number: str) -> str:
-    """A number in a form that ``json_text`` writes back digit for digit."""
-    return FENCE + number + FENCE
+def object_or_empty(decoder: json.JSONDecoder, text: str | None) -> dict:
+    """The object that the text is. Any other text counts as an empty object."""
+    return object_or_none(decoder, text) or {}
 
 
 def json_text(document: dict) -> bytes:
-    """A document whose numbers are ``fenced`` as one line of JSON."""
-    text = json.dumps(document, ensure_ascii=False, separators=(",", ":"))
-    text = text.replace(f'"{FENCE}', "").replace(f'{FENCE}"', "")
+    """A decoded document as one line of JSON, with its numbers digit for digit."""
+    parts = []
+    _write(document, parts.append)
     # Half a surrogate pair has no UTF-8 form; this writes it as the JSON escape it came from.
-    return text.encode("utf-8", "backslashreplace")
+    return "".join(parts).encode("utf-8", "backslashreplace")
+
+
+def _write(value: object, emit: Callable[[str], None]) -> None:
+    kind = type(value)
+    if kind is str:
+        emit(encode_basestring(value))
+    elif kind is dict:
+        opening = "{"
+        for name, member in value.items():
+            emit(f"{opening}{encode_basestring(name)}:")
+            _write(member, emit)
+            opening = ","
+        emit("}" if value else "{}")
+    elif kind is list:
+        for index, item in enumerate(value):
+            emit("," if index else "[")
+            _write(item, emit)
+        emit("]" if value else "[]")
+    else:
+        emit(value if kind is Number else _LITERALS[value])

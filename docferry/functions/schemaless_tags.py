@@ -1,77 +1,184 @@
-"""Tagged JSON for documents without a schema, whose depth is not known in advance."""
+"""Tagged JSON for members that no schema declares, whose depth is not known in advance.
 
+Such members are stored as plain JSON, in which a 64-bit integer stands for a ``$long`` and any
+other number for a double. The tags of all other values are kept beside it, by JSON Pointer.
+"""
+
+import datetime
+import json
+import math
 import re
 import sys
 
 from pyspark import cloudpickle
 from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from docferry.functions.json_udfs import FENCE, Number, fenced, json_text, object_or_empty, per_row
+from docferry.functions.json_trees import pointer_step, tag_name
+from docferry.functions.json_udfs import Number, json_text, object_or_empty, object_or_none, per_row
 from docferry.functions.json_values import NUMBER_TOKEN
 from docferry.functions.keys import KEY
+from docferry.functions.schemas import is_duration
+from docferry.functions.tagged_json import TAGS
+from docferry.functions.text_forms import BASE64, DATE, FINITE, NOT_FINITE, TIME
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Tags whose text is a JSON number, and tags whose text stays a string in a schemaless document.
-_NUMBER_TAGS = {"$byte", "$short", "$int", "$long", "$float", "$double", "$decimal", "$interval"}
-_STRING_TAGS = {"$date", "$timestamp", "$timestamp_ntz", "$binary"}
-_NOT_FINITE = {"NaN", "Infinity", "-Infinity"}
-
 _NUMBER = re.compile(NUMBER_TOKEN, re.ASCII)
-
-
-def tag_document(key: Column, body: Column) -> Column:
-    """A schemaless document as one line of tagged JSON, its 64-bit integers under ``$long``.
-
-    A body should have no member ``_id``. If it has, that name gains a ``$`` rather than being lost.
+# The least magnitude that rounds to infinity in 32 bits.
+_FLOAT_LIMIT = 2.0**128 - 2.0**103
+
+
+def _fits_bits(bits: int):
+    return lambda text: -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)
+
+
+# For each tag: how its text is spelled, and a test of its range that may also raise ValueError.
+_RULES = {
+    "$byte": (r"-?\d+", _fits_bits(8)),
+    "$short": (r"-?\d+", _fits_bits(16)),
+    "$int": (r"-?\d+", _fits_bits(32)),
+    "$long": (r"-?\d+", _fits_bits(64)),
+    "$interval": (r"-?\d+", _fits_bits(64)),
+    "$float": (f"{FINITE}|{NOT_FINITE}", lambda t: t[-1].isalpha() or abs(float(t)) < _FLOAT_LIMIT),
+    "$double": (NOT_FINITE, bool),
+    "$decimal": (r"-?\d+(?:\.\d+)?", lambda text: len(text.lstrip("-0").replace(".", "")) <= 38),
+    "$date": (DATE, datetime.date.fromisoformat),
+    "$timestamp": (TIME + "Z", datetime.datetime.fromisoformat),
+    "$timestamp_ntz": (TIME, datetime.datetime.fromisoformat),
+    "$binary": (BASE64, lambda _: True),
+    "$json": ("(?s).+", lambda text: [json.loads(text)]),
+}
+_SPELLINGS = {tag: re.compile(pattern, re.ASCII) for tag, (pattern, _) in _RULES.items()}
+
+
+def tag_document(
+    key: Column, body: Column, types: Column | None = None, declared: Column | None = None
+) -> Column:
+    """A stored body and its types as one line of tagged JSON.
+
+    ``declared`` is the line of the document's typed fields, if it has any. A body should have no
+    member ``_id``. If it has, that name gains a ``$`` rather than being lost.
     """
 
-    def tag_members(decoder, key, text):
-        # Next to the key, a lone member of the body cannot pass for a tag, so its escape is undone.
-        members = _untagged(object_or_empty(decoder, text))
-        renamed = {"$" + n if n.lstrip("$") == KEY else n: value for n, value in members.items()}
-        return json_text({KEY: key} | renamed)
-
-    hooks = {"parse_int": _tagged_integer, "parse_float": fenced, "object_hook": _escaped}
-    return per_row(tag_members, "string", **hooks)(key, body)
-
-
-def untag_document(line: Column) -> Column:
-    """The plain JSON body that a line of tagged JSON stands for; null if it is unreadable."""
+    def tag_members(decoder, key, text, types, declared):
+        if text is None and declared:
+            return declared
+        line, types = object_or_empty(decoder, declared) | {KEY: key}, dict(types or ())
+        for name, value in object_or_empty(decoder, text).items():
+            written = "$" + name if name.lstrip("$") == KEY else name
+            line[written] = _tagged(value, f"/{pointer_step(name)}", types)
+        return json_text(line)
 
-    def untag_members(decoder, text):
-        members = object_or_empty(decoder, text)
-        body = {n[1:] if n.lstrip("$") == KEY else n: v for n, v in members.items() if n != KEY}
-        return json_text(body) if members else None
-
-    hooks = {"parse_int": fenced, "parse_float": fenced, "object_hook": _untagged}
-    return per_row(untag_members, "string", **hooks)(line)
-
-
-def _tagged_integer(digits: str) -> object:
-    return {"$long": digits} if Number(digits).is_long() else fenced(digits)
+    nothing = F.lit(None).cast("string")
+    optional = [nothing if column is None else column for column in (types, declared)]
+    return per_row(tag_members, "string")(key, body, *optional).alias("line")
 
 
-def _lone_dollar_name(members: dict) -> str | None:
-    name = next(iter(members), "")
-    return name if len(members) == 1 and name.startswith("$") else None
-
-
-def _escaped(members: dict) -> dict:
-    name = _lone_dollar_name(members)
-    return {"$" + name: members[name]} if name else members
+def untag_document(line: Column, schema: T.StructType | None = None) -> Column:
+    """The ``body`` and ``types`` that a line of tagged JSON stands for; null if it is unreadable.
 
+    Members that have exactly their type in ``schema`` form the tagged line ``declared`` instead.
+    """
+    duration = T.DayTimeIntervalType()
+    kinds = {f.name: duration if is_duration(f) else f.dataType for f in schema or ()}
 
-def _untagged(members: dict) -> object:
-    name = _lone_dollar_name(members)
-    if name is None:
-        return members
-    content = members[name]
-    if name.startswith("$$"):
-        return {name[1:]: content}
-    if type(content) is str and not content.startswith(FENCE):
-        if name in _NUMBER_TAGS and _NUMBER.fullmatch(content):
-            return fenced(content)
-        if name in _STRING_TAGS or (name in ("$float", "$double") and content in _NOT_FINITE):
-            return content
-    raise ValueError(f"unreadable {name}")
+    def untag_members(decoder, text):
+        members = object_or_none(decoder, text)
+        if members is None:
+            return None
+        members.pop(KEY, None)
+        body, types, declared = {}, {}, {}
+        for written, value in members.items():
+            name, own_types = written[1:] if written.lstrip("$") == KEY else written, {}
+            try:
+                plain = _untagged(value, f"/{pointer_step(name)}", own_types)
+            except ValueError:
+                return None
+            if written in kinds and _is_exactly(value, kinds[written]):
+                declared[name] = value
+            else:
+                body[name] = plain
+                types |= own_types
+        return json_text(body), types, json_text(declared)
+
+    return per_row(untag_members, "body string, types map<string, string>, declared string")(line)
+
+
+def _tagged(value: object, pointer: str, types: dict[str, str]) -> object:
+    if type(value) is dict:
+        escape = "$" if _has_lone_dollar_name(value) else ""
+        return {
+            escape + name: _tagged(member, types and f"{pointer}/{pointer_step(name)}", types)
+            for name, member in value.items()
+        }
+    if type(value) is list:
+        return [_tagged(item, types and f"{pointer}/{at}", types) for at, item in enumerate(value)]
+    if types and (tag := types.get(_storable(pointer))):
+        return {tag: str(value)}
+    return {"$long": str(value)} if type(value) is Number and value.is_long() else value
+
+
+def _untagged(value: object, pointer: str, types: dict[str, str]) -> object:
+    """The plain form of a tagged value. Tags that it does not imply are added to ``types``."""
+    if tag := tag_name(value):
+        text = value[tag]
+        is_spelled = tag in _RULES and type(text) is str and _SPELLINGS[tag].fullmatch(text)
+        if not (is_spelled and _RULES[tag][1](text)):
+            raise ValueError(f"unreadable {tag}")
+        is_number = tag not in ("$binary", "$json") and _NUMBER.fullmatch(text)
+        if tag != "$long" or not is_number:
+            types[_storable(pointer)] = tag
+        return Number(text) if is_number else text
+    if type(value) is dict:
+        return {
+            name: _untagged(member, f"{pointer}/{pointer_step(name)}", types)
+            for name, member in _unescaped(value).items()
+        }
+    if type(value) is list:
+        return [_untagged(item, f"{pointer}/{at}", types) for at, item in enumerate(value)]
+    return Number(value + ".0") if type(value) is Number and value.is_long() else value
+
+
+def _is_exactly(value: object, kind: T.DataType) -> bool:
+    """Whether a column of this type holds a readable tagged value without changing it."""
+    if value is None:
+        return True
+    if tag := tag_name(value):
+        if tag == "$decimal" and isinstance(kind, T.DecimalType):
+            whole, _, fraction = value[tag].lstrip("-0").partition(".")
+            return len(fraction) == kind.scale and len(whole) <= kind.precision - kind.scale
+        return tag == TAGS.get(type(kind))
+    match kind, value:
+        case T.StructType(), dict():
+            members = _unescaped(value).items()
+            return all(n in kind.names and _is_exactly(v, kind[n].dataType) for n, v in members)
+        case T.MapType(keyType=T.StringType()), dict():
+            return all(_is_exactly(member, kind.valueType) for member in value.values())
+        case T.ArrayType(), list():
+            return all(_is_exactly(item, kind.elementType) for item in value)
+        case _, Number():
+            return kind == T.DoubleType() and _is_double(value)
+    return (type(kind), type(value)) in ((T.StringType, str), (T.BooleanType, bool))
+
+
+def _is_double(number: Number) -> bool:
+    digits = re.split("[eE]", number)[0].replace(".", "").strip("-0")
+    nearest = float(number)
+    return len(digits) <= 17 and math.isfinite(nearest) and bool(digits) == bool(nearest)
+
+
+def _has_lone_dollar_name(members: dict) -> bool:
+    return len(members) == 1 and next(iter(members)).startswith("$")
+
+
+def _unescaped(members: dict) -> dict:
+    if _has_lone_dollar_name(members):
+        return {name[1:]: value for name, value in members.items()}
+    return members
+
+
+def _storable(pointer: str) -> str:
+    """Half a surrogate pair fits in no string column."""
+    return pointer.encode("utf-8", "backslashreplace").decode()

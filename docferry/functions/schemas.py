@@ -18,6 +18,19 @@ SCHEMALESS = T.StructType(
     ]
 )
 
+# Beside plain JSON text: the tag of each value whose type the text does not tell, by JSON Pointer.
+TYPES = "_types"
+TYPES_FIELD = T.StructField(TYPES, T.MapType(T.StringType(), T.StringType()))
+
+# In a typed table: the members that have no column or do not fit theirs, like a schemaless body.
+EXTRA = "_extra"
+EXTRA_FIELDS = [T.StructField(EXTRA, T.StringType()), TYPES_FIELD]
+
+
+def declared_part(schema: T.StructType) -> T.StructType:
+    """A typed schema without the fields that hold undeclared members."""
+    return T.StructType([field for field in schema if field.name not in (EXTRA, TYPES)])
+
 
 def is_schemaless(schema: T.StructType) -> bool:
     """Whether ``body`` holds the document's members rather than being an ordinary field."""

@@ -15,11 +15,11 @@ EXACT_JSON = {
 
 # The accepted spellings. A cast alone would also take padding, other formats and stray suffixes.
 _INTEGER = r"-?\d+"
-_FINITE = r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
-_NOT_FINITE = r"NaN|-?Infinity"
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_TIME = _DATE + r"T\d\d:\d\d:\d\d\.\d{6}"
-_BASE64 = r"(?:[A-Za-z\d+/]{4})*+(?:[A-Za-z\d+/]{2}==|[A-Za-z\d+/]{3}=)?"
+FINITE = r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
+NOT_FINITE = r"NaN|-?Infinity"
+DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+TIME = DATE + r"T\d\d:\d\d:\d\d\.\d{6}"
+BASE64 = r"(?:[A-Za-z\d+/]{4})*+(?:[A-Za-z\d+/]{2}==|[A-Za-z\d+/]{3}=)?"
 
 _MICROS_PER_SECOND = 1_000_000
 
@@ -50,18 +50,18 @@ def read_text(text: Column, kind: T.DataType) -> Column:
         case T.DecimalType():
             return cast_if(_INTEGER + (rf"\.\d{{{kind.scale}}}" if kind.scale else ""))
         case T.FloatType():
-            finite = F.when(is_finite(cast_if(_FINITE)), text.try_cast("float"))
-            return F.coalesce(finite, cast_if(_NOT_FINITE))
+            finite = F.when(is_finite(cast_if(FINITE)), text.try_cast("float"))
+            return F.coalesce(finite, cast_if(NOT_FINITE))
         case T.DoubleType():
-            return cast_if(_NOT_FINITE)
+            return cast_if(NOT_FINITE)
         case T.DateType():
-            return cast_if(_DATE)
+            return cast_if(DATE)
         case T.TimestampNTZType():
-            return cast_if(_TIME)
+            return cast_if(TIME)
         case T.TimestampType():
-            return cast_if(_TIME + "Z")
+            return cast_if(TIME + "Z")
         case T.BinaryType():
-            return F.when(spelled(_BASE64), F.unbase64(text))
+            return F.when(spelled(BASE64), F.unbase64(text))
         case T.DayTimeIntervalType():
             seconds = read_text(text, T.LongType()).cast("decimal(19,0)") / _MICROS_PER_SECOND
             return seconds.cast("decimal(19,6)").cast("interval second").cast(kind)

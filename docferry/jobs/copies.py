@@ -11,14 +11,14 @@ from docferry.functions.field_paths import FieldList, field_at
 from docferry.functions.json_values import read_key
 from docferry.functions.keys import KEY, KeyRange
 from docferry.functions.schemas import BODY, is_schemaless
-from docferry.jobs.quarantine import quarantine_path, write_report
-from docferry.jobs.resuming import split_steps
+from docferry.jobs.quarantine import held_back, quarantine_path
+from docferry.jobs.resuming import STEP_BYTES, readable_by_split, split_steps
 from docferry.jobs.tables import new_table, open_source
-from docferry.operators.key_spread import in_key_ranges
+from docferry.operators.conforming import conformed
 from docferry.operators.links import reachable_keys
 from docferry.operators.projection import project
 from docferry.operators.winners import winners_with_totals
-from docferry.runtime import persisted, run_together
+from docferry.runtime import persisted, run_together, scratch_path
 from docferry.sources.table import SPLIT, Table
 from docferry.sources.upsert import upsert
 
@@ -36,11 +36,13 @@ def copy_table(
     Both bounds are included, a missing one is open, and reversed ones are swapped. A new sink takes
     the source's boundaries and is written without a shuffle. An existing sink keeps its own
     boundaries and gains any new fields; a copied document replaces that of the same key whole.
+    Either table may be typed or schemaless, and every value keeps its type: see ``conformed``.
     """
     origin = open_source(spark, source, sink)
     documents = project(origin.read(KeyRange.between(start_key, end_key)), fields)
     existing = Table.find(spark, sink)
     if existing:
+        documents = conformed(documents, existing.schema)
         return upsert(existing.with_fields(documents.schema), documents).publish()
 
     fresh = Table.draft(spark, sink, documents.schema, origin.boundaries)
@@ -55,12 +57,13 @@ def copy_resumably(
     source: str,
     sink: str,
     max_splits: int | None = None,
-    splits_per_step: int | None = None,
+    step_bytes: int = STEP_BYTES,
 ) -> Table:
     """Copy a table into a new one in key order, recording progress after every step.
 
     Call it again, after a failure or after ``max_splits`` ended a run, and it copies only what is
     left, from the same version of the source. The sink can be read once all splits are there.
+    A failure loses one step: a sixteenth of the splits, or about ``step_bytes`` if that is less.
     ``progress["run_starts"]`` lists the first split of each run.
     """
     origin = open_source(spark, source, sink)
@@ -68,6 +71,7 @@ def copy_resumably(
     if table is None:
         table = Table.draft(spark, sink, origin.schema, origin.boundaries)
         progress = {"source": origin.path, "source_version": origin.version, "next_split": 0}
+        progress["staging"] = scratch_path(spark, "by-split")
     elif table.progress.get("source") != origin.path:
         raise SinkExists(f"{sink} is not a resumable copy of {source}")
     elif table.complete:
@@ -76,13 +80,11 @@ def copy_resumably(
         progress = dict(table.progress)
         origin = Table.open(spark, source, progress["source_version"])
 
-    steps = split_steps(progress["next_split"], table.layout.count, max_splits, splits_per_step)
+    origin = readable_by_split(origin, progress["staging"])
     progress["run_starts"] = [*progress.get("run_starts", []), progress["next_split"]]
     table = table.publish(complete=False, **progress)
-    for splits in steps:
+    for splits in split_steps(origin, progress["next_split"], max_splits, step_bytes):
         documents = origin.read(splits=splits)
-        if not origin.in_key_order:
-            documents = in_key_ranges(documents)
         table = table.with_splits(table.layout.assign(documents, into=SPLIT), splits)
         table = table.publish(complete=splits.stop == table.layout.count, next_split=splits.stop)
     return table
@@ -139,15 +141,15 @@ def rekey_table(
     )
     fresh = new_table(spark, sink, origin.schema).with_fields(winners.schema)
     quarantine = quarantine_path(spark, sink, quarantine)
-    with persisted(winners):
+    with held_back(spark, quarantine) as draft, persisted(winners):
         staged, _ = run_together(
             spark,
             [
                 lambda: upsert(fresh, winners),
-                lambda: write_report(documents.where(new_key.isNull()), quarantine),
+                lambda: documents.where(new_key.isNull()).write.parquet(draft),
             ],
         )
-    return Rekeyed(staged.publish(), quarantine)
+        return Rekeyed(staged.publish(), quarantine)
 
 
 def _key_text(schema: T.StructType, path: str) -> Column:

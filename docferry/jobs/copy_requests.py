@@ -1,4 +1,4 @@
-"""Serving a whole queue of copy requests with one scan of the source."""
+"""Serving a whole queue of copy requests with one scan of the source's documents."""
 
 import functools
 from dataclasses import dataclass, replace
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from docferry.functions.keys import KEY
 from docferry.jobs.quarantine import write_report
 from docferry.jobs.tables import open_source
+from docferry.operators.key_spread import measure_spread
 from docferry.operators.projection import masked_fields
 from docferry.operators.requests import last_request_per_slot, slotted
 from docferry.runtime import materialize, run_together, unique_name
@@ -67,9 +68,12 @@ def run_copy_requests(
 
 def _requested_copies(documents: DataFrame, requests: DataFrame) -> DataFrame:
     """Each document once per sink that is to hold it, cut down by the last request's field list."""
-    placed, slots = slotted(requests)
+    keys = documents.select(KEY)
+    # Cut at even key ranges too, no slot holds more documents than one task should join.
+    placed, slots = slotted(requests, measure_spread(keys, keys.count()).ranges.boundaries)
+    filled = slots.assign(keys, into="slot").select("slot").distinct()
     names_of_paths = F.transform("paths", lambda path: F.split(path, r"\."))
-    owners = last_request_per_slot(placed, slots).join(
+    owners = last_request_per_slot(placed, slots, filled).join(
         placed.select("request_id", names_of_paths.alias("paths")), "request_id"
     )
     owner = F.struct(_folder_name().alias("folder"), "request_id", "paths")

@@ -2,14 +2,14 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docferry.functions.keys import KEY
 from docferry.jobs.imports import load_parsed, prepare_sink
-from docferry.jobs.quarantine import quarantine_path
-from docferry.operators.lines import LINE_ID, accepted_documents, parse_lines
-from docferry.runtime import local_frame, persisted, run_together
+from docferry.jobs.quarantine import held_back, quarantine_path
+from docferry.operators.lines import LINE_ID, accepted_documents, parsed_once
+from docferry.runtime import local_frame, run_together
 from docferry.sources.table import Table
 
 LATE_DAY = "late_day"
@@ -37,23 +37,25 @@ def import_daily_loads(
     )
 
     quarantine = quarantine_path(spark, sink, None)
-    with persisted(parse_lines(pending, line_format)) as parsed:
+    with held_back(spark, quarantine) as draft, parsed_once(pending, line_format) as parsed:
         documents = accepted_documents(parsed)
         staged, days = run_together(
             spark,
             [
-                lambda: load_parsed(table, documents, parsed, quarantine, keep_line_id=False),
+                lambda: load_parsed(table, documents, parsed, draft, keep_line_id=False),
                 _day_totals(documents, table.read()).collect,
             ],
         )
-    loads = sorted(row for row in days if row.day is not None)
-    if not loads:
-        return table
-    n_docs = sum(row.n_keys for row in days if row.day is None)
-    for row in loads:
-        n_docs += row.n_new
-        log.append([row.day.isoformat(), row.n_lines, row.n_new, row.n_keys - row.n_new, n_docs])
-    return staged.publish(load_log=log)
+        entries = _log_entries(days)
+        return staged.publish(load_log=log + entries) if entries else table
+
+
+def _log_entries(days: list[Row]) -> list[list]:
+    entries, n_docs = [], sum(row.n_keys for row in days if row.day is None)
+    for day, n_lines, n_keys, n_new in sorted(row for row in days if row.day is not None):
+        n_docs += n_new
+        entries.append([day.isoformat(), n_lines, n_new, n_keys - n_new, n_docs])
+    return entries
 
 
 def _day_totals(documents: DataFrame, stored: DataFrame) -> DataFrame:

@@ -22,11 +22,12 @@ def export_json(
 ) -> None:
     """Write every document as one line of tagged JSON, in no particular order and with no shuffle.
 
-    ``sink`` must not exist. It appears only when the export is complete. ``compression`` is one of
-    Spark's text codecs, such as ``gzip``.
+    ``sink`` must not exist. It appears only when the export is complete, and also records the
+    schema for ``restore_export``. ``compression`` is one of Spark's text codecs, such as ``gzip``.
     """
     documents = _documents(spark, source, sink)
-    write_lines(documents.select(tagged_line(documents.schema)), sink, compression=compression)
+    lines = documents.select(tagged_line(documents.schema))
+    write_lines(lines, sink, compression=compression, schema=documents.schema)
 
 
 def export_sorted(
@@ -52,9 +53,11 @@ def export_sorted(
     n_files = FILES_PER_SPLIT * num_split
     # Unlike repartitionByRange, this reads only the sort field and the key to place the cuts.
     bucketed = with_bucket(documents, F.struct(*order.values()), n_files)
-    in_files = bucketed.repartitionById(n_files, BUCKET)
-    in_order = in_files.withColumns(order).sortWithinPartitions(*order)
-    write_lines(in_order.select(tagged_line(documents.schema)), sink, compression=compression)
+    # All tasks of the scan encode; there are only as many after the shuffle as there are files.
+    lines = bucketed.withColumns(order | {"_line": tagged_line(documents.schema)})
+    in_files = lines.select(BUCKET, *order, "_line").repartitionById(n_files, BUCKET)
+    in_order = in_files.sortWithinPartitions(*order).select("_line")
+    write_lines(in_order, sink, compression=compression, schema=documents.schema)
 
 
 def _documents(spark: SparkSession, source: str | DataFrame, sink: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Importing JSON text into a table."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,20 +11,23 @@ from pyspark.sql.types import StructType
 from docferry.errors import RepeatedKeys
 from docferry.functions.keys import ALL_KEYS, KEY, KeyRange
 from docferry.functions.schemas import SCHEMALESS, keyed_schema
-from docferry.jobs.quarantine import quarantine_path, write_report
+from docferry.jobs.quarantine import held_back, quarantine_path, write_report
+from docferry.jobs.undo import recorded_for_undo
 from docferry.operators.file_documents import lines_of_salvaged_files, lines_of_sound_files
 from docferry.operators.large_files import PIECE_SEPARATOR, lines_of_large_files
 from docferry.operators.lines import (
     BLANK,
     LINE_ID,
+    LOAD_ID,
     LineFormat,
     accepted_documents,
     keyed_lines,
     parse_lines,
+    parsed_once,
     rejected_lines,
 )
-from docferry.runtime import persisted, run_together
-from docferry.sources.json_text import read_files, read_lines
+from docferry.runtime import persisted, run_together, unique_name
+from docferry.sources.json_text import read_files, read_lines, read_pieces
 from docferry.sources.table import ARRIVAL, Table
 from docferry.sources.upsert import upsert
 
@@ -39,11 +42,16 @@ class LineCounts(NamedTuple):
 
 @dataclass(frozen=True)
 class Imported:
-    """The published table, the Parquet folder of rejected lines, and the counts if asked for."""
+    """The published table and the Parquet folder of rejected lines.
+
+    ``counts`` and ``load_id`` are there if asked for. ``files`` accounts for a folder of documents.
+    """
 
     table: Table
     quarantine: str
-    counts: LineCounts | None
+    counts: LineCounts | None = None
+    load_id: str | None = None
+    files: DataFrame | None = None
 
 
 def import_json(
@@ -58,6 +66,7 @@ def import_json(
     refuse_repeats: bool = False,
     keep_line_id: bool = False,
     count_lines: bool = False,
+    undoable: bool = False,
     quarantine: str | None = None,
     audit: Callable[[DataFrame], None] | None = None,
 ) -> Imported:
@@ -76,7 +85,9 @@ def import_json(
         refuse_repeats: Raise ``RepeatedKeys``, and change nothing, if a key is on several lines.
         keep_line_id: Store with each document, as ``_line_id``, the line it came from.
         count_lines: Fill in the result's ``counts``, at the cost of shuffling the line ids.
-        quarantine: A new folder for the rejected lines; by default one beside the sink.
+        undoable: Record what the load replaces and inserts, for ``undo_load`` with its ``load_id``.
+        quarantine: A new folder for the rejected lines; by default one beside the sink. It appears
+            only once the table is published.
         audit: Called with the written documents before they are published. If it raises, the
             sink stays as it was.
     """
@@ -86,13 +97,16 @@ def import_json(
     if refuse_repeats:
         _refuse_repeats(lines, line_format, keys, quarantine)
 
-    with persisted(parse_lines(lines, line_format)) as parsed:
+    load_id = unique_name("load") if undoable else None
+    with held_back(spark, quarantine) as draft, parsed_once(lines, line_format) as parsed:
         documents = accepted_documents(parsed).where(keys.condition())
-        staged = load_parsed(table, documents, parsed, quarantine, keep_line_id)
+        if undoable:
+            table, documents = recorded_for_undo(table, documents, load_id)
+        staged = load_parsed(table, documents, parsed, draft, keep_line_id)
         counts = _count_lines(parsed) if count_lines else None
-    if audit:
-        audit(staged.read())
-    return Imported(staged.publish(), quarantine, counts)
+        if audit:
+            audit(staged.read())
+        return Imported(staged.publish(), quarantine, counts, load_id)
 
 
 def import_json_files(
@@ -104,28 +118,23 @@ def import_json_files(
     salvage: bool = False,
     **options: object,
 ) -> Imported:
-    """``import_json`` for files whose documents span lines, share a line or form one array.
+    """``import_json`` for files of any layout: documents may span lines, share one or be an array.
+
+    A file with anything else in it goes to the quarantine whole, as ``refused_file``. A file or
+    folder is read in blocks, so files and documents may have any size, and the result's ``files``
+    lists ``file_name``, ``sound`` and ``n_docs`` of each file that is not empty.
 
-    Each file is read as one row. One with anything else in it goes to the quarantine whole, as
-    ``refused_file``. With ``salvage`` only its ``damaged`` text does, and the rest is loaded.
+    A DataFrame of files (see ``operators.file_documents``) has each in one row. Files are also read
+    that way for ``salvage``, which sets aside only their ``damaged`` text and loads the rest.
     """
+    if not (salvage or isinstance(source, DataFrame)):
+        lines, files = lines_of_large_files(read_pieces(spark, source, PIECE_SEPARATOR))
+        return replace(import_json(spark, lines, sink, key_field, **options), files=files)
     files = source if isinstance(source, DataFrame) else read_files(spark, source)
     lines = lines_of_salvaged_files(files, key_field) if salvage else lines_of_sound_files(files)
     return import_json(spark, lines, sink, key_field, **options)
 
 
-def import_large_json_files(
-    spark: SparkSession, source: str, sink: str, key_field: str = KEY, **options: object
-) -> Imported:
-    """``import_json_files`` for files of any size, each of which is read by many tasks.
-
-    That takes several more passes over the text, and a damaged file cannot be salvaged. A document
-    has to be smaller than the blocks that Spark reads, which by default have at least 4 MB.
-    """
-    lines = lines_of_large_files(read_lines(spark, source, PIECE_SEPARATOR))
-    return import_json(spark, lines, sink, key_field, **options)
-
-
 def prepare_sink(
     spark: SparkSession, sink: str, schema: StructType | None, key_field: str, tagged: bool
 ) -> tuple[Table, LineFormat]:
@@ -134,14 +143,15 @@ def prepare_sink(
         raise ValueError("key_field must name a field")
     table = Table.find(spark, sink) or Table.draft(spark, sink, schema or SCHEMALESS)
     declared = keyed_schema(schema or table.schema)
-    from_lines = StructType([field for field in declared if field.name != LINE_ID])
-    return table.with_fields(from_lines), LineFormat(from_lines, key_field, tagged)
+    from_lines = StructType([field for field in declared if field.name not in (LINE_ID, LOAD_ID)])
+    line_format = LineFormat(from_lines, key_field, tagged)
+    return table.with_fields(line_format.stored_schema), line_format
 
 
 def load_parsed(
     table: Table, documents: DataFrame, parsed: DataFrame, quarantine: str, keep_line_id: bool
 ) -> Table:
-    """Write documents to the table and, meanwhile, the rejected lines to the quarantine."""
+    """Write documents to the table and, meanwhile, the rejected lines to a held-back folder."""
     if keep_line_id:
         order, table = LINE_ID, table.with_fields(StructType([documents.schema[LINE_ID]]))
     else:
@@ -151,7 +161,7 @@ def load_parsed(
         table.spark,
         [
             lambda: upsert(table, documents, precedence=[ARRIVAL, order]),
-            lambda: write_report(rejected_lines(parsed), quarantine),
+            lambda: rejected_lines(parsed).write.parquet(quarantine),
         ],
     )
     return staged

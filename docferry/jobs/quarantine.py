@@ -1,5 +1,8 @@
 """Where jobs keep the input that they could not use, so that nothing is lost silently."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docferry.errors import SinkExists
@@ -21,8 +24,18 @@ def quarantine_path(spark: SparkSession, sink: str, chosen: str | None) -> str:
     return str(chosen)
 
 
+@contextmanager
+def held_back(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a hidden place for a quarantine, which moves to ``path`` only if the block succeeds.
+
+    A job publishes its table inside the block, so a failed run leaves no quarantine either.
+    """
+    with Location(spark, path).created_at_once() as draft:
+        yield str(draft)
+
+
 def write_report(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new Parquet folder that appears only when complete, and read them back."""
-    with Location(rows.sparkSession, path).created_at_once() as draft:
-        rows.write.parquet(str(draft))
+    with held_back(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))

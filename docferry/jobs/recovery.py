@@ -4,25 +4,24 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from docferry.errors import VerificationFailed
 from docferry.functions.keys import KEY
 from docferry.jobs.exports import DEFAULT_SORT_FIELD, export_sorted
 from docferry.jobs.imports import Imported, import_json, load_parsed, prepare_sink
-from docferry.jobs.quarantine import quarantine_path
+from docferry.jobs.quarantine import held_back, quarantine_path
 from docferry.jobs.tables import create_presplit_table, existing_table, new_table, open_source
 from docferry.operators.comparison import EXTRA, STATUS, changes
 from docferry.operators.lines import (
     LINE_ID,
     LineFormat,
     accepted_documents,
-    parse_lines,
+    parsed_once,
     rejected_lines,
     tagged_line,
 )
-from docferry.runtime import persisted, run_together
-from docferry.sources.json_text import read_export, write_lines
+from docferry.runtime import run_together
+from docferry.sources.json_text import exported_schema, read_export, write_lines
 from docferry.sources.table import Table
 from docferry.sources.upsert import upsert
 
@@ -42,7 +41,7 @@ def backup_differential(spark: SparkSession, source: str, snapshot: str, folder:
     line = F.when(is_gone, F.to_json(F.struct(KEY))).otherwise(tagged_line(origin.schema))
     action = F.when(is_gone, REMOVE).otherwise(PUT)
     lines = changed.select(line.alias("line"), action.alias("action"))
-    write_lines(lines, folder, subfolders=["action"])
+    write_lines(lines, folder, subfolders=["action"], schema=origin.schema)
 
 
 def read_differential(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,10 +53,12 @@ def read_differential(spark: SparkSession, folder: str) -> DataFrame:
 def apply_differential(spark: SparkSession, folder: str, sink: str) -> Table:
     """Bring a table that holds the snapshot up to date from a differential backup.
 
-    Only splits with changes are rewritten. If any line is unreadable, nothing is changed.
+    The table gains the fields that only the backup has, and only splits with changes are rewritten.
+    If any line is unreadable, nothing is changed.
     """
-    table, line_format = prepare_sink(spark, existing_table(spark, sink).path, None, KEY, True)
-    with persisted(parse_lines(read_differential(spark, folder), line_format)) as parsed:
+    schema = exported_schema(spark, folder)
+    table, line_format = prepare_sink(spark, existing_table(spark, sink).path, schema, KEY, True)
+    with parsed_once(read_differential(spark, folder), line_format) as parsed:
         if not rejected_lines(parsed).isEmpty():
             raise VerificationFailed(f"{folder} has lines that do not fit the schema of {sink}")
         documents = accepted_documents(parsed, (F.col("action") == REMOVE).alias("_is_gone"))
@@ -79,10 +80,11 @@ def restore_point_in_time(
     limit = F.lit(moment.isoformat()).cast(lines.schema["sent_at"].dataType)
     in_time = lines.where(F.col("sent_at") < limit)
     quarantine = quarantine_path(spark, sink, None)
-    with persisted(parse_lines(in_time, LineFormat(fresh.schema))) as parsed:
+    line_format = LineFormat(fresh.schema)
+    with held_back(spark, quarantine) as draft, parsed_once(in_time, line_format) as parsed:
         documents = accepted_documents(parsed).unionByName(stored, allowMissingColumns=True)
-        staged = load_parsed(fresh, documents, parsed, quarantine, keep_line_id=True)
-    return Imported(staged.publish(), quarantine, None)
+        staged = load_parsed(fresh, documents, parsed, draft, keep_line_id=True)
+        return Imported(staged.publish(), quarantine)
 
 
 def migrate_table(
@@ -100,21 +102,19 @@ def migrate_table(
     documents = open_source(spark, source, sink).read()
     export_sorted(spark, source, folder, num_split, field)
     create_presplit_table(spark, source, sink)
-    return restore_export(spark, folder, sink, documents.schema, documents.count())
+    return restore_export(spark, folder, sink, documents.count())
 
 
-def restore_export(
-    spark: SparkSession, folder: str, sink: str, schema: StructType, n_docs: int
-) -> Table:
-    """Import a finished export into a new or empty table, losing nothing.
+def restore_export(spark: SparkSession, folder: str, sink: str, n_docs: int | None = None) -> Table:
+    """Import a finished export into a new or empty table, under the schema that it records.
 
-    The documents are published only if the files and the sink both hold ``n_docs`` of them.
+    The documents are published only if the sink holds one for every line, and ``n_docs`` if given.
     """
-    lines = read_export(spark, folder)
+    lines, schema = read_export(spark, folder), exported_schema(spark, folder)
 
     def counts_agree(loaded: DataFrame) -> None:
         n_lines, n_loaded = run_together(spark, [lines.count, loaded.count])
-        if not n_docs == n_lines == n_loaded:
-            raise VerificationFailed(f"{n_docs} documents, {n_lines} lines, {n_loaded} restored")
+        if n_lines != n_loaded or n_docs not in (None, n_lines):
+            raise VerificationFailed(f"{n_lines} lines, {n_loaded} restored, {n_docs} expected")
 
     return import_json(spark, lines, sink, schema=schema, tagged=True, audit=counts_agree).table

@@ -1,19 +1,45 @@
 """Cutting a long job into steps of whole splits, so that it can be stopped and resumed."""
 
-import math
+from collections.abc import Iterator
+from dataclasses import replace
 
-# A step should fill the cluster. Steps are also few, as each scans all of an unsorted source.
-MIN_SPLITS_PER_STEP = 256
-MAX_STEPS = 16
+from docferry.jobs.tables import laid_out_by_split
+from docferry.sources.files import Location
+from docferry.sources.table import Table
+
+# A step ends with a sixteenth of the splits or with this many bytes, whichever it reaches first.
+STEP_BYTES = 64 * 2**30
+MIN_STEPS = 16
+
+
+def readable_by_split(origin: Table, staging: str) -> Table:
+    """The table itself if each split has its own files, else a copy at ``staging`` that has.
+
+    The copy is made once and serves later runs too, so that no step scans more than it copies.
+    """
+    if origin.in_key_order:
+        return origin
+    if staged := Table.find(origin.spark, staging):
+        return staged
+    draft = Table.draft(origin.spark, staging, origin.schema, origin.layout.boundaries)
+    folders = {split: origin.full_path(name) for split, name in origin.split_folders.items()}
+    borrowed = replace(draft, base=origin.full_path(origin.base), split_folders=folders)
+    return laid_out_by_split(borrowed).publish()
 
 
 def split_steps(
-    first: int, n_splits: int, max_splits: int | None, per_step: int | None
-) -> list[range]:
+    table: Table, first: int, max_splits: int | None, step_bytes: int
+) -> Iterator[range]:
     """The runs of splits, from ``first`` on, that one call of a resumable job works through."""
-    if per_step is None:
-        per_step = max(MIN_SPLITS_PER_STEP, math.ceil(n_splits / MAX_STEPS))
-    if per_step < 1 or (max_splits or 0) < 0:
-        raise ValueError("splits_per_step must be positive and max_splits not negative")
+    if step_bytes < 1 or (max_splits or 0) < 0:
+        raise ValueError("step_bytes must be positive and max_splits not negative")
+    n_splits = table.layout.count
     end = n_splits if max_splits is None else min(n_splits, first + max_splits)
-    return [range(start, min(start + per_step, end)) for start in range(first, end, per_step)]
+    n_bytes = 0
+    for split in range(first, end):
+        folder = table.full_path(table.split_folders.get(split))
+        n_bytes += Location(table.spark, folder).size() if folder else 0
+        step = range(first, split + 1)
+        if n_bytes >= step_bytes or len(step) * MIN_STEPS >= n_splits or step.stop == end:
+            yield step
+            first, n_bytes = step.stop, 0

@@ -12,12 +12,11 @@ from pyspark.sql.types import StructType
 from docferry.errors import SinkExists, Unfinished, VerificationFailed
 from docferry.functions.keys import KEY, KeyRange
 from docferry.jobs.imports import Imported, import_json
-from docferry.jobs.resuming import split_steps
+from docferry.jobs.resuming import STEP_BYTES, readable_by_split, split_steps
 from docferry.jobs.tables import open_source
-from docferry.operators.key_spread import in_key_ranges
 from docferry.operators.layout import ListedLayout, key_statistics
 from docferry.operators.lines import classify_lines, tagged_line
-from docferry.runtime import local_frame, run_together, unique_name
+from docferry.runtime import local_frame, run_together, scratch_path, unique_name
 from docferry.sources.files import Journal, Location
 from docferry.sources.json_text import read_lines, write_lines
 from docferry.sources.table import SPLIT, Table
@@ -31,12 +30,13 @@ def backup_by_split(
     source: str,
     folder: str,
     max_splits: int | None = None,
-    splits_per_step: int | None = None,
+    step_bytes: int = STEP_BYTES,
 ) -> bool:
     """Back up a table in key order, and return whether the backup is now complete.
 
     Call it again, after a failure or after ``max_splits`` ended a run, and it writes only the
-    splits that are not finished, from the same version of the source.
+    splits that are not finished, from the same version of the source. A failure loses one step: a
+    sixteenth of the splits, or about ``step_bytes`` if that is less.
     """
     origin = open_source(spark, source, folder)
     root = Location(spark, folder)
@@ -45,31 +45,29 @@ def backup_by_split(
         if root.has_more_than({_PROGRESS}):
             raise SinkExists(f"{folder} holds files that are not a backup")
         begun = {"source": origin.path, "version": origin.version, "next_split": 0, "folders": []}
-        journal.add(1, begun)
+        journal.add(1, begun | {"staging": scratch_path(spark, "by-split")})
     number = journal.last_number()
     progress = journal.read(number)
     if progress["source"] != origin.path:
         raise SinkExists(f"{folder} is a backup of {progress['source']}")
     origin = Table.open(spark, source, progress["version"])
 
-    n_splits = origin.layout.count
-    for splits in split_steps(progress["next_split"], n_splits, max_splits, splits_per_step):
-        progress["folders"] += _write_splits(origin, splits, root)
+    if (root / _MANIFEST).exists():
+        return True
+    by_split = readable_by_split(origin, progress["staging"])
+    for splits in split_steps(by_split, progress["next_split"], max_splits, step_bytes):
+        progress["folders"] += _write_splits(by_split, splits, root)
         progress["next_split"] = splits.stop
         number += 1
         journal.add(number, progress)
-    if progress["next_split"] < n_splits:
+    if progress["next_split"] < origin.layout.count:
         return False
-    if not (root / _MANIFEST).exists():
-        (root / _MANIFEST).write_json(_verified_manifest(origin, root, progress["folders"]))
+    (root / _MANIFEST).write_json(_verified_manifest(origin, root, progress["folders"]))
     return True
 
 
 def _write_splits(origin: Table, splits: range, root: Location) -> list[str]:
-    documents = origin.read(splits=splits)
-    if not origin.in_key_order:
-        documents = in_key_ranges(documents)
-    lines = origin.layout.assign(documents, into=SPLIT).select(
+    lines = origin.layout.assign(origin.read(splits=splits), into=SPLIT).select(
         tagged_line(origin.schema).alias("line"), F.col(SPLIT).alias("split_no")
     )
     step = unique_name("step")

@@ -11,7 +11,7 @@ from docferry.operators.layout import ListedLayout, boundaries_of
 from docferry.plans.split_points import equal_count_splits
 from docferry.sources.files import Location
 from docferry.sources.table import Boundaries, Table, parquet_schema
-from docferry.sources.upsert import merge_backlog, upsert
+from docferry.sources.upsert import upsert
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -82,7 +82,7 @@ def create_presplit_table(
 
 def resplit_table(spark: SparkSession, path: str, boundaries: Iterable[str]) -> Table:
     """Give a table new boundaries. Splits whose key range stays the same keep their files."""
-    table = merge_backlog(existing_table(spark, path))
+    table = existing_table(spark, path)
     old_splits = {bounds: split for split, bounds in enumerate(table.layout.bounds())}
     layout = ListedLayout(boundaries)
     kept = {new: old_splits[b] for new, b in enumerate(layout.bounds()) if b in old_splits}
@@ -97,9 +97,18 @@ def resplit_table(spark: SparkSession, path: str, boundaries: Iterable[str]) ->
 
 
 def compact_table(spark: SparkSession, path: str) -> Table:
-    """Merge what streams have left in the backlog, so that reading the table needs no shuffle."""
+    """Move the documents that still lie in unsorted Parquet data into the folders of their splits.
+
+    Loads rewrite only the splits they touch, so the others stay in the data that was attached or
+    copied, all of which has to be scanned to read one of them. Sorted splits keep their files.
+    """
     table = existing_table(spark, path)
-    return merge_backlog(table).publish() if table.backlog else table
+    return table if table.in_key_order else laid_out_by_split(table).publish()
+
+
+def laid_out_by_split(table: Table) -> Table:
+    """The unpublished state of a table in which every document lies in its split, in key order."""
+    return upsert(replace(table, base=None), table.read(splits=table.splits_in_base))
 
 
 def unused_folders(spark: SparkSession, path: str) -> list[str]:

@@ -4,12 +4,12 @@
 and leave their number to a session setting. A sample only affects balance, never a result.
 """
 
+import math
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from docferry.functions.keys import KEY
 from docferry.operators.layout import ListedLayout, can_be_listed
 from docferry.runtime import partition_count
 
@@ -28,9 +28,13 @@ MAX_SAMPLES = 2_000_000
 
 @dataclass(frozen=True)
 class KeySpread:
-    """``hot_keys`` would each fill half a task or more. The other rows fill ``ranges`` evenly."""
+    """``hot_keys`` would each fill half a task or more. The other rows fill ``ranges`` evenly.
+
+    ``splits`` are boundaries for a new table; their number does not depend on the cluster.
+    """
 
     ranges: ListedLayout
+    splits: ListedLayout
     hot_keys: list[str]
 
     def shuffle(self, rows: DataFrame) -> DataFrame:
@@ -40,25 +44,21 @@ class KeySpread:
 
 def measure_spread(keys: DataFrame, n_rows: int) -> KeySpread:
     """Sample a one-column DataFrame of about ``n_rows`` keys, none of them null."""
-    n_ranges = _task_count(keys.sparkSession, n_rows)
+    spark = keys.sparkSession
+    per_task = int(spark.conf.get(DOCS_PER_TASK_SETTING, str(DEFAULT_DOCS_PER_TASK)))
+    n_ranges = min(partition_count(spark, n_rows, MIN_DOCS_PER_TASK, per_task), MAX_RANGES)
     share = min(1.0, min(n_ranges * SAMPLES_PER_RANGE, MAX_SAMPLES) / max(n_rows, 1))
     seen = Counter(keys.sample(fraction=share, seed=0).toArrow().column(0).to_pylist())
 
     hot_from = share * max(n_rows / n_ranges, MIN_DOCS_PER_TASK) / 2
     hot_keys = sorted(key for key, count in seen.items() if count >= hot_from)
     others = sorted(key for key in seen.elements() if seen[key] < hot_from)
-    cuts = [others[cut * len(others) // n_ranges] for cut in range(1, n_ranges if others else 0)]
-    while not can_be_listed(cuts):
-        cuts = cuts[1::2]
-    return KeySpread(ListedLayout(cuts), hot_keys)
-
+    n_splits = min(math.ceil(n_rows / per_task), n_ranges)
+    return KeySpread(_even_parts(others, n_ranges), _even_parts(others, n_splits), hot_keys)
 
-def in_key_ranges(documents: DataFrame) -> DataFrame:
-    """Documents with distinct keys, shuffled so that each partition holds one even key range."""
-    spread = measure_spread(documents.select(KEY), documents.count())
-    return spread.shuffle(documents).drop(RANGE)
 
-
-def _task_count(spark: SparkSession, n_rows: int) -> int:
-    per_task = int(spark.conf.get(DOCS_PER_TASK_SETTING, str(DEFAULT_DOCS_PER_TASK)))
-    return min(partition_count(spark, n_rows, MIN_DOCS_PER_TASK, per_task), MAX_RANGES)
+def _even_parts(sample: list[str], n_parts: int) -> ListedLayout:
+    cuts = [sample[cut * len(sample) // n_parts] for cut in range(1, n_parts if sample else 0)]
+    while not can_be_listed(cuts):
+        cuts = cuts[1::2]
+    return ListedLayout(cuts)

@@ -1,6 +1,6 @@
-"""Finding the documents in files that are neither one per line nor small enough for one task.
+"""Finding the documents in files of any layout and size.
 
-Such a file is read in blocks, as pieces cut at every ``{``. Three running totals over the pieces
+A file is read in blocks, as pieces cut at every ``{``. Three running totals over the pieces
 tell which of them begin inside a string, how deep each lies, and so which document it belongs to.
 Each total is a window within a block plus the sums of the file's earlier blocks.
 """
@@ -9,25 +9,32 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docferry.functions.json_values import STRING_TOKEN, is_object
+from docferry.functions.oversized_json import may_be_oversized, reread
 from docferry.operators.file_documents import REFUSED_FILE
 from docferry.runtime import materialize
 
 PIECE_SEPARATOR = "{"
 
 _BLOCK = ["file", "block"]
-_BETWEEN_DOCUMENTS = " \t\r\n[,]"
+_WHITE_SPACE = " \t\r\n"
 
 
-def lines_of_large_files(pieces: DataFrame) -> DataFrame:
-    """One line per top-level object, given ``read_lines`` with the ``PIECE_SEPARATOR``.
+def lines_of_large_files(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One line per document, given ``read_pieces`` with the ``PIECE_SEPARATOR``; and the files.
 
-    White space, commas and brackets may stand between the objects. If a file holds anything else,
-    all of its lines are rejected.
+    A file is ``sound`` if it is strict JSON objects with only white space around them, or one
+    array of such objects. All text of any other file is rejected, and its ``n_docs`` is 0.
     """
-    lines = materialize(_assembled(_with_document_no(pieces)), "documents")
-    unsound = lines.where(~F.col("is_sound")).select("file_name").distinct()
-    refused = materialize(unsound.withColumn("reason", F.lit(REFUSED_FILE)), "refused-files")
-    return lines.join(refused, "file_name", "left").drop("is_sound")
+    rows = materialize(_with_document_no(pieces), "numbered-pieces")
+    parts = materialize(_assembled(rows, _unbalanced_files(rows)), "documents")
+    files = materialize(_judged_files(parts), "files")
+    lines = parts.join(files, "file_name").select(
+        "line_id",
+        "file_name",
+        F.when(~F.col("sound"), REFUSED_FILE).alias("reason"),
+        F.concat_ws("", "text", F.when(~F.col("sound"), F.col("after"))).alias("raw_text"),
+    )
+    return lines, files
 
 
 def _with_document_no(pieces: DataFrame) -> DataFrame:
@@ -35,6 +42,7 @@ def _with_document_no(pieces: DataFrame) -> DataFrame:
     measured = pieces.select(
         "line_id.*",
         "raw_text",
+        "file_bytes",
         _occurrences(unescaped, '"').alias("quotes"),
         _closing_braces(F.col("raw_text")).alias("closes"),
         _closing_braces(F.concat(F.lit('"'), "raw_text")).alias("closes_if_in_string"),
@@ -53,27 +61,59 @@ def _with_document_no(pieces: DataFrame) -> DataFrame:
     return rows.withColumn("document_no", F.col("starts_before") + F.col("starts"))
 
 
-def _assembled(rows: DataFrame) -> DataFrame:
-    # Damage can make the rest of a file look like one document. So a block in which no document
-    # starts or ends is kept apart, which bounds a group at two blocks.
-    ends_document = (F.col("depth") < 0) & (F.col("depth_before") + F.col("depth") == 0)
-    has_edge = F.bool_or(ends_document | (F.col("starts") == 1)).over(Window.partitionBy(_BLOCK))
-    text = F.concat_ws("", F.when(F.col("follows_brace"), PIECE_SEPARATOR), "raw_text")
-    in_order = F.sort_array(F.collect_list(F.struct("block", "serial", text.alias("text"))))["text"]
+def _unbalanced_files(rows: DataFrame) -> DataFrame:
+    """The files whose quotes or braces do not pair up, or whose pieces do not add up to them.
+
+    The line reader silently drops a byte order mark, and a separator at the very end of a file.
+    """
+    n_bytes = F.sum(F.octet_length("raw_text") + F.col("follows_brace").cast("int"))
+    is_unbalanced = (
+        (F.sum("quotes") % 2 == 1)
+        | (F.sum("depth") != 0)
+        | (F.min(F.col("depth_before") + F.col("depth")) < 0)
+        | (n_bytes != F.max("file_bytes"))
+    )
+    per_file = rows.groupBy("file").agg(is_unbalanced.alias("is_unbalanced"))
+    return materialize(per_file.where("is_unbalanced"), "unbalanced-files")
+
+
+def _assembled(rows: DataFrame, unbalanced: DataFrame) -> DataFrame:
+    """Each document's ``text`` and what stands ``after`` it. Number 0 precedes the first."""
+    piece = F.concat_ws("", F.when(F.col("follows_brace"), PIECE_SEPARATOR), "raw_text")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "serial", piece.alias("text"))))
+    text = F.col("text")
+    in_doubt = F.when(may_be_oversized(text) & ~is_object(text), text)
+    is_document = is_object(text) | reread(in_doubt)["body"].isNotNull()
+    is_sound = F.when(F.col("document_no") == 0, text == "").otherwise(is_document)
+    part = F.when(F.col("is_unbalanced"), F.col("block")).alias("part")
     return (
-        rows.withColumn("stray_block", F.when(~has_edge, F.col("block")))
-        .groupBy("file", "document_no", "stray_block")
-        .agg(F.btrim(F.array_join(in_order, ""), F.lit(_BETWEEN_DOCUMENTS)).alias("raw_text"))
-        .where(F.col("raw_text") != "")
+        # The rest of an unbalanced file can look like one document, so its blocks are kept apart.
+        rows.join(unbalanced, "file", "left")
+        .groupBy("file", "document_no", part)
+        .agg(F.array_join(in_order["text"], "").alias("whole"))
+        .withColumn("text", F.rtrim("whole", F.lit(_WHITE_SPACE + "[,]")))
         .select(
-            F.struct("file", "document_no", "stray_block").alias("line_id"),
+            F.struct("file", "document_no", "part").alias("line_id"),
             F.col("file").alias("file_name"),
-            "raw_text",
-            is_object(F.col("raw_text")).alias("is_sound"),
+            "text",
+            F.substr("whole", F.length(text) + 1).alias("after"),
+            (F.col("part").isNull() & is_sound).alias("is_sound"),
         )
     )
 
 
+def _judged_files(parts: DataFrame) -> DataFrame:
+    number, mark = F.col("line_id.document_no"), F.translate("after", _WHITE_SPACE, "")
+    n_docs, first, last = F.max(number), F.min_by(mark, number), F.max_by(mark, number)
+    is_sequence = F.bool_and(mark == "")
+    is_array = (first == "[") & (last == "]") & (F.count_if(mark == ",") == n_docs - 1)
+    is_empty_array = (first == "[]") & (n_docs == 0)
+    sound = F.bool_and("is_sound") & (is_sequence | is_array | is_empty_array)
+    return parts.groupBy("file_name").agg(
+        sound.alias("sound"), F.when(sound, n_docs).otherwise(0).alias("n_docs")
+    )
+
+
 def _with_running_total(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add ``value`` as ``name``, and its sum over the file's earlier pieces as ``name_before``."""
     rows = rows.withColumn(name, value)

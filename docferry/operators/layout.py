@@ -12,7 +12,7 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.functions.expressions import count_at_most, is_among, literal_array
+from docferry.functions.expressions import evaluated_once, is_among, literal_array
 from docferry.functions.keys import KEY, KeyRange
 from docferry.operators.ordering import with_rank_in_group, with_total_before
 from docferry.runtime import local_frame, materialize
@@ -46,18 +46,25 @@ class Layout(ABC):
 
 
 class ListedLayout(Layout):
-    """Boundaries of checked size, as tables record them, searched in each task with no shuffle."""
+    """Boundaries as tables record them. If they are small enough, each task searches its copy."""
 
     def __init__(self, boundaries: Iterable[str] = ()):
         self.boundaries = sorted(set(boundaries))
         self.count = len(self.boundaries) + 1
-        _check_listable(self.boundaries)
-
-    def _split_of(self, key: Column) -> Column:
-        return count_at_most(literal_array(self.boundaries, "string"), self.count - 1, key)
 
     def assign(self, rows: DataFrame, key: str = KEY, into: str = "split_no") -> DataFrame:
-        return rows.withColumn(into, self._split_of(F.col(key)))
+        if not can_be_listed(self.boundaries):
+            starts = local_frame(rows.sparkSession, zip(self.boundaries), "start_key string")
+            return JoinedLayout(starts).assign(rows, key, into)
+        if not self.boundaries:
+            return rows.withColumn(into, F.lit(0))
+        # A binary search with one projection per step, which Spark compiles, unlike a lambda.
+        found = F.lit(0)
+        for bit in reversed(range(len(self.boundaries).bit_length())):
+            probes = literal_array(self.boundaries[(1 << bit) - 1 :: 2 << bit], "string")
+            step = F.when(F.get(probes, found) <= F.col(key), 1).otherwise(0)
+            rows, found = rows.withColumn(into, found * 2 + step), F.col(into)
+        return rows.withColumn(into, evaluated_once(found))
 
     def ranges(self, spark: SparkSession) -> DataFrame:
         rows = [(split, *bounds) for split, bounds in enumerate(self.bounds())]
@@ -84,7 +91,8 @@ class ListedLayout(Layout):
             documents = documents.where(F.col(KEY) < self.boundaries[last])
         if len(splits) == last - first + 1:
             return documents
-        return documents.where(is_among(self._split_of(F.col(KEY)), splits))
+        routed = self.assign(documents, into="_owner")
+        return routed.where(is_among(F.col("_owner"), splits)).drop("_owner")
 
 
 class JoinedLayout(Layout):
@@ -121,33 +129,16 @@ def can_be_listed(boundaries: list[str]) -> bool:
     return len(boundaries) <= MAX_LISTED_BOUNDARIES and n_bytes <= MAX_LISTED_BYTES
 
 
-def _check_listable(boundaries: list[str]) -> None:
-    if not can_be_listed(boundaries):
-        raise ValueError(
-            f"a table records at most {MAX_LISTED_BOUNDARIES} boundaries"
-            f" of {MAX_LISTED_BYTES} bytes in all"
-        )
-
-
 def layout_from(plan: DataFrame) -> Layout:
     """The layout whose boundaries are the distinct non-null values in the column ``start_key``."""
-    boundaries = _first_start_keys(plan)
-    if can_be_listed(boundaries):
-        return ListedLayout(boundaries)
-    return JoinedLayout(plan.select("start_key").dropna())
+    starts = plan.select("start_key").dropna().distinct()
+    head = [row.start_key for row in starts.limit(MAX_LISTED_BOUNDARIES + 1).collect()]
+    return ListedLayout(head) if can_be_listed(head) else JoinedLayout(starts)
 
 
 def boundaries_of(plan: DataFrame) -> list[str]:
-    """``layout_from`` as boundaries for a table; fails if there are more than one can record."""
-    boundaries = _first_start_keys(plan)
-    _check_listable(boundaries)
-    return sorted(set(boundaries))
-
-
-def _first_start_keys(plan: DataFrame) -> list[str]:
-    """All start keys if they can be listed, and otherwise just enough to show that they cannot."""
-    head = plan.select("start_key").dropna().limit(MAX_LISTED_BOUNDARIES + 1)
-    return [row.start_key for row in head.collect()]
+    """The same boundaries as a list, for a table's record, which has an entry for every split."""
+    return sorted(row.start_key for row in plan.select("start_key").dropna().distinct().collect())
 
 
 def route_keys(documents: DataFrame, layout: Layout) -> DataFrame:

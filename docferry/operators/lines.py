@@ -5,6 +5,8 @@ was written later, and rows with the same id are copies of one line. Other colum
 """
 
 import functools
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,13 +18,30 @@ from docferry.functions import plain_json, tagged_json
 from docferry.functions.expressions import evaluated_once, let
 from docferry.functions.field_paths import field_at
 from docferry.functions.json_bodies import without_member
-from docferry.functions.json_values import JsonValue, object_shape, parse_object, read_key
+from docferry.functions.json_values import (
+    JsonValue,
+    object_shape,
+    parse_object,
+    read_key,
+    read_path,
+)
 from docferry.functions.keys import KEY
+from docferry.functions.oversized_json import may_be_oversized, reread
 from docferry.functions.schemaless_tags import tag_document, untag_document
-from docferry.functions.schemas import BODY, is_schemaless
+from docferry.functions.schemas import (
+    BODY,
+    EXTRA,
+    TYPES,
+    TYPES_FIELD,
+    declared_part,
+    is_schemaless,
+)
+from docferry.runtime import persisted
 
 # The name under which a document carries the id of the line it came from.
 LINE_ID = "_line_id"
+# That under which it carries the id of the load that wrote it, if that load can be undone.
+LOAD_ID = "_load_id"
 
 # Why a line yields no document. A blank line is skipped; the others are rejected.
 BLANK = "blank"
@@ -42,6 +61,14 @@ class LineFormat:
     key_field: str = KEY
     tagged: bool = False
 
+    @property
+    def stored_schema(self) -> T.StructType:
+        """The fields that lines fill. Only tagged lines keep types beside undeclared members."""
+        declared = declared_part(self.schema)
+        if not self.tagged:
+            return declared
+        return T.StructType([*declared, TYPES_FIELD]) if is_schemaless(declared) else self.schema
+
 
 def with_parsed(rows: DataFrame, text: Column, shape: T.DataType) -> tuple[DataFrame, JsonValue]:
     """Apply ``parse_object`` once per row; return the rows and the object in them."""
@@ -68,8 +95,12 @@ def parse_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
 
     A ``reason`` that a line already has stands. ``raw_text`` is kept for rejected lines only.
     """
-    reader_for = _schemaless_reader if is_schemaless(line_format.schema) else _typed_reader
-    reader = reader_for(line_format)
+    if TYPES in line_format.stored_schema.names:
+        reader = _undeclared_members_reader(line_format)
+    elif is_schemaless(line_format.schema):
+        reader = _schemaless_reader(line_format)
+    else:
+        reader = _typed_reader(line_format)
     earlier = ["reason"] if "reason" in lines.columns else []
     return (
         lines.withColumn(_PARSED, evaluated_once(reader.parsed))
@@ -80,6 +111,43 @@ def parse_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     )
 
 
+@contextmanager
+def parsed_once(lines: DataFrame, line_format: LineFormat) -> Iterator[DataFrame]:
+    """``parse_lines``, cached for the steps of a load.
+
+    The few lines that Spark's parser may have refused only for their size are read again.
+    """
+    parsed = parse_lines(lines, line_format).persist()
+    try:
+        in_doubt = F.col("reason").eqNullSafe(MALFORMED) & may_be_oversized(F.col("raw_text"))
+        if parsed.where(in_doubt).count() == 0:
+            yield parsed
+        else:
+            with persisted(_parse_oversized(parsed.where(in_doubt), line_format)) as again:
+                yield parsed.where(~in_doubt).unionByName(again)
+    finally:
+        parsed.unpersist()
+
+
+def _parse_oversized(refused: DataFrame, line_format: LineFormat) -> DataFrame:
+    """Take key and typed fields from a cut-down line, and undeclared members from the whole one."""
+    whole = F.col("_whole")
+    lines = refused.drop(KEY, "document", "reason").withColumnRenamed("raw_text", "_whole")
+    lines = lines.withColumn("raw_text", F.coalesce(reread(whole)["readable"], whole))
+    parsed = parse_lines(lines, line_format)
+    schema, document, reason = line_format.stored_schema, F.col("document"), F.col("reason")
+    if TYPES in schema.names:
+        rest, declared = _parts_of(schema)
+        kept = untag_document(whole, declared)
+        document = document.withField(rest, kept["body"]).withField(TYPES, kept["types"])
+        reason = F.coalesce(reason, F.when(kept["body"].isNull(), BAD_VALUE))
+    elif is_schemaless(schema):
+        document = document.withField(BODY, reread(whole)["body"])
+    raw_text = F.when(reason.isNotNull(), whole)
+    results = {"document": document, "reason": reason, "raw_text": raw_text}
+    return parsed.withColumns(results).drop("_whole")
+
+
 class _Reader(NamedTuple):
     """The steps of ``parse_lines``; each reads the columns that the earlier ones have added."""
 
@@ -92,7 +160,7 @@ class _Reader(NamedTuple):
 @functools.lru_cache(maxsize=32)
 def _typed_reader(line_format: LineFormat) -> _Reader:
     """Kept for reuse, as a wide schema takes thousands of calls into the JVM to spell out."""
-    schema, key_field, text = line_format.schema, line_format.key_field, F.col("raw_text")
+    schema, key_field, text = line_format.stored_schema, line_format.key_field, F.col("raw_text")
     codec = tagged_json if line_format.tagged else plain_json
     root = JsonValue(F.col(_PARSED), codec.shape_of(schema))
 
@@ -114,22 +182,45 @@ def _typed_reader(line_format: LineFormat) -> _Reader:
 
 
 def _schemaless_reader(line_format: LineFormat) -> _Reader:
-    text, key = F.col("raw_text"), F.col(_PARSED)
-    body = untag_document(text) if line_format.tagged else without_member(text, KEY)
-    unreadable = F.when(F.col("document")[BODY].isNull(), BAD_VALUE)
-    return _Reader(
-        parsed=_undeclared_key(line_format),
-        key=key,
-        document=F.struct(F.when(key.isNotNull(), body).alias(BODY)),
-        reason=F.coalesce(_why_keyless(line_format.key_field), unreadable),
-    )
+    key = F.col(_PARSED)
+    body = F.when(key.isNotNull(), without_member(F.col("raw_text"), KEY))
+    reason = _why_keyless(line_format.key_field)
+    return _Reader(_undeclared_key(line_format), key, F.struct(body.alias(BODY)), reason)
+
+
+def _undeclared_members_reader(line_format: LineFormat) -> _Reader:
+    """For tagged lines that keep every member and its type, whatever the table declares."""
+    (rest, declared), kept = _parts_of(line_format.stored_schema), F.col(_PARSED)
+    undeclared = [kept["body"].alias(rest), kept["types"].alias(TYPES)]
+
+    def with_declared(parsed: Column) -> Column:
+        root = JsonValue(parsed, tagged_json.shape_of(declared))
+        return F.struct(*tagged_json.decode_fields(root, declared), *undeclared)
+
+    document = F.struct(*undeclared)
+    if declared:
+        document = let(tagged_json.parse(kept["declared"], declared), with_declared)
+    unreadable = F.when(kept["body"].isNull(), BAD_VALUE)
+    reason = F.coalesce(_why_keyless(line_format.key_field), unreadable)
+    parsed = untag_document(F.col("raw_text"), declared)
+    return _Reader(parsed, _undeclared_key(line_format), document, reason)
+
+
+def _parts_of(schema: T.StructType) -> tuple[str, T.StructType | None]:
+    """The field for undeclared members, and the declared fields if there are any."""
+    return (BODY, None) if is_schemaless(schema) else (EXTRA, declared_part(schema))
 
 
 def _undeclared_key(line_format: LineFormat) -> Column:
-    """A key that the schema says nothing of: a string, an integer or, if tagged, a ``$long``."""
+    """A key that the schema says nothing of: a string, an integer or, if tagged, a ``$long``.
+
+    A tagged line's own ``_id`` is always a string.
+    """
     text, path = F.col("raw_text"), line_format.key_field
     if not line_format.tagged:
         return read_key(text, path)
+    if path == KEY:
+        return read_path(text, KEY, JsonValue.string)
     number = read_key(text, f"{path}.{tagged_json.TAGS[T.LongType]}").try_cast("long")
     return F.coalesce(read_key(text, path), number.cast("string"))
 
@@ -167,9 +258,13 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def tagged_line(schema: T.StructType) -> Column:
     """A typed or schemaless document as one line of tagged JSON."""
+    types = F.col(TYPES) if TYPES in schema.names else None
     if is_schemaless(schema):
-        return tag_document(F.col(KEY), F.col(BODY))
-    return tagged_json.encode_row(schema)
+        return tag_document(F.col(KEY), F.col(BODY), types)
+    declared = tagged_json.encode_row(declared_part(schema))
+    if EXTRA in schema.names:
+        return tag_document(F.col(KEY), F.col(EXTRA), types, declared)
+    return declared
 
 
 def with_decoded_fields(lines: DataFrame, schema: T.StructType) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docferry.functions.text_forms import EXACT_JSON
 from docferry.operators.key_spread import measure_spread
 
 
@@ -16,18 +17,34 @@ def nest_children(
     """
     child = F.struct(*[name for name in children.columns if name != child_key])
     keyed = children.select(F.col(child_key).alias(parent_key), child.alias("_child"))
-    wanted = _without_hot_orphans(keyed, parents, parent_key)
+    counted = _with_copies(keyed, parents, parent_key)
     # The join leaves the rows partitioned by parent, so gathering them takes no second shuffle.
-    families = parents.join(wanted.hint("merge"), parent_key, "left")
+    families = parents.join(counted.hint("merge"), parent_key, "left")
+    entry = F.when(F.col("_copies") > 0, F.struct("_child", "_copies"))
+    repeated = F.transform(
+        F.sort_array(F.collect_list(entry)), lambda e: F.array_repeat(e["_child"], e["_copies"])
+    )
     return families.groupBy(parent_key).agg(
         *[F.first(name).alias(name) for name in parents.columns if name != parent_key],
-        F.sort_array(F.collect_list("_child")).alias(into),
+        F.flatten(repeated).alias(into),
     )
 
 
-def _without_hot_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Drop frequent placeholder keys now, as the join would first send each to a single task."""
+def _with_copies(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Thin out the children of frequent keys, which the join would send to a single task.
+
+    Those without a parent are dropped now, and equal ones become one row with their ``_copies``.
+    """
     text = F.col(key).cast("string")
     hot_keys = measure_spread(children.select(text).dropna(), children.count()).hot_keys
-    with_parent = {found for (found,) in parents.where(text.isin(hot_keys)).select(text).collect()}
-    return children.where(~text.isin(sorted(set(hot_keys) - with_parent)))
+    single = children.where(~text.isin(hot_keys)).withColumn("_copies", F.lit(1))
+    with_parent = [found for (found,) in parents.where(text.isin(hot_keys)).select(text).collect()]
+    if not with_parent:
+        return single
+    # Grouping by the values themselves would take -0.0 for 0.0.
+    counted = (
+        children.where(text.isin(with_parent))
+        .groupBy(key, F.to_json("_child", EXACT_JSON))
+        .agg(F.first("_child").alias("_child"), F.count("*").cast("int").alias("_copies"))
+    )
+    return single.union(counted.select(single.columns))

@@ -9,7 +9,7 @@ from docferry.functions.field_paths import FieldList, keep_paths, mask_member, p
 from docferry.functions.json_bodies import keep_json_paths
 from docferry.functions.json_trees import mask_json_paths
 from docferry.functions.keys import KEY
-from docferry.functions.schemas import BODY, SCHEMALESS, is_schemaless
+from docferry.functions.schemas import BODY, EXTRA, TYPES, is_schemaless
 
 
 def project(documents: DataFrame, fields: FieldList) -> DataFrame:
@@ -21,16 +21,18 @@ def project(documents: DataFrame, fields: FieldList) -> DataFrame:
     tree = path_tree(fields)
     if not tree:
         return documents
-    if is_schemaless(documents.schema):
-        return documents.withColumn(BODY, keep_json_paths(F.col(BODY), tree)).to(SCHEMALESS)
+    schema = documents.schema
+    text = BODY if is_schemaless(schema) else EXTRA
     kept = {
         field.name: keep_paths(column_named(field.name), field.dataType, tree[field.name])
-        for field in documents.schema
-        if field.name in tree and field.name != KEY
+        for field in schema
+        if field.name in tree and field.name not in (KEY, text, TYPES)
     }
-    return documents.select(
-        KEY, *[value.alias(name) for name, value in kept.items() if value is not None]
-    )
+    columns = [value.alias(name) for name, value in kept.items() if value is not None]
+    if text in schema.names:
+        cut_down = keep_json_paths(F.col(text), tree)
+        columns.append(cut_down.alias(text, metadata=schema[text].metadata))
+    return documents.select(KEY, *columns, *{TYPES}.intersection(schema.names))
 
 
 def masked_fields(schema: StructType, paths: Column) -> list[Column]:
@@ -41,7 +43,9 @@ def masked_fields(schema: StructType, paths: Column) -> list[Column]:
 
     def masked(field: StructField) -> Column:
         value = column_named(field.name)
-        if is_schemaless(schema) and field.name == BODY:
+        if field.name == TYPES:
+            return value
+        if field.name == (BODY if is_schemaless(schema) else EXTRA):
             part = mask_json_paths(value, paths)
         else:
             part = mask_member(value, field.dataType, paths, F.lit(field.name))

@@ -5,6 +5,8 @@ covered by a few aligned blocks of 1, 2, 4, ... slots, so ranges and slots meet
 size grows with the logarithm of the number of ranges.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from docferry.functions.expressions import floor_div, literal_array
 from docferry.functions.field_paths import listed_paths
 from docferry.functions.keys import ordered_bounds, successor
 from docferry.operators.layout import Layout, layout_from
+from docferry.runtime import local_frame
 
 
 def with_bounds(requests: DataFrame) -> DataFrame:
@@ -20,11 +23,15 @@ def with_bounds(requests: DataFrame) -> DataFrame:
     return requests.withColumns({"low_key": low, "high_key": high})
 
 
-def slotted(requests: DataFrame) -> tuple[DataFrame, Layout]:
-    """Copy requests with bounds, ``paths``, ``first_slot`` and ``last_slot``; and the slots."""
+def slotted(requests: DataFrame, more_cuts: Iterable[str] = ()) -> tuple[DataFrame, Layout]:
+    """Copy requests with bounds, ``paths``, ``first_slot`` and ``last_slot``; and the slots.
+
+    Slots also start at ``more_cuts``, by which wide ones can be divided.
+    """
     bounded = with_bounds(requests).withColumn("paths", listed_paths(F.col("field_list")))
     ends = F.explode(F.array("low_key", successor(F.col("high_key"))))
-    slots = layout_from(bounded.select(ends.alias("start_key")))
+    cuts = local_frame(requests.sparkSession, zip(more_cuts), "start_key string")
+    slots = layout_from(cuts.union(bounded.select(ends)))
     placed = slots.assign(slots.assign(bounded, "low_key", "first_slot"), "high_key", "last_slot")
     last_slot = F.when(F.col("high_key").isNull(), slots.count - 1).otherwise(F.col("last_slot"))
     return placed.withColumn("last_slot", last_slot), slots
@@ -58,15 +65,16 @@ def enclosing_blocks(slot: Column, slots: Layout) -> Column:
     return F.transform(_block_widths(slots), lambda width: _block(width, floor_div(slot, width)))
 
 
-def last_request_per_slot(requests: DataFrame, slots: Layout) -> DataFrame:
-    """The highest ``request_id`` per ``sink_name`` and ``slot`` that slotted requests cover."""
+def last_request_per_slot(requests: DataFrame, slots: Layout, filled: DataFrame) -> DataFrame:
+    """The highest ``request_id`` per ``sink_name`` that covers each ``slot`` of ``filled``.
+
+    Every row of the result thus stands for at least one document to copy.
+    """
     last = F.max("request_id").alias("request_id")
     per_block = (
         requests.select("sink_name", "request_id", F.inline(covering_blocks(slots)))
         .groupBy("sink_name", "width", "block")
         .agg(last)
     )
-    first_slot = F.col("block") * F.col("width")
-    slots_of_block = F.sequence(first_slot, first_slot + F.col("width") - 1).cast("array<int>")
-    per_slot = per_block.withColumn("slot", F.explode(slots_of_block))
-    return per_slot.groupBy("sink_name", "slot").agg(last)
+    blocks = filled.select("slot", F.inline(enclosing_blocks(F.col("slot"), slots)))
+    return blocks.join(per_block, ["width", "block"]).groupBy("sink_name", "slot").agg(last)

@@ -12,6 +12,7 @@ from docferry.jobs import recovery
 from docferry.jobs.exports import export_json
 from docferry.jobs.imports import import_json
 from docferry.jobs.split_backups import backup_by_split, read_manifest, restore_split_backup
+from docferry.jobs.undo import undo_load
 from docferry.operators.lines import LINE_ID, with_decoded_fields
 from docferry.queries.display import displayed
 from docferry.queries.imports import SAMPLE_FIELDS
@@ -27,6 +28,14 @@ def backup_restore_all_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return displayed(_through_files(work, "typed", work.texts("typed_docs")))
 
 
+def restore_from_folder_alone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the table of all types, and restore it knowing nothing but the folder's path."""
+    work = Workspace(spark, data_dir)
+    export_json(spark, work.table("typed_docs"), work.output("export"))
+    restored = recovery.restore_export(spark, work.output("export"), work.output("restored"))
+    return displayed(restored.read())
+
+
 def backup_restore_schemaless(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up the schemaless documents, restore them, and list every leaf of every body."""
     work = Workspace(spark, data_dir)
@@ -58,8 +67,7 @@ def _through_files(work: Workspace, name: str, documents: DataFrame) -> DataFram
     folder = work.output(f"{name}_backup")
     export_json(work.spark, documents, folder)
     sink = work.output(f"{name}_restored")
-    table = recovery.restore_export(work.spark, folder, sink, documents.schema, documents.count())
-    return table.read()
+    return recovery.restore_export(work.spark, folder, sink, documents.count()).read()
 
 
 def backup_by_split_with_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +135,19 @@ def restore_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return restored.table.read().select(KEY, F.col(LINE_ID).alias("line_id"), *SAMPLE_FIELDS)
 
 
+def undo_bad_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the first week's lines and then the rest, undo the first load, and show all keys."""
+    work = Workspace(spark, data_dir)
+    lines, sink = work.texts("import_lines"), work.table("user_docs")
+    in_first_week = F.expr("sent_at < TIMESTAMP_NTZ '2025-03-08'").eqNullSafe(True)
+    mistake = import_json(spark, lines.where(in_first_week), sink, undoable=True)
+    import_json(spark, lines.where(~in_first_week), sink)
+    undone = undo_load(spark, sink, mistake.load_id)
+    outcome = F.coalesce("outcome", F.lit("unaffected")).alias("outcome")
+    ever_stored = undone.table.read().join(undone.outcomes, KEY, "full")
+    return ever_stored.select(KEY, outcome, *SAMPLE_FIELDS)
+
+
 def migrate_through_randomized_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the user documents through sorted files into a pre-split clone."""
     work = Workspace(spark, data_dir)

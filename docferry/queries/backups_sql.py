@@ -1,6 +1,6 @@
 """The results of the backups, restores and migrations, in DuckDB SQL."""
 
-from docferry.queries.shared_sql import REPLICA_DIFFERENCES, routed, users_after_import
+from docferry.queries.shared_sql import REPLICA_DIFFERENCES, last_lines, routed, users_after_import
 
 RESTORED_TYPES = """
 SELECT _id, v_bool, v_byte, v_short, v_int, v_long, v_float, v_double, v_decimal, v_date,
@@ -27,9 +27,22 @@ FROM {REPLICA_DIFFERENCES} LEFT JOIN user_docs USING (_id)
 """
 
 SNAPSHOT_BROUGHT_UP_TO_DATE = f"""
-SELECT u.* EXCLUDE (sponsor_key) REPLACE (list_sort(map_entries(u.attrs)) AS attrs), legacy_code
-FROM user_docs u
-LEFT JOIN (FROM replica_docs ANTI JOIN {REPLICA_DIFFERENCES} USING (_id)) USING (_id)
+SELECT u.* EXCLUDE (sponsor_key) REPLACE (list_sort(map_entries(u.attrs)) AS attrs),
+       if(status IS NULL, legacy_code, NULL) AS legacy_code,
+       if(status IS NULL, NULL, sponsor_key) AS sponsor_key
+FROM user_docs u LEFT JOIN replica_docs USING (_id) LEFT JOIN {REPLICA_DIFFERENCES} USING (_id)
+"""
+
+_IN_FIRST_WEEK = "coalesce(sent_at < '2025-03-08', false)"
+
+USERS_WITHOUT_FIRST_LOAD = f"""
+WITH undone AS (SELECT _id, true AS in_first FROM {last_lines(where=_IN_FIRST_WEEK)}),
+final AS (SELECT *, true AS is_stored FROM {users_after_import(where=f"NOT {_IN_FIRST_WEEK}")})
+SELECT _id,
+       CASE WHEN in_first IS NULL THEN 'unaffected' WHEN line_id IS NOT NULL THEN 'overwritten'
+            WHEN is_stored THEN 'restored' ELSE 'deleted' END AS outcome,
+       tenant_id, field1, city
+FROM final FULL JOIN undone USING (_id)
 """
 
 USERS_AT_MID_MARCH = f"FROM {users_after_import(where='''sent_at < '2025-03-15' ''')}"

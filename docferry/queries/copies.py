@@ -1,25 +1,27 @@
 """Table-to-table copies."""
 
-import functools
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docferry.functions.expressions import count_at_most, literal_array
 from docferry.functions.json_bodies import count_scalars
+from docferry.functions.json_trees import leaves
 from docferry.functions.json_values import ALL_MEMBERS
 from docferry.functions.keys import KEY
-from docferry.functions.schemas import BODY
+from docferry.functions.schemas import BODY, EXTRA
 from docferry.jobs import copies
 from docferry.jobs.copy_requests import REQUEST_ID, run_copy_requests
+from docferry.jobs.exports import export_json
 from docferry.jobs.tables import create_table
 from docferry.operators.layout import key_statistics, split_contents
-from docferry.operators.lines import with_parsed
+from docferry.operators.lines import tagged_line, with_parsed
 from docferry.operators.projection import project
 from docferry.queries.display import displayed
 from docferry.queries.inputs import declared_schema
 from docferry.queries.workspace import Workspace
-from docferry.runtime import local_frame, run_together
+from docferry.runtime import run_together
+from docferry.sources.json_text import read_export
 from docferry.sources.placement import with_stored_place
 from docferry.sources.table import Table
 
@@ -109,6 +111,57 @@ def copy_schemaless_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def copy_typed_into_schemaless(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the user documents among the schemaless ones, export all, and show the tags written."""
+    work = Workspace(spark, data_dir)
+    sink = copies.copy_table(spark, work.table("user_docs"), work.table("loose_docs"))
+    export_json(spark, sink.path, work.output("export"))
+    lines = read_export(spark, work.output("export"))
+    return lines.withColumn("leaves", leaves(F.col("raw_text"), tagged=True)).select(
+        _leaf("/_id", "string").alias(KEY),
+        F.col("raw_text").alias("json_line"),
+        _value_count().alias("n_values"),
+        _leaf("/tenant_id", "$long").alias("tenant_text"),
+        _leaf("/balance", "$decimal").alias("balance_text"),
+        _leaf("/updated_at", "$timestamp_ntz").alias("updated_text"),
+        _leaf("/devices/0/logins", "$int").alias("logins_text"),
+        _leaf("/attrs/plan", "string").alias("plan"),
+        _leaf("/title", "string").alias("title"),
+    )
+
+
+def copy_schemaless_into_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the schemaless documents into the replica; show members with and without a column."""
+    work = Workspace(spark, data_dir)
+    sink = copies.copy_table(spark, work.table("loose_docs"), work.table("replica_docs"))
+    stored = sink.read().withColumn("leaves", leaves(tagged_line(sink.schema), tagged=True))
+    stored, extra = with_parsed(stored, F.col(EXTRA), ALL_MEMBERS)
+    misfit = extra.member("field1")
+    field1_type = F.nvl2("field1", F.lit("string"), F.nullif(misfit.json_type(), F.lit("null")))
+    return stored.select(
+        KEY,
+        _value_count().alias("n_values"),
+        field1_type.alias("field1_type"),
+        misfit.number().alias("field1_number"),
+        F.col("field1").alias("field1_text"),
+        extra.member("meta", "origin", "site").string().alias("site"),
+        "legacy_code",
+        "balance",
+    )
+
+
+def _leaf(pointer: str, kind: str) -> Column:
+    """The text at a pointer among a row's ``leaves``, if the value there is of this kind."""
+    found = F.filter("leaves", lambda leaf: (leaf["path"] == pointer) & (leaf["json_type"] == kind))
+    return F.get(found, 0)["text_value"]
+
+
+def _value_count() -> Column:
+    """How many of a row's ``leaves`` are scalars other than null, the key aside."""
+    values = F.filter("leaves", lambda leaf: ~leaf["json_type"].isin("null", "object", "array"))
+    return F.size(values).cast("long") - 1
+
+
 def copy_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a copy after half of the splits, resume it, and show which run wrote each split."""
     work = Workspace(spark, data_dir)
@@ -140,18 +193,14 @@ def copy_into_other_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 def copy_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the queued copy requests from the user documents, and list what each sink holds."""
     work = Workspace(spark, data_dir)
-    served = run_copy_requests(
-        spark, work.table("user_docs"), work.rows("copy_requests"), work.output("sinks")
+    requests = work.rows("copy_requests")
+    served = run_copy_requests(spark, work.table("user_docs"), requests, work.output("sinks"))
+    folders = [folder for table in served.sinks.values() for folder in table.folders]
+    schema = StructType(list(declared_schema("user_docs"))).add(REQUEST_ID, "long")
+    stored = spark.read.schema(schema).parquet(*folders).withColumnRenamed(REQUEST_ID, "request_id")
+    return stored.join(requests, "request_id").select(
+        "sink_name", KEY, "request_id", "field1", "profile.email", "profile.address.city"
     )
-    sinks = [
-        table.read().select(
-            F.lit(name), KEY, REQUEST_ID, "field1", "profile.email", "profile.address.city"
-        )
-        for name, table in served.sinks.items()
-    ]
-    shown = "field1 string, email string, city string"
-    columns = f"sink_name string, _id string, request_id bigint, {shown}"
-    return functools.reduce(DataFrame.union, sinks, local_frame(spark, [], columns))
 
 
 def copy_range_with_references(spark: SparkSession, data_dir: str) -> DataFrame:

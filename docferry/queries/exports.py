@@ -8,7 +8,8 @@ from pyspark.sql.types import LongType, StructType
 
 from docferry.functions import tagged_json
 from docferry.functions.expressions import evaluated_once
-from docferry.functions.json_values import object_shape
+from docferry.functions.json_trees import leaves
+from docferry.functions.json_values import object_shape, read_key
 from docferry.functions.keys import KEY
 from docferry.jobs.copies import copy_table
 from docferry.jobs.exports import DEFAULT_SORT_FIELD, export_json, export_sorted
@@ -84,6 +85,20 @@ def import_trim_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def import_and_export_keeping_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the tagged lines with no schema, export them again, and list every written leaf."""
+    work = Workspace(spark, data_dir)
+    import_json(spark, work.texts("tagged_lines"), work.output("loose"), tagged=True)
+    export_json(spark, work.output("loose"), work.output("export"))
+    key = read_key(F.col("raw_text"), KEY)
+    return (
+        read_export(spark, work.output("export"))
+        .withColumn(KEY, evaluated_once(key))
+        .select(KEY, F.inline(leaves(F.col("raw_text"), tagged=True)))
+        .select(KEY, "path", F.col("json_type").alias("value_type"), "text_value", "double_value")
+    )
+
+
 def _as_any_tool_reads_it(work: Workspace, members: str) -> DataFrame:
     """Each written line as ``json_line``, and some of its members, read as ordinary JSON."""
     lines = read_export(work.spark, work.output("export"))
@@ -99,6 +114,14 @@ def export_randomized(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_sorted_map_member(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the user documents by ``attrs.plan``, a member of a map that many of them lack."""
+    work = Workspace(spark, data_dir)
+    return _sorted_export(work, work.table("user_docs"), 8, "attrs.plan").select(
+        KEY, F.col("sort_value").alias("plan"), "file_no", "line_no", "first_pos"
+    )
+
+
 def export_sorted_skewed_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the user documents by tenant; the largest tenant spans several even files."""
     work = Workspace(spark, data_dir)

@@ -12,7 +12,7 @@ from docferry.functions.keys import KEY
 from docferry.functions.schemas import BODY
 from docferry.jobs import daily_loads
 from docferry.jobs.imports import import_json, import_json_files
-from docferry.jobs.tables import create_table, read_table
+from docferry.jobs.tables import compact_table, create_table, read_table
 from docferry.operators.lines import LINE_ID, with_parsed
 from docferry.operators.nesting import nest_children
 from docferry.queries.display import displayed
@@ -58,11 +58,11 @@ def import_json_presplit_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_json_existing_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the lines into the user documents."""
+    """Upsert the lines into the user documents, and show in which split's files each lies."""
     work = Workspace(spark, data_dir)
-    sink = work.table("user_docs", split=True)
+    sink = compact_table(spark, work.table("user_docs", split=True)).path
     table = import_json(spark, work.texts("import_lines"), sink).table
-    return table.layout.assign(table.read()).select(KEY, "split_no", *SAMPLE_FIELDS)
+    return with_stored_place(table).select(KEY, "split_no", *SAMPLE_FIELDS)
 
 
 def import_json_multiline_files(spark: SparkSession, data_dir: str) -> DataFrame:

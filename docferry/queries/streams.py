@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.functions.keys import KEY
-from docferry.jobs.tables import compact_table, create_table, read_table
+from docferry.jobs.tables import compact_table, read_table
 from docferry.operators.layout import ListedLayout
 from docferry.operators.lines import LINE_ID, with_decoded_fields
 from docferry.queries.imports import SAMPLE_FIELDS
-from docferry.queries.inputs import declared_schema
 from docferry.queries.workspace import Workspace
 from docferry.sources.json_text import read_lines
 from docferry.sources.placement import with_stored_place
@@ -19,7 +18,7 @@ from docferry.streaming.transfers import stream_copy, stream_export, stream_impo
 def stream_import_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the lines into the user documents as they arrive; the last line of a key wins."""
     work = Workspace(spark, data_dir)
-    sink = work.table("user_docs")
+    sink = work.evenly_split_table("user_docs")
     work.stream("import_lines", lambda lines, checkpoint: stream_import(lines, sink, checkpoint))
     return read_table(spark, sink).select(KEY, F.col(LINE_ID).alias("line_id"), *SAMPLE_FIELDS)
 
@@ -27,7 +26,7 @@ def stream_import_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_import_newest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the lines as they arrive, but never over a document with a later ``updated_at``."""
     work = Workspace(spark, data_dir)
-    sink = work.table("user_docs")
+    sink = work.evenly_split_table("user_docs")
     work.stream(
         "import_lines",
         lambda lines, checkpoint: stream_import(
@@ -39,10 +38,9 @@ def stream_import_newest_version(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_import_then_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the lines into a pre-split table, compact it, and show where each document lies."""
+    """Stream the lines into attached data, sort what they left there, and show where all lies."""
     work = Workspace(spark, data_dir)
-    sink = work.output("users")
-    create_table(spark, sink, declared_schema("user_docs"), work.boundaries("user_docs"))
+    sink = work.table("user_docs", split=True)
     work.stream("import_lines", lambda lines, checkpoint: stream_import(lines, sink, checkpoint))
     stored = with_stored_place(compact_table(spark, sink))
     return stored.select(KEY, "split_no", "pos_in_split", "field1")
@@ -51,7 +49,7 @@ def stream_import_then_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_copy_key_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate two fields of the keys from ``user6`` on into the replica as they arrive."""
     work = Workspace(spark, data_dir)
-    sink = work.table("replica_docs")
+    sink = work.evenly_split_table("replica_docs")
     work.stream(
         "user_docs",
         lambda documents, checkpoint: stream_copy(

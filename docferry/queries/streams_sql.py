@@ -43,3 +43,8 @@ SELECT file_name, count(*) FILTER (NOT has_text) AS n_blank,
        sum(n - 1)::BIGINT AS n_repeats
 FROM delivered GROUP BY file_name
 """
+
+COMPACTED_USERS = f"""
+SELECT _id, split_no, row_number() OVER (PARTITION BY split_no ORDER BY _id) AS pos_in_split, field1
+FROM {routed(users_after_import(), "user_docs")}
+"""

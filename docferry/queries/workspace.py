@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docferry.jobs.tables import attach_table
 from docferry.operators.layout import Layout, boundaries_of, layout_from
+from docferry.plans.split_points import equal_count_splits
 from docferry.queries.inputs import declared_schema
 from docferry.runtime import on_all_cores, scratch_path
 from docferry.sources.files import Location
@@ -46,10 +47,12 @@ class Workspace:
 
     def table(self, name: str, split: bool = False) -> str:
         """A table that starts with an input's documents and, with ``split``, its listed splits."""
-        boundaries = self.boundaries(name) if split else None
-        path = self.output(name)
-        attach_table(self.spark, self._input(name), path, boundaries, declared_schema(name))
-        return path
+        return self._attached(name, self.boundaries(name) if split else None)
+
+    def evenly_split_table(self, name: str, splits: int = 16) -> str:
+        """A table that starts with an input's documents, in splits of equal count."""
+        boundaries = boundaries_of(equal_count_splits(self.rows(name), splits))
+        return self._attached(name, boundaries)
 
     def stream(self, name: str, start: Callable[[DataFrame, str], StreamingQuery]) -> None:
         """Feed all of an input table, in arbitrary batches, to ``start(stream, checkpoint)``.
@@ -71,6 +74,11 @@ class Workspace:
                 (staging / folder).move_to(inbox / folder)
             start(stream, self.output("checkpoint")).awaitTermination()
 
+    def _attached(self, name: str, boundaries: list[str] | None) -> str:
+        path = self.output(name)
+        attach_table(self.spark, self._input(name), path, boundaries, declared_schema(name))
+        return path
+
     def _listed_splits(self, name: str) -> DataFrame:
         return self.rows("table_splits").where(F.col("table_name") == name)
 

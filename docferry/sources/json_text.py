@@ -5,19 +5,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docferry.errors import SourceNotFound, Unfinished
 from docferry.sources.files import Location
 
 _log = logging.getLogger(__name__)
 
+_SCHEMA_FILE = "_schema.json"
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str], separator: str = "\n") -> DataFrame:
+
+def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The lines of files, or of all files below folders: line_id, file_name and raw_text.
 
     ``line_id`` orders the lines by file name and then by their place in the file. It is a struct,
     so that large files can be read in blocks without first counting the lines of each block.
     """
+    return read_pieces(spark, paths, "\n").drop("file_bytes")
+
+
+def read_pieces(spark: SparkSession, paths: str | Sequence[str], separator: str) -> DataFrame:
+    """``read_lines`` with any separator, and with ``file_bytes`` unless a file is compressed."""
+    is_compressed = F.col("_metadata.file_name").rlike(r"\.(gz|bz2|deflate|zstd?|lz4|snappy)\z")
     line_id = F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -27,6 +36,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], separator: str =
         line_id.alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         _checked_text().alias("raw_text"),
+        F.when(~is_compressed, F.col("_metadata.file_size")).alias("file_bytes"),
     )
 
 
@@ -53,14 +63,21 @@ def _read_text(spark: SparkSession, paths: str | Sequence[str], **options: objec
 
 
 def write_lines(
-    lines: DataFrame, folder: str, subfolders: Sequence[str] = (), compression: str | None = None
+    lines: DataFrame,
+    folder: str,
+    subfolders: Sequence[str] = (),
+    compression: str | None = None,
+    schema: StructType | None = None,
 ) -> None:
     """Write a text column to a new folder, which appears only once all its files are complete.
 
     Each partition becomes one file, and file names sort in the order of the partitions.
+    ``schema``, that of the documents on the lines, is recorded for ``exported_schema``.
     """
     with Location(lines.sparkSession, folder).created_at_once() as draft:
         lines.write.partitionBy(*subfolders).text(str(draft), compression)
+        if schema is not None:
+            (draft / _SCHEMA_FILE).write_json(schema.jsonValue())
     _log.info("wrote %s", folder)
 
 
@@ -70,3 +87,9 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     if location.exists() and not (location / "_SUCCESS").exists():
         raise Unfinished(f"{folder} is not a finished export")
     return read_lines(spark, folder)
+
+
+def exported_schema(spark: SparkSession, folder: str) -> StructType | None:
+    """The schema that an export records; None for lines that some other tool wrote."""
+    file = Location(spark, folder) / _SCHEMA_FILE
+    return StructType.fromJson(file.read_json()) if file.exists() else None

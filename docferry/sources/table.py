@@ -5,13 +5,13 @@
 
 Jobs write new folders and then publish the next record. Readers therefore see a table as it was
 before a job or after it, a failed job leaves no trace in it, and splits that a job does not touch
-keep their files. Streams add to a backlog instead, which is merged on read until it is compacted.
+keep their files.
 """
 
 import functools
 import logging
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -20,7 +20,6 @@ from docferry.errors import SinkExists, SourceNotFound, Unfinished
 from docferry.functions.keys import ALL_KEYS, KEY, KeyRange
 from docferry.functions.schemas import keyed_schema, united_schema
 from docferry.operators.layout import ListedLayout
-from docferry.operators.winners import keep_winners
 from docferry.runtime import unique_name
 from docferry.sources.files import Journal, Location
 
@@ -36,19 +35,6 @@ _VERSIONS = "_versions"
 Boundaries = Iterable[str] | None
 
 
-@dataclass(frozen=True)
-class Backlog:
-    """Loads that are part of a table but not yet of its splits. Readers settle their keys.
-
-    ``table_bytes`` is the size that the table had before the first of them.
-    """
-
-    folders: list[str]
-    precedence: list[str]
-    n_bytes: int
-    table_bytes: int
-
-
 @dataclass(frozen=True)
 class Table:
     """One state of a table. The ``with_`` methods return a new state; ``publish`` makes it current.
@@ -66,7 +52,6 @@ class Table:
     unsplit: bool
     base: str | None = None
     split_folders: Mapping[int, str | None] = field(default_factory=dict)
-    backlog: Backlog | None = None
     complete: bool = True
     progress: Mapping[str, object] = field(default_factory=dict)
     version: int = 0
@@ -118,7 +103,6 @@ class Table:
             record["boundaries"] is None,
             record["base"],
             {int(split): folder for split, folder in record["split_folders"].items()},
-            record["backlog"] and Backlog(**record["backlog"]),
             record["complete"],
             record["progress"],
             version,
@@ -142,7 +126,6 @@ class Table:
             "boundaries": state.boundaries,
             "base": state.base,
             "split_folders": state.split_folders,
-            "backlog": state.backlog and asdict(state.backlog),
             "complete": state.complete,
             "progress": state.progress,
         }
@@ -158,14 +141,13 @@ class Table:
     @property
     def folders(self) -> list[str]:
         """The full paths of all Parquet data that this state refers to."""
-        in_backlog = self.backlog.folders if self.backlog else []
-        names = [self.base, *self.split_folders.values(), *in_backlog]
-        return [self._full_path(name) for name in names if name]
+        names = [self.base, *self.split_folders.values()]
+        return [self.full_path(name) for name in names if name]
 
     @property
     def in_key_order(self) -> bool:
         """Whether every document lies in the folder of its split."""
-        return self.base is None and self.backlog is None
+        return self.base is None
 
     @property
     def splits_in_base(self) -> set[int]:
@@ -183,10 +165,6 @@ class Table:
         if in_base:
             parts.append(self.layout.restrict(self._scan([self.base]), in_base))
         documents = functools.reduce(DataFrame.unionByName, parts or [self._no_documents()])
-        if self.backlog:
-            recent = self.layout.restrict(self.read_backlog(), wanted)
-            rivals = documents.unionByName(recent, allowMissingColumns=True)
-            documents = keep_winners(rivals, self.backlog.precedence).drop(ARRIVAL)
         return documents if keys == ALL_KEYS else documents.where(keys.condition())
 
     def written_folders(self) -> list[str]:
@@ -197,19 +175,15 @@ class Table:
             folders += [f"{data}/{write}/{name}" for name in splits] or [f"{data}/{write}"]
         return folders
 
-    def read_backlog(self) -> DataFrame:
-        """All rows of the loads in the backlog, each with its ``_arrival``."""
-        return self._scan(self.backlog.folders, T.StructField(ARRIVAL, T.IntegerType()))
-
-    def _scan(self, folders: Iterable[str], *more_fields: T.StructField) -> DataFrame:
-        reader = self.spark.read.schema(T.StructType([*self.schema, *more_fields]))
-        return reader.parquet(*map(self._full_path, folders))
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*map(self.full_path, folders))
 
     def _no_documents(self) -> DataFrame:
         return self.spark.range(0).select().to(self.schema).limit(0)
 
-    def _full_path(self, folder: str) -> str:
-        return f"{self.path}/{folder}" if folder.startswith(_DATA) else folder
+    def full_path(self, folder: str | None) -> str | None:
+        """The path of the base or of a split's folder; the table's own are recorded relative."""
+        return f"{self.path}/{folder}" if folder and folder.startswith(_DATA) else folder
 
     def with_fields(self, schema: T.StructType) -> "Table":
         """Add the fields of ``schema`` that are new. Stored documents read as null in them."""
@@ -219,7 +193,7 @@ class Table:
         """Write documents just as they lie, with no shuffle, as the table's whole content."""
         folder, target = self._new_folder()
         documents.write.parquet(str(target))
-        return replace(self, base=folder, split_folders={}, backlog=None)
+        return replace(self, base=folder, split_folders={})
 
     def with_splits(self, routed: DataFrame, splits: Collection[int]) -> "Table":
         """Write documents, labelled with ``_split``, as the whole content of these splits."""
@@ -231,19 +205,9 @@ class Table:
         base = self.base if len(folders) < self.layout.count else None
         return replace(self, base=base, split_folders=folders)
 
-    def with_backlog(self, load: DataFrame, precedence: Sequence[str]) -> "Table":
-        """Write a load just as it lies, with no shuffle, and add it to the backlog."""
-        earlier = self.backlog or Backlog(
-            [], list(precedence), 0, sum(Location(self.spark, path).size() for path in self.folders)
-        )
-        folder, target = self._new_folder()
-        load.write.parquet(str(target))
-        folders, n_bytes = [*earlier.folders, folder], earlier.n_bytes + target.size()
-        return replace(self, backlog=replace(earlier, folders=folders, n_bytes=n_bytes))
-
     def _new_folder(self) -> tuple[str, Location]:
         folder = f"{_DATA}/{unique_name('write')}"
-        return folder, Location(self.spark, self._full_path(folder))
+        return folder, Location(self.spark, self.full_path(folder))
 
 
 def parquet_schema(spark: SparkSession, path: str) -> T.StructType:

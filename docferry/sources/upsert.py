@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from docferry.functions.expressions import column_named
 from docferry.functions.keys import KEY
 from docferry.operators.key_spread import RANGE, measure_spread
 from docferry.operators.winners import keep_winners, settle_hot_keys
@@ -15,10 +16,6 @@ from docferry.sources.table import ARRIVAL, SPLIT, Table
 
 _log = logging.getLogger(__name__)
 
-# A backlog is merged once it has this many loads, and for its size only above this many bytes.
-MAX_BACKLOG_LOADS = 1_000
-MIN_BACKLOG_BYTES = 128 * 2**20
-
 
 def upsert(
     table: Table,
@@ -34,72 +31,46 @@ def upsert(
 
     The incoming documents and those of the splits they fall in pass through one range shuffle,
     which brings equal keys together and leaves the files in key order. Its partitions follow the
-    data and not the boundaries, so a hot split is written by many tasks. A table whose
-    boundaries are yet to be chosen takes those partitions as its splits.
-    """
-    table = merge_backlog(table)
-    return _merge(table, _as_next_load(table, documents), precedence, delete_if)
-
-
-def upsert_lazily(
-    table: Table, documents: DataFrame, precedence: Sequence[str], max_backlog: float
-) -> Table:
-    """``upsert`` for frequent small loads, at a cost that follows the load and not the table.
-
-    Readers get the same documents as after ``upsert``. But the load only joins the table's backlog,
-    and splits are rewritten when that has grown to ``max_backlog`` times their size.
+    data and not the boundaries, so a hot split is written by many tasks. No other split is
+    rewritten. A table whose boundaries are yet to be chosen gets splits of even size.
     """
-    if table.backlog and table.backlog.precedence != list(precedence):
-        table = merge_backlog(table)
-    table = table.with_backlog(_as_next_load(table, documents), precedence)
-    backlog = table.backlog
-    max_bytes = max_backlog * max(backlog.table_bytes, MIN_BACKLOG_BYTES)
-    is_due = backlog.n_bytes >= max_bytes or len(backlog.folders) >= MAX_BACKLOG_LOADS
-    return merge_backlog(table) if is_due else table
-
-
-def merge_backlog(table: Table) -> Table:
-    """The same documents with no backlog left, unpublished."""
-    if table.backlog is None:
-        return table
-    return _merge(replace(table, backlog=None), table.read_backlog(), table.backlog.precedence)
-
-
-def _as_next_load(table: Table, documents: DataFrame) -> DataFrame:
     helpers = [field for field in documents.schema if field.name not in table.schema.names]
     aligned = documents.to(StructType([*table.schema, *helpers]))
-    return aligned.withColumn(ARRIVAL, F.lit(table.version + 1))
-
+    incoming = aligned.withColumn(ARRIVAL, F.lit(table.version + 1))
 
-def _merge(
-    table: Table, incoming: DataFrame, precedence: Sequence[str], delete_if: Column | None = None
-) -> Table:
     keys = incoming.select(KEY)
-    arrivals = dict(table.layout.assign(keys).groupBy("split_no").count().collect())
+    arrivals = arrivals_per_split(table, keys)
     if not arrivals:
         return table
-    splits = _splits_to_write(table, set(arrivals))
+    splits = set(arrivals)
     stored = table.read(splits=splits)
     n_rows = sum(arrivals.values()) + (stored.count() if table.folders else 0)
     spread = measure_spread(keys.union(stored.select(KEY)), n_rows)
     _log.info("merging %d rows into %s in %d tasks", n_rows, table.path, spread.ranges.count)
-
-    rivals = settle_hot_keys(incoming, spread.hot_keys, precedence)
-    rivals = spread.shuffle(rivals.unionByName(stored, allowMissingColumns=True))
     if table.unsplit:
-        table = replace(table, layout=spread.ranges, unsplit=spread.ranges.count == 1)
+        table = replace(table, layout=spread.splits, unsplit=spread.splits.count == 1)
         splits = range(table.layout.count)
-    winners = keep_winners(table.layout.assign(rivals, into=SPLIT), precedence, (SPLIT, KEY, RANGE))
+
+    rivals = settle_hot_keys(incoming, spread.hot_keys, precedence)
+    rivals = table.layout.assign(rivals.unionByName(stored, allowMissingColumns=True), into=SPLIT)
+    winners = keep_winners(spread.shuffle(rivals), precedence, (SPLIT, KEY, RANGE))
     if delete_if is not None:
         winners = winners.where(~delete_if.eqNullSafe(True))
-    helpers = set(rivals.columns) - set(table.schema.names)
-    return table.with_splits(winners.drop(*helpers), splits)
+    return table.with_splits(winners.select(*map(column_named, table.schema.names), SPLIT), splits)
+
+
+def arrivals_per_split(table: Table, documents: DataFrame) -> dict[int, int]:
+    """The splits that own any of the documents' keys, with the number of rows for each."""
+    return dict(table.layout.assign(documents.select(KEY)).groupBy("split_no").count().collect())
 
 
-def _splits_to_write(table: Table, touched: set[int]) -> set[int]:
-    """The splits that receive documents, and all of the base if they are most of what it holds.
+def only_winners(table: Table, documents: DataFrame, precedence: Sequence[str]) -> DataFrame:
+    """Per key, the best incoming document if it beats the stored one in these stored columns.
 
-    Reading a few splits from the base means scanning all of it, so a mostly dead one is given up.
+    An ``upsert`` of the result leaves alone every split for which only stale documents came.
     """
-    in_base = table.splits_in_base
-    return touched | in_base if 2 * len(in_base - touched) < table.layout.count else touched
+    rank = F.struct(*map(column_named, precedence))
+    stored = table.read(splits=arrivals_per_split(table, documents))
+    rivals = stored.select(F.col(KEY).alias("_rival_key"), rank.alias("_rival_rank"))
+    is_beaten = (F.col(KEY) == F.col("_rival_key")) & (rank <= F.col("_rival_rank"))
+    return keep_winners(documents, precedence).join(rivals, is_beaten, "left_anti")

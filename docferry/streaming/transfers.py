@@ -1,9 +1,8 @@
 """Continuous import, copy and export.
 
 A batch is merged by a rule that gives the same table whatever the order of the batches and however
-often one is replayed, so these jobs need no state beyond the table itself. Readers see a batch as
-soon as it ends, but splits are rewritten only now and then: see ``upsert_lazily`` for that and for
-``max_backlog``, which at 0 rewrites them after every batch.
+often one is replayed, so these jobs need no state beyond the table itself. Each batch rewrites the
+splits in which it changes something, so choose ``every`` with their size in mind.
 """
 
 from pyspark.sql import DataFrame
@@ -18,15 +17,15 @@ from docferry.jobs.tables import ensure_table, existing_table
 from docferry.operators.lines import (
     LINE_ID,
     accepted_documents,
-    parse_lines,
+    parsed_once,
     rejected_lines,
     tagged_line,
 )
 from docferry.operators.projection import project
-from docferry.runtime import persisted, run_together
+from docferry.runtime import persisted
 from docferry.sources.files import Location
-from docferry.sources.upsert import upsert_lazily
-from docferry.streaming.writers import DEFAULT_MAX_BACKLOG, launch, upserting_writer
+from docferry.sources.upsert import only_winners, upsert
+from docferry.streaming.writers import launch, upserting_writer
 
 
 def stream_import(
@@ -39,7 +38,6 @@ def stream_import(
     tagged: bool = False,
     version_field: str | None = None,
     quarantine: str | None = None,
-    max_backlog: float = DEFAULT_MAX_BACKLOG,
     every: str | None = None,
 ) -> StreamingQuery:
     """Upsert a stream of JSON lines into a table, with the end result of one batch import.
@@ -60,15 +58,15 @@ def stream_import(
     def merge(batch: DataFrame, batch_no: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         folder = rejects / f"stream={stream_id}/batch={batch_no}"
-        table, documents = existing_table(spark, sink), accepted_documents(batch)
-        writes = [lambda: upsert_lazily(table, documents, precedence, max_backlog)]
-        if not folder.exists():
-            writes.append(lambda: write_report(rejected_lines(batch), str(folder)))
-        with persisted(batch):
-            run_together(spark, writes)[0].publish()
+        table = existing_table(spark, sink)
+        with parsed_once(batch, line_format) as parsed:
+            with persisted(only_winners(table, accepted_documents(parsed), precedence)) as winners:
+                upsert(table, winners).publish()
+            # If the job stops here, the batch is replayed: it then wins nowhere and gets this far.
+            if not folder.exists():
+                write_report(rejected_lines(parsed), str(folder))
 
-    writer = parse_lines(lines, line_format).writeStream.foreachBatch(merge)
-    return launch(writer, checkpoint, every)
+    return launch(lines.writeStream.foreachBatch(merge), checkpoint, every)
 
 
 def stream_copy(
@@ -79,12 +77,11 @@ def stream_copy(
     end_key: str | None = None,
     fields: FieldList = None,
     *,
-    max_backlog: float = DEFAULT_MAX_BACKLOG,
     every: str | None = None,
 ) -> StreamingQuery:
     """``copy_table`` from a stream of documents in which a key comes at most once per batch."""
     wanted = project(documents.where(KeyRange.between(start_key, end_key).condition()), fields)
-    return launch(upserting_writer(wanted, sink, max_backlog), checkpoint, every)
+    return launch(upserting_writer(wanted, sink), checkpoint, every)
 
 
 def stream_export(

@@ -4,23 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from docferry.jobs.tables import ensure_table, existing_table
-from docferry.sources.table import ARRIVAL
-from docferry.sources.upsert import upsert_lazily
+from docferry.runtime import persisted
+from docferry.sources.upsert import upsert
 
-# Splits are rewritten once the batches since the last time are as large as the table was then.
-# Each byte that arrives is thus written about three times, however large the table is.
-DEFAULT_MAX_BACKLOG = 1.0
 
-
-def upserting_writer(
-    documents: DataFrame, sink: str, max_backlog: float = DEFAULT_MAX_BACKLOG
-) -> DataStreamWriter:
+def upserting_writer(documents: DataFrame, sink: str) -> DataStreamWriter:
     """A writer that merges each batch into a table by key. A batch may hold a key only once."""
     ensure_table(documents.sparkSession, sink, documents.schema)
 
     def merge(batch: DataFrame, _: int) -> None:
-        table = existing_table(documents.sparkSession, sink)
-        upsert_lazily(table, batch, [ARRIVAL], max_backlog).publish()
+        with persisted(batch):
+            upsert(existing_table(documents.sparkSession, sink), batch).publish()
 
     return documents.writeStream.foreachBatch(merge)
 

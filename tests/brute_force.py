@@ -81,6 +81,20 @@ def count_scalars(value: object) -> int:
     return sum(not isinstance(leaf, dict | list) for _, leaf in leaves(value))
 
 
+def count_values(value: object) -> int:
+    return sum(leaf is not None and not isinstance(leaf, dict | list) for _, leaf in leaves(value))
+
+
+def leading_objects(text: str) -> Iterator[dict]:
+    """The intact objects with which a file begins, up to its first damage."""
+    start = len(text) - len(text.lstrip(" \t\r\n["))
+    for brace in re.finditer("}", text):
+        document = strict_object(text[start : brace.end()].lstrip(" \t\r\n,"))
+        if document is not None:
+            yield document
+            start = brace.end()
+
+
 def last_documents(lines: list[dict]) -> dict[str, dict]:
     """The document of each key's last usable line."""
     documents = [strict_object(r["raw_text"]) for r in sorted(lines, key=lambda r: r["line_id"])]
@@ -112,6 +126,45 @@ def untag_line(text: str, schema: pa.Schema) -> dict | None:
         return None
 
 
+_TAG_TYPES = {
+    "$byte": pa.int8(),
+    "$short": pa.int16(),
+    "$int": pa.int32(),
+    "$long": pa.int64(),
+    "$interval": pa.int64(),
+    "$float": pa.float32(),
+    "$double": pa.float64(),
+    "$date": pa.date32(),
+    "$timestamp": pa.timestamp("us", "UTC"),
+    "$timestamp_ntz": pa.timestamp("us"),
+    "$binary": pa.binary(),
+}
+
+
+def tagged_leaves(document: dict) -> list[tuple] | None:
+    """Pointer, type, text and double of each leaf of a tagged line; None if a tag is unreadable."""
+    try:
+        return list(_tagged_leaves(document, ""))
+    except (KeyError, ValueError, OverflowError):
+        return None
+
+
+def _tagged_leaves(value: object, pointer: str) -> Iterator[tuple]:
+    if isinstance(value, dict) and len(value) == 1 and re.match(r"\$(?!\$)", tag := min(value)):
+        scale = len(str(value[tag]).partition(".")[2])
+        kind = pa.decimal128(38, scale) if tag == "$decimal" else _TAG_TYPES[tag]
+        decoded = _untag(value, kind, f"v_{tag[1:]}")
+        yield pointer, tag, *((None, decoded) if tag == "$float" else (value[tag], None))
+    elif isinstance(value, dict | list) and value:
+        for name, item in value.items() if isinstance(value, dict) else enumerate(value):
+            step = str(name).replace("~", "~0").replace("/", "~1")
+            yield from _tagged_leaves(item, f"{pointer}/{step}")
+    else:
+        kind = json_type(value)
+        text = value if kind == "string" else json.dumps(value) if kind == "boolean" else None
+        yield pointer, kind, text, float(value) if kind == "number" else None
+
+
 def _require(condition: object) -> None:
     if not condition:
         raise ValueError

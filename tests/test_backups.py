@@ -12,9 +12,10 @@ from docferry import (
     repair_replica,
     restore_export,
     restore_split_backup,
+    with_durations,
 )
 from docferry.errors import SinkExists, SourceNotFound, Unfinished, VerificationFailed
-from tests.support import attached_table, contents, frame, parquet_of, split_table
+from tests.support import attached_table, contents, frame, parquet_of, split_table, text_files
 
 COLUMNS = "_id string, n int"
 BOUNDARIES = ["2", "4", "7"]
@@ -57,7 +58,7 @@ def test_an_export_with_too_few_documents_is_not_restored(spark, source, tmp_pat
     folder = str(tmp_path / "files")
     export_json(spark, source.path, folder)
     with pytest.raises(VerificationFailed):
-        restore_export(spark, folder, sink, source.schema, n_docs=len(ROWS) + 1)
+        restore_export(spark, folder, sink, n_docs=len(ROWS) + 1)
     with pytest.raises(SourceNotFound):
         read_table(spark, sink)
 
@@ -77,3 +78,27 @@ def test_a_repair_rewrites_only_the_splits_that_differ(spark, source):
     assert contents(repaired.report) == [(0, 0, 0, 0), (1, 0, 1, 0), (2, 0, 0, 1), (3, 1, 0, 0)]
     assert repaired.table.split_folders[0] == replica.split_folders[0]
     assert repair_replica(spark, source.path, replica.path).table.version == repaired.table.version
+
+
+def test_a_mostly_stale_replica_keeps_its_clean_split_where_it_lies(spark, source):
+    replica = attached_table(frame(spark, COLUMNS, ("1", 1), ("2", -2), ("5", 5)), BOUNDARIES)
+    repaired = repair_replica(spark, source.path, replica.path).table
+    assert (contents(repaired), repaired.splits_in_base) == (ROWS, {0})
+
+
+def test_a_differential_backup_brings_its_new_fields_along(spark, source, sink):
+    snapshot = attached_table(frame(spark, "_id string, label string", ("1", "old"), ("5", "gone")))
+    backup_differential(spark, source.path, snapshot.path, sink)
+    expected = [("1", "old", None), *[(key, None, n) for key, n in ROWS[1:]]]
+    assert contents(apply_differential(spark, sink, snapshot.path)) == expected
+
+
+@pytest.mark.parametrize("rows", [[], [("a", None, 5, None)]])
+def test_an_export_folder_is_all_that_a_restore_needs(spark, tmp_path, sink, rows):
+    documents = frame(spark, "_id string, z array<struct<d date>>, wait bigint, a binary", *rows)
+    documents = documents.to(with_durations(documents.schema, ["wait"]))
+    export_json(spark, documents, str(tmp_path / "first"))
+    restored = restore_export(spark, str(tmp_path / "first"), sink)
+    assert (restored.schema, contents(restored)) == (documents.schema, rows)
+    export_json(spark, sink, str(tmp_path / "second"))
+    assert sum(text_files(tmp_path / "second"), []) == sum(text_files(tmp_path / "first"), [])

@@ -15,7 +15,7 @@ from docferry import (
     rekey_table,
     run_copy_requests,
 )
-from docferry.errors import SchemaConflict, SinkExists, SourceNotFound, Unfinished
+from docferry.errors import SinkExists, SourceNotFound, Unfinished
 from docferry.functions.schemas import is_schemaless
 from docferry.operators import layout
 from tests import brute_force as slow
@@ -68,15 +68,10 @@ def test_a_refused_copy_writes_nothing(spark, source, sink):
             copy_table(spark, source.path, bad_sink)
     assert not local_path(sink).exists()
 
-    other = attached_table(frame(spark, "_id string, n string", ("1", "text")))
-    with pytest.raises(SchemaConflict):
-        copy_table(spark, source.path, other.path)
-    assert contents(read_table(spark, other.path)) == [("1", "text")]
-
 
 def test_a_resumed_copy_keeps_finished_splits_and_its_source_version(spark, sink):
     source = attached_table(frame(spark, COLUMNS, *ROWS), ["2", "4", "7"])
-    stopped = copy_resumably(spark, source.path, sink, max_splits=2, splits_per_step=1)
+    stopped = copy_resumably(spark, source.path, sink, max_splits=2)
     with pytest.raises(Unfinished):
         read_table(spark, sink)
     with pytest.raises(SinkExists):

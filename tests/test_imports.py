@@ -122,7 +122,25 @@ def test_a_failed_import_leaves_the_sink_as_it_was(spark):
     with pytest.raises(VerificationFailed):
         import_json(spark, lines, sink, audit=refuse)
     assert contents(read_table(spark, sink)) == [("a", 1)]
+    assert not list(local_path(f"{sink}.quarantine").glob("*"))
     assert contents(import_json(spark, lines, sink).table) == [("a", 2), ("b", None)]
+    assert len(list(local_path(f"{sink}.quarantine").glob("*"))) == 1
+
+
+@pytest.mark.parametrize("tagged", [False, True])
+def test_valid_lines_beyond_the_limits_of_the_fast_parser_load(spark, sink, tagged):
+    n = '{"$int":"7"}' if tagged else "7"
+    extremes = ['"a":' + "[" * 1_100 + "]" * 1_100, '"a":' + "9" * 1_100, f'"{"a" * 60_000}":true']
+    texts = [f'{{"_id":"{no}",{member},"n":{n}}}' for no, member in enumerate(extremes)]
+    broken, keyless = texts[0].replace("[]", "[,]"), f"{{{extremes[0]}}}"
+    lines = lines_of(spark, *texts, broken, keyless)
+
+    typed = import_json(spark, lines, sink, schema=SCHEMA, tagged=tagged)
+    assert contents(typed.table) == [("0", 7), ("1", 7), ("2", 7)]
+    loose = import_json(spark, lines, f"{sink}-loose", tagged=tagged)
+    assert [row[1] for row in contents(loose.table)] == [f'{{{m},"n":7}}' for m in extremes]
+    for imported in (typed, loose):
+        assert quarantined(spark, imported) == [(broken, "malformed"), (keyless, "no_key")]
 
 
 def test_a_damaged_file_is_refused_whole_or_salvaged(spark, tmp_path, sink):
@@ -135,7 +153,10 @@ def test_a_damaged_file_is_refused_whole_or_salvaged(spark, tmp_path, sink):
 
     strict = import_json_files(spark, str(folder), sink, schema=SCHEMA)
     assert contents(strict.table) == [("}{", 1)]
-    assert quarantined(spark, strict) == [(damaged, "refused_file"), ('{"n":2}', "no_key")]
+    in_order = spark.read.parquet(strict.quarantine).orderBy("line_id")
+    *parts, keyless = in_order.select("raw_text", "reason").collect()
+    assert {reason for _, reason in parts} == {"refused_file"}
+    assert ("".join(text for text, _ in parts), keyless) == (damaged, ('{"n":2}', "no_key"))
 
     salvaged = import_json_files(spark, str(folder), sink, salvage=True)
     assert contents(salvaged.table) == [("after", 3), ("before", None), ("}{", 1)]

@@ -16,6 +16,7 @@ from docferry.functions.json_bodies import count_scalars, keep_json_paths, witho
 from docferry.functions.json_trees import leaves
 from docferry.functions.json_values import JsonValue, is_object, read_key, read_path
 from docferry.functions.schemaless_tags import tag_document, untag_document
+from docferry.functions.schemas import SCHEMALESS
 from docferry.operators.lines import LineFormat, accepted_documents, classify_lines, parse_lines
 from tests import brute_force as slow
 from tests.awkward_tables import NOT_OBJECTS, ODD_BODIES, ODD_LINES
@@ -117,11 +118,29 @@ def test_kept_paths_hold_their_exact_values(spark, texts):
 
 
 def test_tagging_a_schemaless_document_can_be_undone_exactly(spark, objects):
-    bodies = evaluate(spark, lambda text: untag_document(tag_document(F.lit("key"), text)), objects)
-    for text, body in zip(objects, bodies, strict=True):
+    for text, body in zip(objects, evaluate(spark, there_and_back, objects), strict=True):
         assert slow.typed_leaves(slow.load(body)) == slow.typed_leaves(slow.load(text)), text
 
 
+def there_and_back(body):
+    return untag_document(tag_document(F.lit("key"), body))["body"]
+
+
+def test_a_body_of_any_depth_keeps_its_members(spark):
+    body = '{"a":[' * 10_000 + "1" + "]}" * 10_000
+    assert evaluate(spark, there_and_back, [body]) == [body]
+
+
+def test_typed_schemaless_and_key_only_readers_accept_the_same_lines(spark, texts):
+    lines = lines_of(spark, *texts)
+    schemas = StructType.fromDDL("_id string, a struct<b bigint>"), SCHEMALESS
+    readings = [classify_lines(lines), *(parse_lines(lines, LineFormat(s)) for s in schemas)]
+    key_only, typed, loose = (contents(r.select("line_id", "_id", "reason")) for r in readings)
+    assert key_only == typed == loose
+    for number, _, reason in key_only:
+        assert (reason in ("malformed", "blank")) == (slow.strict_object(texts[number]) is None)
+
+
 def test_scalars_are_counted_at_any_depth(spark, objects):
     expected = [slow.count_scalars(slow.load(text)) for text in objects]
     assert evaluate(spark, count_scalars, objects) == expected

@@ -8,8 +8,10 @@ import random
 
 import pytest
 
-from docferry import import_large_json_files
+from docferry import import_json_files
 from docferry.runtime import session_settings
+from tests import brute_force as slow
+from tests.awkward_tables import FILES
 from tests.support import contents, records
 
 BLOCK_BYTES = 2_000
@@ -31,13 +33,13 @@ def documents(prefix, count):
 
 @pytest.fixture
 def load(spark, tmp_path, sink):
-    def write_and_import(files):
+    def write_and_import(files, block_bytes=BLOCK_BYTES):
         folder = tmp_path / "input"
         folder.mkdir()
         for name, content in files.items():
             (folder / name).write_bytes(content.encode())
-        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(BLOCK_BYTES)}):
-            imported = import_large_json_files(spark, str(folder), sink)
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+            imported = import_json_files(spark, str(folder), sink)
         stored = {key: {"_id": key} | json.loads(body) for key, body in contents(imported.table)}
         return stored, records(spark.read.parquet(imported.quarantine))
 
@@ -70,3 +72,20 @@ def test_a_damaged_file_is_refused_whole_in_parts_of_bounded_size(load):
     assert {row["reason"] for row in rejected} == {"refused_file"}
     assert max(len(row["raw_text"]) for row in rejected) < 2.1 * BLOCK_BYTES
     assert sum(row["raw_text"].count('"number"') for row in rejected) == 200 * len(damages)
+
+
+@pytest.mark.parametrize("block_bytes", [500, 2**27])
+def test_the_result_does_not_depend_on_the_block_size(load, block_bytes):
+    long = {"_id": "long", "text": "{x} " * 3_000, "parts": [{"n": n} for n in range(1_000)]}
+    texts = [*FILES, f'{{"_id":"x"}}{json.dumps(long, indent=1)}\n{{"_id":"y"}}']
+    texts += ['[{"_id":"c1"},{"_id":"c2"},', '[{"_id":"c3"}', ']]{"_id":"j1"},,,[{"_id":"j2"}']
+    texts += ['{"_id":"c4"}\n{', "{", '{"_id":"c5"}]', '[,{"_id":"c6"}]', '[[{"_id":"c7"}]]']
+    texts += ['{"_id":"deep","a":' + "[" * 1_100 + "]" * 1_100 + "}"]
+    stored, rejected = load({str(no): text for no, text in enumerate(texts)}, block_bytes)
+
+    found = list(map(slow.documents_in_file, texts))
+    keyed = {slow.key_of(document): document for file in found for document in file or []}
+    assert stored.keys() == keyed.keys() - {None}
+    assert (stored["long"], stored["deep"]) == (long, keyed["deep"])
+    refused = {r["file_name"].rpartition("/")[2] for r in rejected if r["reason"] == "refused_file"}
+    assert refused == {str(no) for no, documents in enumerate(found) if documents is None}

@@ -7,14 +7,21 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from docferry.operators import layout
+from docferry import copy_table
+from docferry.operators import layout, ordering
 from docferry.operators.hashing import hash_partitioned
 from docferry.operators.key_spread import measure_spread
-from docferry.operators.layout import JoinedLayout, ListedLayout, layout_from, route_keys
+from docferry.operators.layout import (
+    JoinedLayout,
+    ListedLayout,
+    boundaries_of,
+    layout_from,
+    route_keys,
+)
 from docferry.operators.ordering import with_total_before
 from docferry.operators.winners import settle_hot_keys
 from docferry.plans.split_points import equal_count_splits
-from tests.support import contents, frame
+from tests.support import attached_table, contents, frame, parquet_of, stored_keys
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +47,27 @@ def test_too_many_boundaries_are_joined_with_the_same_result(spark, keys, monkey
     assert contents(route_keys(documents, joined)) == expected
 
 
+def test_repeated_start_keys_count_once(spark):
+    starts = spark.range(200_001).select((F.col("id") % 3).cast("string").alias("start_key"))
+    assert boundaries_of(starts) == layout_from(starts).boundaries == ["0", "1", "2"]
+
+
+def test_a_table_may_have_more_boundaries_than_tasks_can_carry(spark, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_LISTED_BOUNDARIES", 2)
+    table = attached_table(frame(spark, "_id string", *zip("1357")), list("246"))
+    assert contents(table.read(splits=[0, 2])) == [("1",), ("5",)]
+    merged = copy_table(spark, parquet_of(frame(spark, "_id string", *zip("06"))), table.path)
+    assert stored_keys(merged) == {0: ["0", "1"], 3: ["6", "7"]}
+
+
+def test_long_sort_values_shrink_the_sample_and_change_no_rank(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_SAMPLE_BYTES", 10_000)
+    rows = spark.range(500).withColumn("text", F.lpad(F.col("id").cast("string"), 2_000, "0"))
+    assert ordering.with_bucket(rows, F.col("text"), 64).select("_bucket").distinct().count() < 16
+    ranked, _ = with_total_before(rows, F.col("text"), F.lit(1), "rank")
+    assert contents(ranked.select("id", "rank")) == [(n, n) for n in range(500)]
+
+
 def test_running_totals_are_exact_across_buckets(spark, keys):
     documents = frame(spark, "_id string", *zip(keys)).repartition(5)
     totals, total = with_total_before(documents, F.col("_id"), F.length("_id"), "before")

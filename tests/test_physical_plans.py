@@ -1,26 +1,19 @@
 """The core jobs shuffle no more than they must, prune their scans and stay inside the JVM."""
 
-import contextlib
-import io
 import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from docferry import copy_table, export_json, export_sorted, import_json
+from docferry import SCHEMALESS, copy_table, export_json, export_sorted, import_json
 from docferry.operators.comparison import compare_digests, differences
 from docferry.operators.layout import ListedLayout, route_keys
 from docferry.operators.nesting import nest_children
+from docferry.operators.requests import last_request_per_slot, slotted
 from docferry.operators.winners import keep_winners
 from docferry.plans.split_points import equal_count_splits
-from tests.support import attached_table, contents, parquet_of
-
-
-def plan_of(rows):
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+from tests.support import attached_table, contents, frame, parquet_of, plan_of
 
 
 def count_nodes(plan, name):
@@ -108,5 +101,29 @@ def test_a_flood_of_orphans_is_dropped_before_the_shuffle(spark):
     children = spark.range(30_000).select(parent.alias("parent"), F.col("id").alias("n"))
     children = spark.read.parquet(parquet_of(children))
     nested = nest_children(spark.range(2), children, "id", "parent", "children")
-    assert re.search(r"Condition : .*NOT .*= -1\)", plan_of(nested))
+    assert re.search(r"Condition : .*NOT .* IN \(-1,0\)", plan_of(nested))
+    assert re.search(r"Condition : .*= 0\)", plan_of(nested))
     assert contents(nested.select("id", F.size("children"))) == [(0, 10_000), (1, 0)]
+
+
+def test_equal_children_of_a_hot_parent_are_counted_before_the_shuffle(spark):
+    children = spark.range(30_000).select(F.lit(0).alias("parent"), (F.col("id") % 3).alias("n"))
+    nested = nest_children(spark.range(1), children, "id", "parent", "children")
+    assert "partial_count(1)" in plan_of(nested)
+    assert contents(nested) == [(0, [{"n": n} for n in range(3) for _ in range(10_000)])]
+
+
+def test_a_sorted_export_encodes_before_its_shuffle(spark, sink, written_plans):
+    documents = frame(spark, "_id string, body string", ("a", "{}"), ("b", "{}")).to(SCHEMALESS)
+    export_sorted(spark, documents, sink, num_split=1)
+    bottom_up = re.findall(r"^\(\d+\) (\w+)", written_plans()[0], re.MULTILINE)
+    assert bottom_up.index("ArrowEvalPython") < bottom_up.index("Exchange")
+
+
+def test_requests_are_expanded_only_into_slots_that_hold_documents(spark):
+    columns = "request_id long, sink_name string, start_key string, end_key string"
+    columns += ", field_list string"
+    requests = frame(spark, columns, *[(n, f"sink{n}", f"{n:03}", None, None) for n in range(500)])
+    placed, slots = slotted(requests)
+    owners = last_request_per_slot(placed, slots, frame(spark, "slot int", (0,), (2,)))
+    assert contents(owners) == [("sink0", 2, 0), ("sink1", 2, 1)]

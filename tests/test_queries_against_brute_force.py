@@ -21,6 +21,7 @@ from docferry.queries import (
     streams,
 )
 from tests import brute_force as slow
+from tests.awkward_tables import FILES
 from tests.support import assert_same_rows, input_rows, records, run_sql
 
 
@@ -120,7 +121,12 @@ def test_salvage_adds_to_the_sound_files_and_invents_nothing(spark, data_dir):
     stored = [row for row in rows if row["outcome"] == "stored"]
 
     sound_keys = {slow.key_of(doc) for documents in found.values() for doc in documents or []}
-    assert sound_keys - {None} <= {row["_id"] for row in stored}
+    leading = [document for text in files.values() for document in slow.leading_objects(text)]
+    before_damage = set(map(slow.key_of, leading))
+    assert (sound_keys | before_damage) - {None} <= {row["_id"] for row in stored}
+    if set(FILES) <= set(files.values()):
+        recovered = {row["_id"] for row in stored if found[row["file_id"]] is None}
+        assert recovered == {"b", "c", "e"}
     assert all(found[row["file_id"]] is None for row in rows if row["outcome"] == "damaged")
     assert all(row["text"] in files[row["file_id"]] for row in rows if row["outcome"] != "stored")
     for row in stored:
@@ -154,6 +160,53 @@ def test_tagged_import(spark, data_dir):
     assert_same_rows(records(imports.import_tagged_json(spark, data_dir)), expected)
 
 
+def test_tags_survive_a_table_without_a_schema(spark, data_dir):
+    expected = {}
+    for line in sorted(input_rows(data_dir, "tagged_lines"), key=lambda line: line["line_id"]):
+        document = slow.strict_object(line["raw_text"]) or {}
+        found = slow.tagged_leaves(document)
+        if found is not None and isinstance(document.get("_id"), str):
+            expected[document["_id"]] = found
+    rows = exports.import_and_export_keeping_tags(spark, data_dir).collect()
+    assert_same_rows(rows, [(key, *leaf) for key, found in expected.items() for leaf in found])
+
+
+def test_typed_documents_among_schemaless_ones(spark, data_dir):
+    def as_text(values):
+        return [None if value is None else str(value) for value in values]
+
+    expected = {}
+    for key, body in bodies(data_dir).items():
+        texts = slow.string_at(body, "attrs.plan"), slow.string_at(body, "title")
+        tagged = slow.long_at(body, "tenant_id"), None, None, None
+        expected[key] = slow.count_values(body), *as_text(tagged), *texts
+    for user in input_rows(data_dir, "user_docs"):
+        user["attrs"] = dict(user["attrs"] or ())
+        updated = user["updated_at"] and user["updated_at"].isoformat(timespec="microseconds")
+        logins = ((user["devices"] or [None])[0] or {}).get("logins")
+        tagged = user["tenant_id"], user["balance"], updated, logins
+        plan = user["attrs"].get("plan")
+        expected[user["_id"]] = slow.count_values(user) - 1, *as_text(tagged), plan, None
+    rows = copies.copy_typed_into_schemaless(spark, data_dir).drop("json_line").collect()
+    assert_same_rows(rows, [(key, *values) for key, values in expected.items()])
+
+
+def test_schemaless_documents_in_a_typed_table(spark, data_dir):
+    expected = {}
+    for old in input_rows(data_dir, "replica_docs"):
+        n_values = slow.count_values(old | {"_id": None, "attrs": dict(old["attrs"] or ())})
+        kind = None if old["field1"] is None else "string"
+        shown = old["field1"], None, old["legacy_code"], old["balance"]
+        expected[old["_id"]] = n_values, kind, None, *shown
+    for key, body in bodies(data_dir).items():
+        kind = None if body.get("field1") is None else slow.json_type(body["field1"])
+        number = float(body["field1"]) if kind == "number" else None
+        texts = [slow.string_at(body, p) for p in ("field1", "meta.origin.site", "legacy_code")]
+        expected[key] = slow.count_values(body), kind, number, *texts, None
+    rows = copies.copy_schemaless_into_typed(spark, data_dir).collect()
+    assert_same_rows(rows, [(key, *values) for key, values in expected.items()])
+
+
 def test_key_range_restore(spark, data_dir):
     sink = {row["_id"]: row | {"restored": False} for row in input_rows(data_dir, "typed_docs")}
     for key, row in restored_from_tagged_lines(data_dir).items():
@@ -213,6 +266,14 @@ def test_randomized_export(spark, data_dir):
     assert_sorted_export(rows, values, max_files=16)
 
 
+def test_export_by_a_member_of_a_map(spark, data_dir):
+    users = input_rows(data_dir, "user_docs")
+    values = {row["_id"]: dict(row["attrs"] or ()).get("plan") for row in users}
+    rows = records(exports.export_sorted_map_member(spark, data_dir))
+    assert {row["_id"]: row["plan"] for row in rows} == values
+    assert_sorted_export(rows, values, max_files=16)
+
+
 def test_export_by_a_skewed_field(spark, data_dir):
     values = {row["_id"]: row["tenant_id"] for row in input_rows(data_dir, "user_docs")}
     rows = records(exports.export_sorted_skewed_field(spark, data_dir))

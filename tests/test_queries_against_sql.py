@@ -44,11 +44,13 @@ STATEMENTS = {
     imports.import_daily_loads: imports_sql.DAILY_LOAD_LOG,
     imports.import_nested_order_documents: imports_sql.ORDER_DOCUMENTS,
     backups.backup_restore_all_types: backups_sql.RESTORED_TYPES,
+    backups.restore_from_folder_alone: backups_sql.RESTORED_TYPES,
     backups.backup_restore_long_text: backups_sql.RESTORED_TEXTS,
     backups.restore_range_from_split_backup: backups_sql.RESTORED_KEY_RANGE,
     backups.backup_differential: backups_sql.CHANGES_SINCE_SNAPSHOT,
     backups.restore_from_differential: backups_sql.SNAPSHOT_BROUGHT_UP_TO_DATE,
     backups.restore_point_in_time: backups_sql.USERS_AT_MID_MARCH,
+    backups.undo_bad_load: backups_sql.USERS_WITHOUT_FIRST_LOAD,
     backups.migrate_through_randomized_export: backups_sql.MIGRATED_USERS,
     splits.create_presplit_table: splits_sql.PRESPLIT_SINKS,
     splits.hash_partition_by_key: splits_sql.HASH_PARTITIONS,
@@ -72,7 +74,7 @@ STATEMENTS = {
     schemas.import_schema_drift: schemas_sql.MEMBERS_PER_FEED,
     streams.stream_import_upsert: streams_sql.USERS_WITH_LAST_LINES,
     streams.stream_import_newest_version: streams_sql.NEWEST_VERSIONS,
-    streams.stream_import_then_compact: imports_sql.DOCUMENTS_IN_SPLITS,
+    streams.stream_import_then_compact: streams_sql.COMPACTED_USERS,
     streams.stream_copy_key_range: streams_sql.REPLICA_WITH_REPLICATED_TAIL,
     streams.stream_split_load_by_hour: streams_sql.LOAD_PER_HOUR_AND_SPLIT,
     streams.stream_import_file_audit: streams_sql.LINES_PER_FILE,

@@ -7,10 +7,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from docferry import export_sorted, import_json
+from docferry import backup_by_split, copy_resumably, export_sorted, import_json
 from docferry.operators.layout import ListedLayout, route_keys
 from docferry.runtime import shared_folder
-from tests.support import contents, text_files
+from tests.support import contents, frame, local_path, split_table, text_files
 
 N_ROWS = 9_000
 
@@ -45,6 +45,24 @@ def test_sorting_and_ranking_survive_failed_tasks(spark, flaky_rows, sink):
     assert ranks == list(enumerate(keys, 1))
 
 
+@pytest.mark.parametrize("job", [copy_resumably, backup_by_split])
+def test_a_job_that_fails_midway_keeps_its_finished_splits(spark, sink, job):
+    keys = [f"{number:02}" for number in range(48)]
+    source = split_table(frame(spark, "_id string", *zip(keys)), keys[1:])
+    (file,) = local_path(source.full_path(source.split_folders[30])).glob("part-*")
+    intact = file.read_bytes()
+    file.write_bytes(b"unreadable for now")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        job(spark, source.path, sink)
+    finished = {part: part.stat().st_mtime_ns for part in local_path(sink).rglob("part-*")}
+    assert len(finished) == 30
+
+    file.write_bytes(intact)
+    job(spark, source.path, sink)
+    written = {part: part.stat().st_mtime_ns for part in local_path(sink).rglob("part-*")}
+    assert len(written) == 48 and written.items() >= finished.items()
+
+
 def session(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

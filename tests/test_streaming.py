@@ -2,12 +2,19 @@
 
 import json
 
-import pytest
 from pyspark.sql.types import StructType
 
 from docferry import Table, read_table, stream_copy, stream_export, stream_file_audit, stream_import
 from docferry.sources.json_text import read_lines
-from tests.support import attached_table, contents, frame, local_path
+from tests.support import (
+    attached_table,
+    contents,
+    frame,
+    local_path,
+    plan_of,
+    split_table,
+    stored_keys,
+)
 
 LINES = "line_id bigint, file_name string, raw_text string"
 DOCUMENTS = "_id string, n int"
@@ -44,10 +51,9 @@ def line(line_id, key, n):
     return line_id, "load.json", json.dumps({"_id": key, "n": n})
 
 
-@pytest.mark.parametrize("max_backlog", [0, 1])
-def test_an_earlier_line_never_overwrites_a_later_one(spark, tmp_path, max_backlog):
+def test_an_earlier_line_never_overwrites_a_later_one(spark, tmp_path):
     sink = attached_table(frame(spark, DOCUMENTS, ("a", 0), ("b", 0), ("c", 0)), ["b"]).path
-    options = {"quarantine": str(tmp_path / "rejected"), "max_backlog": max_backlog}
+    options = {"quarantine": str(tmp_path / "rejected")}
     feed = Feed(spark, tmp_path, LINES, lambda lines, at: stream_import(lines, sink, at, **options))
     feed.deliver(line(5, "a", 5), line(4, "a", 4), line(1, "b", 1))
     assert contents(read_table(spark, sink).drop("_line_id")) == [("a", 5), ("b", 1), ("c", 0)]
@@ -56,7 +62,20 @@ def test_an_earlier_line_never_overwrites_a_later_one(spark, tmp_path, max_backl
     feed.replay_last_batch()
     assert contents(read_table(spark, sink).drop("_line_id")) == [("a", 5), ("b", 3), ("c", 0)]
     assert contents(spark.read.parquet(options["quarantine"]).select("line_id")) == [(6,)]
-    assert bool(Table.open(spark, sink).backlog) == bool(max_backlog)
+
+
+def test_each_batch_is_merged_into_the_files_only_where_it_wins(spark, tmp_path):
+    seeded = split_table(frame(spark, DOCUMENTS, ("a", 0), ("b", 0), ("c", 0)), ["b", "c"])
+    feed = Feed(spark, tmp_path, LINES, lambda lines, at: stream_import(lines, seeded.path, at))
+    feed.deliver(line(5, "a", 5), line(4, "a", 4), line(1, "b", 1))
+    first = Table.open(spark, seeded.path)
+    feed.deliver(line(2, "a", 2), line(3, "b", 3))
+    second = Table.open(spark, seeded.path)
+
+    assert stored_keys(first) == stored_keys(second) == {0: ["a"], 1: ["b"], 2: ["c"]}
+    assert second.split_folders[0] == first.split_folders[0] != seeded.split_folders[0]
+    assert second.split_folders[2] == seeded.split_folders[2]
+    assert "Exchange" not in plan_of(second.read())
 
 
 def test_a_stale_version_never_overwrites_a_newer_one(spark, tmp_path, sink):

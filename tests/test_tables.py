@@ -20,8 +20,7 @@ from docferry import (
     unused_folders,
 )
 from docferry.errors import ConcurrentWrite, SchemaConflict, SinkExists, SourceNotFound
-from docferry.sources.table import ARRIVAL
-from docferry.sources.upsert import upsert, upsert_lazily
+from docferry.sources.upsert import upsert
 from tests.support import (
     attached_table,
     contents,
@@ -82,31 +81,26 @@ def test_the_second_of_two_concurrent_writes_is_refused(spark, table):
     assert ("5", 1) in contents(Table.open(spark, table.path))
 
 
-def test_eager_and_lazy_upserts_in_any_mix_behave_like_a_dict(spark, table):
+def test_upserts_behave_like_a_dict(spark, table):
     chance, expected = random.Random(3), dict(ROWS)
-    for step, max_backlog in enumerate([1, 1, None, 1, 0, 1, 1]):
+    for step in range(5):
         load = {str(chance.randrange(12)): step for _ in range(4)}
-        documents = frame(spark, COLUMNS, *load.items())
-        if max_backlog is None:
-            upsert(table, documents).publish()
-        else:
-            upsert_lazily(table, documents, [ARRIVAL], max_backlog).publish()
+        upsert(table, frame(spark, COLUMNS, *load.items())).publish()
         expected |= load
         table = Table.open(spark, table.path)
-        assert bool(table.backlog) == bool(max_backlog)
         assert contents(table) == sorted(expected.items())
     in_range = [row for row in sorted(expected.items()) if "2" <= row[0] <= "7"]
     assert contents(table.read(KeyRange("2", "7"))) == in_range
 
-    compacted = compact_table(spark, table.path)
-    assert compacted.backlog is None
-    assert contents(compacted) == sorted(expected.items())
-
 
-def test_a_lazy_upsert_leaves_the_splits_alone(spark, table):
-    lazy = upsert_lazily(table, frame(spark, COLUMNS, ("4", -1), ("9", 99)), ["n"], max_backlog=1)
-    assert (lazy.base, lazy.split_folders) == (table.base, table.split_folders)
-    assert contents(lazy) == [*ROWS[:4], ("9", 99)]
+def test_only_compacting_moves_untouched_splits_out_of_attached_data(spark):
+    table = attached_table(frame(spark, COLUMNS, *ROWS), BOUNDARIES)
+    loaded = upsert(table, frame(spark, COLUMNS, *ROWS[2:])).publish()
+    assert loaded.splits_in_base == {0}
+    compacted = compact_table(spark, table.path)
+    assert stored_keys(compacted) == {0: ["0", "10"], 1: ["2"], 2: ["4"], 3: ["9"]}
+    assert compacted.split_folders.items() >= loaded.split_folders.items()
+    assert compact_table(spark, table.path).version == compacted.version
 
 
 def test_resplitting_keeps_the_documents_and_unchanged_splits(spark, table):

@@ -70,6 +70,7 @@ def test_a_typed_export_can_be_read_without_its_schema(spark, sink):
     typed = {"_id": "a", "n": {"$int": "1"}, "day": {"$date": "2020-01-02"}, "x": {"$$y": 2.50}}
     lines = lines_of(spark, typed, {"_id": "b", "n": {"$huge": "1"}})
     imported = import_json(spark, lines, sink, schema=SCHEMALESS, tagged=True)
-    ((key, body),) = contents(imported.table)
+    ((key, body, types),) = contents(imported.table)
+    assert dict(types) == {"/n": "$int", "/day": "$date"}
     assert (key, slow.load(body)) == ("a", {"n": 1, "day": "2020-01-02", "x": {"$y": 2.5}})
     assert contents(spark.read.parquet(imported.quarantine).select("reason")) == [("bad_value",)]
