@@ -27,8 +27,7 @@ _K1, _B = 1.2, 0.75
 _FIRST_TERMS = 32
 
 # The corpus statistics: documents per hashed term, bytes per topic, all documents, all words.
-_TERM_BITS = 20
-_TERMS = 1 << _TERM_BITS
+_TERMS = 1 << 20
 _DOCUMENTS, _WORDS = 2 * _TERMS, 2 * _TERMS + 1
 
 _PIECES = """
@@ -100,9 +99,10 @@ class Bm25Index:
     def __init__(self, words: Words, idf: np.ndarray, mean_words: float):
         docs, terms, counts = words.frequencies()
         damping = _K1 * (1 - _B + _B * words.counts / mean_words)
-        weights = idf[_term_numbers(words)][terms] * counts * (_K1 + 1) / (counts + damping[docs])
+        weights = idf[terms % _TERMS] * counts * (_K1 + 1) / (counts + damping[docs])
 
-        by_term = np.sort(terms << 32 | np.arange(len(terms))) & 0xFFFFFFFF
+        by_term = np.argsort(terms)
+        terms[by_term] = np.cumsum(run_starts(terms[by_term])) - 1
         self._list_lengths = np.bincount(terms)
         self._list_starts = offsets_of(self._list_lengths)
         self._listed_docs, self._listed_weights = docs[by_term], weights[by_term]
@@ -186,18 +186,13 @@ def _distinct_documents(shard: pa.Table) -> tuple[pa.ChunkedArray, pa.Array, np.
 
 def _count_corpus(totals: np.ndarray, texts: pa.Array) -> None:
     words = Words(texts, fold_case=True)
-    holders = np.bincount(words.frequencies()[1], minlength=len(words.vocabulary))
-    np.add.at(totals, _term_numbers(words), holders)
+    np.add.at(totals, words.frequencies()[1] % _TERMS, 1)
     np.add.at(totals, _TERMS + _topics(words), pc.binary_length(texts).to_numpy() + ROW_BYTES)
     totals[_DOCUMENTS] += len(texts)
-    totals[_WORDS] += len(words.codes)
-
-
-def _term_numbers(words: Words) -> np.ndarray:
-    return (words.vocabulary_hashes() >> np.uint64(64 - _TERM_BITS)).view(np.int64)
+    totals[_WORDS] += words.counts.sum()
 
 
 def _topics(words: Words) -> np.ndarray:
-    topics = np.full(len(words.counts), _TERMS - 1)
-    np.minimum.at(topics, words.owner, _term_numbers(words)[words.codes])
-    return topics
+    topics, has_words = np.zeros(len(words.counts), np.int64), words.counts > 0
+    topics[has_words] = np.minimum.reduceat(words.terms(), words.offsets[:-1][has_words])
+    return topics % _TERMS

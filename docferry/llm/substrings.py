@@ -23,20 +23,19 @@ from pyspark.sql.types import StructType
 
 from docferry.llm.frames import ROW_BYTES, carried, one_task_each, require_positive, restored
 from docferry.llm.words import (
-    WHITE_SPACE,
     Words,
     distinct,
     is_in,
     offsets_of,
     run_starts,
     window_hashes,
+    word_edges,
 )
 
 # One odd multiplier per row of the sketch; it maps a window's key to a counter of that row.
 _ROW_MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 _COUNTERS_PER_WINDOW = 3
 _NO_ID = np.iinfo(np.int64).max
-_IS_BLANK = np.isin(np.arange(256), list(WHITE_SPACE.encode()))
 
 _SKETCH = "shard int, key array<int>, block int"
 _SUSPECTS = "block int, address array<long>"
@@ -164,8 +163,7 @@ def _rewritten(block: pa.Table, lost: np.ndarray, window: int, schema: pa.Schema
     lost = np.sort(lost).astype(np.int64)
     results, first_word = [], 0
     for text in block["text"].cast(pa.large_binary()).to_pylist():
-        blank = _IS_BLANK.take(np.frombuffer(b" " + (text or b""), np.uint8))
-        word_starts = np.flatnonzero(blank[:-1] > blank[1:])
+        word_starts = word_edges(np.frombuffer(text or b"", np.uint8))[::2]
         low, high = lost.searchsorted([first_word, first_word + len(word_starts)])
         spans = _covered_spans(lost[low:high] - first_word, window) if low < high else []
         if spans:

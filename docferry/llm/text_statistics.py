@@ -89,12 +89,11 @@ def _of_words(words: Words) -> dict[str, np.ndarray]:
     holders, _, counts = words.frequencies()
     top_counts = np.zeros_like(words.counts)
     np.maximum.at(top_counts, holders, counts)
-    is_short = np.fromiter(map(len, words.vocabulary), int) <= _SHORT_WORD_BYTES
-    stutters = (np.diff(words.codes) == 0) & (np.diff(words.owner) == 0)
+    stutters = (np.diff(words.hashes()) == 0) & (np.diff(words.owner) == 0)
     repeats = np.array([len(hashes) - len(distinct(hashes)) for hashes in words.shingles(3)])
     return {
         "n_words": words.counts,
-        "short_word_share": share(words.owner[is_short[words.codes]]),
+        "short_word_share": share(words.owner[words.lengths <= _SHORT_WORD_BYTES]),
         "distinct_word_share": share(holders),
         "top_word_share": _per(top_counts, words.counts),
         "stutter_share": share(words.owner[1:][stutters]),

@@ -2,8 +2,8 @@
 
 Texts are cut at safe boundaries: in front of white space that follows something else. No token
 spans such a boundary, so the segments encode to the same ids as the whole text. They are encoded
-in batches of equal bytes, whatever the lengths of the texts, and a task encodes a segment that
-comes again only once.
+in batches of equal bytes, whatever the lengths of the texts, and a worker remembers the segments
+that it has encoded, up to a fixed size.
 """
 
 import os
@@ -12,18 +12,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from docferry.llm.frames import require_positive
-from docferry.llm.words import BATCH_BYTES, filled
+from docferry.llm.words import BATCH_BYTES, filled, ranges
 
 TOKEN_ID = np.dtype("<u4")
 
-_MEMO_BYTES = 48 << 20
-_MEMO_ENTRY_BYTES = 160
+_MEMO = pa.schema([("segment", pa.large_string()), ("ids", pa.large_list(pa.uint32()))])
+_MEMO_BYTES = 64 << 20
+# The library's record of one segment takes about a kilobyte.
+_PER_CALL = 4096
 # Cutting this text changes its ids under tokenizers that add a prefix or merge across blanks.
 _PROBE = "It's  a test.\n\nOf the 12 345 cuts,\r\n\tin (é) 東京。\nend \n "
 
@@ -38,8 +41,7 @@ class Encoder:
     def __init__(self, suffix: str, content: bytes, batch_bytes: int = BATCH_BYTES):
         self._encode = _load(suffix, content)
         self._batch_bytes = batch_bytes
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = _MEMO.empty_table()
         self._may_cut = True
         self._may_cut = self.ids(pa.array([_PROBE]))[0].tolist() == self._encode([_PROBE])[0]
 
@@ -47,31 +49,39 @@ class Encoder:
         """The number of tokens of each text."""
         totals = np.zeros(len(texts), np.int64)
         for owner, codes, encoded in self._batches(texts):
-            np.add.at(totals, owner, _token_counts(encoded)[codes])
+            np.add.at(totals, owner, encoded.value_lengths().to_numpy()[codes])
         return totals
 
     def ids(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, and how many each text has."""
         totals, parts = np.zeros(len(texts), np.int64), [np.empty(0, TOKEN_ID)]
         for owner, codes, encoded in self._batches(texts):
-            counts = _token_counts(encoded)[codes]
+            counts = encoded.value_lengths().to_numpy()[codes]
             np.add.at(totals, owner, counts)
-            in_order = pa.array(encoded, pa.large_binary()).take(codes)
-            parts.append(np.frombuffer(in_order.buffers()[2], TOKEN_ID, counts.sum()))
+            places = ranges(encoded.offsets.to_numpy()[codes], counts)
+            parts.append(encoded.values.to_numpy()[places])
         return np.concatenate(parts), totals
 
-    def _batches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    def _batches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
         """Per batch: each segment's text and code, and the ids that each code stands for."""
         for owner, segments in segment_batches(filled(texts), self._batch_bytes, self._may_cut):
-            if self._memo_bytes > _MEMO_BYTES:
-                self._memo, self._memo_bytes = {}, 0
-            memo, coded = self._memo, segments.dictionary_encode()
-            distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-            unseen = [segment for segment in distinct if segment not in memo]
-            for segment, ids in zip(unseen, self._encode(unseen), strict=True):
-                memo[segment] = np.array(ids, TOKEN_ID).tobytes()
-                self._memo_bytes += _MEMO_ENTRY_BYTES + len(segment) + len(memo[segment])
-            yield owner, coded.indices.to_numpy(), [memo[segment] for segment in distinct]
+            coded = segments.dictionary_encode()
+            places = pc.index_in(self._memo["segment"], value_set=coded.dictionary)
+            known, seen = self._memo.filter(places.is_valid()), places.drop_null().to_numpy()
+            unseen = np.delete(np.arange(len(coded.dictionary)), seen)
+            fresh = self._encoded(coded.dictionary.take(unseen))
+            is_full = self._memo.nbytes > _MEMO_BYTES
+            self._memo = pa.concat_tables([known if is_full else self._memo, fresh])
+
+            rows = np.empty(len(coded.dictionary), np.int64)
+            rows[np.concatenate([seen, unseen])] = np.arange(len(rows))
+            encoded = pa.concat_tables([known, fresh])["ids"].combine_chunks()
+            yield owner, rows[coded.indices.to_numpy()], encoded
+
+    def _encoded(self, segments: pa.Array) -> pa.Table:
+        calls = (segments[at : at + _PER_CALL] for at in range(0, len(segments), _PER_CALL))
+        batches = [pa.record_batch([call, self._encode(call.to_pylist())], _MEMO) for call in calls]
+        return pa.Table.from_batches(batches, _MEMO).combine_chunks()
 
 
 def _load(suffix: str, content: bytes) -> Callable[[list[str]], list[list[int]]]:
@@ -88,10 +98,6 @@ def _load(suffix: str, content: bytes) -> Callable[[list[str]], list[list[int]]]
     ]
 
 
-def _token_counts(encoded: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN_ID.itemsize
-
-
 def segment_batches(
     texts: pa.LargeStringArray, batch_bytes: int, may_cut: bool = True
 ) -> Iterator[tuple[np.ndarray, pa.LargeStringArray]]:
@@ -123,13 +129,14 @@ def _safe_boundaries(data: np.ndarray, low: int, high: int) -> np.ndarray:
     last, second, third = (data.take(blanks - back, mode="clip") for back in (1, 2, 3))
     # White space beyond ASCII lies in U+0080-00BF, in U+1000-2FFF and at U+3000.
     ideographic = (third == 0xE3) & (second == 0x80) & (last == 0x80)
-    return blanks[(last > 0x20) & (second != 0xC2) & (third != 0xE1) & (third != 0xE2) & ~ideographic]
+    in_those_ranges = (second == 0xC2) | (third == 0xE1) | (third == 0xE2) | ideographic
+    return blanks[(last > 0x20) & ~in_those_ranges]
 
 
 def shipped_encoder(
     spark: SparkSession, tokenizer: str, batch_bytes: int = BATCH_BYTES
 ) -> Callable[[], Encoder]:
-    """Broadcast a vocabulary file; tasks call the result to load it.
+    """Broadcast a vocabulary file; tasks call the result for their worker's encoder.
 
     A relative path is taken from the folder in the environment variable ``TOKENIZER_DIR``.
     """
@@ -137,8 +144,15 @@ def shipped_encoder(
     suffix = path.suffix
     if suffix not in (".json", ".model"):
         raise ValueError(f"{tokenizer} is neither a .json nor a .model tokenizer")
-    content = spark.sparkContext.broadcast(path.read_bytes())
-    return lambda: Encoder(suffix, content.value, batch_bytes)
+    shipped = spark.sparkContext.broadcast({"content": path.read_bytes()})
+
+    def encoder() -> Encoder:
+        # A worker keeps a broadcast value from task to task, and with it the loaded encoder.
+        if "encoder" not in shipped.value:
+            shipped.value["encoder"] = Encoder(suffix, shipped.value["content"], batch_bytes)
+        return shipped.value["encoder"]
+
+    return encoder
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:

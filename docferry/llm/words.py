@@ -15,9 +15,15 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 BATCH_BYTES = 2 << 20
 
-# Odd 64-bit multipliers of the SplitMix64 generator.
+# A term is so many bits of a word's hash: enough for statistics, with room for a text's number.
+TERM_BITS = 40
+
+# The constants of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MIXER = np.uint64(0xBF58476D1CE4E5B9)
+_MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# Words up to this length are hashed all at once, eight bytes a step, and longer ones one by one.
+_USUAL_WORD_BYTES = 32
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def filled(texts: pa.Array | pa.ChunkedArray) -> pa.LargeStringArray:
@@ -83,6 +89,12 @@ def list_array(rows: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of([len(row) for row in rows]), np.concatenate(rows))
 
 
+def word_edges(data: np.ndarray) -> np.ndarray:
+    """The places in some bytes at which words start and end, alternately."""
+    is_blank = (data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t"))
+    return np.flatnonzero(np.diff(is_blank, prepend=True))
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for every ``width`` consecutive hashes, built by doubling the covered length."""
     covered = 1
@@ -90,40 +102,54 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         step = min(covered, width - covered)
         hashes = hashes[:-step] * _GOLDEN + hashes[step:]
         hashes ^= hashes >> np.uint64(32)
-        hashes *= _MIXER
+        hashes *= _MIXERS[0]
         covered += step
     return hashes
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ values >> np.uint64(30)) * _MIXERS[0]
+    values = (values ^ values >> np.uint64(27)) * _MIXERS[1]
+    return values ^ values >> np.uint64(31)
+
+
 class Words:
-    """All words of some texts, in order.
+    """All words of one or more texts, in order.
 
-    ``codes`` gives each word's place in ``vocabulary`` and ``owner`` the number of its text.
-    Text ``i`` has ``counts[i]`` words, from ``offsets[i]`` on.
+    A word has ``lengths`` bytes and lies in the text numbered ``owner``. Text ``i`` has
+    ``counts[i]`` words, from ``offsets[i]`` on.
     """
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray, fold_case: bool = False):
         texts = pc.ascii_lower(filled(texts)) if fold_case else filled(texts)
-        per_text = pc.ascii_split_whitespace(texts)
-        coded = per_text.flatten().cast(pa.large_binary()).dictionary_encode()
-        codes = coded.indices.to_numpy()
-        # White space at either end of a text leaves an empty string there.
-        is_word = codes != pc.index(coded.dictionary, b"").as_py()
-        lengths = pc.list_value_length(per_text).to_numpy()
-        self.vocabulary: list[bytes] = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self.codes = codes[is_word]
-        self.owner = np.repeat(np.arange(len(texts)), lengths)[is_word]
-        self.offsets = np.searchsorted(self.owner, np.arange(len(texts) + 1))
+        # Blanks keep the texts apart, and allow reading eight bytes from anywhere in a word.
+        spaced = pc.binary_join_element_wise(texts, *pa.array(["", " " * 8], texts.type))
+        bounds = offsets_of(pc.binary_length(spaced).to_numpy())
+        self._data = np.frombuffer(spaced.buffers()[2], np.uint8, bounds[-1])
+        edges = word_edges(self._data)
+        self._starts, self.lengths = edges[::2], edges[1::2] - edges[::2]
+        self.offsets = np.searchsorted(self._starts, bounds)
         self.counts = np.diff(self.offsets)
-
-    def vocabulary_hashes(self, seed: int = 0) -> np.ndarray:
-        """A 64-bit hash of each distinct word."""
-        digest = xxhash.xxh3_64_intdigest
-        return np.array([digest(word, seed) for word in self.vocabulary], np.uint64)
+        self.owner = np.repeat(np.arange(len(texts)), self.counts)
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return self.vocabulary_hashes(seed)[self.codes]
+        eight_bytes_at = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=1)
+        by_length = _mixed((np.arange(_USUAL_WORD_BYTES + 1, dtype=np.uint64) + 64 * seed) * _GOLDEN)
+        hashes, unfinished = by_length.take(self.lengths, mode="clip"), slice(None)
+        for done in range(0, _USUAL_WORD_BYTES, 8):
+            inside = _LOW_BYTES.take(self.lengths[unfinished] - done, mode="clip")
+            chunk = eight_bytes_at[self._starts[unfinished] + done] & inside
+            hashes[unfinished] = _mixed(hashes[unfinished] ^ chunk)
+            unfinished = np.flatnonzero(self.lengths > done + 8)
+        for word in unfinished:
+            text = self._data[self._starts[word] :][: self.lengths[word]]
+            hashes[word] = xxhash.xxh3_64_intdigest(text, seed)
+        return hashes
+
+    def terms(self) -> np.ndarray:
+        """Each word's hash, cut to ``TERM_BITS``."""
+        return (self.hashes() >> np.uint64(64 - TERM_BITS)).view(np.int64)
 
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which ``width`` consecutive words of one text start."""
@@ -138,7 +164,8 @@ class Words:
         return [hashes[low : max(low, high - width + 1)] for low, high in zip(starts, starts[1:])]
 
     def frequencies(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text number, word code and count of each distinct word of each text, in text order."""
-        pairs = np.sort(self.owner << 32 | self.codes)
+        """Text number, term and count of each distinct term of each text, in text order."""
+        pairs = np.sort(self.owner << TERM_BITS | self.terms())
         first = np.flatnonzero(run_starts(pairs))
-        return pairs[first] >> 32, pairs[first] & 0xFFFFFFFF, np.diff(first, append=len(pairs))
+        texts, terms = pairs[first] >> TERM_BITS, pairs[first] & (1 << TERM_BITS) - 1
+        return texts, terms, np.diff(first, append=len(pairs))
