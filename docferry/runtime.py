@@ -43,13 +43,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/docferry/{unique_name(label)}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to the shared folder and read them from there.
+def materialize(rows: DataFrame, label: str, folder: str | None = None) -> DataFrame:
+    """Write rows to the shared folder, or to one in it, and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors. It also tells the planner
     the true size of the rows, so a later join broadcasts them only if they really are small.
     """
-    path = scratch_path(rows.sparkSession, label)
+    path = f"{folder}/{unique_name(label)}" if folder else scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from docferry.errors import ConcurrentWrite, SinkExists
-from docferry.runtime import unique_name
+from docferry.runtime import scratch_path, unique_name
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
@@ -24,6 +24,16 @@ class Location:
         self._path = self._system.makeQualified(given)
         self._text = self._path.toString()
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, label: str) -> Iterator["Location"]:
+        """A new place in the shared folder, removed with all it holds when the block ends."""
+        place = cls(spark, scratch_path(spark, label))
+        try:
+            yield place
+        finally:
+            place._system.delete(place._path, True)
+
     def __str__(self) -> str:
         return self._text
 
