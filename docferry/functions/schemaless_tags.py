@@ -101,7 +101,7 @@ def untag_document(line: Column, schema: T.StructType | None = None) -> Column:
             else:
                 body[name] = plain
                 types |= own_types
-        return json_text(body), types, json_text(declared)
+        return json_text(body), types or None, json_text(declared)
 
     return per_row(untag_members, "body string, types map<string, string>, declared string")(line)
 

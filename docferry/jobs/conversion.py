@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from docferry.functions.schemas import SCHEMALESS, is_schemaless
+from docferry.functions.schemas import is_schemaless
 from docferry.jobs.tables import new_table, open_source
 from docferry.operators.typed_conversion import (
     MIN_SHARE,
@@ -37,5 +37,5 @@ def convert_to_schemaless(spark: SparkSession, source: str, sink: str) -> Table:
     origin = open_source(spark, source, sink)
     if VERBATIM not in origin.schema.names:
         raise ValueError(f"{source} was not written by convert_to_typed")
-    fresh = new_table(spark, sink, SCHEMALESS, origin.boundaries)
-    return fresh.with_base(to_schemaless(origin.read())).publish()
+    loose = to_schemaless(origin.read())
+    return new_table(spark, sink, loose.schema, origin.boundaries).with_base(loose).publish()

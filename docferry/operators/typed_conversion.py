@@ -17,7 +17,7 @@ from docferry.functions.expressions import column_named, evaluated_once, let
 from docferry.functions.json_trees import path_types
 from docferry.functions.json_values import is_object
 from docferry.functions.keys import KEY
-from docferry.functions.schemas import BODY, SCHEMALESS
+from docferry.functions.schemas import BODY, SCHEMALESS, TYPES
 from docferry.runtime import local_frame, materialize
 
 MIN_SHARE = 0.01
@@ -68,7 +68,7 @@ def infer_typed_schema(documents: DataFrame, min_share: float = MIN_SHARE) -> T.
         return _scalar_type(set(row.classes))
 
     def struct_at(path: str) -> T.StructType:
-        struct, taken = T.StructType(), {KEY, REST, VERBATIM}
+        struct, taken = T.StructType(), {KEY, REST, VERBATIM, TYPES}
         for child in children[path]:
             name = child.path.rpartition("/")[2]
             if name.isidentifier() and name.lower() not in taken:
@@ -118,9 +118,10 @@ def _scalar_type(classes: set[str]) -> T.DataType:
 def to_typed(documents: DataFrame, schema: T.StructType) -> DataFrame:
     """Schemaless documents as rows of the schema that ``infer_typed_schema`` found for them."""
     root = F.when(is_object(F.col(BODY)), F.try_parse_json(BODY))
-    converted = documents.select(KEY, BODY, evaluated_once(_typed(root, schema)).alias("typed"))
+    converted = documents.withColumn("typed", evaluated_once(_typed(root, schema)))
     at_risk = F.col("typed").isNull() | F.col(BODY).rlike(_FRAGILE_NUMBER)
-    return converted.select(KEY, "typed.*", F.when(at_risk, F.col(BODY)).alias(VERBATIM))
+    verbatim = F.when(at_risk, F.col(BODY)).alias(VERBATIM)
+    return converted.select(KEY, "typed.*", verbatim, *{TYPES}.intersection(documents.columns))
 
 
 def _typed(value: Column, kind: T.DataType) -> Column:
@@ -146,9 +147,10 @@ def _typed(value: Column, kind: T.DataType) -> Column:
 
 def to_schemaless(typed: DataFrame) -> DataFrame:
     """The schemaless documents that the rows of ``to_typed`` stand for."""
-    members = T.StructType([field for field in typed.schema if field.name not in (KEY, VERBATIM)])
+    members = T.StructType([f for f in typed.schema if f.name not in (KEY, VERBATIM, TYPES)])
     body = F.coalesce(VERBATIM, F.to_json(_object(column_named, members)))
-    return typed.select(KEY, body.alias(BODY)).to(SCHEMALESS)
+    body = body.alias(BODY, metadata=SCHEMALESS[BODY].metadata)
+    return typed.select(KEY, body, *{TYPES}.intersection(typed.columns))
 
 
 def _object(field_value: Callable[[str], Column], kind: T.StructType) -> Column:
