@@ -1,7 +1,8 @@
 """Reading a web page, well-formed or not, into a tree of elements and its blocks of text."""
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -12,6 +13,7 @@ _CONTAINERS = frozenset(
     """html body main article section div center blockquote figure details hgroup ul ol dl table
     thead tbody tfoot tr td th header footer nav aside form fieldset menu dialog""".split()
 )
+_BLOCK_LEVEL = PARAGRAPHS | _CONTAINERS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset(
     """title script style noscript template svg canvas iframe object audio video select textarea
@@ -52,14 +54,14 @@ class Block:
     link_chars: int
 
 
-def read_blocks(html: str, is_noise) -> tuple[list[Element], list[Block]]:
+def read_blocks(html: str, is_noise: Callable[[str], bool]) -> tuple[list[Element], list[Block]]:
     """A page's elements, parents first, and its visible blocks in page order.
 
     Inline elements for whose names ``is_noise`` holds are skipped like hidden ones.
     """
     reader = _BlockReader(is_noise)
     # Browsers read marked sections as comments; the standard parser fails on unknown ones.
-    reader.feed(_ENDLESS_REFERENCE.sub("�", html).replace("<![", "<!-["))
+    reader.feed(_ENDLESS_REFERENCE.sub("&#xFFFD;", html).replace("<![", "<!-["))
     # A page that ends inside a tag or a comment has no more text.
     if not _UNFINISHED_MARKUP.match(reader.rawdata):
         reader.close()
@@ -68,23 +70,24 @@ def read_blocks(html: str, is_noise) -> tuple[list[Element], list[Block]]:
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self, is_noise):
+    def __init__(self, is_noise: Callable[[str], bool]):
         super().__init__()
         self.elements = [Element(0, "html", "", None)]
         self.blocks: list[Block] = []
         self._is_noise = is_noise
-        # For each open tag: its name, the block-level element it is or lies in, and if it is hidden.
+        # Each open tag's name, the block-level element it is or lies in, and whether it is hidden.
         self._open = [("", self.elements[0], False)]
-        self._open_counts = Counter()
+        self._open_by_tag: dict[str, list[Element]] = defaultdict(list)
+        self._holder = self.elements[0]
         self._texts: list[str] = []
         self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        is_block = tag in PARAGRAPHS or tag in _CONTAINERS
+        is_block = tag in _BLOCK_LEVEL
         if is_block:
             ended = _ENDED_BY.get(tag, ())
             while (current := self._open[-1][1].tag) == "p" or current in ended:
-                if any(self._open_counts[name] for name in _UNREAD & self._open_counts.keys()):
+                if self._open[-1][2] and any(map(self._open_by_tag.get, _UNREAD)):
                     break
                 self.handle_endtag(current)
         _, element, hidden = self._open[-1]
@@ -103,14 +106,17 @@ class _BlockReader(HTMLParser):
             hidden = hidden or self._is_noise(names)
         if tag != "a" or "href" in values:
             self._open.append((tag, element, hidden))
-            self._open_counts[tag] += 1
+            self._open_by_tag[tag].append(element)
 
     def handle_endtag(self, tag: str) -> None:
-        still_open = self._open_counts[tag]
+        opened_in = self._open_by_tag[tag]
+        # The end of an inline element never ends a block.
+        reaches_far = tag in _BLOCK_LEVEL or tag in _UNREAD or tag == "a"
+        still_open = opened_in and (reaches_far or opened_in[-1] is self._open[-1][1])
         while still_open:
             closed, _, hidden = self._open.pop()
-            self._open_counts[closed] -= 1
-            if not hidden and (closed in PARAGRAPHS or closed in _CONTAINERS):
+            self._open_by_tag[closed].pop()
+            if closed in _BLOCK_LEVEL and not hidden:
                 self.end_block()
             still_open = closed != tag
 
@@ -119,7 +125,7 @@ class _BlockReader(HTMLParser):
         if not hidden:
             self._holder = element
             self._texts.append(data)
-            self._link_chars += len(data.strip()) if self._open_counts["a"] else 0
+            self._link_chars += len(data.strip()) if self._open_by_tag["a"] else 0
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):

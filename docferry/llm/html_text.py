@@ -2,7 +2,8 @@
 
 Every paragraph earns points for its length and its commas and passes them to its ancestors, less
 the further up they are. An element's score is discounted by the share of its text that is links.
-The best container is kept, together with the siblings that look like more of the same.
+Being named like an article and holding the headline count in its favour. The best container is
+kept, together with the siblings that look like more of the same.
 """
 
 import re
@@ -27,11 +28,17 @@ _ARTICLE_TAGS = frozenset(["article", "main"])
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 # Elements that are part of a text and never hold a whole one.
 _TEXT_PARTS = PARAGRAPHS | set("ul ol dl blockquote figure hgroup thead tbody tfoot tr".split())
+# Those that stay even if most of their text is links.
+_MAY_BE_LINKS = PARAGRAPHS | {"td", "tr"}
 
+# A name like "has-sidebar" or "tag-social" does not say what its element is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # The part of a paragraph's points that its parent, grandparent and so on receive.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = 10
+# What one full paragraph of prose earns.
+_PARAGRAPH_POINTS = 5
 _SIBLING_SHARE = 0.2
 _SHORT_CHARS, _PROSE_CHARS = 25, 80
 
@@ -63,58 +70,71 @@ def main_text(html: str) -> str:
     chars = _totals(elements, [(block.element, len(block.text)) for block in blocks])
     links = _totals(elements, [(block.element, block.link_chars) for block in blocks])
     density = [linked / max(total, 1) for linked, total in zip(links, chars)]
-    scores = _scores(elements, blocks, density)
-
-    best = max((e for e in elements if chars[e.number]), key=lambda e: scores[e.number])
-    best = _enclosing_article(best) or best
-    kept = {best}
-    # An article element says itself where its text ends.
-    if best.tag not in _ARTICLE_TAGS:
-        while best.parent and chars[best.parent.number] == chars[best.number]:
-            scores[best.parent.number] = scores[best.number]
-            best = best.parent
-            kept.add(best)
-        siblings = [e for e in elements if e.parent is best.parent and density[e.number] < 0.25]
-        kept.update(e for e in siblings if _continues(e, best, scores, chars))
+    own, received = _points(elements, blocks, chars)
+    headlines = _totals(elements, [(b.element, 1) for b in blocks if b.element.tag == "h1"])
 
+    def score(element: Element) -> float:
+        points = received[element.number] + _ARTICLE_BONUS * _is_marked_as_article(element)
+        under_headline = headlines[element.number] and own[element.number] > _PARAGRAPH_POINTS
+        return points * (1 - density[element.number]) * (2 if under_headline else 1)
+
+    best = max((e for e in elements if received[e.number]), key=score, default=None)
+    best = _enclosing_article(best) or best or elements[0]
+    kept = {best} if best.tag in _ARTICLE_TAGS else _with_siblings(best, elements, own, chars)
     for element in elements:
-        is_link_list = density[element.number] > 0.5 and element.tag not in PARAGRAPHS | {"td", "tr"}
-        if element.parent in kept and not is_link_list:
+        is_link_list = density[element.number] > 0.5 and element.tag not in _MAY_BE_LINKS
+        if is_link_list and element is not best:
+            kept.discard(element)
+        elif element.parent in kept:
             kept.add(element)
     return "\n".join(block.text for block in blocks if block.element in kept)
 
 
-def _scores(elements: list[Element], blocks: list[Block], density: list[float]) -> list[float]:
-    points = [0.0] * len(elements)
+def _points(
+    elements: list[Element], blocks: list[Block], chars: list[int]
+) -> tuple[list[float], list[float]]:
+    """For each container, the points of its own paragraphs and all the points that it receives."""
+    own, received = [0.0] * len(elements), [0.0] * len(elements)
     for block in blocks:
         earned = 1 + sum(map(block.text.count, ",，、")) + min(len(block.text) / 100, 3)
-        earned *= (len(block.text) - block.link_chars) / max(len(block.text), _SHORT_CHARS)
-        ancestor = block.element
+        unlinked = (len(block.text) - block.link_chars) / max(len(block.text), _SHORT_CHARS)
+        own[block.element.number] += earned * unlinked
+    for element in reversed(elements):
+        if element.tag in _TEXT_PARTS:
+            own[element.parent.number] += own[element.number]
+            continue
+        ancestor = element
         for share in _ANCESTOR_SHARES:
-            while ancestor and ancestor.tag in _TEXT_PARTS:
-                ancestor = ancestor.parent
             if ancestor:
-                points[ancestor.number] += share * earned
+                received[ancestor.number] += share * own[element.number]
                 ancestor = ancestor.parent
-    for element in elements:
-        is_marked = element.tag in _ARTICLE_TAGS or _words(element.names) & _ARTICLE_WORDS
-        if is_marked and points[element.number]:
-            points[element.number] += _ARTICLE_BONUS
-    return [earned * (1 - linked) for earned, linked in zip(points, density)]
+    # A mere wrapper stands for what it wraps.
+    for element in reversed(elements[1:]):
+        if chars[element.parent.number] == chars[element.number]:
+            own[element.parent.number] = own[element.number]
+    return own, received
 
 
-def _continues(sibling: Element, best: Element, scores: list[float], chars: list[int]) -> bool:
-    """Whether a sibling of the best container is the title or another part of the same text."""
-    if sibling.tag in HEADINGS:
-        return sibling.number < best.number
-    if sibling.tag in _TEXT_PARTS:
-        return chars[sibling.number] >= _PROSE_CHARS
-    is_twin = bool(best.names) and sibling.names == best.names
-    return is_twin or scores[sibling.number] >= max(5, _SIBLING_SHARE * scores[best.number])
+def _with_siblings(
+    best: Element, elements: list[Element], own: list[float], chars: list[int]
+) -> set[Element]:
+    """The best container, its title, and the siblings that are other parts of the same text."""
+    while best.parent and chars[best.parent.number] == chars[best.number]:
+        best = best.parent
+
+    def continues(sibling: Element) -> bool:
+        if sibling.tag in HEADINGS:
+            return sibling.number < best.number
+        if sibling.tag in _TEXT_PARTS:
+            return chars[sibling.number] >= _PROSE_CHARS
+        enough = max(_PARAGRAPH_POINTS, _SIBLING_SHARE * own[best.number])
+        return own[sibling.number] >= enough or sibling.names == best.names != ""
+
+    return {best, *(e for e in elements if e.parent is best.parent and continues(e))}
 
 
 def _without_noise(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """Drop what is marked as noise, except an article's own title and wrappers of the whole page."""
+    """Drop what is marked as noise, except an article's own title and the wrappers around it."""
     chars = _totals(elements, [(block.element, len(block.text)) for block in blocks])
     landmarks = _totals(elements, [(e, 1) for e in elements if e.tag in ("h1", "main")])
     noise, titles, in_article = set(), set(), set()
@@ -122,8 +142,8 @@ def _without_noise(elements: list[Element], blocks: list[Block]) -> list[Block]:
         if element.tag in _ARTICLE_TAGS or element.parent in in_article:
             in_article.add(element)
         wraps_page = element.tag in ("html", "body", "main") or (
-            0 < landmarks[element.number] == landmarks[0]
-            and chars[element.number] > chars[0] / 2
+            landmarks[element.number] > 0
+            and (chars[element.number] > chars[0] / 2 or _is_marked_as_article(element))
             and element.tag not in ("header", "nav")
         )
         if element.parent in noise:
@@ -153,7 +173,11 @@ def _totals(elements: list[Element], amounts: list[tuple[Element, int]]) -> list
 
 
 def _words(names: str) -> set[str]:
-    return {word.lower() for word in _NAME_WORD.findall(names)} if names else set()
+    return {word.lower() for word in names and _NAME_WORD.findall(_QUALIFIER.sub("", names))}
+
+
+def _is_marked_as_article(element: Element) -> bool:
+    return element.tag in _ARTICLE_TAGS or bool(_words(element.names) & _ARTICLE_WORDS)
 
 
 def _names_noise(names: str) -> bool:

@@ -9,9 +9,10 @@ from docferry.llm.html_text import main_text
 from docferry.runtime import local_frame
 from tests.llm import corpus
 
-A, B, C = (f"{name} paragraph, with commas, goes on{' and on' * 12}." for name in ("One", "A", "The"))
+A, B, C = (f"{name} paragraph, with commas, goes on{' and on' * 12}." for name in "ABC")
 LINKS = "".join(f'<li><a href="/{n}">Some other story, number {n}, here</a>' for n in range(30))
 CHATTER = f"<p>{'I disagree, strongly, at length. ' * 30}</p>" * 5
+TAG_FORMS = ["<%s>", "</%s>", "<%s/>", "<%s hidden>", '<%s class="ad">', "<!%s", "%s"]
 
 PAGES = {
     "semantic": (
@@ -32,6 +33,16 @@ PAGES = {
         f"<p>{A}</p></div><p>{B}</p><div><ul>{LINKS}</ul></div><p>Imprint</p>",
         ["Title", A, B, C, A, B],
     ),
+    "unnamed comments": (
+        f"<div><h1>Title</h1><p>{A}</p><p>{B}</p></div><div>{f'<div><p>{C}</p></div>' * 7}</div>",
+        ["Title", A, B],
+    ),
+    "names that only describe the layout": (
+        '<header><h1>Site</h1></header><div class="content-sidebar-wrap"><div class="post tag-ads">'
+        f'<h1>Title</h1><p>{A}</p></div></div><div class="comment-content">{CHATTER}</div>',
+        ["Title", A],
+    ),
+    "a stray end tag": (f"<b><article><p>{A}</b> More.<p>{B}</article>{C}", [f"{A} More.", B]),
     "table layout": (
         f"<table><tr><td><ul>{LINKS}</ul><td>{A}<br><br>{B}<tr><td>Imprint</table>",
         [A, B],
@@ -72,7 +83,7 @@ def test_main_text(name):
 @given(
     st.lists(
         st.tuples(
-            st.sampled_from(["<%s>", "</%s>", "<%s/>", "<%s hidden>", '<%s class="ad">', "<!%s", "%s"]),
+            st.sampled_from(TAG_FORMS),
             st.sampled_from("p div li td tr a b br article header main h1 svg script html".split()),
         )
     )
