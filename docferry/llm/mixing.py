@@ -6,6 +6,7 @@ every integer in its stretch. Neighbours are alike in size, so the words taken m
 about one document at most, where independent draws would miss it by many.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +24,6 @@ Weights = Mapping[str | None, float] | Sequence[float]
 _UNIT = 1 << 24
 # A source is lined up in cells of one size class and one salt. Only a cell is sorted in one task.
 _CLASSES_PER_DOUBLING = 8
-_SALTS = 1024
 
 
 def plan_mix(
@@ -52,24 +52,34 @@ def plan_mix(
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
     )
     size_class = F.floor(F.log2(F.col("size") + 1) * _CLASSES_PER_DOUBLING).alias("size_class")
-    salt = F.pmod("draw", F.lit(_SALTS)).alias("salt")
+    # Both the rows of a cell and the cells of a class then grow only with the root of the corpus.
+    salt = F.pmod("draw", F.lit(math.isqrt(docs.count()) // 4 + 1)).alias("salt")
     rows = rows.withColumn("cell", F.struct("source", size_class, salt)).drop("source")
 
     per_cell = rows.groupBy("cell").agg(F.count("*").alias("n_docs"), F.sum("size").alias("size"))
-    cells = materialize(per_cell, "mix-cells").withColumn("source", F.col("cell.source"))
+    cells = materialize(per_cell, "mix-cells").select("*", "cell.*")
     sizes = materialize(cells.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
     sources = _with_targets(_with_weights(sizes, weights), budget, max_copies)
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(_UNIT))
-    cell_starts = (
-        cells.join(sources, "source")
+    covered = F.col("n_docs") * F.col("expected")
+    class_starts = (
+        cells.groupBy("source", "size_class")
+        .agg(F.sum("n_docs").alias("n_docs"))
+        .join(sources, "source")
         .withColumn("expected", F.round(rate * _UNIT).cast("long"))
-        .withColumn("start", offset + _sum_before(F.expr("n_docs * expected"), "source", "cell"))
+        .withColumn("start", offset + _sum_before(covered, ["source"], "size_class"))
+        .drop("n_docs")
+    )
+    within_class = _sum_before(covered, ["source", "size_class"], "salt")
+    cell_starts = (
+        cells.join(class_starts, ["source", "size_class"])
+        .withColumn("start", F.col("start") + within_class)
         .select("cell", "source_size", "target", "expected", "start")
     )
     placed = rows.join(cell_starts, "cell").withColumn(
-        "start", F.col("start") + _sum_before(F.col("expected"), "cell", "size", "draw")
+        "start", F.col("start") + _sum_before(F.col("expected"), ["cell"], "size", "draw")
     )
     copies = floor_div(F.expr("start + expected"), _UNIT) - floor_div(F.col("start"), _UNIT)
     results = {name: F.col(name) for name in ("size", "source_size", "target")}
@@ -86,7 +96,7 @@ def mix_sources(
     return restored(plan.select("row", repeats), docs.columns, {})
 
 
-def _sum_before(amount: Column, group: str, *order: str) -> Column:
+def _sum_before(amount: Column, group: list[str], *order: str) -> Column:
     so_far = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum(amount).over(so_far) - amount
 
@@ -96,7 +106,8 @@ def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     if not values or min(values) < 0:
         raise ValueError("weights must be given, and none may be negative")
     if isinstance(weights, Mapping):
-        named = local_frame(sources.sparkSession, zip(weights, values), "name string, weight double")
+        columns = "name string, weight double"
+        named = local_frame(sources.sparkSession, zip(weights, values), columns)
         matched = sources.join(named, F.col("source.name").eqNullSafe(F.col("name")), "left")
         return matched.drop("name").fillna({"weight": 0.0})
     ranked, _ = with_total_before(sources, F.col("source"), F.lit(1), "rank")
