@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from docferry.runtime import materialize
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame, folder: str | None = None) -> DataFrame:
     """Turn edges from ``child`` to a smaller ``parent`` into one edge from each child to its root.
 
     The root is the smallest node of its component. A chain takes a logarithmic number of steps, no
-    node's neighbours are ever gathered, and each step is written to the shared folder.
+    node's neighbours are ever gathered, and each step is written to the shared ``folder``.
     """
-    edges = materialize(edges.distinct(), "edges")
+    edges = materialize(edges.distinct(), "edges", folder)
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct(), "edges")
+        edges = materialize(_small_star(_large_star(edges)).distinct(), "edges", folder)
     return edges
 
 
@@ -35,5 +35,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every child is in just one edge."""
     ends = edges.selectExpr("stack(2, child, true, parent, false) AS (node, is_child)")
-    tangled = ends.groupBy("node").agg((F.bool_or("is_child") & (F.count("*") > 1)).alias("tangled"))
-    return tangled.where("tangled").count() == 0
+    is_tangled = (F.bool_or("is_child") & (F.count("*") > 1)).alias("is_tangled")
+    return ends.groupBy("node").agg(is_tangled).where("is_tangled").count() == 0

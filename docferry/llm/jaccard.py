@@ -24,6 +24,7 @@ from docferry.llm.frames import carried, require_positive, restored, summed_coun
 from docferry.llm.set_skipping import OverlapIndex, Threshold, probe_list, smallest_reachable
 from docferry.llm.words import Words, distinct, list_array, text_udf
 from docferry.runtime import materialize
+from docferry.sources.files import Location
 
 # Shingles are counted in this many hashed counters. Any order is exact; a better one is faster.
 _COUNTERS = 1 << 22
@@ -31,6 +32,8 @@ _COUNTERS = 1 << 22
 _LIST_ENTRIES = 1024
 _CHUNK_SHINGLES = 250_000
 
+_WITNESSED = ["family", "partner", "seen", "needed"]
+
 
 def jaccard_components(
     docs: DataFrame, width: int = 5, similarity: float = 0.8, chunk_sets: int = 512
@@ -73,19 +76,28 @@ def _linked_documents(docs: DataFrame, width: int, similarity: float, chunk_sets
     threshold = Threshold(*Fraction(similarity).limit_denominator(10**6).as_integer_ratio())
     texts = docs.select(*_document_key(), "text").where("doc_id IS NOT NULL")
 
-    profiles = materialize(_profiles(texts, width, threshold), "shingle-profiles")
-    documents = (
-        profiles.groupBy("doc_id")
-        .agg(F.max(F.struct("size", "text_hash", "digest")).alias("chosen"))
-        .select("doc_id", "chosen.*")
-    )
-    postings = materialize(_shared_postings(profiles), "postings")
-    sets = materialize(_distinct_sets(documents, postings), "sets")
-    candidates = _candidate_families(postings, sets, threshold)
-    links = materialize(_links(texts, sets, candidates, width, threshold, chunk_sets), "links")
+    with Location.temporary(docs.sparkSession, "jaccard") as scratch:
+        folder = str(scratch)
+        profiles = materialize(_profiles(texts, width, threshold), "profiles", folder)
+        documents = (
+            profiles.groupBy("doc_id")
+            .agg(F.max(F.struct("size", "text_hash", "digest")).alias("chosen"))
+            .select("doc_id", "chosen.*")
+        )
+        postings = materialize(_shared_postings(profiles), "postings", folder)
+        sets = materialize(_distinct_sets(documents, postings), "sets", folder)
+        candidates = _candidate_families(postings, sets, threshold)
+        pairs = materialize(_pairs_to_verify(candidates, sets, chunk_sets), "pairs", folder)
+        chunks = materialize(_chunks(pairs, sets, texts, width), "chunks", folder)
+        links = materialize(_links(pairs, chunks, threshold), "links", folder)
+        return materialize(_with_components(documents, sets, links, folder), "components")
 
+
+def _with_components(
+    documents: DataFrame, sets: DataFrame, links: DataFrame, folder: str
+) -> DataFrame:
     edges = links.where("doc_id > root").selectExpr("doc_id AS child", "root AS parent")
-    roots = component_roots(edges).withColumnRenamed("child", "doc_id")
+    roots = component_roots(edges, folder).withColumnRenamed("child", "doc_id")
     per_set = (
         sets.join(links.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
         .join(roots, "doc_id", "left")
@@ -109,7 +121,7 @@ def _counter_of(shingles: np.ndarray) -> np.ndarray:
 
 
 def _profiles(texts: DataFrame, width: int, threshold: Threshold) -> DataFrame:
-    """Each set's size, digest and prefix, with the number of parts of each prefix shingle's list."""
+    """Each set's size, digest and prefix, and how many parts each prefix shingle's list has."""
 
     def count_shingles(counters: np.ndarray, batch: pa.Array) -> None:
         np.add.at(counters, _counter_of(np.concatenate(_shingle_sets(batch, width))), 1)
@@ -201,7 +213,7 @@ def _candidate_families(postings: DataFrame, sets: DataFrame, threshold: Thresho
                     seen, fewest = found.get(pair, (0, needed))
                     found[pair] = seen + 1, min(fewest, needed)
             rows = np.array([pair + counts for pair, counts in found.items()], np.int64)
-            yield pa.record_batch(list(rows.reshape(-1, 4).T), ["family", "partner", "seen", "needed"])
+            yield pa.record_batch(list(rows.reshape(-1, 4).T), _WITNESSED)
 
     # Each part of a long list meets each other part in a task of its own.
     parts = _part_of("family", "parts"), F.col("other_part")
@@ -225,47 +237,46 @@ def _candidate_families(postings: DataFrame, sets: DataFrame, threshold: Thresho
     )
 
 
-def _links(
-    texts: DataFrame,
-    sets: DataFrame,
-    candidates: DataFrame,
-    width: int,
-    threshold: Threshold,
-    chunk_sets: int,
-) -> DataFrame:
-    """For each linked set and pair of chunks: its ``links`` there, and the ``root`` it reaches."""
-
-    def shingle_sets(batch: pa.Array) -> pa.Array:
-        return list_array(_shingle_sets(batch, width))
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tiles = zip(batch["members"], batch["partners"])
-            found = np.hstack([_tile_links(a.values, b.values, threshold) for a, b in tiles])
-            yield pa.record_batch(list(found), ["doc_id", "root", "links"])
-
+def _pairs_to_verify(candidates: DataFrame, sets: DataFrame, chunk_sets: int) -> DataFrame:
+    """The candidates and each family with itself, with the number of chunks on either side."""
     n_chunks = F.ceil(F.greatest(F.count("*") / chunk_sets, F.sum("size") / _CHUNK_SHINGLES))
     families = sets.groupBy("family").agg(F.count("*").alias("n_sets"), n_chunks.alias("n_chunks"))
     within = families.where("n_sets > 1").selectExpr("family", "family AS partner")
-    pairs = materialize(
+    return (
         candidates.union(within)
         .join(families.selectExpr("family", "int(n_chunks) AS n_chunks"), "family")
-        .join(families.selectExpr("family AS partner", "int(n_chunks) AS n_others"), "partner"),
-        "family-pairs",
+        .join(families.selectExpr("family AS partner", "int(n_chunks) AS n_others"), "partner")
     )
 
-    involved = pairs.selectExpr("stack(2, family, n_chunks, partner, n_others) AS (family, n_chunks)")
-    member = F.struct("doc_id", "copies", text_udf(shingle_sets, "array<long>")("text").alias("set"))
-    chunks = materialize(
-        sets.join(involved.distinct(), "family")
+
+def _chunks(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """The whole sets of the families in ``pairs``, as the ``members`` of each family's chunks."""
+
+    def shingle_sets(batch: pa.Array) -> pa.Array:
+        return list_array(_shingle_sets(batch, width))
+
+    both = F.expr("stack(2, family, n_chunks, partner, n_others) AS (family, n_chunks)")
+    shingles = text_udf(shingle_sets, "array<long>")("text")
+    member = F.struct("doc_id", "copies", shingles.alias("shingles"))
+    return (
+        sets.join(pairs.select(both).distinct(), "family")
         .join(texts, ["doc_id", "text_hash"])
         .dropDuplicates(["doc_id", "text_hash"])
         .select("family", _part_of("doc_id", "n_chunks").alias("chunk"), member.alias("member"))
         .groupBy("family", "chunk")
-        .agg(F.collect_list("member").alias("members")),
-        "chunks",
+        .agg(F.collect_list("member").alias("members"))
     )
 
+
+def _links(pairs: DataFrame, chunks: DataFrame, threshold: Threshold) -> DataFrame:
+    """For each linked set and pair of chunks: its ``links`` there, and the ``root`` it reaches."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tiles = zip(batch["members"], batch["partners"])
+            found = np.hstack([_tile_links(a.values, b.values, threshold) for a, b in tiles])
+            yield pa.record_batch(list(found), ["doc_id", "root", "links"])
+
     between = (
         pairs.withColumn("chunk", _each_below("n_chunks"))
         .repartition("family", "partner", "chunk")
@@ -285,8 +296,10 @@ def _tile_links(
 ) -> np.ndarray:
     """Compare two chunks, or one with itself; return ids, roots and link counts as three rows."""
     ids, copies, sizes, sets = own = _unpacked(members)
-    other_ids, other_copies, other_sizes, other_sets = own if partners is None else _unpacked(partners)
-    linked = OverlapIndex(other_sets).overlaps(sets) >= threshold.overlap(sizes[:, None], other_sizes)
+    other = own if partners is None else _unpacked(partners)
+    other_ids, other_copies, other_sizes, other_sets = other
+    overlaps = OverlapIndex(other_sets).overlaps(sets)
+    linked = overlaps >= threshold.overlap(sizes[:, None], other_sizes)
     roots, other_roots = smallest_reachable(linked, ids, other_ids)
     if partners is None:
         found = np.array([ids, roots, linked @ copies - copies])
