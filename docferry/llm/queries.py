@@ -80,13 +80,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leave each line that several documents share only in the first; digest the text left."""
     cleaned = drop_repeated_lines(_texts(spark, data_dir), min_documents=2, min_length=10)
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(_text(), 256).alias("kept_sha256"))
+    digest = F.sha2(_text(), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page."""
     extracted = extract_main_text(read(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,9 @@ def _tree_paths(
                 margin += _LEARNING_RATE * step * _fires(path, features)
 
 
-def _best_split(features: Features, gradient: np.ndarray, curvature: np.ndarray) -> Condition | None:
+def _best_split(
+    features: Features, gradient: np.ndarray, curvature: np.ndarray
+) -> Condition | None:
     """The cut that lowers the loss most, midway between two values; None if none lowers it."""
     total, mass = gradient.sum(), curvature.sum()
     best, best_gain = None, total**2 / (mass + 1) + _TOLERANCE

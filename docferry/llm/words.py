@@ -135,7 +135,8 @@ class Words:
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word."""
         eight_bytes_at = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=1)
-        by_length = _mixed((np.arange(_USUAL_WORD_BYTES + 1, dtype=np.uint64) + 64 * seed) * _GOLDEN)
+        usual_lengths = np.arange(_USUAL_WORD_BYTES + 1, dtype=np.uint64)
+        by_length = _mixed((usual_lengths + 64 * seed) * _GOLDEN)
         hashes, unfinished = by_length.take(self.lengths, mode="clip"), slice(None)
         for done in range(0, _USUAL_WORD_BYTES, 8):
             inside = _LOW_BYTES.take(self.lengths[unfinished] - done, mode="clip")

@@ -49,7 +49,8 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, sample_dir,
     good = next(r["text"] for r in input_rows(sample_dir, "documents") if r["doc_id"] in labelled)
     rows = [(number, text, None, None) for number, text in enumerate(corpus.ODD_TEXTS)]
     rows += [(20, good, "a", 0)] * 2 + [(None, good, "a", 0), (21, corpus.prose(1, 50_000), "b", 0)]
-    docs = corpus.with_clashing_columns(corpus.documents(spark, rows, ", source string, n_chars long"))
+    docs = corpus.documents(spark, rows, ", source string, n_chars long")
+    docs = corpus.with_clashing_columns(docs)
     result = stage(spark, docs, sample_dir)
     if name == "packing":
         assert_exact_packing(result.collect(), [row[:2] for row in rows], 2048)

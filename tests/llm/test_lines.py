@@ -35,7 +35,8 @@ def test_the_threshold_counts_distinct_documents(spark):
 
 
 def test_null_and_repeated_ids_and_texts(spark):
-    rows = [(None, FOOTER), (7, FOOTER), (8, f"a\n{FOOTER}"), (8, f"{FOOTER}\nb"), (9, None), (9, "")]
+    rows = [(None, FOOTER), (7, FOOTER), (8, f"a\n{FOOTER}"), (8, f"{FOOTER}\nb")]
+    rows += [(9, None), (9, "")]
     assert cleaned(spark, rows) == [
         (7, FOOTER, 1, 0),
         (8, "a", 2, 1),

@@ -49,7 +49,8 @@ def test_every_source_comes_within_a_document_of_its_target(spark):
     docs = sourced(spark, rows)
     plan = plan_mix(docs, (5, 2, 1), budget=1.5)
     planned = plan.collect()
-    assert Counter(row[:4] for row in planned) == Counter((*r, len(corpus.words(r[1]))) for r in rows)
+    sized = [(*row, len(corpus.words(row[1]))) for row in rows]
+    assert Counter(row[:4] for row in planned) == Counter(sized)
     assert_on_target(row[2:] for row in planned)
     assert "Python" not in corpus.executed_plan(plan)
 

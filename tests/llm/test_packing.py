@@ -15,13 +15,14 @@ TOKENIZER = "byte_bpe_50k.json"
 
 
 def assert_exact_packing(pieces, rows, window):
-    """Every token of every row lies in one piece, and sequences have no gaps. Returns their fill."""
+    """Every token of every row lies in one piece, without gaps. Returns each sequence's fill."""
     ids = corpus.whole_text_ids(TOKENIZER, [text for _, text in rows])
     expected = {doc_id: [*tokens, 1] for (doc_id, _), tokens in zip(rows, ids)}
     covered, fill = Counter(), Counter()
     for piece in sorted(pieces, key=lambda piece: piece.start):
         tokens = expected[piece.doc_id]
-        assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id, piece.copy_no], len(tokens))
+        assert piece.start == covered[piece.doc_id, piece.copy_no]
+        assert piece.doc_tokens == len(tokens)
         data = np.array(tokens[piece.start : piece.start + piece.length], "<u4").tobytes()
         assert getattr(piece, "token_ids", data) == data
         assert getattr(piece, "ids_crc32", zlib.crc32(data)) == zlib.crc32(data)
@@ -38,7 +39,7 @@ def test_odd_long_and_repeated_rows_come_back_token_for_token(spark):
     rows = [*enumerate(corpus.ODD_TEXTS), (20, corpus.prose(1, 9000)), (None, "no id")]
     rows += [(21, "said twice")] * 2 + [(100 + n, corpus.prose(2, 40)) for n in range(150)]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
-    pieces = pack_by_retrieval(docs, TOKENIZER, 1, sequence_length=256, shard_bytes=10_000).collect()
+    pieces = pack_by_retrieval(docs, TOKENIZER, 1, 256, shard_bytes=10_000).collect()
     fill = assert_exact_packing(pieces, rows, 256)
     assert sum(tokens < 256 for tokens in fill) <= len({p.sequence_id >> 32 for p in pieces})
     # The equal texts have one topic, which is too large for one shard.

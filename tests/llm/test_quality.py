@@ -62,7 +62,8 @@ def test_rules_capture_an_interaction_despite_noisy_labels():
     draw = np.random.default_rng(0)
     features = {name: draw.random(3000) for name in "abc"}
     truth = (features["a"] > 0.4) & (features["b"] <= 0.7)
-    intercept, weights = fit_rules(features, 1.0 * (truth ^ (draw.random(3000) < 0.05)), 30, 3, 2e-3, 0)
+    noisy = 1.0 * (truth ^ (draw.random(3000) < 0.05))
+    intercept, weights = fit_rules(features, noisy, n_trees=30, depth=3, penalty=2e-3, seed=0)
     fired = [w * np.all([c.holds(features) for c in rule], axis=0) for rule, w in weights.items()]
     assert np.mean((intercept + sum(fired) > 0) == truth) > 0.99
 

@@ -16,7 +16,8 @@ def words_left(rows, window):
     for order, words in sorted(split, reverse=True):
         first |= {tuple(words[i : i + window]): order for i in range(len(words) - window + 1)}
     for (doc_id, _), (order, words) in zip(rows, split):
-        starts = [i for i in range(len(words)) if first.get(tuple(words[i : i + window]), order) < order]
+        holders = [first.get(tuple(words[i : i + window]), order) for i in range(len(words))]
+        starts = [start for start, holder in enumerate(holders) if holder < order]
         gone = {start + step for start in starts for step in range(window)}
         yield doc_id, [word for i, word in enumerate(words) if i not in gone], len(words), len(gone)
 
@@ -49,7 +50,8 @@ def test_what_stays_keeps_its_layout(spark):
 
 def test_the_sketch_passes_every_repeated_window_and_few_others():
     def sketch(number, text):
-        return block_sketch(pa.table({"block": pa.array([number], pa.int32()), "text": [text]}), 50, 1)
+        block = pa.table({"block": pa.array([number], pa.int32()), "text": [text]})
+        return block_sketch(block, window=50, shards=1)
 
     shared = corpus.prose(0, 1049)
     repeated = {key % 2**32 for key in sketch(0, shared)["key"][0].as_py()}

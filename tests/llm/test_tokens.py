@@ -59,7 +59,8 @@ def test_a_tokenizer_that_adds_a_prefix_gets_whole_texts(spark):
 
 
 def test_other_columns_and_empty_tables(spark):
-    docs = corpus.with_clashing_columns(corpus.documents(spark, [(1, "a b", -1)], ", n_tokens long"))
+    rows = corpus.documents(spark, [(1, "a b", -1)], ", n_tokens long")
+    docs = corpus.with_clashing_columns(rows)
     counted = count_tokens(docs, "word_bpe_49k.json")
     corpus.assert_columns_survive(docs, counted)
     assert counted.first().n_tokens == 2
