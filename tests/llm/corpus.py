@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from docferry.runtime import local_frame
 
-ODD_TEXTS = [None, "", " \t\n", "one", "two\x0bwords", "no break 東京 😀 é", "\n\nend\n"]
+ODD_TEXTS = [None, "", " \t\n", "one", "two\x0bwords", "no\u00a0break 東京 😀 é", "\n\nend\n"]
 
 # The names of working columns, and others that are hard to handle.
 CLASHING_NAMES = """

@@ -69,7 +69,7 @@ PAGES = {
     "equal containers": ("<article>first</article><article>other</article>", ["first"]),
     "deep": ("<div>" * 20_000 + A + "</span>" * 20_000, [A]),
     "long": ("<article>" + f"<p>{A}" * 20_000, [A] * 20_000),
-    "hostile": (f"<![x]><p>a&#{'9' * 5000};b", ["a�b"]),
+    "hostile": (f"<![x]><p>a&#{'9' * 5000};b", ["a\ufffdb"]),
 }
 
 

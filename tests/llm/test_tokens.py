@@ -13,8 +13,8 @@ from docferry.llm.words import filled
 from tests.llm import corpus
 
 FRAGMENTS = [
-    *" \t\n\r\x0b\x0c\x1c\x85\xa0    　",
-    *["  ", "a", "Word", "ΟΔΟΣ", "İ", "é", "́", "'s", "'", "12", "...", "東", "。", "😀"],
+    *" \t\n\r\x0b\x0c\x1c\x85\xa0\u1680\u2003\u2028\u202f\u3000",
+    *["  ", "a", "Word", "ΟΔΟΣ", "İ", "e\u0301", "\u0301", "'s", "'", "12", "...", "東", "。", "😀"],
     *["<|endoftext|>", "<|startoftext|>", "\x00"],
 ]
 
