@@ -80,7 +80,7 @@ def main_text(html: str) -> str:
 
     best = max((e for e in elements if received[e.number]), key=score, default=None)
     best = _enclosing_article(best) or best or elements[0]
-    kept = {best} if best.tag in _ARTICLE_TAGS else _with_siblings(best, elements, own, chars)
+    kept = _with_siblings(best, elements, blocks, own, chars)
     for element in elements:
         is_link_list = density[element.number] > 0.5 and element.tag not in _MAY_BE_LINKS
         if is_link_list and element is not best:
@@ -116,21 +116,30 @@ def _points(
 
 
 def _with_siblings(
-    best: Element, elements: list[Element], own: list[float], chars: list[int]
+    best: Element, elements: list[Element], blocks: list[Block], own: list[float], chars: list[int]
 ) -> set[Element]:
     """The best container, its title, and the siblings that are other parts of the same text."""
+    if best.tag in _ARTICLE_TAGS:
+        return {best}
     while best.parent and chars[best.parent.number] == chars[best.number]:
         best = best.parent
+    headings = [(b.element, len(b.text)) for b in blocks if b.element.tag in HEADINGS]
+    heading_chars = _totals(elements, headings)
+    prose = {b.element for b in blocks if len(b.text) >= _PROSE_CHARS or b.text[-1] in ".!?。"}
 
     def continues(sibling: Element) -> bool:
-        if sibling.tag in HEADINGS:
+        if heading_chars[sibling.number] == chars[sibling.number]:
             return sibling.number < best.number
-        if sibling.tag in _TEXT_PARTS:
-            return chars[sibling.number] >= _PROSE_CHARS
+        if sibling.tag in PARAGRAPHS:
+            return sibling in prose
+        is_twin = sibling.names == best.names != "" or sibling.tag == best.tag == "section"
         enough = max(_PARAGRAPH_POINTS, _SIBLING_SHARE * own[best.number])
-        return own[sibling.number] >= enough or sibling.names == best.names != ""
+        return is_twin or own[sibling.number] >= enough
 
-    return {best, *(e for e in elements if e.parent is best.parent and continues(e))}
+    siblings = [e for e in elements if e.parent is best.parent and chars[e.number]]
+    kept = [sibling for sibling in siblings if sibling is best or continues(sibling)]
+    between = (e for e in siblings if kept[0].number < e.number < kept[-1].number)
+    return {*kept, *(element for element in between if element.tag in _TEXT_PARTS)}
 
 
 def _without_noise(elements: list[Element], blocks: list[Block]) -> list[Block]:

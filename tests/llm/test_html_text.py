@@ -33,6 +33,11 @@ PAGES = {
         f"<p>{A}</p></div><p>{B}</p><div><ul>{LINKS}</ul></div><p>Imprint</p>",
         ["Title", A, B, C, A, B],
     ),
+    "uneven sections": (
+        f"<div><h1>Title</h1></div><p>A lead.</p><section>{f'<p>{A}' * 9}</section><h2>More</h2>"
+        "<ul><li>one</ul><section><p>Brief</section><div>Imprint</div>",
+        ["Title", "A lead.", *[A] * 9, "More", "one", "Brief"],
+    ),
     "unnamed comments": (
         f"<div><h1>Title</h1><p>{A}</p><p>{B}</p></div><div>{f'<div><p>{C}</p></div>' * 7}</div>",
         ["Title", A, B],
