@@ -68,7 +68,7 @@ def tag_document(
         line, types = object_or_empty(decoder, declared) | {KEY: key}, dict(types or ())
         for name, value in object_or_empty(decoder, text).items():
             written = "$" + name if name.lstrip("$") == KEY else name
-            line[written] = _tagged(value, f"/{pointer_step(name)}", types)
+            line[written] = _tagged(value, f"/{pointer_step(name)}" if types else None, types)
         return json_text(line)
 
     nothing = F.lit(None).cast("string")
@@ -106,16 +106,17 @@ def untag_document(line: Column, schema: T.StructType | None = None) -> Column:
     return per_row(untag_members, "body string, types map<string, string>, declared string")(line)
 
 
-def _tagged(value: object, pointer: str, types: dict[str, str]) -> object:
+def _tagged(value: object, pointer: str | None, types: dict[str, str]) -> object:
+    """The tagged form of a plain value. Without types, no pointer is kept track of."""
     if type(value) is dict:
         escape = "$" if _has_lone_dollar_name(value) else ""
         return {
-            escape + name: _tagged(member, types and f"{pointer}/{pointer_step(name)}", types)
+            escape + name: _tagged(member, pointer and f"{pointer}/{pointer_step(name)}", types)
             for name, member in value.items()
         }
     if type(value) is list:
-        return [_tagged(item, types and f"{pointer}/{at}", types) for at, item in enumerate(value)]
-    if types and (tag := types.get(_storable(pointer))):
+        return [_tagged(v, pointer and f"{pointer}/{at}", types) for at, v in enumerate(value)]
+    if pointer and (tag := types.get(_storable(pointer))):
         return {tag: str(value)}
     return {"$long": str(value)} if type(value) is Number and value.is_long() else value
 

@@ -261,7 +261,8 @@ def tagged_line(schema: T.StructType) -> Column:
     types = F.col(TYPES) if TYPES in schema.names else None
     if is_schemaless(schema):
         return tag_document(F.col(KEY), F.col(BODY), types)
-    declared = tagged_json.encode_row(declared_part(schema))
+    fields = [field for field in declared_part(schema) if field.name != LOAD_ID]
+    declared = tagged_json.encode_row(T.StructType(fields))
     if EXTRA in schema.names:
         return tag_document(F.col(KEY), F.col(EXTRA), types, declared)
     return declared

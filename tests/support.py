@@ -31,6 +31,7 @@ def start_spark() -> SparkSession:
     spark = (
         SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "10000")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.session.timeZone", "America/New_York")
