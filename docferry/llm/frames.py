@@ -17,18 +17,22 @@ _COUNTER_SLICES = 64
 _SLICE_COLUMNS = "slice_no long, counters binary"
 
 
-def carried(names: Sequence[str]) -> Column:
-    """Input columns as one struct ``row``, in which they cannot clash with working columns."""
-    return F.struct(*map(column_named, names)).alias("row")
+def carried(names: Sequence[str]) -> list[Column]:
+    """Input columns under names that cannot clash with working columns, and can still be pruned."""
+    return [column_named(name).alias(_carried_name(name)) for name in names]
 
 
 def restored(rows: DataFrame, names: Sequence[str], results: Mapping[str, Column]) -> DataFrame:
-    """Unpack ``carried`` columns and add results. A result replaces the column of its name."""
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
+    """``carried`` columns under their own names, and results, which replace those of their name."""
+    columns = {name.lower(): F.col(_carried_name(name)).alias(name) for name in names}
     columns |= {name: value.alias(name) for name, value in results.items()}
     return rows.select(*columns.values())
 
 
+def _carried_name(name: str) -> str:
+    return f"carried_{name.encode().hex()}"
+
+
 def one_task_each(rows: DataFrame, number: str, count: int) -> GroupedData:
     """Group by an int column with values below ``count``. No two groups share a task."""
     return rows.repartitionById(count, number).groupBy(number)

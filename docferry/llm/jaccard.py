@@ -44,9 +44,10 @@ def jaccard_components(
     ``component_id``, the smallest id that links lead to. No link is lost. Shingles are compared by
     64-bit hashes, with A-Z read as a-z. A task compares about ``chunk_sets`` sets with as many.
 
-    A text with fewer words is one shingle. A null or blank text has none and links with nothing.
-    Rows that share an id are one document, with the text that has the most shingles. Rows without
-    an id take no part, other columns are ignored, and no rows give no rows.
+    A text of any length counts whole, and one with fewer words is one shingle. A null or blank text
+    has none and links with nothing. Rows that share an id are one document, with the text that has
+    the most shingles. Rows without an id take no part, other columns are ignored, and no rows give
+    no rows.
     """
     return _linked_documents(docs, width, similarity, chunk_sets).drop("text_hash")
 
@@ -60,7 +61,7 @@ def drop_near_duplicates(
     """
     components = _linked_documents(docs, width, similarity, chunk_sets)
     first = components.where("doc_id = component_id").select("doc_id", "text_hash")
-    rows = docs.select(*_document_key(), carried(docs.columns))
+    rows = docs.select(*_document_key(), *carried(docs.columns))
     kept = rows.join(first, first.columns, "left_semi").dropDuplicates(first.columns)
     return restored(kept.unionByName(rows.where("doc_id IS NULL")), docs.columns, {})
 

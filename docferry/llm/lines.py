@@ -25,15 +25,15 @@ def drop_repeated_lines(
     that holds it. Adds ``n_lines``, counted before dropping, and ``n_dropped``.
 
     Every row comes back, and no rows give no rows. A null or empty text is one empty line and stays
-    as it is; a text that loses every line becomes empty. Rows with the same id count as one
-    document, and so do all rows without an id, which come after the others. Other columns pass
-    through, unless they are named like a result.
+    as it is; a text that loses every line becomes empty. Long texts and lines are taken whole. Rows
+    with the same id count as one document, and so do all rows without an id, which come after the
+    others. Other columns pass through, unless they are named like a result.
     """
     require_positive(min_documents=min_documents)
-    text = F.col("row.text")
+    text = F.col("text")
     # The hash tells apart different texts under one id.
     version = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("version")
-    rows = docs.select(carried(docs.columns), version)
+    rows = docs.select(*carried(docs.columns), version, text)
 
     key = F.btrim(F.col("line"), F.lit(WHITE_SPACE))
     folded = F.translate(key, string.ascii_uppercase, string.ascii_lowercase)

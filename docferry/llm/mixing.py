@@ -39,14 +39,15 @@ def plan_mix(
 
     Every row comes back, and no rows give no rows. A null or empty text has size 0, and a source
     without words is not taken. Null is a source of its own, after all others. Repeated rows and
-    rows without ``doc_id`` are documents like any other. Equal sizes are ordered by a hash. Other
-    columns pass through, unless they are named like a result.
+    rows without ``doc_id`` are documents like any other. Equal sizes are ordered by a hash. Even a
+    very long text is taken whole or not at all. Other columns pass through, unless they are named
+    like a result.
     """
     require_positive(budget=budget, max_copies=max_copies)
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(f"[^{WHITE_SPACE}]+")).cast("long")
     source = F.col("source").cast("string")
     rows = docs.select(
-        carried(docs.columns),
+        *carried(docs.columns),
         F.struct(source.isNull().alias("last"), source.alias("name")).alias("source"),
         size.alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
@@ -73,13 +74,18 @@ def plan_mix(
         .drop("n_docs")
     )
     within_class = _sum_before(covered, ["source", "size_class"], "salt")
+    within_cell = _sum_before(F.col("expected"), ["cell"], "size", "draw")
     cell_starts = (
         cells.join(class_starts, ["source", "size_class"])
         .withColumn("start", F.col("start") + within_class)
         .select("cell", "source_size", "target", "expected", "start")
     )
-    placed = rows.join(cell_starts, "cell").withColumn(
-        "start", F.col("start") + _sum_before(F.col("expected"), ["cell"], "size", "draw")
+    # The join leaves the rows partitioned by cell, so lining them up takes no second shuffle.
+    key = F.coalesce(F.to_json("cell"), F.lit(""))
+    placed = (
+        rows.withColumn("cell", key)
+        .join(cell_starts.withColumn("cell", key), "cell")
+        .withColumn("start", F.col("start") + within_cell)
     )
     copies = floor_div(F.expr("start + expected"), _UNIT) - floor_div(F.col("start"), _UNIT)
     results = {name: F.col(name) for name in ("size", "source_size", "target")}
@@ -90,10 +96,10 @@ def mix_sources(
     docs: DataFrame, weights: Weights, budget: float = 1.0, max_copies: int = 2, seed: int = 0
 ) -> DataFrame:
     """The mix itself: every row, unchanged, as often as ``plan_mix`` takes it."""
-    wrapped = docs.select("doc_id", "text", "source", carried(docs.columns))
+    wrapped = docs.select("doc_id", "text", "source", *carried(docs.columns))
     plan = plan_mix(wrapped, weights, budget, max_copies, seed)
     repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return restored(plan.select("row", repeats), docs.columns, {})
+    return restored(plan.select("*", repeats), docs.columns, {})
 
 
 def _sum_before(amount: Column, group: list[str], *order: str) -> Column:

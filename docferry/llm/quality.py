@@ -83,13 +83,13 @@ def score_quality(docs: DataFrame, rules: QualityRules) -> DataFrame:
     Only the text decides; a null one scores like an empty one. Repeated rows and other columns
     pass through, and a column named ``score`` is replaced. No rows give no rows.
     """
-    measured = docs.select(carried(docs.columns), text_statistics("text").alias("statistics"))
+    measured = docs.select(*carried(docs.columns), text_statistics("text").alias("statistics"))
     return restored(measured, docs.columns, {"score": rules.score(F.col("statistics"))})
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, that ``score_quality`` gives at least ``min_score``."""
-    scored = score_quality(docs.select("text", carried(docs.columns)), rules)
+    scored = score_quality(docs.select("text", *carried(docs.columns)), rules)
     return restored(scored.where(F.col("score") >= min_score), docs.columns, {})
 
 

@@ -57,9 +57,9 @@ def remove_repeated_passages(
     ``removed``, the ranges of word numbers that went. A task holds about ``block_bytes`` of text.
 
     Every row comes back, and no rows give no rows. Null texts and those shorter than a window are
-    unchanged, as are repeats within one document. Rows with the same id take nothing from each
-    other, and a null id comes after all others. Other columns pass through, unless they are named
-    like a result.
+    unchanged, as are repeats within one document. A very long text is taken whole, by one task.
+    Rows with the same id take nothing from each other, and a null id comes after all others. Other
+    columns pass through, unless they are named like a result.
     """
     require_positive(window=window, block_bytes=block_bytes)
     weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
@@ -68,7 +68,7 @@ def remove_repeated_passages(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int").alias("block"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"),
         "text",
-        carried([name for name in docs.columns if name != "text"]),
+        F.struct(*carried(docs.drop("text").columns)).alias("row"),
     )
     results = StructType.fromDDL(_RESULTS)
     schema = StructType([rows.schema["row"], *results])
@@ -89,7 +89,7 @@ def remove_repeated_passages(
     suspects = one_task_each(sketches.applyInArrow(estimated_repeats, _SUSPECTS), "block", count)
     claims = one_task_each(blocks.cogroup(suspects).applyInArrow(claim, _CLAIMS), "shard", count)
     losses = one_task_each(claims.applyInArrow(_losses, _LOSSES), "block", count)
-    rewritten = blocks.cogroup(losses).applyInArrow(rewrite, schema)
+    rewritten = blocks.cogroup(losses).applyInArrow(rewrite, schema).select("*", "row.*")
     return restored(rewritten, docs.columns, {name: F.col(name) for name in results.names})
 
 

@@ -1,10 +1,13 @@
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from docferry.llm import mix_sources, plan_mix
+from docferry.runtime import session_settings
 from tests.llm import corpus
+from tests.support import parquet_of, plan_of
 
 
 def sourced(spark, rows):
@@ -42,7 +45,7 @@ def assert_on_target(planned):
 
 def test_every_source_comes_within_a_document_of_its_target(spark):
     draw = random.Random(0)
-    sources = ["hot"] * 12 + ["a", "B", "", "é", "￮", "😀", None]
+    sources = ["hot"] * 12 + ["a", "B", "", "é", "\uffee", "😀", None]
     rows = [(n, "w " * int(draw.lognormvariate(4, 1)), draw.choice(sources)) for n in range(4000)]
     rows += [(None, text, "a") for text in corpus.ODD_TEXTS] + rows[:50]
     rows += [(1, None, "wordless"), (2, "w " * 50_000, "hot")]
@@ -73,3 +76,11 @@ def test_other_columns_and_empty_tables(spark):
     corpus.assert_columns_survive(docs, mixed)
     assert (plan.first().size, [row.size for row in mixed.collect()]) == (2, [9, 9])
     assert mix_sources(docs.limit(0), [1]).collect() == []
+
+
+def test_texts_are_shuffled_once_and_only_if_they_are_wanted(spark):
+    docs = spark.read.parquet(parquet_of(sourced(spark, [(1, "a b", "s"), (2, "c", None)])))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plans = map(plan_of, [mix_sources(docs, [1]), plan_mix(docs, [1]).select("copies")])
+        found = [re.findall(r"\) Exchange\nInput .*(?:carried_|text#)", plan) for plan in plans]
+    assert list(map(len, found)) == [1, 0]
