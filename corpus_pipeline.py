@@ -24,8 +24,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Every document stays, even one that loses all its lines.
     """
-    others = carried([name for name in docs.columns if name != "text"])
-    cleaned = llm.drop_repeated_lines(docs.select("doc_id", "text", others))
+    cleaned = llm.drop_repeated_lines(docs.select("doc_id", "text", *carried(docs.columns)))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return restored(cleaned, docs.columns, {n: changed[n] for n in changed if n in docs.columns})
 
