@@ -23,7 +23,7 @@ from docferry.llm.frames import one_task_each, require_positive
 # A window reaches this many radii to either side, which tells near from far best.
 _REACH = 1.6
 _GROWTH = 1.1
-# The first radius is gauged from one in so many vectors, to skip rounds that would find nothing.
+# The first radius is gauged from one in so many vectors, to skip radii that would find nothing.
 _SOUNDING = 64
 # A sorted array is addressed by pages, so that a vector's position in it takes one byte.
 _PAGES = 256
