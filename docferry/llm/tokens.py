@@ -7,6 +7,7 @@ that it has encoded, up to a fixed size.
 """
 
 import os
+import secrets
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -23,10 +24,10 @@ from docferry.llm.words import BATCH_BYTES, filled, ranges
 
 TOKEN_ID = np.dtype("<u4")
 
-_MEMO = pa.schema([("segment", pa.large_string()), ("ids", pa.large_list(pa.uint32()))])
-_MEMO_BYTES = 64 << 20
-# The library's record of one segment takes about a kilobyte.
-_PER_CALL = 4096
+_IDS = pa.large_list(pa.uint32())
+_MEMO = pa.schema([("segment", pa.large_string()), ("ids", _IDS)])
+_MEMO_BYTES, _MEMO_CHUNKS = 64 << 20, 32
+_PER_CALL = 256
 # Cutting this text changes its ids under tokenizers that add a prefix or merge across blanks.
 _PROBE = "It's  a test.\n\nOf the 12 345 cuts,\r\n\tin (é) 東京。\nend \n "
 
@@ -41,9 +42,10 @@ class Encoder:
     def __init__(self, suffix: str, content: bytes, batch_bytes: int = BATCH_BYTES):
         self._encode = _load(suffix, content)
         self._batch_bytes = batch_bytes
+        self._memo, self._may_cut = _MEMO.empty_table(), True
+        when_cut, _ = self.ids(pa.array([_PROBE]))
+        self._may_cut = [when_cut.tolist()] == self._encode([_PROBE]).to_pylist()
         self._memo = _MEMO.empty_table()
-        self._may_cut = True
-        self._may_cut = self.ids(pa.array([_PROBE]))[0].tolist() == self._encode([_PROBE])[0]
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
@@ -72,6 +74,8 @@ class Encoder:
             fresh = self._encoded(coded.dictionary.take(unseen))
             is_full = self._memo.nbytes > _MEMO_BYTES
             self._memo = pa.concat_tables([known if is_full else self._memo, fresh])
+            if self._memo["ids"].num_chunks > _MEMO_CHUNKS:
+                self._memo = self._memo.combine_chunks()
 
             rows = np.empty(len(coded.dictionary), np.int64)
             rows[np.concatenate([seen, unseen])] = np.arange(len(rows))
@@ -79,23 +83,35 @@ class Encoder:
             yield owner, rows[coded.indices.to_numpy()], encoded
 
     def _encoded(self, segments: pa.Array) -> pa.Table:
-        calls = (segments[at : at + _PER_CALL] for at in range(0, len(segments), _PER_CALL))
-        batches = [pa.record_batch([call, self._encode(call.to_pylist())], _MEMO) for call in calls]
-        return pa.Table.from_batches(batches, _MEMO).combine_chunks()
+        texts, step = segments.to_numpy(zero_copy_only=False), _PER_CALL if self._may_cut else 1
+        calls = [self._encode(texts[at : at + step].tolist()) for at in range(0, len(texts), step)]
+        ids = pa.chunked_array(calls, _IDS).combine_chunks()
+        return pa.table([segments, ids], schema=_MEMO)
 
 
-def _load(suffix: str, content: bytes) -> Callable[[list[str]], list[list[int]]]:
+def _load(suffix: str, content: bytes) -> Callable[[list[str]], pa.Array]:
+    """A function from texts to their lists of ids."""
     if suffix == ".model":
         pieces = SentencePieceProcessor(model_proto=content)
-        return lambda texts: pieces.encode(texts, num_threads=1) if texts else []
+        return lambda texts: pa.array(pieces.encode(texts, num_threads=1), _IDS)
     # Spark gives a task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [
-        encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    ]
+    # The library encodes what lies between added tokens separately, at half the cost of separate
+    # inputs. No text can be expected to guess this one.
+    separator = "\0" + secrets.token_urlsafe(9)
+    tokenizer.add_special_tokens([separator])
+    separator_id = tokenizer.token_to_id(separator)
+
+    def encode(texts: list[str]) -> pa.Array:
+        (encoding,) = tokenizer.encode_batch_fast([separator.join(texts)], add_special_tokens=False)
+        ids = np.array([*encoding.ids, separator_id], TOKEN_ID)
+        ends = np.flatnonzero(ids == separator_id) - np.arange(len(texts))
+        return pa.LargeListArray.from_arrays(np.append(0, ends), ids[ids != separator_id])
+
+    return encode
 
 
 def segment_batches(
