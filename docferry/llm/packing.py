@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from docferry.functions.expressions import floor_div
 from docferry.llm.frames import ROW_BYTES, one_task_each, require_positive, summed_counters
-from docferry.llm.tokens import TOKEN_ID, shipped_encoder
+from docferry.llm.tokens import shipped_encoder
+from docferry.llm.vocabularies import TOKEN_ID
 from docferry.llm.words import Words, filled, offsets_of, ranges, run_starts, text_udf
 
 # The usual BM25 settings: how fast a term's count saturates, and how much length is discounted.
@@ -57,7 +58,7 @@ def pack_by_retrieval(
     """
     require_positive(sequence_length=sequence_length, shard_bytes=shard_bytes)
     context = docs.sparkSession.sparkContext
-    load_encoder = shipped_encoder(docs.sparkSession, tokenizer)
+    load_encoder = shipped_encoder(docs.sparkSession, tokenizer, batch_bytes=shard_bytes * 3 // 2)
 
     totals = summed_counters(docs, _count_corpus, _WORDS + 1)
     holders = np.minimum(totals[:_TERMS], totals[_DOCUMENTS])

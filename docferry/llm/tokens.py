@@ -7,7 +7,6 @@ that it has encoded, up to a fixed size.
 """
 
 import os
-import secrets
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -16,18 +15,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from docferry.llm.frames import require_positive
-from docferry.llm.words import BATCH_BYTES, filled, ranges
+from docferry.llm.vocabularies import ID_LISTS, TOKEN_ID, load_vocabulary
+from docferry.llm.words import filled, ranges
 
-TOKEN_ID = np.dtype("<u4")
+BATCH_BYTES = 4 << 20
 
-_IDS = pa.large_list(pa.uint32())
-_MEMO = pa.schema([("segment", pa.large_string()), ("ids", _IDS)])
+_MEMO = pa.schema([("segment", pa.large_string()), ("ids", ID_LISTS)])
 _MEMO_BYTES, _MEMO_CHUNKS = 64 << 20, 32
-_PER_CALL = 256
 # Cutting this text changes its ids under tokenizers that add a prefix or merge across blanks.
 _PROBE = "It's  a test.\n\nOf the 12 345 cuts,\r\n\tin (é) 東京。\nend \n "
 
@@ -40,11 +36,11 @@ class Encoder:
     """
 
     def __init__(self, suffix: str, content: bytes, batch_bytes: int = BATCH_BYTES):
-        self._encode = _load(suffix, content)
+        self._encode = load_vocabulary(suffix, content)
         self._batch_bytes = batch_bytes
         self._memo, self._may_cut = _MEMO.empty_table(), True
         when_cut, _ = self.ids(pa.array([_PROBE]))
-        self._may_cut = [when_cut.tolist()] == self._encode([_PROBE]).to_pylist()
+        self._may_cut = [when_cut.tolist()] == self._encode(pa.array([_PROBE])).to_pylist()
         self._memo = _MEMO.empty_table()
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
@@ -71,7 +67,8 @@ class Encoder:
             places = pc.index_in(self._memo["segment"], value_set=coded.dictionary)
             known, seen = self._memo.filter(places.is_valid()), places.drop_null().to_numpy()
             unseen = np.delete(np.arange(len(coded.dictionary)), seen)
-            fresh = self._encoded(coded.dictionary.take(unseen))
+            new_segments = coded.dictionary.take(unseen)
+            fresh = pa.table([new_segments, self._encode(new_segments)], schema=_MEMO)
             is_full = self._memo.nbytes > _MEMO_BYTES
             self._memo = pa.concat_tables([known if is_full else self._memo, fresh])
             if self._memo["ids"].num_chunks > _MEMO_CHUNKS:
@@ -82,37 +79,6 @@ class Encoder:
             encoded = pa.concat_tables([known, fresh])["ids"].combine_chunks()
             yield owner, rows[coded.indices.to_numpy()], encoded
 
-    def _encoded(self, segments: pa.Array) -> pa.Table:
-        texts, step = segments.to_numpy(zero_copy_only=False), _PER_CALL if self._may_cut else 1
-        calls = [self._encode(texts[at : at + step].tolist()) for at in range(0, len(texts), step)]
-        ids = pa.chunked_array(calls, _IDS).combine_chunks()
-        return pa.table([segments, ids], schema=_MEMO)
-
-
-def _load(suffix: str, content: bytes) -> Callable[[list[str]], pa.Array]:
-    """A function from texts to their lists of ids."""
-    if suffix == ".model":
-        pieces = SentencePieceProcessor(model_proto=content)
-        return lambda texts: pa.array(pieces.encode(texts, num_threads=1), _IDS)
-    # Spark gives a task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_buffer(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    # The library encodes what lies between added tokens separately, at half the cost of separate
-    # inputs. No text can be expected to guess this one.
-    separator = "\0" + secrets.token_urlsafe(9)
-    tokenizer.add_special_tokens([separator])
-    separator_id = tokenizer.token_to_id(separator)
-
-    def encode(texts: list[str]) -> pa.Array:
-        (encoding,) = tokenizer.encode_batch_fast([separator.join(texts)], add_special_tokens=False)
-        ids = np.array([*encoding.ids, separator_id], TOKEN_ID)
-        ends = np.flatnonzero(ids == separator_id) - np.arange(len(texts))
-        return pa.LargeListArray.from_arrays(np.append(0, ends), ids[ids != separator_id])
-
-    return encode
-
 
 def segment_batches(
     texts: pa.LargeStringArray, batch_bytes: int, may_cut: bool = True

@@ -1,3 +1,4 @@
+import random
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 from docferry.llm import count_tokens
 from docferry.llm.tokens import Encoder, segment_batches
+from docferry.llm.vocabularies import load_vocabulary
 from docferry.llm.words import filled
 from tests.llm import corpus
 
@@ -35,6 +37,17 @@ def test_cutting_at_safe_boundaries_never_changes_an_id(name):
     agrees()
 
 
+def test_both_libraries_agree_on_all_ordinary_characters_and_tokens():
+    path = corpus.tokenizer_path("byte_bpe_50k.json")
+    tokenizer, draw = corpus.Tokenizer.from_file(path), random.Random(0)
+    characters = [chr(point) for point in range(0x20, 0x540)]
+    texts = [f" a{c}s 1{c}2 !{c}'s{c} {c}" for c in characters]
+    texts += [tokenizer.decode([token, draw.randrange(50_000)]) for token in range(50_256)]
+    expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+    encode = load_vocabulary(".json", Path(path).read_bytes())
+    assert encode(pa.array(texts)).to_pylist() == [encoding.ids for encoding in expected]
+
+
 def test_batches_hold_equal_bytes_whatever_the_lengths_of_the_texts():
     texts = ["tiny"] * 300 + [corpus.prose(1, 5000)] + [""] * 5
     batches = [found.to_pylist() for _, found in segment_batches(filled(pa.array(texts)), 1000)]
