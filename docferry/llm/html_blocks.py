@@ -15,6 +15,7 @@ _CONTAINERS = frozenset(
 )
 _BLOCK_LEVEL = PARAGRAPHS | _CONTAINERS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_CONTROLS = frozenset("form input button".split())
 _UNREAD = frozenset(
     """title script style noscript template svg canvas iframe object audio video select textarea
     button""".split()
@@ -28,7 +29,11 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+# Elements that, if called a header, head a section or a table and not the page.
+_HEADS_OF_TEXT = HEADINGS | {"thead", "tr", "th"}
+_HEADER = re.compile("header", re.IGNORECASE)
 
+_PROSE_CHARS = 80
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 # Python refuses to convert thousands of digits, and no such number is a character.
@@ -37,12 +42,16 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element. ``names`` holds its class, id and role."""
+    """A block-level element. ``names`` holds its class, id and role.
+
+    It ``has_control`` if a form, an input or a button lies directly in it.
+    """
 
     number: int
     tag: str
     names: str
     parent: "Element | None"
+    has_control: bool = False
 
 
 @dataclass
@@ -53,6 +62,11 @@ class Block:
     text: str
     link_chars: int
 
+    @property
+    def is_prose(self) -> bool:
+        """Whether it is long or ends like a sentence."""
+        return len(self.text) >= _PROSE_CHARS or self.text[-1] in ".!?。"
+
 
 def read_blocks(html: str, is_noise: Callable[[str], bool]) -> tuple[list[Element], list[Block]]:
     """A page's elements, parents first, and its visible blocks in page order.
@@ -93,11 +107,13 @@ class _BlockReader(HTMLParser):
         _, element, hidden = self._open[-1]
         if not hidden and (is_block or tag in ("br", "hr")):
             self.end_block()
+        if tag in _CONTROLS:
+            element.has_control = True
         if tag in _VOID:
             return
 
         values = {name: value or "" for name, value in attrs}
-        names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
+        names = _names(tag, values) if values else ""
         hidden = hidden or tag in _UNREAD or bool(values) and _is_hidden(tag, values)
         if is_block:
             element = Element(len(self.elements), tag, names, element)
@@ -133,6 +149,13 @@ class _BlockReader(HTMLParser):
         self._texts, self._link_chars = [], 0
 
 
+def _names(tag: str, values: dict[str, str]) -> str:
+    # A heading's id repeats its text, as in "related-work", and says nothing of its role.
+    attributes = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(values[name] for name in attributes if name in values)
+    return _HEADER.sub("", names) if tag in _HEADS_OF_TEXT else names
+
+
 def _is_hidden(tag: str, values: dict[str, str]) -> bool:
     # Pages that hide their whole body show it by script.
     return tag not in ("html", "body") and (

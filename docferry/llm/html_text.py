@@ -12,16 +12,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from docferry.llm.html_blocks import HEADINGS, PARAGRAPHS, Block, Element, read_blocks
+from docferry.llm.html_surroundings import without_surroundings
 from docferry.llm.words import text_udf
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 _NOISE_TAGS = frozenset("nav menu header footer aside form dialog".split())
 _NOISE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog footer gdpr header
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    widget""".split()
+    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb
+    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
+    copyright dialog disqus footer gdpr header masthead menu menubar modal nav navbar navigation
+    newsletter notice outbrain pager pagination popup promo recommended related replies reply
+    respond share sharing sidebar signup social sponsor sponsored subscribe taboola toolbar topbar
+    trending widget""".split()
 )
 # Those that mark the article itself.
 _ARTICLE_TAGS = frozenset(["article", "main"])
@@ -40,7 +42,7 @@ _ARTICLE_BONUS = 10
 # What one full paragraph of prose earns.
 _PARAGRAPH_POINTS = 5
 _SIBLING_SHARE = 0.2
-_SHORT_CHARS, _PROSE_CHARS = 25, 80
+_SHORT_CHARS = 25
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     elements, blocks = read_blocks(html, _names_noise)
-    blocks = _without_noise(elements, blocks)
+    blocks = without_surroundings(elements, _without_noise(elements, blocks), _is_marked_as_article)
     if not blocks:
         return ""
     chars = _totals(elements, [(block.element, len(block.text)) for block in blocks])
@@ -125,7 +127,7 @@ def _with_siblings(
         best = best.parent
     headings = [(b.element, len(b.text)) for b in blocks if b.element.tag in HEADINGS]
     heading_chars = _totals(elements, headings)
-    prose = {b.element for b in blocks if len(b.text) >= _PROSE_CHARS or b.text[-1] in ".!?。"}
+    prose = {block.element for block in blocks if block.is_prose}
 
     def continues(sibling: Element) -> bool:
         if heading_chars[sibling.number] == chars[sibling.number]:

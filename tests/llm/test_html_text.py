@@ -1,5 +1,7 @@
 """All pages here are made up."""
 
+import itertools
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,8 +14,28 @@ from tests.llm import corpus
 A, B, C = (f"{name} paragraph, with commas, goes on{' and on' * 12}." for name in "ABC")
 LINKS = "".join(f'<li><a href="/{n}">Some other story, number {n}, here</a>' for n in range(30))
 CHATTER = f"<p>{'I disagree, strongly, at length. ' * 30}</p>" * 5
+POST = f"<div><b>A reader</b> on 3 May</div><p>{C}</p>"
 TAG_FORMS = ["<%s>", "</%s>", "<%s/>", "<%s hidden>", '<%s class="ad">', "<!%s", "%s"]
 
+FRAMES = ["<body>%s</body>", "<main>%s</main>", '<div id="content"><div>%s</div></div>']
+ARTICLE_FORMS = [
+    "<article>%s%s</article>",
+    '<div class="x1">%s%s</div>',
+    '<div class="post">%s<div class="entry">%s</div></div>',
+    "<div><div>%s</div><div>%s</div></div>",
+    "<table><tr><td>%s%s</table>",
+]
+SURROUNDINGS = [
+    "",
+    f"<div><h3>Most read</h3><ul>{LINKS}</ul></div>",
+    f'<div class="sidebar">{CHATTER}</div>',
+    f'<div role="dialog"><p>{C}</p></div>',
+    f"<div><p>{C}</p><form><input><button>Sign up</button></form></div>",
+    f"<div><p>{C}</p><button>Accept</button></div>",
+    "<div>" + f'<div><h4><a href="/x">Another story</a></h4><p>{C}</p></div>' * 8 + "</div>",
+]
+THREADS = [f"<div>{f'<div>{POST}</div>' * 20}</div>", f"<ol>{f'<li>{POST}' * 3}</ol>"]
+
 PAGES = {
     "semantic": (
         f"""<head><title>Site</title><script>var t = "</p>";</script><style>p {{}}</style></head>
@@ -42,6 +64,45 @@ PAGES = {
         f"<div><h1>Title</h1><p>{A}</p><p>{B}</p></div><div>{f'<div><p>{C}</p></div>' * 7}</div>",
         ["Title", A, B],
     ),
+    "a long unnamed thread": (
+        f"<main><div><h1>Title</h1><p>{A}</p></div><div><h3>Your views</h3>"
+        f"{f'<div>{POST}</div>' * 40}</div></main>",
+        ["Title", A],
+    ),
+    "a thread in a twin section": (
+        f"<section><h1>Title</h1><p>{A}<p>{B}</section><section><ol>{f'<li>{POST}' * 9}</section>",
+        ["Title", A, B],
+    ),
+    "an announced thread within the article": (
+        f"<article><h1>Title</h1><p>{A}</p><h3>1 Comment</h3><div>{POST}</div></article>",
+        ["Title", A],
+    ),
+    "comments as nested articles": (
+        f"<article><h1>Title</h1><p>{A}</p><div>{f'<article>{POST}</article>' * 2}</div></article>",
+        ["Title", A],
+    ),
+    "labelled items within the text": (
+        f"<div><h1>Title</h1><p>{A}</p><ol>{f'<li><p>Step<p>{B}' * 2}</ol></div>",
+        ["Title", A, "Step", B, "Step", B],
+    ),
+    "a listing with a button": (
+        f"<div><h1>Title</h1><p>{A}</p><div><pre>x = 1</pre><button>Copy</button></div></div>",
+        ["Title", A, "x = 1"],
+    ),
+    "columns that only look like posts": (
+        f"<div>Welcome!</div><div><div><div>News</div><h1>Title</h1><p>{A}<p>{B}</div>"
+        "<div><div>Contact</div><div>Imprint</div></div></div>",
+        ["News", "Title", A, B],
+    ),
+    "nothing but posts": (
+        f"<div>{f'<div class=row>{POST}</div>' * 3}</div>",
+        ["A reader on 3 May", C] * 3,
+    ),
+    "headings and table heads named like noise": (
+        f'<article><h2 id="related-work">Related work</h2><p>{A}<h2 class="section-header">Sums'
+        '</h2><table><tr class="header"><th>Year<tr><td>2020</table></article>',
+        ["Related work", A, "Sums", "Year", "2020"],
+    ),
     "names that only describe the layout": (
         '<header><h1>Site</h1></header><div class="content-sidebar-wrap"><div class="post tag-ads">'
         f'<h1>Title</h1><p>{A}</p></div></div><div class="comment-content">{CHATTER}</div>',
@@ -84,6 +145,15 @@ def test_main_text(name):
     assert main_text(html) == "\n".join(blocks)
 
 
+@pytest.mark.parametrize("paragraphs", [1, 2, 12])
+@pytest.mark.parametrize("article", ARTICLE_FORMS)
+def test_any_article_form_is_found_among_any_surroundings(article, paragraphs):
+    text = article % ("<h1>Title</h1>", f"<p>{A}</p>" * paragraphs)
+    for frame, before, after in itertools.product(FRAMES, SURROUNDINGS, SURROUNDINGS + THREADS):
+        page = frame % (before + text + after)
+        assert main_text(page) == "\n".join(["Title", *[A] * paragraphs]), page
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(
     st.lists(
