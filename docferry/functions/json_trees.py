@@ -14,7 +14,8 @@ from decimal import Decimal
 from pyspark import cloudpickle
 from pyspark.sql import Column
 
-from docferry.functions.json_udfs import Number, json_text, object_or_empty, per_row
+from docferry.functions.field_paths import PathTree
+from docferry.functions.json_udfs import Number, json_text, object_or_empty, object_or_none, per_row
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -119,6 +120,21 @@ def mask_json_paths(body: Column, paths: Column) -> Column:
     return per_row(keep_listed, "string")(body, paths)
 
 
+def keep_decoded_paths(body: Column, tree: PathTree) -> Column:
+    """``keep_json_paths`` for an object of any depth and size; null for any other text."""
+    paths = _paths_of(tree)
+
+    def keep_in_object(decoder, text):
+        members = object_or_none(decoder, text)
+        return None if members is None else json_text(_kept(members, paths))
+
+    return per_row(keep_in_object, "string", sparse=True)(body)
+
+
+def _paths_of(tree: PathTree) -> list[list[str]]:
+    return [[name, *rest] for name in tree for rest in _paths_of(tree[name])] or [[]]
+
+
 def _kept(members: dict, paths: list[list[str]]) -> dict:
     kept = {}
     for name, value in members.items():

@@ -34,15 +34,18 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
+def per_row(function: Callable, result_type: str, sparse: bool = False) -> Callable[..., Column]:
     """An Arrow-batched UDF that calls ``function(decoder, *values)`` for each row.
 
-    The decoder takes only RFC 8259 text, of any depth, and yields numbers as ``Number``s.
+    The decoder takes only RFC 8259 text, of any depth, and yields numbers as ``Number``s. A
+    ``sparse`` function maps null to null and gets little else, so batches of nulls skip it.
     """
     kind = T.DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(kind)
 
     def over_batch(*columns: pa.Array) -> pa.Array:
+        if sparse and columns[0].null_count == len(columns[0]):
+            return pa.nulls(len(columns[0]), arrow_type)
         decoder = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_refuse)
         rows = zip(*(column.to_pylist() for column in columns), strict=True)
         return pa.array([_at_any_depth(function, decoder, row) for row in rows], arrow_type)

@@ -3,14 +3,19 @@
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docferry.functions.expressions import evaluated_once
 from docferry.functions.json_udfs import Number, json_text, object_or_none, per_row
+from docferry.functions.json_values import object_shape, parse_object
 from docferry.functions.keys import KEY
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The column that ``with_readable`` adds.
+READABLE = "_readable"
+
 # The parser takes 1,000 levels, 1,000 digits and 50,000 characters in a name. These stay below that
 # even for text that ``json_values`` has marked and wrapped.
 _LEVELS, _DIGITS, _NAME_BYTES = 900, 300, 20_000
@@ -27,6 +32,20 @@ def may_be_oversized(text: Column) -> Column:
     return (size > _LEVELS) & text.rlike(r"\}\s*\z") & is_extreme
 
 
+def if_oversized(text: Column) -> Column:
+    """The text if the parser refuses it and its size may be why; else null.
+
+    Only such text needs to travel to Python.
+    """
+    return F.when(may_be_oversized(text) & parse_object(text, object_shape([""])).isNull(), text)
+
+
+def with_readable(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``_readable``: the text itself, or what the parser can take of an oversized object."""
+    cut_down = reread(if_oversized(text))["readable"]
+    return rows.withColumn(READABLE, evaluated_once(F.coalesce(cut_down, text)))
+
+
 def reread(text: Column) -> Column:
     """Null unless the text is one strict JSON object, however extreme. Otherwise a struct.
 
@@ -41,7 +60,7 @@ def reread(text: Column) -> Column:
         body = {name: value for name, value in document.items() if name != KEY}
         return json_text(body), json_text(_within_limits(document, _LEVELS))
 
-    return per_row(reread_object, "body string, readable string")(text)
+    return per_row(reread_object, "body string, readable string", sparse=True)(text)
 
 
 def _within_limits(value: object, levels: int) -> object:

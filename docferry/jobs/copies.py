@@ -2,14 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docferry.errors import SinkExists
+from docferry.functions.expressions import evaluated_once
 from docferry.functions.field_paths import FieldList, field_at
 from docferry.functions.json_values import read_key
 from docferry.functions.keys import KEY, KeyRange
+from docferry.functions.oversized_json import READABLE, with_readable
 from docferry.functions.schemas import BODY, is_schemaless
 from docferry.jobs.quarantine import held_back, quarantine_path
 from docferry.jobs.resuming import STEP_BYTES, readable_by_split, split_steps
@@ -132,10 +134,10 @@ def rekey_table(
     the winner's ``_old_id`` and ``_candidates``, the number of documents that had the key.
     """
     origin = open_source(spark, source, sink)
-    documents, new_key = origin.read(), _key_text(origin.schema, key_field)
+    documents, new_key = _with_new_key(origin.read(), key_field), F.col("_new_key")
     keyed = documents.where(new_key.isNotNull()).withColumn("_old_id", F.col(KEY))
     winners = winners_with_totals(
-        keyed.withColumn(KEY, new_key).drop("_candidates"),
+        keyed.withColumn(KEY, new_key).drop("_new_key", "_candidates"),
         ["_old_id"],
         F.count("*").alias("_candidates"),
     )
@@ -146,17 +148,18 @@ def rekey_table(
             spark,
             [
                 lambda: upsert(fresh, winners),
-                lambda: documents.where(new_key.isNull()).write.parquet(draft),
+                lambda: documents.where(new_key.isNull()).drop("_new_key").write.parquet(draft),
             ],
         )
         return Rekeyed(staged.publish(), quarantine)
 
 
-def _key_text(schema: T.StructType, path: str) -> Column:
-    """A field as a key: a string, or an integer as decimal text."""
-    if is_schemaless(schema):
-        return read_key(F.col(BODY), path)
-    value, kind = field_at(schema, path)
+def _with_new_key(documents: DataFrame, path: str) -> DataFrame:
+    """Add a field as ``_new_key``: a string, or an integer as decimal text."""
+    if is_schemaless(documents.schema):
+        key = evaluated_once(read_key(F.col(READABLE), path))
+        return with_readable(documents, F.col(BODY)).withColumn("_new_key", key).drop(READABLE)
+    value, kind = field_at(documents.schema, path)
     if not isinstance(kind, T.StringType | T.IntegralType):
         raise ValueError(f"{path!r} is not a string or integer field of the source")
-    return value.cast("string")
+    return documents.withColumn("_new_key", value.cast("string"))

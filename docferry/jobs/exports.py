@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from docferry.functions.field_paths import field_at
 from docferry.functions.json_values import read_path
 from docferry.functions.keys import KEY
+from docferry.functions.oversized_json import READABLE, with_readable
 from docferry.functions.schemas import BODY, is_schemaless
 from docferry.jobs.tables import open_source
 from docferry.operators.lines import tagged_line
@@ -49,10 +50,11 @@ def export_sorted(
     if not isinstance(num_split, int) or num_split < 1:
         raise ValueError(f"num_split must be a positive integer, not {num_split!r}")
     documents = _documents(spark, source, sink)
-    order = {"_sort_value": _sort_value(documents.schema, field), "_tie": F.xxhash64(KEY)}
+    sortable, value = _with_sort_value(documents, field)
+    order = {"_sort_value": value, "_tie": F.xxhash64(KEY)}
     n_files = FILES_PER_SPLIT * num_split
     # Unlike repartitionByRange, this reads only the sort field and the key to place the cuts.
-    bucketed = with_bucket(documents, F.struct(*order.values()), n_files)
+    bucketed = with_bucket(sortable, F.struct(*order.values()), n_files)
     # All tasks of the scan encode; there are only as many after the shuffle as there are files.
     lines = bucketed.withColumns(order | {"_line": tagged_line(documents.schema)})
     in_files = lines.select(BUCKET, *order, "_line").repartitionById(n_files, BUCKET)
@@ -64,10 +66,11 @@ def _documents(spark: SparkSession, source: str | DataFrame, sink: str) -> DataF
     return source if isinstance(source, DataFrame) else open_source(spark, source, sink).read()
 
 
-def _sort_value(schema: T.StructType, path: str) -> Column:
-    if is_schemaless(schema) and path != KEY:
-        return read_path(F.col(BODY), path, lambda value: F.struct(value.number(), value.string()))
-    value, kind = field_at(schema, path)
+def _with_sort_value(documents: DataFrame, path: str) -> tuple[DataFrame, Column]:
+    if is_schemaless(documents.schema) and path != KEY:
+        value = read_path(F.col(READABLE), path, lambda v: F.struct(v.number(), v.string()))
+        return with_readable(documents, F.col(BODY)), value
+    value, kind = field_at(documents.schema, path)
     if not isinstance(kind, T.AtomicType) or isinstance(kind, T.VariantType):
         raise ValueError(f"the source has no scalar field {path!r} to sort by")
-    return value
+    return documents, value

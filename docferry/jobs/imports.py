@@ -21,8 +21,6 @@ from docferry.operators.lines import (
     LOAD_ID,
     LineFormat,
     accepted_documents,
-    keyed_lines,
-    parse_lines,
     parsed_once,
     rejected_lines,
 )
@@ -94,11 +92,10 @@ def import_json(
     lines = source if isinstance(source, DataFrame) else read_lines(spark, source)
     table, line_format = prepare_sink(spark, sink, schema, key_field, tagged)
     quarantine = quarantine_path(spark, sink, quarantine)
-    if refuse_repeats:
-        _refuse_repeats(lines, line_format, keys, quarantine)
-
     load_id = unique_name("load") if undoable else None
     with held_back(spark, quarantine) as draft, parsed_once(lines, line_format) as parsed:
+        if refuse_repeats:
+            _refuse_repeats(parsed, keys, quarantine)
         documents = accepted_documents(parsed).where(keys.condition())
         if undoable:
             table, documents = recorded_for_undo(table, documents, load_id)
@@ -173,13 +170,9 @@ def _count_lines(parsed: DataFrame) -> LineCounts:
     return LineCounts(skipped, sum(by_reason.values()), accepted)
 
 
-def _refuse_repeats(lines: DataFrame, line_format: LineFormat, keys: KeyRange, report: str) -> None:
-    if line_format.tagged:
-        accepted = parse_lines(lines, line_format).where(F.col("reason").isNull())
-    else:
-        accepted = keyed_lines(lines, line_format.key_field)
+def _refuse_repeats(parsed: DataFrame, keys: KeyRange, report: str) -> None:
     per_file = (
-        accepted.where(keys.condition())
+        parsed.where(F.col("reason").isNull() & keys.condition())
         .select(KEY, "file_name", "line_id")
         .distinct()
         .groupBy(KEY, "file_name")

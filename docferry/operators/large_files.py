@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docferry.functions.json_values import STRING_TOKEN, is_object
-from docferry.functions.oversized_json import may_be_oversized, reread
+from docferry.functions.oversized_json import if_oversized, reread
 from docferry.operators.file_documents import REFUSED_FILE
 from docferry.runtime import materialize
 
@@ -82,8 +82,7 @@ def _assembled(rows: DataFrame, unbalanced: DataFrame) -> DataFrame:
     piece = F.concat_ws("", F.when(F.col("follows_brace"), PIECE_SEPARATOR), "raw_text")
     in_order = F.sort_array(F.collect_list(F.struct("block", "serial", piece.alias("text"))))
     text = F.col("text")
-    in_doubt = F.when(may_be_oversized(text) & ~is_object(text), text)
-    is_document = is_object(text) | reread(in_doubt)["body"].isNotNull()
+    is_document = is_object(text) | reread(if_oversized(text))["body"].isNotNull()
     is_sound = F.when(F.col("document_no") == 0, text == "").otherwise(is_document)
     part = F.when(F.col("is_unbalanced"), F.col("block")).alias("part")
     return (

@@ -26,7 +26,7 @@ from docferry.functions.json_values import (
     read_path,
 )
 from docferry.functions.keys import KEY
-from docferry.functions.oversized_json import may_be_oversized, reread
+from docferry.functions.oversized_json import READABLE, may_be_oversized, reread, with_readable
 from docferry.functions.schemaless_tags import tag_document, untag_document
 from docferry.functions.schemas import (
     BODY,
@@ -78,16 +78,18 @@ def with_parsed(rows: DataFrame, text: Column, shape: T.DataType) -> tuple[DataF
 
 def classify_lines(lines: DataFrame, key_field: str = KEY) -> DataFrame:
     """Add each plain line's ``_id``, or the ``reason`` why it has none. Only the key is built."""
-    return _with_key(lines, key_field).withColumn("reason", _why_keyless(key_field))
+    reason = _why_keyless(key_field, READABLE)
+    return _with_key(lines, key_field).withColumn("reason", reason).drop(READABLE)
 
 
 def keyed_lines(lines: DataFrame, key_field: str = KEY) -> DataFrame:
     """The plain lines that an import would accept, with their ``_id``."""
-    return _with_key(lines, key_field).where(F.col(KEY).isNotNull())
+    return _with_key(lines, key_field).where(F.col(KEY).isNotNull()).drop(READABLE)
 
 
 def _with_key(lines: DataFrame, key_field: str) -> DataFrame:
-    return lines.withColumn(KEY, evaluated_once(read_key(F.col("raw_text"), key_field)))
+    key = evaluated_once(read_key(F.col(READABLE), key_field))
+    return with_readable(lines, F.col("raw_text")).withColumn(KEY, key)
 
 
 def parse_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
@@ -226,9 +228,9 @@ def _undeclared_key(line_format: LineFormat) -> Column:
 
 
 @functools.lru_cache(maxsize=32)
-def _why_keyless(key_field: str) -> Column:
+def _why_keyless(key_field: str, column: str = "raw_text") -> Column:
     """Null for a line with a key. The few others are parsed again to find out what they lack."""
-    text, path = F.col("raw_text"), key_field.split(".")
+    text, path = F.col(column), key_field.split(".")
     shape = object_shape(path[:1])
 
     def what_it_lacks(parsed: Column) -> Column:

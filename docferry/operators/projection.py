@@ -7,8 +7,9 @@ from pyspark.sql.types import StructField, StructType
 from docferry.functions.expressions import column_named
 from docferry.functions.field_paths import FieldList, keep_paths, mask_member, path_tree
 from docferry.functions.json_bodies import keep_json_paths
-from docferry.functions.json_trees import mask_json_paths
+from docferry.functions.json_trees import keep_decoded_paths, mask_json_paths
 from docferry.functions.keys import KEY
+from docferry.functions.oversized_json import if_oversized
 from docferry.functions.schemas import BODY, EXTRA, TYPES, is_schemaless
 
 
@@ -30,7 +31,8 @@ def project(documents: DataFrame, fields: FieldList) -> DataFrame:
     }
     columns = [value.alias(name) for name, value in kept.items() if value is not None]
     if text in schema.names:
-        cut_down = keep_json_paths(F.col(text), tree)
+        of_oversized = keep_decoded_paths(if_oversized(F.col(text)), tree)
+        cut_down = F.coalesce(of_oversized, keep_json_paths(F.col(text), tree))
         columns.append(cut_down.alias(text, metadata=schema[text].metadata))
     return documents.select(KEY, *columns, *{TYPES}.intersection(schema.names))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docferry.functions.json_trees import path_types
 from docferry.functions.json_values import ALL_MEMBERS, JsonValue, parse_object
+from docferry.functions.oversized_json import READABLE, with_readable
 from docferry.functions.schemas import BODY
 
 
@@ -30,11 +31,12 @@ def member_drift(lines: DataFrame, declared: Collection[str]) -> DataFrame:
 
     ``is_declared`` tells whether a load with the field names ``declared`` would keep the member.
     """
-    root = JsonValue(parse_object(F.col("raw_text"), ALL_MEMBERS), ALL_MEMBERS)
+    root = JsonValue(parse_object(F.col(READABLE), ALL_MEMBERS), ALL_MEMBERS)
     members = root.members(JsonValue.json_type).alias("members")
     # Copies are dropped after parsing, so that names and types are shuffled instead of texts.
     return (
-        lines.select("line_id", "feed_id", "sent_at", members)
+        with_readable(lines, F.col("raw_text"))
+        .select("line_id", "feed_id", "sent_at", members)
         .distinct()
         .select("feed_id", "sent_at", F.inline_outer("members").alias("member_name", "json_type"))
         .where(F.col("member_name").isNotNull())

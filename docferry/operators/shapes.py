@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from docferry.functions.expressions import count_at_most, let, literal_array
 from docferry.functions.json_values import is_object
 from docferry.functions.keys import KEY
+from docferry.functions.oversized_json import READABLE, with_readable
 from docferry.functions.schemas import BODY
 from docferry.runtime import local_frame, materialize
 
@@ -37,9 +38,10 @@ def shape_families(documents: DataFrame, families: int, min_percent: int = 1) ->
     """
     if families < 1 or min_percent < 1:
         raise ValueError("families and min_percent must be at least 1")
-    distinct_names = F.array_distinct(F.json_object_keys(BODY))
-    names = F.when(is_object(F.col(BODY)), distinct_names).otherwise(F.array())
-    named = materialize(documents.select(KEY, names.alias("names")), "member-names")
+    distinct_names = F.array_distinct(F.json_object_keys(READABLE))
+    names = F.when(is_object(F.col(READABLE)), distinct_names).otherwise(F.array())
+    readable = with_readable(documents, F.col(BODY))
+    named = materialize(readable.select(KEY, names.alias("names")), "member-names")
     counts = named.select(F.explode("names").alias("name")).groupBy("name").count()
     common = counts.where(F.col("count") * 100 >= named.count() * min_percent)
     features = sorted(row.name for row in common.collect())

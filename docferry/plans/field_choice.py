@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docferry.functions.field_paths import field_at
 from docferry.functions.json_values import object_shape
 from docferry.functions.keys import KEY
+from docferry.functions.oversized_json import READABLE, with_readable
 from docferry.operators.layout import Layout
 from docferry.operators.lines import with_parsed
 from docferry.operators.ordering import slice_of, with_total_before
@@ -21,7 +22,8 @@ def key_field_report(lines: DataFrame, candidates: Sequence[str]) -> DataFrame:
     once for all candidates.
     """
     paths = [candidate.split(".") for candidate in candidates]
-    parsed, root = with_parsed(lines, F.col("raw_text"), object_shape(path[0] for path in paths))
+    readable = with_readable(lines, F.col("raw_text"))
+    parsed, root = with_parsed(readable, F.col(READABLE), object_shape(path[0] for path in paths))
     per_key = (
         parsed.where(root.parsed.isNotNull())
         .select("line_id", F.array(*[root.member(*path).key() for path in paths]).alias("keys"))

@@ -110,3 +110,11 @@ def test_the_file_account_counts_a_replayed_batch_once(spark, tmp_path, sink):
     feed.deliver(line(1, "a", 1), line(3, None, 3), (4, "load.json", "{"))
     feed.replay_last_batch()
     assert contents(read_table(spark, sink).drop("_id")) == [("load.json", 1, 1, 1, 1, 2)]
+
+
+def test_an_audit_judges_very_deep_lines_as_an_import_does(spark, tmp_path, sink):
+    deep = "[" * 1_100 + "]" * 1_100
+    texts = [f'{{"_id":"a","n":{deep}}}', f'{{"n":{deep}}}', f'{{"_id":"b","n":[{deep}}}']
+    feed = Feed(spark, tmp_path, LINES, lambda lines, at: stream_file_audit(lines, sink, at))
+    feed.deliver(*[(no, "load.json", text) for no, text in enumerate(texts)])
+    assert contents(read_table(spark, sink).drop("_id")) == [("load.json", 0, 1, 1, 1, 0)]
