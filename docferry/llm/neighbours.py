@@ -10,6 +10,7 @@ block, so nothing is broadcast and the work grows with vectors times queries.
 """
 
 import math
+from collections.abc import Iterator
 from statistics import NormalDist
 
 import numpy as np
@@ -27,6 +28,10 @@ _GROWTH = 1.1
 _SOUNDING = 64
 # A sorted array is addressed by pages, so that a vector's position in it takes one byte.
 _PAGES = 256
+# A band takes the vectors down to this share of its longest, and at least one for every page.
+_BAND_RATIO = 0.8
+# Below this length, the squares of a vector's components vanish.
+_SHORTEST = 1e-150
 
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
@@ -92,8 +97,8 @@ def nearest_neighbours(
 class CollisionIndex:
     """The sorted projections of one shard. ``verified`` counts the exact products computed.
 
-    Vectors are scaled into the unit ball and lifted onto the sphere by one more coordinate. There,
-    the nearest to a query's direction is the one with the largest inner product.
+    Vectors of similar length form a band with arrays of its own (Huang et al., 2018). The bands are
+    searched from the longest down, until one is too short to hold a better product.
     """
 
     def __init__(
@@ -101,49 +106,76 @@ class CollisionIndex:
     ):
         self._ids, self._vectors, self.verified = ids, vectors, 0
         self._scaled = _in_unit_ball(vectors)
-        lift = np.sqrt(np.maximum(1 - (self._scaled**2).sum(axis=1), 0))
-        lifted = np.vstack([self._scaled.T, lift])
-        self._directions = _directions(projections, len(lifted), seed)
-        projected = self._directions @ lifted
+        self._directions = _directions(projections, vectors.shape[1] + 1, seed)
+        self._threshold = _collisions_needed(*self._directions.shape, recall)
+        self._bands = [
+            _Band(rows, self._scaled[rows], self._directions) for rows in _by_length(self._scaled)
+        ]
+
+    def search(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and inner products of the best ``k`` vectors found, best first."""
+        direction = _in_unit_ball(query[None])[0]
+        centres = self._directions[:, :-1] @ direction
+        is_other = self._ids != own_id
+        best, scores, to_beat = np.empty(0, np.int64), np.empty(0), -math.inf
+        for band in self._bands:
+            if to_beat > band.longest and not math.isclose(to_beat, band.longest):
+                break
+            unseen = is_other[band.rows]
+            radius = min(band.first_radius(direction), band.distance(to_beat))
+            while unseen.any():
+                frequent = band.collisions(centres, _REACH * radius) >= self._threshold
+                fresh = band.rows[frequent & unseen]
+                unseen &= ~frequent
+                best, scores = self._with_verified(best, scores, fresh, query, k)
+                if len(best) == k:
+                    to_beat = self._scaled[best[-1]] @ direction
+                if band.distance(to_beat) <= radius:
+                    break
+                radius = min(radius * _GROWTH, band.distance(to_beat))
+        return self._ids[best], scores
+
+    def _with_verified(
+        self, best: np.ndarray, scores: np.ndarray, fresh: np.ndarray, query: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The best ``k`` rows and their scores once the ``fresh`` rows are scored too."""
+        self.verified += len(fresh)
+        # Summed row by row, so that equal vectors get exactly equal scores.
+        scores = np.append(scores, (self._vectors[fresh] * query).sum(axis=1))
+        best = np.append(best, fresh)
+        top = np.lexsort((self._ids[best], -scores))[:k]
+        return best[top], scores[top]
+
+
+class _Band:
+    """The sorted arrays of some ``rows`` of a shard.
+
+    Its vectors are divided by the ``longest`` and lifted onto the unit sphere by one more
+    coordinate. There, the nearest to a query's direction has the largest inner product.
+    """
+
+    def __init__(self, rows: np.ndarray, vectors: np.ndarray, directions: np.ndarray):
+        self.rows, self._soundings = rows, vectors[::_SOUNDING].copy()
+        self.longest = max(np.linalg.norm(vectors, axis=1).max(), _SHORTEST)
+        vectors = vectors / self.longest
+        lift = np.sqrt(np.maximum(1 - (vectors**2).sum(axis=1), 0))
+        projected = directions @ np.vstack([vectors.T, lift])
 
         order = np.argsort(projected, axis=1)
-        page_rows = math.ceil(len(ids) / _PAGES)
+        page_rows = math.ceil(len(rows) / _PAGES)
         self._page_starts = np.take_along_axis(projected, order[:, page_rows::page_rows], axis=1)
         self._pages = np.empty(order.shape, np.uint8)
-        np.put_along_axis(self._pages, order, np.arange(len(ids)) // page_rows, axis=1)
+        np.put_along_axis(self._pages, order, np.arange(len(rows)) // page_rows, axis=1)
 
-        normal = NormalDist()
-        chance = 2 * normal.cdf(_REACH) - 1
-        # The squares of projections on a whole orthogonal basis have a fixed sum. That takes out
-        # the part of a count's variance which goes with them.
-        explained = 2 * (_REACH * normal.pdf(_REACH)) ** 2 * min(projections / len(lifted), 1)
-        deviation = math.sqrt((chance * (1 - chance) - explained) / projections)
-        needed = chance - normal.inv_cdf(recall) * deviation
-        self._threshold = max(math.floor(needed * projections), 0)
+    def distance(self, product: float) -> float:
+        """On the sphere, of a vector with this product; never 0, so that a radius can grow."""
+        return math.sqrt(max(2 - 2 * product / self.longest, 1e-12))
 
-    def search(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and inner products of the best ``k`` vectors found, best first."""
-        direction = _in_unit_ball(query[None])[0]
-        centres = self._directions[:, :-1] @ direction
-        radius = _distance(np.sort(self._scaled[::_SOUNDING] @ direction)[-3:][0]) / _GROWTH
-        unseen = self._ids != own_id
-        best, scores = np.empty(0, np.int64), np.empty(0)
-        while True:
-            frequent = self._collisions(centres, _REACH * radius) >= self._threshold
-            fresh = np.flatnonzero(frequent & unseen)
-            unseen[fresh] = False
-            self.verified += len(fresh)
-            # Summed row by row, so that equal vectors get exactly equal scores.
-            scores = np.append(scores, (self._vectors[fresh] * query).sum(axis=1))
-            best = np.append(best, fresh)
-            top = np.lexsort((self._ids[best], -scores))[:k]
-            best, scores = best[top], scores[top]
-            farthest = _distance(self._scaled[best[-1]] @ direction) if len(best) == k else math.inf
-            if farthest <= radius or not unseen.any():
-                return self._ids[best], scores
-            radius = min(radius * _GROWTH, farthest)
-
-    def _collisions(self, centres: np.ndarray, reach: float) -> np.ndarray:
+    def first_radius(self, direction: np.ndarray) -> float:
+        """A radius just short of the one at which a search is likely to end."""
+        return self.distance(np.sort(self._soundings @ direction)[-3:][0]) / _GROWTH
+
+    def collisions(self, centres: np.ndarray, reach: float) -> np.ndarray:
         """In how many sorted arrays each vector lies on a page that the query's window touches."""
         first = (self._page_starts < (centres - reach)[:, None]).sum(axis=1, dtype=np.uint8)
         last = (self._page_starts <= (centres + reach)[:, None]).sum(axis=1, dtype=np.uint8)
@@ -152,9 +184,25 @@ class CollisionIndex:
         return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(centres)))
 
 
-def _distance(cosine: float) -> float:
-    """Between two unit vectors; never 0, so that a radius can grow from it."""
-    return math.sqrt(max(2 - 2 * cosine, 1e-12))
+def _by_length(vectors: np.ndarray) -> Iterator[np.ndarray]:
+    """The row numbers of each band, that of the longest vectors first."""
+    lengths = np.linalg.norm(vectors, axis=1)
+    left = np.argsort(-lengths, kind="stable")
+    while len(left):
+        alike = np.count_nonzero(lengths[left] >= _BAND_RATIO * lengths[left[0]])
+        band, left = np.split(left, [max(alike, _PAGES)])
+        yield np.sort(band)
+
+
+def _collisions_needed(projections: int, dimensions: int, recall: float) -> int:
+    """The count that a vector at the very radius reaches with a probability of ``recall``."""
+    normal = NormalDist()
+    chance = 2 * normal.cdf(_REACH) - 1
+    # The squares of projections on a whole orthogonal basis have a fixed sum. That takes out the
+    # part of a count's variance which goes with them.
+    explained = 2 * (_REACH * normal.pdf(_REACH)) ** 2 * min(projections / dimensions, 1)
+    deviation = math.sqrt((chance * (1 - chance) - explained) / projections)
+    return max(math.floor((chance - normal.inv_cdf(recall) * deviation) * projections), 0)
 
 
 def _in_unit_ball(vectors: np.ndarray) -> np.ndarray:
