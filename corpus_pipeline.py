@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes the session, the documents that the stage before it kept, and the data folder. What
-it does with nulls, empty texts and repeated rows is what its operator in ``docferry.llm`` does. All
-but the last return the columns that they were given, and no documents give no rows.
+Each stage takes the session, the documents that the stage before it kept, and the data folder. All
+but the last return the columns that they were given, whatever their names and nulls. Every stage
+takes texts of any length whole, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +15,19 @@ from docferry.runtime import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the rules learned from the folder's labels reject. Without labels, all stay."""
+    """Drop what the rules learned from the folder's labels reject. Without labels, all stay.
+
+    Each row is judged by its text alone, so repeated rows fare alike and an id may be null. A null
+    text is judged as an empty one, and a score of exactly 0.5 stays.
+    """
     return llm.drop_low_quality(docs, queries.learned_rules(spark, sf_dir))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave a shared line only in its first document, and bring ``n_chars`` up to date.
 
-    Every document stays, even one that loses all its lines.
+    Every row stays, even one that loses all its lines, and null and empty texts are unchanged.
+    Rows with one id count as one document; those without an id come after all others.
     """
     cleaned = llm.drop_repeated_lines(docs.select("doc_id", "text", *carried(docs.columns)))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
@@ -30,17 +35,29 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of documents linked by a similarity of 0.8 or more in 5-word shingles."""
+    """Keep the first of documents linked by a similarity of 0.8 or more in 5-word shingles.
+
+    Null and blank texts link with nothing and stay, as do rows without an id. Of rows that share an
+    id, at most one stays: that with the most shingles.
+    """
     return llm.drop_near_duplicates(docs, width=5, similarity=0.8)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share. Repeats keep their id."""
+    """Leave out or repeat documents until each source has its share. Repeats keep their id.
+
+    Null is a source of its own, and null and empty texts count no words. Repeated rows and rows
+    without an id are drawn like any other, those of equal size in the order of a hash.
+    """
     return llm.mix_sources(docs, **queries.MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row, repeats included, into the pieces of sequences of related text."""
+    """Cut every row, repeats included, into the pieces of sequences of related text.
+
+    A null or empty text is the end token alone, and a null id is packed as it is. Equal rows are
+    told apart by ``copy_no``, and equally related documents go in the order of their ids.
+    """
     return queries.with_checksums(llm.pack_by_retrieval(docs, **queries.PACKING))
 
 

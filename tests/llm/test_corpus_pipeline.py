@@ -58,3 +58,12 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, sample_dir,
         assert result.dtypes == docs.dtypes
         corpus.assert_columns_survive(docs, result)
     assert stage(spark, docs.limit(0), sample_dir).collect() == []
+
+
+def test_the_dedup_stages_settle_null_ids_empty_texts_and_repeated_rows(spark, sample_dir):
+    text, blank = corpus.prose(1, 40), [(3, None), (4, ""), (5, "")]
+    docs = corpus.documents(spark, [(1, text), (1, text), (2, text), (None, text), *blank])
+    trimmed = corpus_pipeline.drop_shared_lines(spark, docs, sample_dir).collect()
+    assert Counter(trimmed) == Counter([(1, text), (1, text), (2, ""), (None, ""), *blank])
+    unique = corpus_pipeline.keep_one_of_each_group(spark, docs, sample_dir).collect()
+    assert Counter(unique) == Counter([(1, text), (None, text), *blank])
