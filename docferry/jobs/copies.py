@@ -113,7 +113,7 @@ def copy_with_links(
     fresh = new_table(spark, sink, origin.schema, origin.boundaries)
     documents = origin.read()
     in_range = KeyRange.between(start_key, end_key).condition()
-    hops = reachable_keys(documents, in_range, _key_text(origin.schema, link_field))
+    hops = reachable_keys(_with_key_text(documents, link_field, "_link"), in_range, F.col("_link"))
     return LinkedCopy(fresh.with_base(documents.join(hops, KEY, "left_semi")).publish(), hops)
 
 
@@ -134,7 +134,7 @@ def rekey_table(
     the winner's ``_old_id`` and ``_candidates``, the number of documents that had the key.
     """
     origin = open_source(spark, source, sink)
-    documents, new_key = _with_new_key(origin.read(), key_field), F.col("_new_key")
+    documents, new_key = _with_key_text(origin.read(), key_field, "_new_key"), F.col("_new_key")
     keyed = documents.where(new_key.isNotNull()).withColumn("_old_id", F.col(KEY))
     winners = winners_with_totals(
         keyed.withColumn(KEY, new_key).drop("_new_key", "_candidates"),
@@ -154,12 +154,12 @@ def rekey_table(
         return Rekeyed(staged.publish(), quarantine)
 
 
-def _with_new_key(documents: DataFrame, path: str) -> DataFrame:
-    """Add a field as ``_new_key``: a string, or an integer as decimal text."""
+def _with_key_text(documents: DataFrame, path: str, into: str) -> DataFrame:
+    """Add a field as a key: a string, or an integer as decimal text."""
     if is_schemaless(documents.schema):
         key = evaluated_once(read_key(F.col(READABLE), path))
-        return with_readable(documents, F.col(BODY)).withColumn("_new_key", key).drop(READABLE)
+        return with_readable(documents, F.col(BODY)).withColumn(into, key).drop(READABLE)
     value, kind = field_at(documents.schema, path)
     if not isinstance(kind, T.StringType | T.IntegralType):
         raise ValueError(f"{path!r} is not a string or integer field of the source")
-    return documents.withColumn("_new_key", value.cast("string"))
+    return documents.withColumn(into, value.cast("string"))
