@@ -5,9 +5,11 @@ and leave their number to a session setting. A sample only affects balance, neve
 """
 
 import math
-from collections import Counter
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from docferry.operators.layout import ListedLayout, can_be_listed
@@ -48,17 +50,21 @@ def measure_spread(keys: DataFrame, n_rows: int) -> KeySpread:
     per_task = int(spark.conf.get(DOCS_PER_TASK_SETTING, str(DEFAULT_DOCS_PER_TASK)))
     n_ranges = min(partition_count(spark, n_rows, MIN_DOCS_PER_TASK, per_task), MAX_RANGES)
     share = min(1.0, min(n_ranges * SAMPLES_PER_RANGE, MAX_SAMPLES) / max(n_rows, 1))
-    seen = Counter(keys.sample(fraction=share, seed=0).toArrow().column(0).to_pylist())
+    # The sample stays in Arrow buffers; only hot keys and cuts become Python strings.
+    sample = keys.sample(fraction=share, seed=0).toArrow().column(0).sort()
+    seen, counts = pc.value_counts(sample).flatten()
 
     hot_from = share * max(n_rows / n_ranges, MIN_DOCS_PER_TASK) / 2
-    hot_keys = sorted(key for key, count in seen.items() if count >= hot_from)
-    others = sorted(key for key in seen.elements() if seen[key] < hot_from)
+    hot = seen.filter(pc.greater_equal(counts, hot_from))
+    others = sample.filter(pc.invert(pc.is_in(sample, hot)))
     n_splits = min(math.ceil(n_rows / per_task), n_ranges)
-    return KeySpread(_even_parts(others, n_ranges), _even_parts(others, n_splits), hot_keys)
+    return KeySpread(_even_parts(others, n_ranges), _even_parts(others, n_splits), hot.to_pylist())
 
 
-def _even_parts(sample: list[str], n_parts: int) -> ListedLayout:
-    cuts = [sample[cut * len(sample) // n_parts] for cut in range(1, n_parts if sample else 0)]
+def _even_parts(sample: pa.ChunkedArray, n_parts: int) -> ListedLayout:
+    if len(sample) == 0 or n_parts < 2:
+        return ListedLayout()
+    cuts = sample.take(np.arange(1, n_parts) * len(sample) // n_parts).to_pylist()
     while not can_be_listed(cuts):
         cuts = cuts[1::2]
     return ListedLayout(cuts)
