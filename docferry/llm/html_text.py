@@ -146,27 +146,45 @@ def _with_siblings(
 
 def _without_noise(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """Drop what is marked as noise, except an article's own title and the wrappers around it."""
-    chars = _totals(elements, [(block.element, len(block.text)) for block in blocks])
-    landmarks = _totals(elements, [(e, 1) for e in elements if e.tag in ("h1", "main")])
+    wrappers = _page_wrappers(elements, blocks)
+    texts = {b.element.parent for b in blocks if b.element.tag == "p" and b.is_prose}
     noise, titles, in_article = set(), set(), set()
     for element in elements:
         if element.tag in _ARTICLE_TAGS or element.parent in in_article:
             in_article.add(element)
-        wraps_page = element.tag in ("html", "body", "main") or (
-            landmarks[element.number] > 0
-            and (chars[element.number] > chars[0] / 2 or _is_marked_as_article(element))
-            and element.tag not in ("header", "nav")
-        )
+        in_text = element in in_article or element.parent in texts and element.parent.tag == "div"
         if element.parent in noise:
             noise.add(element)
-        elif element.tag == "header" and element in in_article or element.parent in titles:
+        elif element.tag == "header" and in_text or element.parent in titles:
             titles.add(element)
-        elif (element.tag in _NOISE_TAGS or _names_noise(element.names)) and not wraps_page:
+        elif element not in wrappers and _is_marked_as_noise(element):
             noise.add(element)
     noise.update(element for element in titles if element.tag not in HEADINGS)
     return [block for block in blocks if block.element not in noise]
 
 
+def _page_wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The elements that hold the article, whatever they are called.
+
+    A headline shows where it lies; on a page without one, the only ``article`` element does.
+    """
+    chars = _totals(elements, [(block.element, len(block.text)) for block in blocks])
+    marks = [element for element in elements if element.tag in ("h1", "main")]
+    articles = [element for element in elements if element.tag == "article"]
+    landmarks = marks or (articles if len(articles) == 1 else [])
+    held = _totals(elements, [(element, 1) for element in landmarks])
+
+    def wraps(element: Element) -> bool:
+        if not held[element.number] or element.tag in ("header", "nav"):
+            return False
+        holds_most, is_marked = chars[element.number] > chars[0] / 2, _is_marked_as_article(element)
+        if marks:
+            return holds_most or is_marked
+        return holds_most and (is_marked or element.tag == "form")
+
+    return {element for element in elements if element.tag in ("html", "body") or wraps(element)}
+
+
 def _enclosing_article(element: Element | None) -> Element | None:
     while element and element.tag != "article":
         element = element.parent
@@ -191,5 +209,9 @@ def _is_marked_as_article(element: Element) -> bool:
     return element.tag in _ARTICLE_TAGS or bool(_words(element.names) & _ARTICLE_WORDS)
 
 
+def _is_marked_as_noise(element: Element) -> bool:
+    return element.tag in _NOISE_TAGS or _names_noise(element.names)
+
+
 def _names_noise(names: str) -> bool:
     return bool(_words(names) & _NOISE_WORDS)

@@ -108,6 +108,16 @@ PAGES = {
         f'<h1>Title</h1><p>{A}</p></div></div><div class="comment-content">{CHATTER}</div>',
         ["Title", A],
     ),
+    "a layout name and no headline": (
+        f'<form><div class="content-sidebar-wrap"><article><h2>Title</h2><p>{A}<p>{B}</article>'
+        f'<div class="sidebar">{C}</div></div></form>',
+        ["Title", A, B],
+    ),
+    "a comment and no article": (f'<div class="comments"><article>{CHATTER}</article></div>', []),
+    "a header within the text": (
+        f"<header><h2>Site</h2></header><div><header><h1>Title</h1>By someone</header><p>{A}</div>",
+        ["Title", A],
+    ),
     "a stray end tag": (f"<b><article><p>{A}</b> More.<p>{B}</article>{C}", [f"{A} More.", B]),
     "table layout": (
         f"<table><tr><td><ul>{LINKS}</ul><td>{A}<br><br>{B}<tr><td>Imprint</table>",
